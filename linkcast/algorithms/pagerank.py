@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.algorithms.routes import Routes
+from linkcast.operators.indexing import Numbering
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.skew import HotKeys
 from linkcast.sources.scratch import materialize
@@ -11,7 +12,7 @@ from linkcast.sources.scratch import materialize
 _STEPS_PER_CHECK = 6
 
 
-def pagerank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 2.5e-4) -> DataFrame:
+def pagerank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 7e-4) -> DataFrame:
     """``id, pagerank``, scaled to average 1. Repeated edges count once.
 
     Rank that reaches a vertex without outgoing edges would be shared out evenly. That only scales
@@ -21,14 +22,16 @@ def pagerank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 2.5
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     fan_out = F.count_if(F.col("outgoing") > 0).alias("fan_out")
-    vertices = materialize(graph.adjacency.groupBy("id").agg(fan_out))
-    hot = HotKeys.from_counts(vertices, "id", "fan_out")
-    arcs = hot.lookup(graph.adjacency.where("outgoing > 0"), vertices, "id").select(
+    numbering = Numbering(graph.adjacency.groupBy("id").agg(fan_out, F.count("*").alias("links")))
+    vertices = numbering.vertices
+    hot = HotKeys.from_counts(vertices, "name", "links")
+    edges = graph.adjacency.where("outgoing > 0").selectExpr("id AS name", "nbr")
+    arcs = hot.lookup(numbering.to_numbers(edges, hot, "nbr"), vertices, "name").select(
         "id", "nbr", (damping / F.col("fan_out")).alias("weight")
     )
     jumps = vertices.select("id", F.lit(1.0 - damping).alias("rank"))
     ranks, moving = vertices.selectExpr("id", "1D AS rank"), True
-    with Routes(arcs, hot) as routes:
+    with Routes(arcs, HotKeys.from_counts(vertices, "id", "fan_out")) as routes:
         while moving:
             earlier = ranks.toDF("id", "earlier")
             for _ in range(_STEPS_PER_CHECK):
@@ -37,4 +40,5 @@ def pagerank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 2.5
             change = F.expr("abs(earlier / rank - 1)")
             moving = not ranks.join(earlier, "id").where(change > tolerance).isEmpty()
     mean = ranks.select(F.avg("rank")).scalar()
-    return ranks.select("id", (F.col("rank") / mean).alias("pagerank"))
+    scaled = ranks.select("id", (F.col("rank") / mean).alias("pagerank"))
+    return numbering.to_names(scaled, HotKeys(), "id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkcast.functions.measures import Measure, as_measure
 from linkcast.functions.pairs import ENDS, each_way, has_both_ends
-from linkcast.operators.best_links import best_links, contenders, rank_per_vertex
+from linkcast.operators.best_links import best_links
 from linkcast.operators.frames import report_lines, require_columns, stack, total
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.scoring import score_pairs
@@ -133,8 +133,8 @@ def near_best_links(two_hop: TwoHop, measure: str, limit: int, widest_walk: int
     """
     chosen, all_walks = as_measure(measure), two_hop.walk_count()
     while two_hop.walk_count(widest_walk) < all_walks / 2:
-        found = contenders(two_hop, chosen, limit, widest_walk=widest_walk)
-        shortlist = rank_per_vertex(found, chosen, limit).select("id", "candidate").toDF(*ENDS)
+        found = best_links(two_hop, chosen, limit, widest_walk=widest_walk)
+        shortlist = found.select("id", "candidate").toDF(*ENDS)
         scored = score_pairs(two_hop.graph, materialize(shortlist), [chosen])
         links = materialize(scored.toDF("id", "candidate", measure))
         if _passes_audit(two_hop, links, chosen, limit):

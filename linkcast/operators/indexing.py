@@ -1,4 +1,6 @@
-"""Dense numeric vertex ids, for tools that cannot work with text ids."""
+"""Numeric vertex ids: dense ones for other tools, and passing ones that make heavy jobs cheaper."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from linkcast.functions.pairs import ENDS, has_both_ends
 from linkcast.operators.frames import require_columns
 from linkcast.operators.graph import PropertyGraph, distinct_ids
 from linkcast.operators.ordering import number_rows
+from linkcast.operators.skew import HotKeys
+from linkcast.sources.scratch import materialize
 
 
 def vertex_index(vertices: DataFrame, start: int = 0) -> DataFrame:
@@ -37,3 +41,30 @@ def vertex_dictionary(encoded: DataFrame) -> DataFrame:
     """``src, srcvid``: the id and number of every vertex at either end of an encoded edge."""
     require_columns(encoded, "encoded edges", *ENDS, "srcvid", "dstvid")
     return encoded.selectExpr("stack(2, src, srcvid, dst, dstvid) AS (src, srcvid)").distinct()
+
+
+class Numbering:
+    """Numbers that stand in for the ids during one job, and sort as the ids do.
+
+    They may have gaps, so they take just one sort. In ``vertices`` the number has become the ``id``
+    and the original id is the ``name``.
+    """
+
+    def __init__(self, vertices: DataFrame):
+        ordered = vertices.orderBy("id").withColumnRenamed("id", "name")
+        self.vertices = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+
+    def to_numbers(self, rows: DataFrame, hot: HotKeys, *columns: str) -> DataFrame:
+        """Replace the ids in the columns by numbers. Rows with an unknown id are dropped."""
+        return _translate(rows, self.vertices.select("name", "id"), hot, columns)
+
+    def to_names(self, rows: DataFrame, hot: HotKeys, *columns: str) -> DataFrame:
+        """Replace the numbers in the columns by the original ids."""
+        return _translate(rows, self.vertices.select("id", "name"), hot, columns)
+
+
+def _translate(rows: DataFrame, table: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
+    for column in columns:
+        found = hot.lookup(rows, table.toDF(column, "_translated"), column)
+        rows = found.withColumn(column, F.col("_translated")).select(*rows.columns)
+    return rows

@@ -51,6 +51,13 @@ def both_ways(links: DataFrame) -> DataFrame:
     )
 
 
+def count_ends(adjacency: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``id, degree, neighbor_count`` from the result of :func:`both_ways`."""
+    return adjacency.groupBy(*scope, "id").agg(
+        F.expr("sum(outgoing + incoming) AS degree"), F.expr("count(*) AS neighbor_count")
+    )
+
+
 def canonical_pairs(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each unordered pair once, with the smaller id as ``src``. Self-loops stay."""
     return undirected_links(edges, scope).select(*scope, *ENDS)
@@ -66,7 +73,7 @@ def neighbors(edges: DataFrame, of: str | int | None = None) -> DataFrame:
 
 def degrees(edges: DataFrame) -> DataFrame:
     """``id, degree, neighbor_count`` for every vertex that has an edge."""
-    return _count_ends(both_ways(undirected_links(edges)))
+    return count_ends(both_ways(undirected_links(edges)))
 
 
 class Neighborhoods:
@@ -93,7 +100,7 @@ class Neighborhoods:
     @cached_property
     def vertices(self) -> DataFrame:
         """See :func:`degrees`."""
-        return materialize(_count_ends(self.adjacency))
+        return materialize(count_ends(self.adjacency))
 
     @cached_property
     def hot(self) -> HotKeys:
@@ -125,9 +132,3 @@ class Neighborhoods:
         """Add ``linked`` to distinct pairs, smaller id first: whether an edge joins them."""
         links = self.links.selectExpr(*ENDS, "true AS linked")
         return pairs.join(links, list(ENDS), "left").fillna(False, ["linked"])
-
-
-def _count_ends(adjacency: DataFrame) -> DataFrame:
-    return adjacency.groupBy("id").agg(
-        F.expr("sum(outgoing + incoming) AS degree"), F.expr("count(*) AS neighbor_count")
-    )

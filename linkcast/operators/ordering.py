@@ -71,11 +71,13 @@ def top_rows(
     Up to a threshold, Spark cuts every group to the limit before it shuffles for the window, so a
     hot group does no harm. Longer lists are numbered by ranges.
     """
-    if limit < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if not group:
+        rows = rows.orderBy(*order).limit(limit)
+    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         numbered = rows.withColumn(name, number)
     else:
-        numbered = number_rows(rows if group else rows.orderBy(*order).limit(limit), name, order, group)
+        numbered = number_rows(rows, name, order, group)
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("long"))
 
 

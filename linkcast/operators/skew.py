@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +97,7 @@ class HotKeys:
     only steer how work is spread: results are the same whichever keys are listed.
     """
 
-    salts: Mapping[int, int]
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> HotKeys:

@@ -1,17 +1,26 @@
-"""Scores for tables that hold many separate graphs, told apart by ``scope`` columns."""
+"""Scores for tables that hold many separate graphs, told apart by ``scope`` columns.
+
+These results list every pair that is two steps apart, so following all walks costs no more than
+writing the result. A vertex's rows are a vanishing share of it, and its walks are cut into tiles.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.functions.measures import as_measure
-from linkcast.functions.pairs import ENDS, has_both_ends, scoped_ends, unscoped_ends
+from linkcast.functions.measures import as_measure, neighbor_weights, sums_for
+from linkcast.functions.pairs import ENDS
 from linkcast.operators.candidates import possible_links
-from linkcast.operators.neighborhoods import Neighborhoods, canonical_pairs
+from linkcast.operators.frames import total
+from linkcast.operators.neighborhoods import (
+    both_ways,
+    canonical_pairs,
+    count_ends,
+    undirected_links,
+)
 from linkcast.operators.ordering import number_rows
-from linkcast.operators.scoring import score_pairs
-from linkcast.operators.two_hop import TwoHop
+from linkcast.operators.skew import Split, tiled_join
 from linkcast.sources.scratch import materialize
 
 
@@ -19,9 +28,18 @@ def rank_possible_links(
     vertices: DataFrame, edges: DataFrame, scope: Sequence[str], measures: Sequence[str], by: str
 ) -> DataFrame:
     """Every possible link with its scores, and its ``link_rank`` within its graph by one of them."""
-    graph = Neighborhoods(edges.where(has_both_ends()).select(*scoped_ends(*scope)))
-    pairs = materialize(possible_links(vertices, edges, scope)).select(*scoped_ends(*scope))
-    scored = score_pairs(graph, pairs, measures).select(*unscoped_ends(*scope), *measures)
+    chosen = [as_measure(measure) for measure in measures]
+    sums = sums_for(chosen)
+    adjacency = both_ways(materialize(undirected_links(edges, scope)))
+    sizes = materialize(count_ends(adjacency, scope))
+    pairs = possible_links(vertices, edges, scope).join(
+        _shared_sums(adjacency, sizes, scope, sums), [*scope, *ENDS], "left"
+    )
+    for end in ENDS:
+        size = sizes.selectExpr(*scope, f"id AS {end}", f"neighbor_count AS {end}_k")
+        pairs = pairs.join(size, [*scope, end], "left")
+    filled = pairs.fillna(0, [*sums, "src_k", "dst_k"])
+    scored = filled.select(*scope, *ENDS, *(measure.column() for measure in chosen))
     order = [as_measure(by).comparable().desc_nulls_last(), *ENDS]
     return number_rows(scored, "link_rank", order, scope)
 
@@ -32,13 +50,26 @@ def score_layers(edges: DataFrame, scope: Sequence[str], layer: str) -> DataFram
     There is a row with ``cn`` for each pair, smaller id first, that shares a neighbour in a layer
     and is unlinked in it. ``linked_otherwise`` tells whether any other edge joins the pair.
     """
-    layered = edges.where(has_both_ends() & F.col(layer).isNotNull())
-    graph = Neighborhoods(layered.select(*scoped_ends(*scope, layer)))
-    predicted = graph.unlinked(TwoHop(graph).pairs_sharing(1, ["cn"]))
-    links = canonical_pairs(edges, scope).withColumn("linked_otherwise", F.lit(True))
+    layers = [*scope, layer]
+    links = materialize(undirected_links(edges.where(F.col(layer).isNotNull()), layers))
+    adjacency = both_ways(links)
+    any_links = canonical_pairs(edges, scope).withColumn("linked_otherwise", F.lit(True))
     return (
-        predicted.select(*unscoped_ends(*scope, layer), "cn")
-        .join(links, [*scope, *ENDS], "left")
+        _shared_sums(adjacency, count_ends(adjacency, layers), layers, ["cn"])
+        .where("src < dst")
+        .join(links, [*layers, *ENDS], "left_anti")
+        .join(any_links, [*scope, *ENDS], "left")
         .fillna(False, ["linked_otherwise"])
-        .select(*scope, layer, *ENDS, "cn", "linked_otherwise")
+        .select(*layers, *ENDS, "cn", "linked_otherwise")
     )
+
+
+def _shared_sums(
+    adjacency: DataFrame, sizes: DataFrame, scope: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
+    """The sums over shared neighbours, for each ordered pair that has any."""
+    spokes, middle = adjacency.join(sizes, [*scope, "id"]), [*scope, "id", "neighbor_count"]
+    inward = spokes.select(*middle, F.col("nbr").alias("src"), *neighbor_weights(sums))
+    outward = spokes.select(*middle, F.col("nbr").alias("dst"))
+    tiles = [Split.sized(spokes.sparkSession, F.col("neighbor_count"), by=end) for end in ENDS]
+    return tiled_join(inward, outward, middle, *tiles).groupBy(*scope, *ENDS).agg(*map(total, sums))

@@ -81,8 +81,7 @@ WHERE p.src IS NOT NULL AND p.dst IS NOT NULL"""
 
 def two_hop_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All unlinked pairs of the big graph that share at least three neighbours."""
-    graph = big_graph(spark, data_dir)
-    return graph.unlinked(TwoHop(graph).pairs_sharing(3, ["cn", "adamic_adar"]))
+    return TwoHop(big_graph(spark, data_dir)).unlinked_pairs(3, ["cn", "adamic_adar"])
 
 
 TWO_HOP_CANDIDATES_SQL = f"""
