@@ -85,6 +85,9 @@ def tiled_join(
         left = left.withColumn("_column", split_right.every_salt())
         right = right.withColumn("_column", split_right.salt())
         salts.append("_column")
+    if len(salts) == 2:
+        # Broadcasting either side, however small, would undo its split.
+        right = right.hint("merge")
     left = left.repartition(shuffle_partitions(left.sparkSession), *on, *salts)
     return left.join(right, [*on, *salts]).drop(*salts)
 
