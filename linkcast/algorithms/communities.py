@@ -21,7 +21,7 @@ def label_propagation(graph: Neighborhoods, iterations: int = 5) -> DataFrame:
     )
     labels = graph.vertices.selectExpr("id", "id AS community")
     winner = F.expr("min(struct(-count AS deficit, community)).community AS community")
-    with Routes(voters, graph.hot) as routes:
+    with Routes(voters, graph.hot, graph.partitions) as routes:
         for _ in range(iterations):
             votes = routes.send(labels).groupBy(F.col("nbr").alias("id"), "community").count()
             labels = materialize(votes.groupBy("id").agg(winner))

@@ -31,7 +31,7 @@ def pagerank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 7e-
     )
     jumps = vertices.select("id", F.lit(1.0 - damping).alias("rank"))
     ranks, moving = vertices.selectExpr("id", "1D AS rank"), True
-    with Routes(arcs, HotKeys.from_counts(vertices, "id", "fan_out")) as routes:
+    with Routes(arcs, HotKeys.from_counts(vertices, "id", "fan_out"), graph.partitions) as routes:
         while moving:
             earlier = ranks.toDF("id", "earlier")
             for _ in range(_STEPS_PER_CHECK):

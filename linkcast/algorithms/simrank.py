@@ -9,6 +9,7 @@ from linkcast.functions.pairs import ENDS, scoped_ends, smaller_first, unscoped_
 from linkcast.operators.frames import stack
 from linkcast.operators.neighborhoods import Neighborhoods, canonical_pairs
 from linkcast.operators.skew import HotKeys, tiled_join
+from linkcast.settings import shuffle_partitions
 from linkcast.sources.scratch import materialize
 
 # A graph with at most this many links has a similarity matrix of at most 32 MB.
@@ -54,7 +55,8 @@ def _by_matrices(links: DataFrame, scope: str, decay: float, iterations: int) ->
         return pd.DataFrame({scope: graph[scope].iloc[0], **pairs})
 
     schema = links.selectExpr(scope, *ENDS, "0D AS simrank").schema
-    solved = links.groupBy(scope).applyInPandas(solve, schema)
+    spread = links.repartition(shuffle_partitions(links.sparkSession), scope)
+    solved = spread.groupBy(scope).applyInPandas(solve, schema)
     return solved.select(scope, *smaller_first(), "simrank")
 
 

@@ -26,7 +26,7 @@ def hop_distances(graph: Neighborhoods, focuses: DataFrame) -> DataFrame:
     """
     lanes, _ = _assign_lanes(graph, focuses)
     levels = [lanes.selectExpr("team", "focus AS id", "shiftleft(1L, lane) AS fresh", "0 AS hops")]
-    with Routes(graph.adjacency.select("id", "nbr"), graph.hot) as routes:
+    with Routes(graph.adjacency.select("id", "nbr"), graph.hot, graph.partitions) as routes:
         while not levels[-1].isEmpty():
             arriving = routes.send(levels[-1]).selectExpr("team", "nbr AS id", "fresh", "0L AS seen")
             recent = stack(*levels[-2:]).selectExpr("team", "id", "0L AS fresh", "fresh AS seen")
@@ -77,7 +77,7 @@ def _walk(
         return lanes.selectExpr("team", "focus AS id", *amounts)
 
     state, returning = at_focuses(1.0), at_focuses(inflow)
-    with Routes(arcs, graph.hot) as routes:
+    with Routes(arcs, graph.hot, graph.partitions) as routes:
         for _ in range(steps):
             state = materialize(routes.diffuse(state, values, ["team"], returning))
     packed = state.select("team", "id", F.array(*values).alias("scores"))

@@ -17,7 +17,7 @@ from linkcast.operators.graph import distinct_ids
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.ordering import number_rows, top_rows
 from linkcast.operators.scoring import common_neighbors
-from linkcast.operators.skew import Split, tiled_join
+from linkcast.operators.skew import Split, salted_join
 from linkcast.sources.scratch import materialize
 
 
@@ -28,18 +28,8 @@ def within_two_steps(
 
     There is a row for every vertex one or two steps from a focus, the focus itself included.
     """
-    starts = distinct_ids(focuses).selectExpr("id", "id AS focus")
-    first = materialize(graph.step(starts).selectExpr("focus", "nbr AS id"))
-    described = first if set(sums) == {"cn"} else first.join(graph.vertices, "id")
-    second = graph.step(described.select("focus", "id", *neighbor_weights(sums)))
-    return (
-        stack(
-            second.selectExpr("focus", "nbr AS candidate", *sums),
-            first.selectExpr("focus", "id AS candidate", "1L AS linked"),
-        )
-        .groupBy("focus", "candidate")
-        .agg(*map(total, [*sums, "linked"]))
-    )
+    walks = _walks(graph, focuses, sums)
+    return walks.groupBy("focus", "candidate").agg(*map(total, [*sums, "linked"]))
 
 
 def score_non_neighbors(
@@ -59,16 +49,17 @@ def score_non_neighbors(
     if vertices is not None:
         declared = distinct_ids(vertices).join(sizes, "id", "left")
         sizes = materialize(declared.fillna(0, ["neighbor_count"]))
-    pairs = tiled_join(
+    everyone = salted_join(
         sizes.toDF("candidate", "dst_k"),
         sizes.join(distinct_ids(focuses), "id", "left_semi").toDF("focus", "src_k"),
         on=[],
-        split_left=Split.evenly(graph.spark, by="candidate"),
+        split=Split.evenly(graph.spark, by="candidate"),
     )
     return (
-        pairs.join(within_two_steps(graph, focuses, sums), ["focus", "candidate"], "left")
-        .fillna(0, [*sums, "linked"])
-        .where("linked = 0 AND candidate != focus")
+        stack(everyone.withColumn("eligible", F.lit(1)), _walks(graph, focuses, sums))
+        .groupBy("focus", "candidate")
+        .agg(*map(total, [*sums, "linked", "eligible", "src_k", "dst_k"]))
+        .where("eligible = 1 AND linked = 0 AND candidate != focus")
         .select("focus", "candidate", *(measure.column() for measure in chosen))
     )
 
@@ -116,3 +107,16 @@ def explain_links(graph: Neighborhoods, focuses: DataFrame, limit: int, reasons:
         .agg(F.sort_array(F.collect_list(F.struct("place", "nbr")))["nbr"].alias("via"))
     )
     return best.drop("linked").join(via, ["focus", "candidate"])
+
+
+def _walks(graph: Neighborhoods, focuses: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """A row per walk from a focus: ``linked`` after one step, the middle's weights after two."""
+    starts = distinct_ids(focuses).selectExpr("id", "id AS focus")
+    first = graph.step(starts).selectExpr("focus", "nbr AS id")
+    if set(sums) != {"cn"}:
+        first = first.join(graph.vertices, "id")
+    first = materialize(first.select("focus", "id", *neighbor_weights(sums)))
+    return stack(
+        first.selectExpr("focus", "id AS candidate", "1L AS linked"),
+        graph.step(first).selectExpr("focus", "nbr AS candidate", *sums),
+    )

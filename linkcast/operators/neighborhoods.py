@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS, has_both_ends, smaller_first
 from linkcast.operators.frames import named, require_columns
-from linkcast.operators.skew import HotKeys, tiled_join
+from linkcast.operators.skew import HotKeys, salted_join
+from linkcast.settings import shuffle_partitions, slice_rows
 from linkcast.sources.scratch import materialize
 
+_SLICES_PER_TASK = 25
+
 
 def undirected_links(edges: DataFrame, scope: Sequence[str] = (), **values: Column) -> DataFrame:
     """One row per linked pair, with ``src <= dst``.
@@ -107,6 +110,12 @@ class Neighborhoods:
         """The vertices with too many neighbours for one task."""
         return HotKeys.from_counts(self.vertices, "id", "neighbor_count")
 
+    @cached_property
+    def partitions(self) -> int:
+        """How many tasks a pass over the graph deserves, where Spark cannot adapt their number."""
+        wanted = self.links.count() // (_SLICES_PER_TASK * slice_rows(self.spark)) + 1
+        return min(wanted, shuffle_partitions(self.spark))
+
     def prepare(self) -> Neighborhoods:
         """Compute all tables now, for instance before a stream starts to use them."""
         _ = self.hot
@@ -115,7 +124,7 @@ class Neighborhoods:
     def step(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per neighbour ``nbr`` of its ``id``. Each id should have few rows."""
         adjacency = self.adjacency.select("id", "nbr")
-        return tiled_join(rows, adjacency, ["id"], split_right=self.hot.split("id", by="nbr"))
+        return salted_join(adjacency, rows, ["id"], self.hot.split("id", by="nbr"))
 
     def with_sizes(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
         """Add ``src_k`` and ``dst_k``, the ends' neighbour counts, given the pairs' hot ends."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkcast.operators.frames import stack
+from linkcast.settings import shuffle_partitions
 from linkcast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -57,6 +58,7 @@ def running_totals(
     running = {f"running_{name}": combine(name).over(so_far) for name, combine in totals.items()}
     return (
         stack(ranged, carried_in)
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_range")
         .withColumns(running)
         .where("_place IS NOT NULL")
         .drop("_range", "_place")

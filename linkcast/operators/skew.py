@@ -76,18 +76,21 @@ def tiled_join(
     The number of tasks is fixed, or Spark would merge the tiles for their small input.
     """
     _require_same_types(left, right, on)
+    if split_left and split_right:
+        # Every further tile copies rows, so a key gets no more of them than there are tasks for.
+        room = F.ceil(_most_salts(left.sparkSession) / split_right.ways).cast("int")
+        split_left = Split(F.least(split_left.ways, room), split_left.by)
+        # Broadcasting either side, however small, would undo its split.
+        right = right.hint("merge")
     salts = []
-    if split_left is not None:
+    if split_left:
         left = left.withColumn("_row", split_left.salt())
         right = right.withColumn("_row", split_left.every_salt())
         salts.append("_row")
-    if split_right is not None:
+    if split_right:
         left = left.withColumn("_column", split_right.every_salt())
         right = right.withColumn("_column", split_right.salt())
         salts.append("_column")
-    if len(salts) == 2:
-        # Broadcasting either side, however small, would undo its split.
-        right = right.hint("merge")
     left = left.repartition(shuffle_partitions(left.sparkSession), *on, *salts)
     return left.join(right, [*on, *salts]).drop(*salts)
 

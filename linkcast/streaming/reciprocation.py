@@ -24,14 +24,19 @@ class ReciprocatedLinks(StreamJob):
         self._table = BatchTable(spark, f"{folder}/reciprocated", self._SCHEMA)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        additions = events.where(is_addition() & ends_differ()).withColumn("at", micros("event_time"))
+        additions = (
+            events.where(is_addition() & ends_differ())
+            .select("event_id", *ENDS, micros("event_time").alias("at"))
+            .dropDuplicates(["event_id"])
+        )
+        weeks = f"sequence((at - {WEEK_MICROS}) DIV {WEEK_MICROS}, at DIV {WEEK_MICROS})"
         firsts = additions.selectExpr(
             *ENDS, f"at DIV {WEEK_MICROS} AS week", "event_id AS first_event_id", "at AS first_at"
         )
         seconds = additions.selectExpr(
             "dst AS src",
             "src AS dst",
-            f"explode(sequence((at - {WEEK_MICROS}) DIV {WEEK_MICROS}, at DIV {WEEK_MICROS})) AS week",
+            f"explode({weeks}) AS week",
             "event_id AS second_event_id",
             "at AS second_at",
         )
@@ -40,7 +45,6 @@ class ReciprocatedLinks(StreamJob):
             .selectExpr("*", "second_at - first_at AS delay_micros")
             .where(f"delay_micros BETWEEN 0 AND {WEEK_MICROS}")
             .where("delay_micros > 0 OR first_event_id < second_event_id")
-            .dropDuplicates(["first_event_id", "second_event_id"])
         )
 
     def store(self, rows: DataFrame, number: int) -> None:
