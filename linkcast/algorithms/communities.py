@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.algorithms.routes import Routes
+from linkcast.algorithms.routes import Routes, repeat
 from linkcast.operators.frames import stack
 from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.sources.scratch import materialize
 
 
 def label_propagation(graph: Neighborhoods, iterations: int = 5) -> DataFrame:
@@ -19,10 +18,11 @@ def label_propagation(graph: Neighborhoods, iterations: int = 5) -> DataFrame:
         graph.adjacency.where("id != nbr").select("id", "nbr"),
         graph.vertices.selectExpr("id", "id AS nbr"),
     )
-    labels = graph.vertices.selectExpr("id", "id AS community")
     winner = F.expr("min(struct(-count AS deficit, community)).community AS community")
     with Routes(voters, graph.hot, graph.partitions) as routes:
-        for _ in range(iterations):
+
+        def vote(labels: DataFrame) -> DataFrame:
             votes = routes.send(labels).groupBy(F.col("nbr").alias("id"), "community").count()
-            labels = materialize(votes.groupBy("id").agg(winner))
-    return labels
+            return votes.groupBy("id").agg(winner)
+
+        return repeat(vote, graph.vertices.selectExpr("id", "id AS community"), iterations)

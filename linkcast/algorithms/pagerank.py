@@ -7,7 +7,6 @@ from linkcast.algorithms.routes import Routes
 from linkcast.operators.indexing import Numbering
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.skew import HotKeys
-from linkcast.sources.scratch import materialize
 
 _STEPS_PER_CHECK = 6
 
@@ -34,9 +33,7 @@ def pagerank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 7e-
     with Routes(arcs, HotKeys.from_counts(vertices, "id", "fan_out"), graph.partitions) as routes:
         while moving:
             earlier = ranks.toDF("id", "earlier")
-            for _ in range(_STEPS_PER_CHECK):
-                ranks = routes.diffuse(ranks, ["rank"], inflow=jumps)
-            ranks = materialize(ranks)
+            ranks = routes.diffuse(ranks, _STEPS_PER_CHECK, ["rank"], inflow=jumps)
             change = F.expr("abs(earlier / rank - 1)")
             moving = not ranks.join(earlier, "id").where(change > tolerance).isEmpty()
     mean = ranks.select(F.avg("rank")).scalar()

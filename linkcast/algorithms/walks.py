@@ -28,12 +28,12 @@ def hop_distances(graph: Neighborhoods, focuses: DataFrame) -> DataFrame:
     levels = [lanes.selectExpr("team", "focus AS id", "shiftleft(1L, lane) AS fresh", "0 AS hops")]
     with Routes(graph.adjacency.select("id", "nbr"), graph.hot, graph.partitions) as routes:
         while not levels[-1].isEmpty():
-            arriving = routes.send(levels[-1]).selectExpr("team", "nbr AS id", "fresh", "0L AS seen")
-            recent = stack(*levels[-2:]).selectExpr("team", "id", "0L AS fresh", "fresh AS seen")
+            arriving = routes.send(levels[-1]).selectExpr("team", "nbr AS id", "fresh")
+            recent = stack(*levels[-2:]).selectExpr("team", "id", "fresh AS seen")
             level = (
                 stack(arriving, recent)
                 .groupBy("team", "id")
-                .agg(F.expr("bit_or(fresh) & ~bit_or(seen) AS fresh"))
+                .agg(F.expr("bit_or(fresh) & ~zeroifnull(bit_or(seen)) AS fresh"))
                 .where("fresh != 0")
             )
             levels.append(materialize(level.withColumn("hops", F.lit(len(levels)))))
@@ -76,14 +76,16 @@ def _walk(
         amounts = [f"IF(lane = {n}, double({amount}), 0D) AS {v}" for n, v in enumerate(values)]
         return lanes.selectExpr("team", "focus AS id", *amounts)
 
-    state, returning = at_focuses(1.0), at_focuses(inflow)
     with Routes(arcs, graph.hot, graph.partitions) as routes:
-        for _ in range(steps):
-            state = materialize(routes.diffuse(state, values, ["team"], returning))
+        state = routes.diffuse(at_focuses(1.0), steps, values, ["team"], at_focuses(inflow))
     packed = state.select("team", "id", F.array(*values).alias("scores"))
-    scores = _per_focus(packed, lanes).selectExpr("focus", "id AS candidate", "scores[lane] AS score")
     linked = graph.step(lanes.selectExpr("focus AS id")).toDF("focus", "candidate")
-    return scores.where("score > 0 AND candidate != focus").join(linked, linked.columns, "left_anti")
+    return (
+        _per_focus(packed, lanes)
+        .selectExpr("focus", "id AS candidate", "scores[lane] AS score")
+        .where("score > 0 AND candidate != focus")
+        .join(linked, linked.columns, "left_anti")
+    )
 
 
 def _assign_lanes(graph: Neighborhoods, focuses: DataFrame) -> tuple[DataFrame, int]:

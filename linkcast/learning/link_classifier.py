@@ -50,7 +50,9 @@ def predict_links(described: DataFrame, model_path: str) -> DataFrame:
     return predicted.select(*described.columns, probability.alias("probability"))
 
 
-def fit_measure_weights(graph: Neighborhoods, pairs: DataFrame, penalty: float = 0.005) -> DataFrame:
+def fit_measure_weights(
+    graph: Neighborhoods, pairs: DataFrame, penalty: float = 0.005
+) -> DataFrame:
     """``feature, weight``: how :data:`BLEND_FEATURES` and an intercept blend into a log-odds.
 
     The fit minimises mean log loss plus ``penalty`` times the sum of squared feature weights, on
@@ -61,7 +63,9 @@ def fit_measure_weights(graph: Neighborhoods, pairs: DataFrame, penalty: float =
     lines = report_lines(graph.spark, "feature", names)
     if scored.select("label").distinct().count() < 2:
         return lines.withColumn("weight", F.lit(0.0)).limit(0)
-    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500)
+    learner = LogisticRegression(
+        regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500
+    )
     model = learner.fit(scored.select("label", _features(BLEND_FEATURES)))
     weights = [*model.coefficients.toArray().tolist(), model.intercept]
     by_name = F.map_from_arrays(F.lit(names), F.lit(weights))

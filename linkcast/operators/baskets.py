@@ -31,13 +31,14 @@ class Baskets:
         return self._items.orderBy(F.desc("count"), "item").limit(limit).select("item")
 
     def recommend(self, focuses: DataFrame, limit: int) -> DataFrame:
-        """``focus, candidate, cn, link_rank``: the best new companions of each distinct ``item``."""
+        """``focus, candidate, cn, link_rank``: each distinct ``item``'s best new companions."""
         starts = focuses.selectExpr("item", "item AS focus")
         near = materialize(self._together(starts, self._lines).select("focus", "mate").distinct())
         first = near.where("mate != focus").withColumnRenamed("mate", "item")
         giants = choose_hubs(self._baskets, "basket", "count")
         if giants.isEmpty():
-            counts = self._through(first, self._together(first.select("item").distinct(), self._lines))
+            middles = first.select("item").distinct()
+            counts = self._through(first, self._together(middles, self._lines))
         else:
             counts = self._around_giants(first, giants)
         candidates = (
@@ -66,7 +67,8 @@ class Baskets:
         mate_masks = masks.toDF("mate", "mate_mask")
         ordinary = self._lines.join(F.broadcast(giants), "basket", "left_anti")
         middles = first.select("item").distinct().join(masks, "item", "left")
-        second = self._popular.lookup(self._together(middles, ordinary), mate_masks, "mate", how="left")
+        mates = self._together(middles, ordinary)
+        second = self._popular.lookup(mates, mate_masks, "mate", how="left")
         walked = self._through(first, second.where("coalesce(mask & mate_mask, 0) = 0"))
 
         per_mask = first.join(masks, "item").groupBy("focus", "mask").agg(F.count("*").alias("cn"))
@@ -78,6 +80,7 @@ class Baskets:
                 ["bit"],
                 split_right=Split.evenly(self._spark, by="mate_mask"),
             )
+            # Two masks meet once per giant that they share. Only the first meeting counts.
             .where("(mask & mate_mask & (bit - 1)) = 0")
             .groupBy("focus", "mate_mask")
             .agg(total("cn"))

@@ -84,7 +84,7 @@ def possible_links(vertices: DataFrame, edges: DataFrame, scope: Sequence[str] =
 
 
 def incident_pairs(pairs: DataFrame, focuses: DataFrame) -> DataFrame:
-    """``focus, src, dst``: each row of ``pairs``, once per ``id`` of ``focuses`` that it touches."""
+    """``focus, src, dst``: each pair, once per ``id`` of ``focuses`` that it touches."""
     require_columns(pairs, "pairs", *ENDS)
     wanted = distinct_ids(focuses).withColumnRenamed("id", "focus")
     touched = pairs.selectExpr(

@@ -76,7 +76,7 @@ def estimate_jaccard(edges: DataFrame, pairs: DataFrame) -> DataFrame:
 def estimate_cutoffs(
     scored: DataFrame, scores: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
-    """``measure, pct, pairs, cutoff``: percentiles whose rank is off by at most ``1 / accuracy``."""
+    """``measure, pct, pairs, cutoff``: percentiles with a rank error of up to ``1 / accuracy``."""
     shares = [percent / 100 for percent in percents]
     summaries = [
         F.struct(

@@ -63,7 +63,9 @@ class Numbering:
         return _translate(rows, self.vertices.select("id", "name"), hot, columns)
 
 
-def _translate(rows: DataFrame, table: DataFrame, hot: HotKeys, columns: Sequence[str]) -> DataFrame:
+def _translate(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, columns: Sequence[str]
+) -> DataFrame:
     for column in columns:
         found = hot.lookup(rows, table.toDF(column, "_translated"), column)
         rows = found.withColumn(column, F.col("_translated")).select(*rows.columns)

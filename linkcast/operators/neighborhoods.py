@@ -122,7 +122,7 @@ class Neighborhoods:
         return self
 
     def step(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row once per neighbour ``nbr`` of its ``id``. Each id should have few rows."""
+        """Each row once per neighbour ``nbr`` of its ``id``. An id should have few rows."""
         adjacency = self.adjacency.select("id", "nbr")
         return salted_join(adjacency, rows, ["id"], self.hot.split("id", by="nbr"))
 

@@ -65,7 +65,7 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
 
 
 def possible_link_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, unlinked, unreturned``: how many links each vertex could still make, without listing them.
+    """``id, unlinked, unreturned``: how many links each vertex could still make.
 
     ``unlinked`` counts the vertices with no edge to or from it, ``unreturned`` those whose edge to
     it goes one way.

@@ -20,7 +20,7 @@ from linkcast.operators.skew import HotKeys, salted_join, tiled_join
 class SharedNeighbors:
     """The neighbours that the two ends of each pair have in common.
 
-    ``hot`` names the ids that stand in very many pairs; by default the pairs are counted to find
+    ``hot`` names the ids that stand in very many pairs; by default the pairs are scanned to find
     them. ``carry`` names further columns of the pairs that aggregates may refer to.
     """
 
@@ -128,7 +128,7 @@ def rank_pairs(
 
 
 def fill_null_scores(scored: DataFrame, *scores: str) -> DataFrame:
-    """Replace null and NaN by 0 in the named columns. Columns that hold no numbers are left alone."""
+    """Replace null and NaN by 0 in those of the named columns that hold numbers."""
     return scored.fillna(0, list(scores))
 
 

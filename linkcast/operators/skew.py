@@ -19,6 +19,7 @@ from linkcast.settings import shuffle_partitions, slice_rows
 
 MAX_HOT_KEYS = 1024
 _SALTS_PER_PARTITION = 4
+_SAMPLED_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
@@ -107,9 +108,11 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """Count the values of the given columns, all together."""
-        hashes = rows.select(F.explode(F.array(*map(F.xxhash64, columns))).alias("key_hash"))
-        return cls._heaviest(hashes.groupBy("key_hash").count())
+        """Find them in the given columns, taken together. Rough counts from a sample will do."""
+        share = min(1.0, _SAMPLED_PER_SLICE / slice_rows(rows.sparkSession))
+        sample = rows.select(*columns).sample(fraction=share, seed=0)
+        hashes = sample.select(F.explode(F.array(*map(F.xxhash64, columns))).alias("key_hash"))
+        return cls._heaviest(hashes.groupBy("key_hash").agg((F.count("*") / share).alias("count")))
 
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
@@ -144,7 +147,9 @@ class HotKeys:
         spread = F.spark_partition_id() if by is None else F.hash(by)
         return Split(ways[0] if len(ways) == 1 else F.least(*ways), spread)
 
-    def lookup(self, rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    def lookup(
+        self, rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner"
+    ) -> DataFrame:
         """Join ``rows``, where these keys are hot, to a ``table`` with few rows per key."""
         return salted_join(rows, table, keys, self.split(*keys), how)
 

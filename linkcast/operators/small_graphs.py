@@ -27,7 +27,7 @@ from linkcast.sources.scratch import materialize
 def rank_possible_links(
     vertices: DataFrame, edges: DataFrame, scope: Sequence[str], measures: Sequence[str], by: str
 ) -> DataFrame:
-    """Every possible link with its scores, and its ``link_rank`` within its graph by one of them."""
+    """Every possible link with its scores, and its ``link_rank`` in its graph by one of them."""
     chosen = [as_measure(measure) for measure in measures]
     sums = sums_for(chosen)
     adjacency = both_ways(materialize(undirected_links(edges, scope)))

@@ -1,7 +1,6 @@
 """Jobs that start from a folder of CSV edge lists and write tables to an output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkcast.functions.measures import POOLED_SCORES, as_measure
 from linkcast.functions.pairs import ENDS, each_end, has_both_ends, smaller_first

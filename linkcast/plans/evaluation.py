@@ -71,7 +71,8 @@ SELECT *, hits / nullif(predictions, 0) AS precision_at, hits / nullif(gains, 0)
 FROM (
     SELECT cutoff, (SELECT count(*) FROM ranked WHERE place <= cutoff) AS predictions,
         (SELECT count(*) FROM gained) AS gains,
-        (SELECT count(*) FROM ranked JOIN gained USING (id, candidate) WHERE place <= cutoff) AS hits
+        (SELECT count(*) FROM ranked JOIN gained USING (id, candidate) WHERE place <= cutoff)
+            AS hits
     FROM (SELECT unnest([1, 5, 10]) AS cutoff)
 )"""
 

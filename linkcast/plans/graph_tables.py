@@ -28,10 +28,14 @@ SELECT id, count(*) AS occurrences
 FROM (SELECT unnest([src, dst]) AS id FROM graph_edges) WHERE id IS NOT NULL GROUP BY id"""
 
 
-def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the declared vertices and the edges as a graph; show each edge with its ends' details."""
+def build_graph(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each edge between declared vertices, with the details of both its ends.
+
+    The whole graph, isolated vertices included, is stored in ``folder`` for later jobs.
+    """
     vertices, edges = declared_graph(spark, data_dir)
-    return graph.build_graph(edges, vertices).save(scratch_path(spark, "graph")).triplets()
+    built = graph.build_graph(edges, vertices)
+    return built.save(folder or scratch_path(spark, "graph")).triplets()
 
 
 BUILD_GRAPH_SQL = """
@@ -61,16 +65,20 @@ def encode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 ENCODE_EDGES_SQL = f"WITH {_ENCODED} SELECT * FROM encoded"
 
 
-def indexed_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the declared graph keyed by numbers; show each edge with its ends' original ids."""
+def indexed_graph(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each edge of the graph keyed by numbers, with the original ids of its ends.
+
+    That graph is stored in ``folder`` for later jobs.
+    """
     index = materialize(vertex_index(spark, data_dir))
     numbered = indexing.indexed_graph(read_table(spark, data_dir, "graph_edges"), index)
-    return numbered.save(scratch_path(spark, "indexed")).triplets()
+    return numbered.save(folder or scratch_path(spark, "indexed")).triplets()
 
 
 INDEXED_GRAPH_SQL = f"""
 WITH {_ENCODED}
-SELECT e.srcvid AS src, e.dstvid AS dst, count, e.src AS src_node, e.dst AS dst_node FROM encoded e"""
+SELECT e.srcvid AS src, e.dstvid AS dst, count, e.src AS src_node, e.dst AS dst_node
+FROM encoded e"""
 
 
 def vertex_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,9 @@ def refresh_pair_scores(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 REFRESH_PAIR_SCORES_SQL = f"""
-WITH earlier AS (WITH {SCORED_DISTINCT_PAIRS} SELECT src, dst, cn AS old_cn, jc AS old_jc FROM scored),
+WITH earlier AS (
+    WITH {SCORED_DISTINCT_PAIRS} SELECT src, dst, cn AS old_cn, jc AS old_jc FROM scored
+),
 {CURRENT_EDGES}, {graph_of("current_edges")}, {scores_of("earlier")}
 SELECT src, dst, old_cn, cn AS new_cn, old_jc, jc AS new_jc FROM scored
 WHERE cn <> old_cn OR jc IS DISTINCT FROM old_jc"""

@@ -27,11 +27,12 @@ COMMON_NEIGHBOR_SET_SQL = f"WITH {SCORED_PAIRS} SELECT * FROM common"
 
 
 def common_degree_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled scores with neighbourhoods from the big graph but degrees from the feed's additions."""
+    """Pooled scores with neighbours from the big graph but degrees from the feed's additions."""
     additions = added_links(spark, data_dir).select("event_id", *ENDS).distinct()
     degrees = additions.select(each_end()).groupBy("id").agg(F.count("*").alias("degree"))
     measures = ["degree_sum", "ra", "adamic_adar_score"]
-    return score_pairs(*graph_and_pairs(spark, data_dir), measures, degrees).select(*ENDS, *measures)
+    graph, pairs = graph_and_pairs(spark, data_dir)
+    return score_pairs(graph, pairs.select(*ENDS), measures, degrees)
 
 
 COMMON_DEGREE_SUM_SQL = f"""

@@ -70,7 +70,7 @@ WHERE candidate <> focus GROUP BY ALL"""
 
 
 def katz_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each watched vertex's potential links, scored by damped counts of walks of up to five steps."""
+    """Each watched vertex's potential links, by damped counts of walks of up to five steps."""
     return walks.katz_scores(*graph_and_watchlist(spark, data_dir))
 
 

@@ -41,7 +41,7 @@ class BatchTable:
         return max(self._numbers(self._folder), default=-1) + 1
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Store ``rows`` as the batch ``number``, by default the next, unless it is stored already."""
+        """Store ``rows`` as the batch ``number``, by default the next, unless it exists."""
         following = self.next_number()
         if number is None:
             number = following

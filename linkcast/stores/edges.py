@@ -48,7 +48,7 @@ class EdgeTable:
 
 
 def latest_changes(events: DataFrame) -> DataFrame:
-    """Per directed edge that the events change, whether it is ``present`` after them, and since when."""
+    """Whether each edge that the events change is ``present`` after them, and since when."""
     changes = events.where(is_change()).selectExpr(
         *ENDS, "kind = 'add' AS present", "relationship", "event_time AS updated_at", "event_id"
     )

@@ -49,7 +49,7 @@ class ScoredBatches:
             self._table.append(score_pairs(graph, pairs, POOLED_SCORES).orderBy("batch_id", *ENDS))
 
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """All scores or those of one batch. Files are sorted by batch, so the others are skipped."""
+        """All scores or those of one batch. Files are sorted by batch, so others are skipped."""
         scores = self._table.read()
         return scores if batch_id is None else scores.where(F.col("batch_id") == batch_id)
 
@@ -69,10 +69,10 @@ class PairScoreTable:
             self._store(score_pairs(graph, materialize(distinct_pairs(pairs)), self._MEASURES))
 
     def refresh(self, graph: Neighborhoods, changed: DataFrame) -> DataFrame:
-        """Bring the scores in line with ``graph``, and return ``old_*`` and ``new_*`` where they moved.
+        """Update the scores to ``graph``, and return ``old_*`` and ``new_*`` where they moved.
 
-        ``changed`` lists every ``id`` that may have gained or lost a neighbour. Both measures depend
-        only on the neighbours of a pair's ends, so no other pair is scored again.
+        ``changed`` lists every ``id`` that may have gained or lost a neighbour. Both measures
+        depend only on the neighbours of a pair's ends, so no other pair is scored again.
         """
         stored = self.read().withColumnsRenamed({name: f"old_{name}" for name in self._MEASURES})
         hot, ids = HotKeys.of(stored, *ENDS), distinct_ids(changed)

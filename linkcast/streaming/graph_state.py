@@ -14,7 +14,7 @@ _DEGREES = ("out_degree", "in_degree", "neighbor_count")
 
 
 class LinkState(StreamJob):
-    """Whether each directed edge is ``active``, since when, and how often it was added and removed."""
+    """Whether each edge is ``active``, since when, and how often it was added and removed."""
 
     output_mode = "update"
     _SCHEMA = (
@@ -48,7 +48,7 @@ class LinkState(StreamJob):
 
 
 class DegreeCounts(StreamJob):
-    """Each vertex's ``out_degree``, ``in_degree`` and exact ``neighbor_count`` in a stream of edges.
+    """Each vertex's ``out_degree``, ``in_degree`` and ``neighbor_count`` in a stream of edges.
 
     The state has one small entry per link and per vertex, so a hub's neighbours never lie together.
     """

@@ -14,7 +14,7 @@ from linkcast.streaming.job import StreamJob
 
 
 class PredictionHits(StreamJob):
-    """Per day, how many additions were ``known`` to ``graph``, ``foreseen`` by it or ``unforeseen``."""
+    """Per day, the additions that ``graph`` had ``known``, ``foreseen`` or left ``unforeseen``."""
 
     _SCHEMA = "event_day date, additions bigint, known bigint, foreseen bigint, cn_sum bigint"
 
@@ -51,4 +51,4 @@ class PredictionHits(StreamJob):
 
 
 def _per_day(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("event_day").agg(*map(total, ["additions", "known", "foreseen", "cn_sum"]))
+    return counts.groupBy("event_day").agg(*map(total, counts.columns[1:]))

@@ -44,7 +44,8 @@ class RequestOutcomes(StreamJob):
         if earliest is not None:
             in_reach = F.col("at").between(earliest - DAY_MICROS, latest + DAY_MICROS)
             recent = self._activity.read(before=number + 1).where(in_reach)
-            touched = HotKeys.of(recent, "id").lookup(recent, distinct_ids(rows), "id", how="left_semi")
+            busy = HotKeys.of(recent, "id")
+            touched = busy.lookup(recent, distinct_ids(rows), "id", how="left_semi")
             outcomes = stack(outcomes, _followed_requests(touched))
         self._outcomes.append(outcomes, number)
 

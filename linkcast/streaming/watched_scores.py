@@ -21,8 +21,8 @@ class WatchedScores(StreamJob):
     """``focus, candidate, cn`` for the unlinked vertices that share a neighbour with each focus.
 
     The graph starts as ``edges``; it and ``focuses`` are stored when the folder is new. Scores are
-    never recomputed. A micro-batch adds and subtracts the two-step walks over the links that it made
-    and broke, so a candidate drops out when it links up or loses its last shared neighbour.
+    never recomputed. A micro-batch adds and subtracts the two-step walks over the links that it
+    made and broke, so a candidate drops out when it links up or loses its last shared neighbour.
     """
 
     _SCHEMA = "focus string, candidate string, cn bigint, linked bigint"

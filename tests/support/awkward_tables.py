@@ -33,7 +33,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     reviewed = [pair for pair in pairs(300) if None not in pair]
     watched = ["1", "1", "hub", "3", "chain5", "isle1", "loop", "alone", "stranger", None]
 
-    write("graph_edges", STREAM_SCHEMAS["graph_edges"], [(*e, chance.choice(_COUNTS)) for e in edges])
+    counted = [(*edge, chance.choice(_COUNTS)) for edge in edges]
+    write("graph_edges", STREAM_SCHEMAS["graph_edges"], counted)
     write("graph_vertices", "id string, name string, age int", [(v, *details()) for v in declared])
     write("watchlist", "id string, added_at timestamp_ntz", [(v, _START) for v in watched])
     write(
@@ -56,7 +57,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
 
 def _moment(chance: random.Random) -> datetime:
     """A coarse grid of times, so that many fall exactly on the bounds of a day or a week."""
-    return _START + timedelta(hours=12 * chance.randrange(110), microseconds=chance.choice([0, 0, 1]))
+    hours = 12 * chance.randrange(110)
+    return _START + timedelta(hours=hours, microseconds=chance.choice([0, 0, 1]))
 
 
 def _events(chance: random.Random, pairs: list[tuple]) -> list[tuple]:

@@ -14,14 +14,15 @@ ODD_IDS = ["", " 7", "07", "Ann", "ann", 'a, "b"', "é", "é", "ｚ", "\U0001f6
 
 
 def hub_graph(seed: int, size: int = 150) -> list[tuple]:
-    """A dirty edge list with three large overlapping hubs, of which many vertices know only those."""
+    """A dirty edge list with three overlapping hubs. Many vertices know nobody else."""
     chance = random.Random(seed)
     people = [*map(str, range(size)), *ODD_IDS]
     hubs = {"hub": 0.85, "5000": 0.6, "Hub": 0.45}
     edges = [(one, hub) for hub, share in hubs.items() for one in people if chance.random() < share]
     sociable = chance.sample(people, len(people) // 2)
     for place, one in enumerate(sociable):
-        edges += [(one, other) for other in sociable[place + 1 : place + 6] if chance.random() < 0.5]
+        nearby = sociable[place + 1 : place + 6]
+        edges += [(one, other) for other in nearby if chance.random() < 0.5]
     edges += [("popular", other) for other in sorted(people)[:25]]
     edges += [(f"chain{step}", f"chain{step + 1}") for step in range(5)]
     edges += [("hub", "5000"), ("hub", "hub"), ("3", "3"), ("chain0", "1"), ("loop", "loop")]

@@ -58,7 +58,9 @@ def run_sql(folder: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance=1e-9):
+def assert_same_rows(
+    actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """The same rows as often, in any order, with floats equal within a relative tolerance."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     expected = sorted(expected, key=_sort_key)

@@ -25,7 +25,8 @@ def test_pagerank_is_within_a_thousandth_of_the_exact_solution(spark, tmp_path):
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(len(names)) - 0.85 * moves.T, np.full(len(names), 0.15))
-    assert_same_rows(paths.pagerank(spark, str(tmp_path)), zip(names, exact.tolist()), tolerance=1e-3)
+    ranks = paths.pagerank(spark, str(tmp_path))
+    assert_same_rows(ranks, zip(names, exact.tolist()), tolerance=1e-3)
 
 
 def test_a_long_chain_is_one_component(spark):

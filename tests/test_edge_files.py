@@ -14,7 +14,9 @@ from tests.support.tables import assert_same_rows, rows_of
 
 # Made up for the test, with deliberately ragged and blank lines.
 FILES = {
-    "plain.csv": 'src,dst,count\n007, b ,n/a\n\n   \n"x, \\"y\\"",007,""\nlonely\n,,\n#1,NULL,2,more\n',
+    "plain.csv": (
+        'src,dst,count\n007, b ,n/a\n\n   \n"x, \\"y\\"",007,""\nlonely\n,,\n#1,NULL,2,more\n'
+    ),
     "no count+1%.csv": '"src","dst"\r\n007,é\r\nsrc,dst,5\r\n',
     "noted.csv": "src,dst,count,note\n007,007,1,a note\n007,007,1,a note\n",
     "header only.csv": "src,dst,count\n",
@@ -56,7 +58,7 @@ def test_a_file_with_a_wrong_header_is_named(spark, folder, header):
         lc.read_edge_csv(spark, str(folder))
 
 
-def test_loading_resumes_after_a_stop_and_then_changes_nothing(spark, folder, tmp_path, monkeypatch):
+def test_loading_resumes_and_then_changes_nothing(spark, folder, tmp_path, monkeypatch):
     def stop_at_vertices(rows, path):
         if path.endswith("vertices"):
             raise KeyboardInterrupt
@@ -92,7 +94,7 @@ def test_indexed_tables_share_a_numbering_and_belong_to_one_input(spark, folder,
 
 
 @pytest.mark.parametrize("choice, order", [([], "edf"), (["--by", "CN"], "def")])
-def test_the_predict_command_writes_the_best_link_first(spark, simple_file, tmp_path, choice, order):
+def test_predict_writes_the_best_link_first(spark, simple_file, tmp_path, choice, order):
     output = str(tmp_path / "out")
     command = ["predict", "--edges", simple_file, "--focus", "a", "--output", output, *choice]
     cli.main(command)

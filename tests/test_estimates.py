@@ -52,12 +52,14 @@ def test_two_hop_reach(spark, folder, truth):
 
 def test_jaccard_of_small_neighbourhoods_is_exact(spark, folder, truth):
     found = {row[:2]: row[2] for row in rows_of(estimates.approx_pair_jaccard(spark, folder))}
-    pairs = {pair for pair in stored_rows(folder, "candidate_pairs", "src", "dst") if None not in pair}
+    given = stored_rows(folder, "candidate_pairs", "src", "dst")
+    pairs = {pair for pair in given if None not in pair}
     assert found == pytest.approx({pair: truth.scores(*pair)["jaccard"] for pair in pairs})
 
 
 def test_sketches_of_neighbourhoods_far_larger_than_themselves(spark):
-    edges = spark.range(20_000).selectExpr("stack(3, -1L, id, -2L, id, -3L, id + 10000) AS (src, dst)")
+    three_hubs = "stack(3, -1L, id, -2L, id, -3L, id + 10000) AS (src, dst)"
+    edges = spark.range(20_000).selectExpr(three_hubs)
     pairs = frame(spark, [(-1, -2), (-1, -3)], "src bigint, dst bigint")
     jaccard = {dst: value for _, dst, value in rows_of(operators.estimate_jaccard(edges, pairs))}
     assert jaccard == {-2: 1.0, -3: pytest.approx(1 / 3, abs=0.1)}

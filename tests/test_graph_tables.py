@@ -66,7 +66,7 @@ def test_vertex_index_is_dense_and_in_code_point_order(spark, partitions):
 
 
 def test_encoding_survives_a_round_trip(spark):
-    edges = frame(spark, [(*edge, "5") for edge in MULTIGRAPH], "src string, dst string, count string")
+    edges = frame(spark, MULTIGRAPH).selectExpr("*", "'5' AS count")
     index = lc.vertex_index(lc.endpoint_vertices(edges, distinct=False))
     numbers = [("1", 0), ("10", 1), ("2", 2), ("3", 3)]
     assert_same_rows(lc.vertex_dictionary(lc.encode_edges(edges, index)), numbers)

@@ -23,7 +23,8 @@ def runs(request, spark, folders):
         result = JOBS[name](spark, folders[tables])
         return result, rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if test.module is request.module]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

@@ -93,7 +93,8 @@ def test_degrees_may_come_from_another_graph(spark, simple):
 
 def test_a_caller_can_define_a_measure(spark, simple):
     unshared = lc.Measure("unshared", "src_k + dst_k - 2 * cn")
-    assert_same_rows(lc.score_pairs(simple, frame(spark, [("a", "d")]), [unshared]), [("a", "d", 1)])
+    scored = lc.score_pairs(simple, frame(spark, [("a", "d")]), [unshared])
+    assert_same_rows(scored, [("a", "d", 1)])
 
 
 @pytest.mark.parametrize(
@@ -126,5 +127,6 @@ def test_unknown_scores_are_rejected(spark, simple):
 
 def test_filling_touches_only_the_named_numeric_columns(spark):
     rows = [(None, None, None), ("a", float("nan"), 1.0)]
-    filled = lc.fill_null_scores(frame(spark, rows, "src string, ra double, jc double"), "ra", "src")
+    scored = frame(spark, rows, "src string, ra double, jc double")
+    filled = lc.fill_null_scores(scored, "ra", "src")
     assert_same_rows(filled, [(None, 0.0, None), ("a", 0.0, 1.0)])

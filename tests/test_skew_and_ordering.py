@@ -41,7 +41,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, rows, how):
 def test_exact_copies_of_a_hot_row_reach_several_tasks(spark, rows):
     copies, table = rows.select("key"), frame(spark, [("hot", 1)], "key string, label int")
     assert tasks_with_hot_key(copies.join(table.hint("merge"), "key")) == 1
-    assert tasks_with_hot_key(HotKeys.of(copies, "key").lookup(copies, table.hint("merge"), "key")) > 1
+    salted = HotKeys.of(copies, "key").lookup(copies, table.hint("merge"), "key")
+    assert tasks_with_hot_key(salted) > 1
 
 
 def test_tiles_spread_a_many_to_many_join(rows):

@@ -70,6 +70,7 @@ def runs(spark, awkward_dir, folder):
     crashes = Crashes()
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMED_TABLES)) as pool:
         patch.setattr("linkcast.stores.batch_table.publish", crashes.publish)
+        # PySpark sets up its callbacks with the first stream, which must not happen in parallel.
         streams.stream_link_state(spark, awkward_dir)
         return {
             job: pool.submit(
