@@ -1,19 +1,17 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-Each vertex merges into whichever of itself and its neighbours draws the lowest lot. The graph
-shrinks by a constant factor with every contraction, so their number is logarithmic in the size of
-the largest component, however long its chains are.
+Each vertex follows the best-connected among itself and its neighbours, with lots drawn between
+vertices of about the same size, and all that follow one leader become one vertex. The graph shrinks
+geometrically, so a few contractions are enough however long its chains are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.functions.pairs import ENDS, each_way, ends_differ
+from linkcast.functions.pairs import ENDS, ends_differ
 from linkcast.operators.frames import stack
-from linkcast.operators.graph import distinct_ids
-from linkcast.operators.neighborhoods import canonical_pairs
-from linkcast.operators.similarity import with_group
-from linkcast.operators.skew import HotKeys
+from linkcast.operators.graph import distinct_ids, with_group
+from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.sources.scratch import materialize
 
 
@@ -22,14 +20,13 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
 
     Any of ``vertices`` that has no edge is a component of its own.
     """
-    links, contractions = materialize(canonical_pairs(edges)), []
-    while not contractions or not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, seed=len(contractions)))
-        hot = HotKeys.from_counts(leaders, "id", "links")
-        contractions.append((leaders, hot))
-        links = materialize(_contract(links, leaders, hot))
-
-    roots = contractions.pop()[0].selectExpr("id", "leader AS root")
+    graph, contractions = Neighborhoods(edges), []
+    while not contractions or not graph.links.isEmpty():
+        leaders = _choose_leaders(graph, seed=len(contractions))
+        contractions.append((leaders, graph.hot))
+        graph = _contract(graph, leaders)
+
+    roots = contractions.pop()[0].toDF("id", "root")
     for leaders, hot in reversed(contractions):
         followed = hot.lookup(leaders, roots.toDF("leader", "root"), "leader", how="left")
         roots = followed.selectExpr("id", "coalesce(root, leader) AS root")
@@ -41,21 +38,21 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     )
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def lot(vertex: str) -> Column:
-        return F.xxhash64(F.lit(seed), vertex)
-
-    luckier = F.when(lot("nbr") < lot("id"), F.col("nbr")).otherwise(F.col("id"))
-    return (
-        links.select(each_way())
-        .select("id", luckier.alias("leader"))
-        .groupBy("id")
-        .agg(F.min_by("leader", lot("leader")).alias("leader"), F.count("*").alias("links"))
+def _choose_leaders(graph: Neighborhoods, seed: int) -> DataFrame:
+    """``id, leader``: whom the vertex that ``id`` follows is following in turn."""
+    standing = f"shiftleft(floor(log2(neighbor_count)), 56) + (xxhash64({seed}, id) >>> 8)"
+    ranked = graph.vertices.selectExpr("id AS nbr", f"{standing} AS standing")
+    choices = stack(
+        graph.hot.lookup(graph.adjacency, ranked, "nbr"), ranked.withColumn("id", F.col("nbr"))
     )
+    follows = materialize(choices.groupBy("id").agg(F.max_by("nbr", "standing").alias("nbr")))
+    onward = graph.hot.lookup(follows, follows.toDF("nbr", "leader"), "nbr")
+    return materialize(onward.select("id", "leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame, hot: HotKeys) -> DataFrame:
+def _contract(graph: Neighborhoods, leaders: DataFrame) -> Neighborhoods:
+    links = graph.links
     for end in ENDS:
-        merged = hot.lookup(links, leaders.selectExpr(f"id AS {end}", "leader"), end)
+        merged = graph.hot.lookup(links, leaders.toDF(end, "leader"), end)
         links = merged.withColumn(end, F.col("leader")).drop("leader")
-    return canonical_pairs(links.where(ends_differ()))
+    return Neighborhoods(links.where(ends_differ()))

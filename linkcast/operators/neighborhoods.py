@@ -39,21 +39,23 @@ def undirected_links(edges: DataFrame, scope: Sequence[str] = (), **values: Colu
     )
 
 
-def both_ways(links: DataFrame) -> DataFrame:
-    """``id, nbr, outgoing, incoming``: each link as seen from each end, a self-loop once."""
-    return (
-        links.selectExpr("*", "explode(IF(src = dst, array(true), array(true, false))) AS _ahead")
-        .selectExpr(
-            "IF(_ahead, src, dst) AS id",
-            "IF(_ahead, dst, src) AS nbr",
-            "IF(_ahead, forward, backward) AS outgoing",
-            "IF(_ahead, backward, forward) AS incoming",
-            "*",
-        )
-        .drop(*ENDS, "forward", "backward", "_ahead")
+def seen_from(links: DataFrame, from_src: str) -> DataFrame:
+    """Links as ``id, nbr, outgoing, incoming``, ``id`` being ``src`` where ``from_src`` is true."""
+    return links.selectExpr(
+        f"IF({from_src}, src, dst) AS id",
+        f"IF({from_src}, dst, src) AS nbr",
+        f"IF({from_src}, forward, backward) AS outgoing",
+        f"IF({from_src}, backward, forward) AS incoming",
+        f"* EXCEPT (src, dst, forward, backward, {from_src})",
     )
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link :func:`seen_from` each of its ends, a self-loop once."""
+    sides = "explode(IF(src = dst, array(true), array(true, false))) AS _from_src"
+    return seen_from(links.selectExpr("*", sides), "_from_src")
+
+
 def count_ends(adjacency: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``id, degree, neighbor_count`` from the result of :func:`both_ways`."""
     return adjacency.groupBy(*scope, "id").agg(

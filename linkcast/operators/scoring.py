@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.functions.measures import NEIGHBOR_WEIGHTS, Measure, as_measure, sums_for
-from linkcast.functions.pairs import ENDS
+from linkcast.functions.pairs import ENDS, smaller_first
 from linkcast.operators.frames import named, require_columns
-from linkcast.operators.neighborhoods import Neighborhoods
+from linkcast.operators.neighborhoods import Neighborhoods, seen_from
 from linkcast.operators.skew import HotKeys, salted_join, tiled_join
+from linkcast.sources.scratch import materialize
 
 
 class SharedNeighbors:
@@ -22,6 +23,10 @@ class SharedNeighbors:
 
     ``hot`` names the ids that stand in very many pairs; by default the pairs are scanned to find
     them. ``carry`` names further columns of the pairs that aggregates may refer to.
+
+    ``few`` is for pairs that are few beside the graph, such as a micro-batch. Each step's result is
+    then stored, so that Spark sees when it is small enough to broadcast and need not shuffle the
+    graph for it.
     """
 
     def __init__(
@@ -30,42 +35,31 @@ class SharedNeighbors:
         pairs: DataFrame,
         hot: HotKeys | None = None,
         carry: Sequence[str] = (),
+        few: bool = False,
     ):
         require_columns(pairs, "pairs", *ENDS)
         self.hot = hot or HotKeys.of(pairs, *ENDS)
         self._graph = graph
         self._pairs = pairs
         self._carry = carry
+        self._few = few
 
     def rows(self) -> DataFrame:
         """``src, dst, nbr`` per distinct pair and shared neighbour.
 
         The structs ``src_link`` and ``dst_link`` hold the values of each end's link to ``nbr``.
         """
-        graph = self._graph
-        distinct = self._pairs.select(*ENDS, *self._carry).distinct()
-        sized = graph.with_sizes(distinct, self.hot).where("src_k > 0 AND dst_k > 0")
-        oriented = sized.selectExpr(
-            "IF(src_k <= dst_k, src, dst) AS small",
-            "IF(src_k <= dst_k, dst, src) AS large",
-            "src_k <= dst_k AS src_is_small",
-            *self._carry,
-        )
-        listed = tiled_join(
-            oriented,
-            self._links_of("small"),
-            ["small"],
-            self.hot.split("small", by="large"),
-            graph.hot.split("small", by="nbr"),
-        )
-        crowded = (self.hot | graph.hot).split("large", "nbr", by="small")
-        return salted_join(listed, self._links_of("large"), ["large", "nbr"], crowded).selectExpr(
-            "IF(src_is_small, small, large) AS src",
-            "IF(src_is_small, large, small) AS dst",
+        crowded = (self.hot | self._graph.hot).split(*ENDS, by="small")
+        probes = self._beside_smaller_end().select("*", *smaller_first("large", "nbr"))
+        probes = probes.withColumn("ahead", F.expr("large <= nbr")).drop("large", "nbr")
+        found = seen_from(salted_join(probes, self._graph.links, ENDS, crowded), "ahead")
+        return found.withColumn("large_link", self._link_values()).selectExpr(
+            "IF(src_is_small, small, id) AS src",
+            "IF(src_is_small, id, small) AS dst",
             "nbr",
             "IF(src_is_small, small_link, large_link) AS src_link",
             "IF(src_is_small, large_link, small_link) AS dst_link",
-            *self._carry,
+            *(f"pair_{name} AS {name}" for name in self._carry),
         )
 
     def aggregate(self, totals: Mapping[str, Column], about: DataFrame | None = None) -> DataFrame:
@@ -81,10 +75,28 @@ class SharedNeighbors:
         joined = salted_join(self._pairs, per_pair, key, self.hot.split(*ENDS), "left")
         return joined.fillna(0, list(totals)).select(*self._pairs.columns, *totals)
 
-    def _links_of(self, end: str) -> DataFrame:
-        adjacency = self._graph.adjacency
-        values = F.struct(*(name for name in adjacency.columns if name not in ("id", "nbr")))
-        return adjacency.select(F.col("id").alias(end), "nbr", values.alias(f"{end}_link"))
+    def _beside_smaller_end(self) -> DataFrame:
+        """Each distinct pair, as ``small`` and ``large``, with every ``nbr`` of the former."""
+        graph = self._graph
+        distinct = self._pairs.select(*ENDS, *self._carry).distinct()
+        sized = graph.with_sizes(distinct, self.hot).where("src_k > 0 AND dst_k > 0")
+        oriented = sized.selectExpr(
+            "IF(src_k <= dst_k, src, dst) AS small",
+            "IF(src_k <= dst_k, dst, src) AS large",
+            "src_k <= dst_k AS src_is_small",
+            *(f"{name} AS pair_{name}" for name in self._carry),
+        )
+        adjacency = graph.adjacency.select(
+            F.col("id").alias("small"), "nbr", self._link_values().alias("small_link")
+        )
+        by_nbr = graph.hot.split("small", by="nbr")
+        if self._few:
+            return materialize(salted_join(adjacency, materialize(oriented), ["small"], by_nbr))
+        by_partner = self.hot.split("small", by="large")
+        return tiled_join(oriented, adjacency, ["small"], by_partner, by_nbr)
+
+    def _link_values(self) -> Column:
+        return F.struct(*self._graph.adjacency.drop("id", "nbr").columns)
 
 
 def common_neighbors(graph: Neighborhoods, pairs: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS
+from linkcast.operators.graph import with_group
 from linkcast.operators.neighborhoods import Neighborhoods, neighbors
 from linkcast.operators.scoring import score_pairs
-from linkcast.operators.skew import HotKeys, Split, tiled_join
+from linkcast.operators.skew import Split, tiled_join
 from linkcast.sources.scratch import materialize
 
 # Keeps rounding errors in the bounds from ruling out a pair that lies exactly on the threshold.
@@ -59,15 +60,6 @@ def twin_vertices(edges: DataFrame) -> DataFrame:
     )
 
 
-def with_group(members: DataFrame, key: str) -> DataFrame:
-    """Add ``group_id``, the smallest ``id`` with the same ``key``, and ``group_size``."""
-    members = materialize(members)
-    groups = members.groupBy(key).agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return HotKeys.of(members, key).lookup(members, groups, key)
-
-
 def _rarest_neighbors(
     graph: Neighborhoods, share: float, min_shared: int, min_neighbors: int
 ) -> DataFrame:

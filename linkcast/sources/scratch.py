@@ -41,7 +41,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` now and read them back, by default in their own session, without lineage."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    # Without dictionaries the write is faster, and its size is closer to the size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

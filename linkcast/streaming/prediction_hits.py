@@ -7,11 +7,13 @@ from linkcast.functions.events import is_addition
 from linkcast.functions.pairs import ENDS, ends_differ, smaller_first
 from linkcast.operators.frames import total
 from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.operators.scoring import score_pairs
+from linkcast.operators.scoring import SharedNeighbors
 from linkcast.operators.skew import HotKeys
 from linkcast.stores.batch_table import BatchTable
 from linkcast.streaming.job import StreamJob
 
+_SMALL_BATCH = 1_000_000
+
 
 class PredictionHits(StreamJob):
     """Per day, the additions that ``graph`` had ``known``, ``foreseen`` or left ``unforeseen``."""
@@ -29,8 +31,11 @@ class PredictionHits(StreamJob):
 
     def store(self, rows: DataFrame, number: int) -> None:
         pairs = rows.groupBy("event_day", *ENDS).agg(F.count("*").alias("additions"))
-        scored = score_pairs(self._graph, pairs, ["cn"], hot=HotKeys.of(rows, *ENDS))
-        counted = self._graph.with_linked(scored).selectExpr(
+        is_small = rows.count() <= _SMALL_BATCH
+        shared = SharedNeighbors(self._graph, pairs, HotKeys.of(rows, *ENDS), few=is_small)
+        known = self._graph.links.join(pairs, list(ENDS), "left_semi")
+        scored = shared.aggregate({"cn": F.count("*")}).join(known, list(ENDS), "left")
+        counted = scored.withColumn("linked", F.col("forward").isNotNull()).selectExpr(
             "event_day",
             "additions",
             "IF(linked, additions, 0) AS known",
