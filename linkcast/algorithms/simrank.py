@@ -5,15 +5,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.functions.pairs import ENDS, scoped_ends, smaller_first, unscoped_ends
+from linkcast.functions.pairs import ENDS, each_end, scoped_ends, smaller_first, unscoped_ends
 from linkcast.operators.frames import stack
 from linkcast.operators.neighborhoods import Neighborhoods, canonical_pairs
 from linkcast.operators.skew import HotKeys, tiled_join
 from linkcast.settings import shuffle_partitions
 from linkcast.sources.scratch import materialize
 
-# A graph with at most this many links has a similarity matrix of at most 32 MB.
-MAX_LINKS_IN_ONE_TASK = 1024
+# The similarity matrix of this many vertices takes 32 MB.
+MAX_MATRIX_VERTICES = 2048
 
 
 def simrank(
@@ -21,7 +21,7 @@ def simrank(
     scope: str,
     decay: float = 0.8,
     iterations: int = 5,
-    max_links_in_one_task: int = MAX_LINKS_IN_ONE_TASK,
+    max_matrix_vertices: int = MAX_MATRIX_VERTICES,
 ) -> DataFrame:
     """``scope, src < dst, simrank`` for the unlinked pairs with a similarity above 0.
 
@@ -29,10 +29,11 @@ def simrank(
     that are counted to be small are solved with one matrix each; all others by joins.
     """
     links = materialize(canonical_pairs(edges, [scope]))
-    large = materialize(links.groupBy(scope).count().where(F.col("count") > max_links_in_one_task))
+    sizes = links.select(scope, each_end()).distinct().groupBy(scope).count()
+    large = materialize(sizes.where(F.col("count") > max_matrix_vertices))
     if large.isEmpty():
         return _by_matrices(links, scope, decay, iterations)
-    hot = HotKeys.from_counts(large, scope, "count")
+    hot = HotKeys.of(links, scope)
     return stack(
         _by_matrices(hot.lookup(links, large, scope, how="left_anti"), scope, decay, iterations),
         _by_joins(hot.lookup(links, large, scope, how="left_semi"), scope, decay, iterations),

@@ -1,17 +1,20 @@
 """Vertices whose neighbourhoods are alike or identical."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkcast.functions.pairs import ENDS
+from linkcast.functions.pairs import ENDS, smaller_first
 from linkcast.operators.graph import with_group
 from linkcast.operators.neighborhoods import Neighborhoods, neighbors
+from linkcast.operators.ordering import number_rows
 from linkcast.operators.scoring import score_pairs
 from linkcast.operators.skew import Split, tiled_join
+from linkcast.settings import slice_rows
 from linkcast.sources.scratch import materialize
 
 # Keeps rounding errors in the bounds from ruling out a pair that lies exactly on the threshold.
 _ROUNDING_MARGIN = 1e-9
+_SLICES_PER_WINDOW = 10
 
 
 def similar_pairs(
@@ -25,22 +28,27 @@ def similar_pairs(
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    share = min_jaccard - _ROUNDING_MARGIN
-    rarest = materialize(_rarest_neighbors(graph, share, min_shared, min_neighbors))
-    sides = [
-        rarest.selectExpr("nbr", "nbr_k", f"id AS {end}", f"k AS {end}_k", f"rest AS {end}_rest")
-        for end in ENDS
-    ]
+    # The least overlap, as a share of the larger end's neighbours and of both ends' together.
+    of_larger = min_jaccard - _ROUNDING_MARGIN
+    of_both = of_larger / (1 + of_larger)
+    ordered = _rarest_first(graph, max(min_shared, min_neighbors), of_larger)
+    rarest = materialize(ordered.where(_leaves_room(F.col("k") * of_larger, min_shared)))
+
+    def as_end(rows: DataFrame, end: str) -> DataFrame:
+        return rows.withColumnsRenamed({"id": end, "k": f"{end}_k", "rest": f"{end}_rest"})
+
+    smaller = as_end(rarest.where(_leaves_room(F.col("k") * 2 * of_both, min_shared)), "src")
     tiles = [Split.sized(graph.spark, F.col("nbr_k"), by=end) for end in ENDS]
-    needed = F.greatest(F.lit(min_shared), F.expr("src_k + dst_k") * (share / (1 + share)))
+    needed = F.greatest(F.lit(min_shared), F.expr("src_k + dst_k") * of_both)
     hopeful = (
-        tiled_join(*sides, ["nbr", "nbr_k"], *tiles)
-        .where(F.expr("src < dst") & (F.least("src_k", "dst_k") >= needed))
+        tiled_join(smaller, as_end(rarest, "dst"), ["nbr", "nbr_k"], *tiles)
+        .where("src_k < dst_k OR (src_k = dst_k AND src < dst)")
+        .where(F.col("src_k") >= needed)
         .groupBy(*ENDS, "src_k", "dst_k")
         .agg(F.expr("count(*) + least(min(src_rest), min(dst_rest)) AS reachable"))
         .where(F.col("reachable") >= needed)
     )
-    scored = score_pairs(graph, materialize(hopeful.select(*ENDS)), ["cn", "jaccard"])
+    scored = score_pairs(graph, materialize(hopeful.select(*smaller_first())), ["cn", "jaccard"])
     return scored.where((F.col("cn") >= min_shared) & (F.col("jaccard") >= min_jaccard))
 
 
@@ -60,21 +68,28 @@ def twin_vertices(edges: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_neighbors(
-    graph: Neighborhoods, share: float, min_shared: int, min_neighbors: int
-) -> DataFrame:
-    """The neighbours at which a vertex's overlap with a similar vertex can begin.
+def _rarest_first(graph: Neighborhoods, fewest: int, size_ratio: float) -> DataFrame:
+    """``id, k, nbr, nbr_k`` and ``rest``, the number of the vertex's commoner neighbours.
 
-    ``rest`` is at least the number of neighbours that follow. A large vertex is ordered in slices,
-    which can only overstate ``rest`` and so loses no pair.
+    The largest vertex is left out if no other comes within ``size_ratio`` of it. If the remaining
+    ones are all small, a plain window can order their neighbours.
     """
-    spokes = graph.with_sizes(graph.adjacency.selectExpr("id AS src", "nbr AS dst"), graph.hot)
-    spokes = spokes.selectExpr("src AS id", "src_k AS k", "dst AS nbr", "dst_k AS nbr_k")
-    piece = Split.sized(graph.spark, F.col("k"), by="nbr").salt()
-    place = F.row_number().over(Window.partitionBy("id", piece).orderBy("nbr_k", "nbr"))
-    return (
-        spokes.where(F.col("k") >= max(min_shared, min_neighbors))
-        .withColumn("rest", F.col("k") - place)
-        .where(F.col("rest") + 1 >= F.greatest(F.lit(min_shared), F.col("k") * share))
-        .where("nbr_k > 1")
+    top = graph.vertices.select("neighbor_count").orderBy(F.desc("neighbor_count")).take(2)
+    most = top[1][0] / size_ratio if len(top) == 2 else 0
+    spokes = (
+        graph.with_sizes(graph.adjacency.selectExpr("id AS src", "nbr AS dst"), graph.hot)
+        .selectExpr("src AS id", "src_k AS k", "dst AS nbr", "dst_k AS nbr_k")
+        .where(F.col("k").between(fewest, most))
     )
+    order = ["nbr_k", "nbr"]
+    if most <= _SLICES_PER_WINDOW * slice_rows(graph.spark):
+        place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
+        placed = spokes.withColumn("place", place)
+    else:
+        placed = number_rows(spokes, "place", order, ["id"])
+    return placed.withColumn("rest", F.expr("k - place")).drop("place")
+
+
+def _leaves_room(overlap: Column, min_shared: int) -> Column:
+    """Whether an overlap of that size can begin at this neighbour."""
+    return F.expr("nbr_k > 1") & (F.col("rest") + 1 >= F.greatest(overlap, F.lit(min_shared)))

@@ -49,9 +49,8 @@ class EdgeFiles:
         lines = (
             self._reader()
             .text(self._path)
-            .where("trim(value) != ''")
+            .where("_metadata.file_block_start = 0 AND trim(value) != ''")
             .select("value", "_metadata.*", F.monotonically_increasing_id().alias("place"))
-            .where("file_block_start = 0")
         )
         return lines.groupBy(*file).agg(F.min_by("value", "place").alias("header"))
 

@@ -37,6 +37,15 @@ def spark():
     return session
 
 
+@pytest.fixture
+def default_slices(spark):
+    """Slices of the default size, for tests on more than a few hundred vertices."""
+    tiny = spark.conf.get(SLICE_ROWS)
+    spark.conf.unset(SLICE_ROWS)
+    yield
+    spark.conf.set(SLICE_ROWS, tiny)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated tables at each scale."""

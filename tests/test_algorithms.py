@@ -50,5 +50,5 @@ def test_focuses_get_the_same_results_in_teams_of_any_size(spark, monkeypatch, w
 
 def test_simrank_by_joins_equals_simrank_by_matrices(spark, awkward_dir):
     edges = read_table(spark, awkward_dir, "network_edges")
-    mixed = simrank(edges, "network_id", max_links_in_one_task=10)
+    mixed = simrank(edges, "network_id", max_matrix_vertices=10)
     assert_same_rows(mixed, run_sql(awkward_dir, SIMRANK_LINKS_SQL)[1])

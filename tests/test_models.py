@@ -11,11 +11,14 @@ import pytest
 
 import linkcast as lc
 from linkcast.learning import factors, link_classifier
+from linkcast.learning.link_ranker import learn_ranking
 from linkcast.learning.relationships import RELATIONSHIPS
 from linkcast.plans import models
 from tests.support.graphs import SIMPLE, SetGraph
 from tests.support.tables import assert_same_rows, frame, rows_of, stored_rows, write_table
 
+pytestmark = pytest.mark.usefixtures("default_slices")
+
 REVIEWED = "pair_id bigint, src string, dst string, label int, fold int"
 
 
@@ -116,6 +119,13 @@ def test_the_ranker_finds_as_many_later_links_as_common_neighbours(spark, folder
     assert hits >= 0.95 * plain_hits
 
 
+def test_the_ranker_still_ranks_when_there_is_nothing_to_learn_from(spark):
+    two_hop = lc.TwoHop(lc.Neighborhoods(frame(spark, [(leaf, "hub") for leaf in "abcd"])))
+    best = lc.best_links(two_hop, learn_ranking(two_hop, frame(spark, [])), limit=1)
+    assert_same_rows(best.select("id", "candidate"), zip("abcd", "baaa"))
+    assert np.isfinite([row.score for row in best.collect()]).all()
+
+
 def test_relationships_are_predicted_far_better_than_by_the_commonest(spark, folder):
     recent = {e[0]: e[3] for e in additions_in(folder) if e[4] >= datetime(2025, 4, 16)}
     predicted = rows_of(models.learned_relationship_type(spark, folder))
