@@ -1,7 +1,7 @@
 """SimRank (Jeh and Widom, 2002): two vertices are similar if their neighbours are."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +41,9 @@ def simrank(
 
 
 def _by_matrices(links: DataFrame, scope: str, decay: float, iterations: int) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        ids, ends = np.unique(np.concatenate([graph["src"], graph["dst"]]), return_inverse=True)
-        one, other = ends.reshape(2, -1)
+    def solve(graph: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(graph["src"].chunks + graph["dst"].chunks).dictionary_encode()
+        ids, (one, other) = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
         linked = np.zeros((len(ids), len(ids)))
         linked[one, other] = linked[other, one] = 1
         mean = linked / linked.sum(axis=1, keepdims=True)
@@ -52,12 +52,12 @@ def _by_matrices(links: DataFrame, scope: str, decay: float, iterations: int) ->
             similarity = decay * mean @ similarity @ mean.T
             np.fill_diagonal(similarity, 1)
         src, dst = np.nonzero(np.triu(similarity * (1 - linked), 1))
-        pairs = {"src": ids[src], "dst": ids[dst], "simrank": similarity[src, dst]}
-        return pd.DataFrame({scope: graph[scope].iloc[0], **pairs})
+        pairs = {"src": ids.take(src), "dst": ids.take(dst), "simrank": similarity[src, dst]}
+        return pa.table({scope: pa.repeat(graph[scope][0], len(src)), **pairs})
 
     schema = links.selectExpr(scope, *ENDS, "0D AS simrank").schema
     spread = links.repartition(shuffle_partitions(links.sparkSession), scope)
-    solved = spread.groupBy(scope).applyInPandas(solve, schema)
+    solved = spread.groupBy(scope).applyInArrow(solve, schema)
     return solved.select(scope, *smaller_first(), "simrank")
 
 

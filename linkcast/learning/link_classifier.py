@@ -38,7 +38,7 @@ def describe_pairs(graph: Neighborhoods, pairs: DataFrame) -> DataFrame:
 def train_link_classifier(described: DataFrame, model_path: str) -> None:
     """Fit the described pairs whose ``label`` is 0 or 1, and save the model at a new path."""
     examples = described.where("label IN (0, 1)").select("label", _features(PAIR_FEATURES))
-    learner = LogisticRegression(regParam=1e-3, tol=1e-5)
+    learner = LogisticRegression(regParam=1e-3, maxIter=25)
     learner.fit(smoothed(examples, 2, len(PAIR_FEATURES))).save(model_path)
 
 

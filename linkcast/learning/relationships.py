@@ -52,7 +52,7 @@ def train_relationship_model(described: DataFrame) -> LogisticRegressionModel:
     """Fit the described links whose ``relationship`` is one of :data:`RELATIONSHIPS`."""
     label = F.array_position(F.lit(RELATIONSHIPS), F.col("relationship")) - 1
     examples = described.where(label >= 0).select(label.alias("label"), feature_vector(_FEATURES))
-    learner = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-4)
+    learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25)
     return learner.fit(smoothed(examples, len(RELATIONSHIPS), len(_FEATURES)))
 
 

@@ -112,10 +112,15 @@ class Neighborhoods:
         """The vertices with too many neighbours for one task."""
         return HotKeys.from_counts(self.vertices, "id", "neighbor_count")
 
+    @cached_property
+    def link_count(self) -> int:
+        """The number of links."""
+        return self.links.count()
+
     @cached_property
     def partitions(self) -> int:
         """How many tasks a pass over the graph deserves, where Spark cannot adapt their number."""
-        wanted = self.links.count() // (_SLICES_PER_TASK * slice_rows(self.spark)) + 1
+        wanted = self.link_count // (_SLICES_PER_TASK * slice_rows(self.spark)) + 1
         return min(wanted, shuffle_partitions(self.spark))
 
     def prepare(self) -> Neighborhoods:

@@ -12,7 +12,9 @@ from linkcast.operators.skew import HotKeys
 from linkcast.stores.batch_table import BatchTable
 from linkcast.streaming.job import StreamJob
 
-_SMALL_BATCH = 1_000_000
+# A micro-batch within both bounds is scored without shuffling the graph.
+_SMALL_ROWS = 1_000_000
+_SMALL_SHARE = 0.01
 
 
 class PredictionHits(StreamJob):
@@ -31,7 +33,7 @@ class PredictionHits(StreamJob):
 
     def store(self, rows: DataFrame, number: int) -> None:
         pairs = rows.groupBy("event_day", *ENDS).agg(F.count("*").alias("additions"))
-        is_small = rows.count() <= _SMALL_BATCH
+        is_small = rows.count() <= min(_SMALL_ROWS, self._graph.link_count * _SMALL_SHARE)
         shared = SharedNeighbors(self._graph, pairs, HotKeys.of(rows, *ENDS), few=is_small)
         known = self._graph.links.join(pairs, list(ENDS), "left_semi")
         scored = shared.aggregate({"cn": F.count("*")}).join(known, list(ENDS), "left")

@@ -12,6 +12,7 @@ import pytest
 import linkcast as lc
 from linkcast.learning import factors, link_classifier
 from linkcast.learning.link_ranker import learn_ranking
+from linkcast.learning.nearest import nearest_unlinked
 from linkcast.learning.relationships import RELATIONSHIPS
 from linkcast.plans import models
 from tests.support.graphs import SIMPLE, SetGraph
@@ -158,7 +159,7 @@ def test_factors_find_hidden_links_also_beyond_two_steps(spark):
     edges = [*kept, *[(v[0], "hub") for v in villages], ("loop", "loop"), ("0-1", None), kept[0]]
     graph, truth = lc.Neighborhoods(frame(spark, edges)), SetGraph(edges)
 
-    found = factors.recommend_by_factors(graph, factors.factorize(graph), block_size=128)
+    found = nearest_unlinked(graph, factors.factorize(graph), block_size=128)
     pairs = {row[:2] for row in rows_of(found)}
     assert Counter(vertex for vertex, _ in pairs) == dict.fromkeys(truth.neighbors, 10)
     assert not any(other == vertex or other in truth.of(vertex) for vertex, other in pairs)

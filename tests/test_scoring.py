@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 import linkcast as lc
 from linkcast.functions.measures import POOLED_SCORES, PUBLISHED_SCORES
-from tests.support.graphs import MULTIGRAPH, SIMPLE, SetGraph
+from linkcast.operators.scoring import SharedNeighbors
+from tests.support.graphs import MULTIGRAPH, SIMPLE, SetGraph, hub_graph
 from tests.support.tables import assert_same_rows, frame, ids, rows_of
 
 SEVEN = [*POOLED_SCORES, *PUBLISHED_SCORES]
@@ -84,6 +85,16 @@ def test_rows_keep_their_repeats_orientation_and_columns(spark, simple):
     assert_same_rows(scored, [(*row[:3], 0.4) for row in rows])
 
 
+def test_a_few_pairs_are_scored_without_shuffling_the_graph(spark, capsys):
+    edges, pairs = hub_graph(4), [("hub", "5000"), ("3", "hub"), ("3", "3"), ("3", "unknown")]
+    graph, truth = lc.Neighborhoods(frame(spark, edges)), SetGraph(edges)
+    shared = SharedNeighbors(graph, frame(spark, pairs), few=True).rows()
+    expected = [(src, dst, nbr) for src, dst in pairs for nbr in truth.of(src) & truth.of(dst)]
+    assert_same_rows(shared.select("src", "dst", "nbr"), expected)
+    shared.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_degrees_may_come_from_another_graph(spark, simple):
     degrees = frame(spark, [("b", 100)], "id string, degree int")
     pairs = frame(spark, [("a", "d"), ("a", "e")])
