@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkcast.functions.measures import MEASURES
@@ -26,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(spark, options).show()
     except FileExistsError as error:
         parser.error(f"nothing is ever overwritten: {error}")
-    except ValueError as error:
+    except (AnalysisException, ValueError) as error:
         parser.error(str(error))
 
 

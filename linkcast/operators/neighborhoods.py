@@ -133,11 +133,14 @@ class Neighborhoods:
         adjacency = self.adjacency.select("id", "nbr")
         return salted_join(adjacency, rows, ["id"], self.hot.split("id", by="nbr"))
 
-    def with_sizes(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
-        """Add ``src_k`` and ``dst_k``, the ends' neighbour counts, given the pairs' hot ends."""
+    def with_sizes(self, pairs: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+        """Add ``src_k`` and ``dst_k``, the ends' neighbour counts, given the pairs' hot ends.
+
+        Pairs with an unknown end are dropped, or get a count of 0 if ``how`` is ``"left"``.
+        """
         for end in ENDS:
             sizes = self.vertices.selectExpr(f"id AS {end}", f"neighbor_count AS {end}_k")
-            pairs = hot.lookup(pairs, sizes, end, how="left")
+            pairs = hot.lookup(pairs, sizes, end, how=how)
         return pairs.fillna(0, ["src_k", "dst_k"])
 
     def unlinked(self, pairs: DataFrame) -> DataFrame:

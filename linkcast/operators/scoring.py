@@ -49,6 +49,7 @@ class SharedNeighbors:
 
         The structs ``src_link`` and ``dst_link`` hold the values of each end's link to ``nbr``.
         """
+        # Many pairs ask for one link only if both its ends are hot.
         crowded = (self.hot | self._graph.hot).split(*ENDS, by="small")
         probes = self._beside_smaller_end().select("*", *smaller_first("large", "nbr"))
         probes = probes.withColumn("ahead", F.expr("large <= nbr")).drop("large", "nbr")
@@ -79,8 +80,7 @@ class SharedNeighbors:
         """Each distinct pair, as ``small`` and ``large``, with every ``nbr`` of the former."""
         graph = self._graph
         distinct = self._pairs.select(*ENDS, *self._carry).distinct()
-        sized = graph.with_sizes(distinct, self.hot).where("src_k > 0 AND dst_k > 0")
-        oriented = sized.selectExpr(
+        oriented = graph.with_sizes(distinct, self.hot).selectExpr(
             "IF(src_k <= dst_k, src, dst) AS small",
             "IF(src_k <= dst_k, dst, src) AS large",
             "src_k <= dst_k AS src_is_small",
@@ -127,7 +127,7 @@ def score_pairs(
     about = None if sums == ["cn"] else _with_degrees(graph.vertices, degrees)
     summed = shared.aggregate({name: F.sum(F.expr(NEIGHBOR_WEIGHTS[name])) for name in sums}, about)
     if any(measure.uses_sizes for measure in chosen):
-        summed = graph.with_sizes(summed, shared.hot)
+        summed = graph.with_sizes(summed, shared.hot, how="left")
     return summed.select("given.*", *(measure.column() for measure in chosen))
 
 

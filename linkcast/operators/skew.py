@@ -46,7 +46,8 @@ class Split:
 
     def salt(self) -> Column:
         """The salt of a row on the side that is dealt out."""
-        return F.pmod(self.by, self.ways)
+        # A join key that looks nullable would be computed a second time, for a null filter.
+        return F.coalesce(F.pmod(self.by, self.ways), F.lit(0))
 
     def every_salt(self) -> Column:
         """One row per salt, for the side that is copied."""

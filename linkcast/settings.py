@@ -12,5 +12,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The smallest slice that a hot key is cut into. Keys with fewer rows are never split."""
+    """The smallest slice that a hot key is cut into, in rows."""
     return int(spark.conf.get(SLICE_ROWS, "1000"))

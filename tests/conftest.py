@@ -22,12 +22,14 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": 5000,
         "spark.sql.artifact.isolation.enabled": False,
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": 10,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.python.sql.dataFrameDebugging.enabled": False,
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "-Xms4g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=1g"
+            " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+IgnoreUnrecognizedVMOptions"
         ),
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,

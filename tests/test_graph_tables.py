@@ -18,6 +18,14 @@ def test_degrees_count_edge_ends_but_neighbours_count_once(spark):
     assert_same_rows(lc.degrees(frame(spark, MULTIGRAPH)), expected)
 
 
+def test_the_scan_reads_only_the_ends_and_filters_by_the_vertex(spark, awkward_dir, capsys):
+    edges = spark.read.parquet(f"{awkward_dir}/graph_edges.parquet")
+    lc.neighbors(edges, of="3").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<src:string,dst:string>" in plan
+    assert "Or(EqualTo(src,3),EqualTo(dst,3))" in plan
+
+
 def test_neighbors_of_one_vertex(spark):
     edges = frame(spark, MULTIGRAPH)
     assert_same_rows(lc.neighbors(edges, of="3"), [("3", "2"), ("3", "3")])
