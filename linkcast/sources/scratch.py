@@ -7,10 +7,11 @@ that the library ever deletes.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from linkcast.settings import CHECKPOINT_DIR
 from linkcast.sources.folders import locate
 
 _own_folders: dict[tuple[str, str], str] = {}
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
@@ -40,10 +42,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and read them back, by default in their own session, without lineage."""
     spark = reader or rows.sparkSession
+    return _store(rows, spark, scratch_path(spark, "rows"))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``step`` returns, and free the intermediate tables that it made on the way."""
     path = scratch_path(spark, "rows")
-    # Without dictionaries the write is faster, and its size is closer to the size in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with short_lived_scratch(spark):
+        return _store(step(), spark, path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free intermediate tables that nothing will read again. Any other frame is left alone."""
+    for table in tables:
+        if path := _stored_at.pop(table, None):
+            files, location = locate(table.sparkSession, path)
+            files.delete(location, True)
 
 
 @contextmanager
@@ -59,6 +73,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         files.delete(location, True)
 
 
+def _store(rows: DataFrame, reader: SparkSession, path: str) -> DataFrame:
+    # Without dictionaries the write is faster, and its size is closer to the size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    stored = reader.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
 def _own_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)

@@ -51,14 +51,21 @@ class BatchTable:
             raise ValueError(f"batch {number} cannot follow batch {following - 1}")
         publish(rows.to(self._schema), f"{self._folder}/batch={number}", self._partition_by)
         if self._merge and len(self._parts()[1]) >= BATCHES_PER_SNAPSHOT:
-            publish(self.read(), f"{self._snapshots}/batch={number}")
+            publish(self.read(), f"{self._snapshots}/batch={number}", self._partition_by)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a batch."""
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` a batch.
+
+        ``narrow`` picks all stored rows of some keys, so that only those are merged.
+        """
         snapshot, later = self._parts(before)
         rows = self._scan(self._folder, later)
         if snapshot:
             rows = rows.unionByName(self._scan(self._snapshots, snapshot))
+        if narrow:
+            rows = narrow(rows)
         return self._merge(rows) if self._merge else rows
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
