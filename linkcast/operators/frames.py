@@ -14,6 +14,11 @@ def require_columns(rows: DataFrame, role: str, *names: str) -> None:
         raise ValueError(f"{role} need the column(s) {missing}, but have only {rows.columns}")
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

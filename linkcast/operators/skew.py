@@ -9,17 +9,21 @@ an aggregation shares its shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.settings import shuffle_partitions, slice_rows
+from linkcast.operators.frames import column_named, stack
+from linkcast.settings import broadcast_rows, shuffle_partitions, slice_rows
 
 MAX_HOT_KEYS = 1024
 _SALTS_PER_PARTITION = 4
 _SAMPLED_PER_SLICE = 20
+_MOST_LISTED_IDS = 200
 
 
 @dataclass(frozen=True)
@@ -132,7 +136,7 @@ class HotKeys:
         keys = {**self.salts, **other.salts}
         return HotKeys({key: max(self.salts.get(key, 1), other.salts.get(key, 1)) for key in keys})
 
-    def split(self, *keys: str, by: str | None = None) -> Split | None:
+    def split(self, *keys: str, by: str | Column | None = None) -> Split | None:
         """A split of the rows whose ``keys`` are all hot, or ``None`` if no key is.
 
         Without ``by``, a row's salt is its current partition, which also spreads exact copies.
@@ -151,8 +155,47 @@ class HotKeys:
     def lookup(
         self, rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner"
     ) -> DataFrame:
-        """Join ``rows``, where these keys are hot, to a ``table`` with few rows per key."""
-        return salted_join(rows, table, keys, self.split(*keys), how)
+        """Join ``rows``, where these keys are hot, to a ``table`` with few rows per key.
+
+        A row's salt comes from its partition, which spreads exact copies, and from the other ids in
+        it, which spread rows that are already partitioned by the key.
+        """
+        if not self.salts:
+            return rows.join(table, list(keys), how)
+        types = dict(rows.dtypes)
+        others = [name for name in types if name not in keys and types[name] == types[keys[0]]]
+        spread = F.hash(F.spark_partition_id(), *map(column_named, others))
+        return salted_join(rows, table, keys, self.split(*keys, by=spread), how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table of narrow rows is small enough to broadcast, by counting them."""
+    return table.count() <= broadcast_rows(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The stored table, marked for broadcast if its size allows."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def among(ids: DataFrame, *columns: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that have an ``id`` of a stored table in one of the ``columns``.
+
+    A few ids become a condition that reaches the scan, so the rows are neither shuffled nor, if
+    they are stored in order, all read. With more, a row that matches twice may come twice.
+    """
+    distinct = ids.select("id").distinct()
+    few = [row.id for row in distinct.take(_MOST_LISTED_IDS + 1)]
+    if len(few) <= _MOST_LISTED_IDS:
+        return lambda rows: rows.where(reduce(or_, (F.col(name).isin(few) for name in columns)))
+    is_small = fits_broadcast(ids)
+
+    def matches(rows: DataFrame, name: str) -> DataFrame:
+        if is_small:
+            return rows.join(F.broadcast(distinct.toDF(name)), name, "left_semi")
+        return HotKeys.of(rows, name).lookup(rows, distinct.toDF(name), name, how="left_semi")
+
+    return lambda rows: stack(*(matches(rows, name) for name in columns))
 
 
 def _most_salts(spark: SparkSession) -> int:

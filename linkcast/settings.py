@@ -2,7 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+BROADCAST_ROWS = "spark.linkcast.broadcastRows"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+HUB_NEIGHBORS = "spark.linkcast.hubNeighbors"
 SLICE_ROWS = "spark.linkcast.sliceRows"
 
 
@@ -14,3 +16,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def slice_rows(spark: SparkSession) -> int:
     """The smallest slice that a hot key is cut into, in rows."""
     return int(spark.conf.get(SLICE_ROWS, "1000"))
+
+
+def hub_neighbors(spark: SparkSession) -> int:
+    """The number of neighbours above which whole-graph searches stop walking through a vertex."""
+    return int(spark.conf.get(HUB_NEIGHBORS, "128"))
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a narrow table that the library broadcasts, once it has counted them."""
+    return int(spark.conf.get(BROADCAST_ROWS, "200000"))

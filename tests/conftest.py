@@ -6,19 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from linkcast.settings import SLICE_ROWS
+from linkcast.settings import HUB_NEIGHBORS, SLICE_ROWS
 from tests.support.awkward_tables import write_awkward_tables
+from tests.support.plans import changed_settings
+
+TINY_SLICES = {SLICE_ROWS: 8, HUB_NEIGHBORS: 30}
+QUICK_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.wholeStage": False}
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session for tiny inputs. Its slices are so small that even they have hot keys."""
     settings = {
-        SLICE_ROWS: 8,
+        **TINY_SLICES,
+        **QUICK_PLANS,
         "spark.sql.shuffle.partitions": 3,
         "spark.default.parallelism": 3,
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.codegen.wholeStage": False,
         "spark.sql.codegen.cache.maxEntries": 5000,
         "spark.sql.artifact.isolation.enabled": False,
         "spark.sql.ui.explainMode": "simple",
@@ -41,16 +44,30 @@ def spark():
 
 @pytest.fixture
 def default_slices(spark):
-    """Slices of the default size, for tests on more than a few hundred vertices."""
-    tiny = spark.conf.get(SLICE_ROWS)
-    spark.conf.unset(SLICE_ROWS)
-    yield
-    spark.conf.set(SLICE_ROWS, tiny)
+    """Slices and hubs of the default size, for tests on more than a few hundred vertices."""
+    with changed_settings(spark, dict.fromkeys(TINY_SLICES)):
+        yield
+
+
+@pytest.fixture
+def default_settings(spark, default_slices):
+    """Plans as Spark makes them when nothing is set: adaptive, compiled, with 200 partitions."""
+    with changed_settings(spark, dict.fromkeys([*QUICK_PLANS, "spark.sql.shuffle.partitions"])):
+        yield
+
+
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    """Plans as they are when the tables are large."""
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
 
 
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
