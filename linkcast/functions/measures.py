@@ -5,7 +5,7 @@ named in :data:`NEIGHBOR_WEIGHTS`, which are 0 for a pair that shares no neighbo
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -48,6 +48,11 @@ class Measure:
         score = F.col(self.name) if score is None else score
         return at_nine_decimals(score) if self.inputs & _FRACTIONAL_SUMS else score
 
+    def comparable_sql(self, inputs: Mapping[str, str]) -> str:
+        """The same value as SQL, with any of the formula's inputs replaced by other SQL."""
+        score = _substitute(self.formula, inputs)
+        return f"rint(({score}) * 1e9) / 1e9" if self.inputs & _FRACTIONAL_SUMS else score
+
 
 MEASURES = {
     measure.name: measure
@@ -103,6 +108,23 @@ def neighbor_weights(sums: Iterable[str]) -> list[Column]:
     return [F.expr(NEIGHBOR_WEIGHTS[name]).alias(name) for name in sums]
 
 
+def hub_sum(name: str, hubs: str, wanted: str) -> str:
+    """SQL for what those of the ``hubs`` whose ``via`` is in the array ``wanted`` add to a sum."""
+    if name == "cn":
+        return f"bigint(size(array_intersect({hubs}.via, {wanted})))"
+    fields = {field: f"hub.{field}" for field in ("degree", "neighbor_count")}
+    weight = _substitute(NEIGHBOR_WEIGHTS[name], fields)
+    # Inside a lambda, array_contains is many times slower than this.
+    term = f"IF(exists({wanted}, listed -> listed = hub.via), {weight}, 0)"
+    zero = "0D" if name in _FRACTIONAL_SUMS else "0L"
+    return f"aggregate({hubs}, {zero}, (so_far, hub) -> so_far + {term})"
+
+
+def by_measure(cases: Mapping[str, str]) -> str:
+    """SQL that picks among the cases by a row's ``measure``."""
+    return " ".join(["CASE measure", *(f"WHEN {key!r} THEN {sql}" for key, sql in cases.items()), "END"])
+
+
 def at_nine_decimals(score: Column) -> Column:
     """Round without the decimal arithmetic that makes ``round`` slow."""
     return F.rint(score * 1e9) / 1e9
@@ -112,3 +134,7 @@ def contact_weight(count: str = "count") -> Column:
     """An edge's weight: its count if that is one to nine plain digits, otherwise 1."""
     text = F.col(count).cast("string")
     return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.cast("long")).otherwise(1)
+
+
+def _substitute(formula: str, inputs: Mapping[str, str]) -> str:
+    return re.sub(r"\w+", lambda name: inputs.get(name[0], name[0]), formula)

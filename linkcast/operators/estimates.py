@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkcast.functions.measures import Measure, as_measure
 from linkcast.functions.pairs import ENDS, each_way, has_both_ends
 from linkcast.operators.best_links import best_links
 from linkcast.operators.frames import report_lines, require_columns, stack, total
 from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.operators.scoring import score_pairs
 from linkcast.operators.skew import HotKeys
 from linkcast.operators.two_hop import TwoHop
 from linkcast.sources.scratch import materialize
@@ -24,11 +22,6 @@ _OVERLAP_SKETCH_BITS = 8
 _COUNT_TOLERANCE = 50
 _COUNT_RELATIVE_TOLERANCE = 0.1
 
-# A shortcut passes if this share of the audited vertices gets that share of its best total score.
-_AUDITED_VERTICES = 900
-_AUDIT_PASS_SHARE = 0.975
-_GOOD_SHARE_OF_BEST = 0.9
-
 
 def estimate_neighbor_counts(edges: DataFrame) -> DataFrame:
     """``id, neighbor_estimate`` in one shuffle of HyperLogLog sketches, with no deduplication."""
@@ -123,24 +116,15 @@ def estimate_candidate_counts(
     return counts.select("min_cn", estimate.alias("pair_estimate"))
 
 
-def near_best_links(two_hop: TwoHop, measure: str, limit: int, widest_walk: int = 256) -> DataFrame:
+def near_best_links(graph: Neighborhoods, measure: str, limit: int, share: float = 0.9) -> DataFrame:
     """``id, candidate`` and the exact score of ``limit`` nearly best candidates per vertex.
 
-    Vertices with more than ``widest_walk`` neighbours offer only a few of them, which makes the
-    search linear in the graph even when there are very many such vertices. The choice is audited
-    against the exact search on a sample, and the limit widens until it passes. Where the shortcut
-    would not halve the walks, the exact search is the cheaper one and is used instead.
+    Only the walks through vertices with at most twice ``limit`` neighbours are followed, which is
+    linear in the graph; larger vertices count in every score all the same. A vertex stops there if
+    a bound proves that its scores add up to ``share`` of the best possible. The others go on to
+    their exact best. The measure must be a plain sum, such as ``adamic_adar``.
     """
-    chosen, all_walks = as_measure(measure), two_hop.walk_count()
-    while two_hop.walk_count(widest_walk) < all_walks / 2:
-        found = best_links(two_hop, chosen, limit, widest_walk=widest_walk)
-        shortlist = found.select("id", "candidate").toDF(*ENDS)
-        scored = score_pairs(two_hop.graph, materialize(shortlist), [chosen])
-        links = materialize(scored.toDF("id", "candidate", measure))
-        if _passes_audit(two_hop, links, chosen, limit):
-            return links
-        widest_walk *= 4
-    return best_links(two_hop, chosen, limit).drop("link_rank")
+    return best_links(TwoHop(graph, 2 * limit), measure, limit, share=share).drop("link_rank")
 
 
 def _edge_ends(edges: DataFrame) -> DataFrame:
@@ -149,18 +133,9 @@ def _edge_ends(edges: DataFrame) -> DataFrame:
 
 
 def _sampled_corrections(two_hop: TwoHop, thresholds: Sequence[int], colors: int) -> DataFrame:
-    sign = "int(cn >= min_cn AND NOT linked) - int(bit_count(hubs) >= min_cn)"
+    sign = "int(cn >= min_cn AND NOT linked) - int(hub_cn >= min_cn)"
     return (
         two_hop.close_pairs(colors=colors)
         .withColumn("min_cn", F.explode(F.lit(list(thresholds))))
         .selectExpr("min_cn", f"double({sign}) * {colors} AS pairs", f"abs({sign}) AS sampled")
     )
-
-
-def _passes_audit(two_hop: TwoHop, links: DataFrame, measure: Measure, limit: int) -> bool:
-    achieved = links.groupBy("id").agg(F.sum(measure.name).alias("achieved"))
-    audited = materialize(achieved.orderBy(F.xxhash64("id")).limit(_AUDITED_VERTICES))
-    best = best_links(two_hop, measure, limit, audited).groupBy("id").agg(total(measure.name))
-    is_good = F.col("achieved") >= F.col(measure.name) * _GOOD_SHARE_OF_BEST
-    share = audited.join(best, "id").select(F.avg(is_good.cast("int"))).first()[0]
-    return share is None or share >= _AUDIT_PASS_SHARE

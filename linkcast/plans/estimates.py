@@ -44,7 +44,7 @@ def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten nearly best new links for every vertex by Adamic-Adar, with their exact scores."""
-    return estimates.near_best_links(TwoHop(big_graph(spark, data_dir)), "adamic_adar", limit=10)
+    return estimates.near_best_links(big_graph(spark, data_dir), "adamic_adar", limit=10)
 
 
 def approx_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from linkcast.operators import estimates as operators
 from linkcast.plans import estimates
 from linkcast.plans.inputs import big_graph
 from tests.support.graphs import SetGraph
+from tests.support.plans import count_walks
 from tests.support.tables import frame, rows_of, stored_rows
 
 
@@ -29,13 +30,11 @@ def assert_nearly_best(links, truth, limit):
     for vertex, candidate, score in rows_of(links):
         chosen[vertex][candidate] = score
         assert score == pytest.approx(truth.scores(vertex, candidate)["adamic_adar"])
-    good = []
     for vertex in truth.neighbors:
         best = [row[2] for row in truth.best(vertex, "adamic_adar", limit)]
         assert len(chosen[vertex]) == len(best)
         assert chosen[vertex].keys() <= truth.candidates(vertex)
-        good.append(sum(chosen[vertex].values()) >= 0.9 * sum(best))
-    assert mean(good) >= 0.95
+        assert sum(chosen[vertex].values()) >= 0.9 * sum(best)
 
 
 def test_neighbor_counts(spark, folder, truth):
@@ -95,20 +94,19 @@ def test_top_links(spark, folder, truth):
     assert_nearly_best(estimates.approx_top_links(spark, folder), truth, limit=10)
 
 
-@pytest.mark.parametrize("clubs_each, passes", [(1, True), (3, False)])
-def test_the_shortcut_past_large_vertices_is_kept_only_if_it_passes_its_audit(
-    spark, monkeypatch, clubs_each, passes
-):
-    chance, audit, verdicts = random.Random(0), operators._passes_audit, []
-    people = [f"v{n}" for n in range(600 // clubs_each)]
-    edges = [(one, f"club{n}") for one in people for n in chance.sample(range(30), clubs_each)]
+def test_nearly_best_links_take_fewer_walks_than_the_best(spark, data_root, monkeypatch):
+    graph, walks = big_graph(spark, str(data_root / "sf0.001")), count_walks(monkeypatch)
+    lc.best_links(lc.TwoHop(graph, hub_size=128), "adamic_adar", limit=10)
+    exact = sum(walks)
+    operators.near_best_links(graph, "adamic_adar", limit=10)
+    assert sum(walks) - exact < 0.9 * exact
 
-    def recorded_audit(*arguments):
-        verdicts.append(audit(*arguments))
-        return verdicts[-1]
 
-    monkeypatch.setattr(operators, "_passes_audit", recorded_audit)
-    two_hop = lc.TwoHop(lc.Neighborhoods(frame(spark, edges)))
-    links = operators.near_best_links(two_hop, "adamic_adar", limit=2, widest_walk=10)
-    assert verdicts == [passes]
+@pytest.mark.parametrize("clubs_each", [1, 3])
+def test_nearly_best_links_where_most_neighbours_are_large(spark, clubs_each):
+    chance = random.Random(0)
+    people = [f"v{n}" for n in range(600 // clubs_each)]
+    edges = [(one, f"club{n}") for one in people for n in chance.sample(range(30), clubs_each)]
+    edges += [tuple(chance.sample(people, 2)) for _ in range(200)]
+    links = operators.near_best_links(lc.Neighborhoods(frame(spark, edges)), "adamic_adar", limit=2)
     assert_nearly_best(links, SetGraph(edges), limit=2)

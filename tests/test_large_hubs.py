@@ -6,6 +6,7 @@ import linkcast as lc
 from linkcast.operators.baskets import Baskets
 from linkcast.operators.estimates import estimate_candidate_counts
 from linkcast.operators.similarity import similar_pairs
+from tests.support.plans import count_walks, record_writes
 from tests.support.tables import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("default_slices")
@@ -28,6 +29,35 @@ def test_searching_and_counting_around_hubs(spark):
     assert estimate == MEMBERS * (MEMBERS - 1) // 2 + 1
 
 
+def test_many_middling_hubs_cost_links_times_limit(spark, monkeypatch):
+    stars, leaves, limit = 100, 400, 10
+    edges = spark.range(stars * leaves).selectExpr("id AS src", f"-1 - id DIV {leaves} AS dst")
+    two_hop, walks = lc.TwoHop(lc.Neighborhoods(edges)), count_walks(monkeypatch)
+    assert (two_hop.hub_count, two_hop.walk_count()) == (stars, stars * leaves)
+
+    best = lc.best_links(two_hop, "cn", limit)
+    first_of_own_star = f"id DIV {leaves} = candidate DIV {leaves} AND candidate % {leaves} <= {limit}"
+    assert best.where(first_of_own_star).count() == best.count() == stars * leaves * limit
+    assert sum(walks) <= 2 * stars * leaves * limit
+
+    walks.clear()
+    overall = lc.best_links_overall(two_hop, "resource_allocation", 300)
+    assert_same_rows(overall, [(0, n, 1, 1 / leaves, n) for n in range(1, 301)])
+    assert two_hop.unlinked_pairs(3, ["cn"]).isEmpty()
+    assert sum(walks) <= 2 * stars * leaves * limit
+
+
+def test_overlapping_hubs_store_and_unfold_rows_in_proportion_to_their_members(spark, monkeypatch):
+    walks, writes, costs = count_walks(monkeypatch), record_writes(monkeypatch), []
+    for members in (300, 600):
+        grid = spark.range(members).selectExpr("id AS src", "explode(sequence(-20L, -1L)) AS dst")
+        graph = lc.Neighborhoods(grid.where("xxhash64(src, dst) > 0"))
+        lc.best_links(lc.TwoHop(graph, hub_size=100), "cn", 10)
+        costs.append((sum(walks), max(write.rows for write in writes)))
+        walks.clear()
+    assert all(large <= 2.3 * small for small, large in zip(*costs))
+
+
 def test_sharing_two_hubs_does_not_make_members_worth_comparing(spark):
     similar = similar_pairs(two_hubs_and_two_leaves_each(spark), min_jaccard=0.5, min_shared=2)
     assert_same_rows(similar, [(-2, -1, MEMBERS, 1.0)])
