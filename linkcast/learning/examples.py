@@ -19,8 +19,11 @@ def feature_vector(formulas: Iterable[str]) -> Column:
 def smoothed(examples: DataFrame, classes: int, width: int) -> DataFrame:
     """``label, features`` with one blank example per class added, as in Laplace smoothing.
 
-    A model can then be fitted, and stays finite, even if a class never occurs.
+    A model can then be fitted, and stays finite, even if a class never occurs. If the examples have
+    a ``weight``, it stays, and that of a blank one is 1.
     """
     labels = report_lines(examples.sparkSession, "label", range(classes))
     blank = labels.withColumn("features", array_to_vector(F.array_repeat(F.lit(0.0), width)))
-    return examples.select("label", "features").unionByName(blank)
+    if "weight" in examples.columns:
+        blank = blank.withColumn("weight", F.lit(1.0))
+    return examples.select(*blank.columns).unionByName(blank)

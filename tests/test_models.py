@@ -15,7 +15,9 @@ from linkcast.learning.link_ranker import learn_ranking
 from linkcast.learning.nearest import nearest_unlinked
 from linkcast.learning.relationships import RELATIONSHIPS
 from linkcast.plans import models
+from linkcast.settings import HUB_NEIGHBORS
 from tests.support.graphs import SIMPLE, SetGraph
+from tests.support.plans import changed_settings
 from tests.support.tables import assert_same_rows, frame, rows_of, stored_rows, write_table
 
 pytestmark = pytest.mark.usefixtures("default_slices")
@@ -122,11 +124,24 @@ def test_the_ranker_finds_as_many_later_links_as_common_neighbours(spark, folder
 
 def test_the_ranker_still_ranks_when_there_is_nothing_to_learn_from(spark):
     two_hop = lc.TwoHop(lc.Neighborhoods(frame(spark, [(leaf, "hub") for leaf in "abcd"])))
-    best = lc.best_links(two_hop, learn_ranking(two_hop, frame(spark, [])), limit=1)
+    best = lc.best_links(two_hop, learn_ranking(two_hop.graph, frame(spark, [])), limit=1)
     assert_same_rows(best.select("id", "candidate"), zip("abcd", "baaa"))
     assert np.isfinite([row.score for row in best.collect()]).all()
 
 
+def test_the_ranker_learns_from_pairs_that_share_only_hubs_whatever_counts_as_one(spark):
+    edges = [(f"v{n:03}", f"hub{h}") for n in range(300) for h in range(3) if h == 0 or n % 3 == 0]
+    gains = [(f"v{n:03}", f"v{n + 3:03}") for n in [1, 2, *range(0, 297, 3)]]
+    graph, models_found = lc.Neighborhoods(frame(spark, edges)), []
+    for hub_size in (10, 1000):
+        with changed_settings(spark, {HUB_NEIGHBORS: hub_size}):
+            ranking = learn_ranking(graph, frame(spark, gains))
+        pairs = frame(spark, [("v000", "v006"), ("v001", "v002")])
+        models_found.append([row.score for row in sorted(lc.score_pairs(graph, pairs, [ranking]).collect())])
+    assert models_found[0] == pytest.approx(models_found[1], abs=1e-3)
+    assert models_found[0][0] > models_found[0][1] + 2
+
+
 def test_relationships_are_predicted_far_better_than_by_the_commonest(spark, folder):
     recent = {e[0]: e[3] for e in additions_in(folder) if e[4] >= datetime(2025, 4, 16)}
     predicted = rows_of(models.learned_relationship_type(spark, folder))
@@ -167,6 +182,24 @@ def test_factors_find_hidden_links_also_beyond_two_steps(spark):
     assert any(link in pairs and not truth.scores(*link)["cn"] for link in hidden)
 
 
+def test_recall_holds_on_a_graph_of_many_blocks(spark):
+    size, generator = 2000, np.random.default_rng(0)
+    vectors = generator.normal(size=(size, 5))
+    links = generator.integers(size, size=(3 * size, 2))
+    graph = lc.Neighborhoods(frame(spark, links.tolist(), "src bigint, dst bigint"))
+    embeddings = spark.createDataFrame(enumerate(vectors.tolist()), "id long, embedding array<double>")
+    found = nearest_unlinked(graph, embeddings, audited=300, block_size=100)
+
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T
+    src, dst = links.T
+    cosines[src, dst] = cosines[dst, src] = cosines[np.diag_indices(size)] = -np.inf
+    truth = {(one, other) for one in range(size) for other in np.argsort(cosines[one])[-10:]}
+    recall = len(truth & {row[:2] for row in rows_of(found)}) / len(truth)
+    assert recall >= 0.95
+    assert found.schema["score"].metadata["recall"] == pytest.approx(recall, abs=0.02)
+
+
 def test_factor_recommendations_on_a_graph_with_fewer_vertices_than_factors(spark, tmp_path):
     write_table(tmp_path / "graph_edges.parquet", SIMPLE, "src string, dst string")
     found = models.learned_factor_recommendations(spark, str(tmp_path)).select("id", "candidate")
