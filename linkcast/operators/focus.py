@@ -10,14 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.functions.measures import as_measure, neighbor_weights, sums_for
+from linkcast.functions.measures import (
+    NEIGHBOR_WEIGHTS,
+    Measure,
+    as_measure,
+    neighbor_weights,
+    sums_for,
+)
 from linkcast.functions.pairs import ENDS, smaller_first
 from linkcast.operators.frames import stack, total
 from linkcast.operators.graph import distinct_ids
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.ordering import number_rows, top_rows
 from linkcast.operators.scoring import common_neighbors
-from linkcast.operators.skew import Split, salted_join
+from linkcast.operators.skew import Split, salted_join, tiled_join
 from linkcast.sources.scratch import materialize
 
 
@@ -28,7 +34,7 @@ def within_two_steps(
 
     There is a row for every vertex one or two steps from a focus, the focus itself included.
     """
-    walks = _walks(graph, focuses, sums)
+    walks = _walks(graph, distinct_ids(focuses), sums)
     return walks.groupBy("focus", "candidate").agg(*map(total, [*sums, "linked"]))
 
 
@@ -45,10 +51,7 @@ def score_non_neighbors(
     """
     chosen = [as_measure(measure) for measure in measures]
     sums = sums_for(chosen)
-    sizes = graph.vertices.select("id", "neighbor_count")
-    if vertices is not None:
-        declared = distinct_ids(vertices).join(sizes, "id", "left")
-        sizes = materialize(declared.fillna(0, ["neighbor_count"]))
+    sizes = _sizes(graph, vertices)
     everyone = salted_join(
         sizes.toDF("candidate", "dst_k"),
         sizes.join(distinct_ids(focuses), "id", "left_semi").toDF("focus", "src_k"),
@@ -56,7 +59,7 @@ def score_non_neighbors(
         split=Split.evenly(graph.spark, by="candidate"),
     )
     return (
-        stack(everyone.withColumn("eligible", F.lit(1)), _walks(graph, focuses, sums))
+        stack(everyone.withColumn("eligible", F.lit(1)), _walks(graph, distinct_ids(focuses), sums))
         .groupBy("focus", "candidate")
         .agg(*map(total, [*sums, "linked", "eligible", "src_k", "dst_k"]))
         .where("eligible = 1 AND linked = 0 AND candidate != focus")
@@ -84,11 +87,29 @@ def recommend_links(
     limit: int | None = None,
     vertices: DataFrame | None = None,
 ) -> DataFrame:
-    """Each focus's non-neighbours with ``link_rank`` by the measure ``by``, up to ``limit``."""
-    scored = score_non_neighbors(graph, focuses, list(dict.fromkeys([*measures, by])), vertices)
-    order = [as_measure(by).comparable().desc_nulls_last(), "candidate"]
+    """Each focus's non-neighbours with ``link_rank`` by the measure ``by``, up to ``limit``.
+
+    With a limit, a focus is scored only against the vertices within two steps of it and against
+    just enough others to fill its list.
+    """
+    names, ranking = list(dict.fromkeys([*measures, by])), as_measure(by)
+    order = [ranking.comparable().desc_nulls_last(), "candidate"]
     if limit is None:
+        scored = score_non_neighbors(graph, focuses, names, vertices)
         return number_rows(scored, "link_rank", order, ["focus"])
+
+    chosen = [as_measure(name) for name in names]
+    sums, sizes = sums_for(chosen), _sizes(graph, vertices)
+    served = materialize(sizes.join(distinct_ids(focuses), "id", "left_semi"))
+    fillers = _fillers(sizes, served.toDF("focus", "src_k"), ranking, limit)
+    scored = (
+        stack(fillers, _walks(graph, served.toDF("id", "src_k"), sums))
+        .groupBy("focus", "src_k", "candidate")
+        .agg(*map(total, [*sums, "linked"]))
+        .where("linked = 0 AND candidate != focus")
+        .join(sizes.toDF("candidate", "dst_k"), "candidate")
+        .select("focus", "candidate", *(measure.column() for measure in chosen))
+    )
     return top_rows(scored, limit, order, ["focus"])
 
 
@@ -109,14 +130,48 @@ def explain_links(graph: Neighborhoods, focuses: DataFrame, limit: int, reasons:
     return best.drop("linked").join(via, ["focus", "candidate"])
 
 
+def _sizes(graph: Neighborhoods, vertices: DataFrame | None) -> DataFrame:
+    """``id, neighbor_count`` of the given vertices, by default the ends of the graph's edges."""
+    sizes = graph.vertices.select("id", "neighbor_count")
+    if vertices is None:
+        return sizes
+    return materialize(distinct_ids(vertices).join(sizes, "id", "left").fillna(0, ["neighbor_count"]))
+
+
+def _fillers(sizes: DataFrame, focuses: DataFrame, ranking: Measure, limit: int) -> DataFrame:
+    """``focus, src_k, candidate``: the vertices that would rank first if nothing were shared.
+
+    Their order depends at most on whether the focus has an edge, so there are two queues. A focus
+    may have to pass over itself and its neighbours, and is joined to the stretches of its queue,
+    each twice as long as the last, that it can reach.
+    """
+    nothing_shared = dict.fromkeys(NEIGHBOR_WEIGHTS, "0L") | {"src_k": "queue"}
+    order = [F.expr(ranking.comparable_sql(nothing_shared)).desc_nulls_last(), "candidate"]
+    lines = sizes.toDF("candidate", "dst_k").withColumn("queue", F.explode(F.lit([0, 1])))
+    stretches = number_rows(lines, "turn", order, ["queue"]).selectExpr(
+        "queue", "ceil(log2(turn)) AS stretch", "candidate"
+    )
+    readers = focuses.selectExpr(
+        "*",
+        "int(src_k > 0) AS queue",
+        f"explode(sequence(0L, ceil(log2(src_k + {limit + 1})))) AS stretch",
+    )
+    by_candidate = Split.sized(sizes.sparkSession, F.pow(2, "stretch"), by="candidate")
+    by_focus = Split.evenly(sizes.sparkSession, by="focus")
+    return tiled_join(readers, stretches, ["queue", "stretch"], by_focus, by_candidate)
+
+
 def _walks(graph: Neighborhoods, focuses: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """A row per walk from a focus: ``linked`` after one step, the middle's weights after two."""
-    starts = distinct_ids(focuses).selectExpr("id", "id AS focus")
-    first = graph.step(starts).selectExpr("focus", "nbr AS id")
+    """A row per walk from a focus: ``linked`` after one step, the middle's weights after two.
+
+    ``focuses`` has one row per ``id``; its other columns come along.
+    """
+    own = ["focus", *focuses.drop("id").columns]
+    first = graph.step(focuses.withColumn("focus", F.col("id"))).selectExpr(*own, "nbr AS id")
     if set(sums) != {"cn"}:
         first = first.join(graph.vertices, "id")
-    first = materialize(first.select("focus", "id", *neighbor_weights(sums)))
+    first = materialize(first.select(*own, "id", *neighbor_weights(sums)))
     return stack(
-        first.selectExpr("focus", "id AS candidate", "1L AS linked"),
-        graph.step(first).selectExpr("focus", "nbr AS candidate", *sums),
+        first.selectExpr(*own, "id AS candidate", "1L AS linked"),
+        graph.step(first).selectExpr(*own, "nbr AS candidate", *sums),
     )
