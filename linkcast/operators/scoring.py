@@ -6,6 +6,7 @@ gathered in one place.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ class SharedNeighbors:
 
     ``few`` is for pairs that are few beside the graph, such as a micro-batch. Each step's result is
     then stored, so that Spark sees when it is small enough to broadcast and need not shuffle the
-    graph for it.
+    graph for it. ``sizes`` makes :meth:`aggregate` add the ends' neighbour counts, ``src_k`` and
+    ``dst_k``, which are looked up once per distinct pair anyway.
     """
 
     def __init__(
@@ -36,6 +38,7 @@ class SharedNeighbors:
         hot: HotKeys | None = None,
         carry: Sequence[str] = (),
         few: bool = False,
+        sizes: bool = False,
     ):
         require_columns(pairs, "pairs", *ENDS)
         self.hot = hot or HotKeys.of(pairs, *ENDS)
@@ -43,6 +46,7 @@ class SharedNeighbors:
         self._pairs = pairs
         self._carry = carry
         self._few = few
+        self._sizes = sizes
 
     def rows(self) -> DataFrame:
         """``src, dst, nbr`` per distinct pair and shared neighbour.
@@ -73,14 +77,28 @@ class SharedNeighbors:
         if about is not None:
             shared = self._graph.hot.lookup(shared, about.withColumnRenamed("id", "nbr"), "nbr")
         per_pair = shared.groupBy(*key).agg(*named(totals))
-        joined = salted_join(self._pairs, per_pair, key, self.hot.split(*ENDS), "left")
-        return joined.fillna(0, list(totals)).select(*self._pairs.columns, *totals)
+        added = list(totals)
+        if self._sizes:
+            per_pair = self._sized_pairs.join(per_pair, key, "left")
+            added += ["src_k", "dst_k"]
+        # As a struct, the key also matches pairs with a null end.
+        pair = F.struct(*key).alias("_pair")
+        split = self.hot.split(*(f"_pair.{end}" for end in ENDS))
+        rows, sums = self._pairs.select("*", pair), per_pair.select(pair, *added)
+        joined = salted_join(rows, sums, ["_pair"], split, "left")
+        return joined.fillna(0, added).select(*self._pairs.columns, *added)
+
+    @cached_property
+    def _sized_pairs(self) -> DataFrame:
+        distinct = self._pairs.select(*ENDS, *self._carry).distinct()
+        if self._sizes:
+            return materialize(self._graph.with_sizes(distinct, self.hot, how="left"))
+        return self._graph.with_sizes(distinct, self.hot)
 
     def _beside_smaller_end(self) -> DataFrame:
         """Each distinct pair, as ``small`` and ``large``, with every ``nbr`` of the former."""
         graph = self._graph
-        distinct = self._pairs.select(*ENDS, *self._carry).distinct()
-        oriented = graph.with_sizes(distinct, self.hot).selectExpr(
+        oriented = self._sized_pairs.where("src_k > 0 AND dst_k > 0").selectExpr(
             "IF(src_k <= dst_k, src, dst) AS small",
             "IF(src_k <= dst_k, dst, src) AS large",
             "src_k <= dst_k AS src_is_small",
@@ -123,11 +141,10 @@ def score_pairs(
     sums = sums_for(chosen)
     replaced = {measure.name.lower() for measure in chosen}
     kept = [pairs[f"`{name}`"] for name in pairs.columns if name.lower() not in replaced]
-    shared = SharedNeighbors(graph, pairs.select(*ENDS, F.struct(*kept).alias("given")), hot)
+    given = pairs.select(*ENDS, F.struct(*kept).alias("given"))
+    shared = SharedNeighbors(graph, given, hot, sizes=any(own.uses_sizes for own in chosen))
     about = None if sums == ["cn"] else _with_degrees(graph.vertices, degrees)
     summed = shared.aggregate({name: F.sum(F.expr(NEIGHBOR_WEIGHTS[name])) for name in sums}, about)
-    if any(measure.uses_sizes for measure in chosen):
-        summed = graph.with_sizes(summed, shared.hot, how="left")
     return summed.select("given.*", *(measure.column() for measure in chosen))
 
 

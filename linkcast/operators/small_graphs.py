@@ -20,7 +20,7 @@ from linkcast.operators.neighborhoods import (
     undirected_links,
 )
 from linkcast.operators.ordering import number_rows
-from linkcast.operators.skew import Split, tiled_join
+from linkcast.operators.skew import HotKeys, Split, salted_join, tiled_join
 from linkcast.sources.scratch import materialize
 
 
@@ -35,9 +35,11 @@ def rank_possible_links(
     pairs = possible_links(vertices, edges, scope).join(
         _shared_sums(adjacency, sizes, scope, sums), [*scope, *ENDS], "left"
     )
-    for end in ENDS:
+    # Each vertex of a large graph stands in many pairs.
+    large = HotKeys.of(vertices, scope[0]) if scope else HotKeys()
+    for end, other in (ENDS, reversed(ENDS)):
         size = sizes.selectExpr(*scope, f"id AS {end}", f"neighbor_count AS {end}_k")
-        pairs = pairs.join(size, [*scope, end], "left")
+        pairs = salted_join(pairs, size, [*scope, end], large.split(*scope[:1], by=other), "left")
     filled = pairs.fillna(0, [*sums, "src_k", "dst_k"])
     scored = filled.select(*scope, *ENDS, *(measure.column() for measure in chosen))
     order = [as_measure(by).comparable().desc_nulls_last(), *ENDS]
@@ -55,7 +57,7 @@ def score_layers(edges: DataFrame, scope: Sequence[str], layer: str) -> DataFram
     adjacency = both_ways(links)
     any_links = canonical_pairs(edges, scope).withColumn("linked_otherwise", F.lit(True))
     return (
-        _shared_sums(adjacency, count_ends(adjacency, layers), layers, ["cn"])
+        _shared_sums(adjacency, materialize(count_ends(adjacency, layers)), layers, ["cn"])
         .where("src < dst")
         .join(links, [*layers, *ENDS], "left_anti")
         .join(any_links, [*scope, *ENDS], "left")
@@ -68,7 +70,9 @@ def _shared_sums(
     adjacency: DataFrame, sizes: DataFrame, scope: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
     """The sums over shared neighbours, for each ordered pair that has any."""
-    spokes, middle = adjacency.join(sizes, [*scope, "id"]), [*scope, "id", "neighbor_count"]
+    hubs = HotKeys.from_counts(sizes, "id", "neighbor_count").split("id", by="nbr")
+    spokes = salted_join(adjacency, sizes, [*scope, "id"], hubs)
+    middle = [*scope, "id", "neighbor_count"]
     inward = spokes.select(*middle, F.col("nbr").alias("src"), *neighbor_weights(sums))
     outward = spokes.select(*middle, F.col("nbr").alias("dst"))
     tiles = [Split.sized(spokes.sparkSession, F.col("neighbor_count"), by=end) for end in ENDS]
