@@ -38,15 +38,19 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--edges", required=True, help="a CSV edge list, or a folder of them")
     files.add_argument("--output", required=True, help="the folder to write to")
+    reading = argparse.ArgumentParser(add_help=False, parents=[files])
+    reading.add_argument("--by-name", action="store_true", help="match fields by header name")
 
-    predict = commands.add_parser("predict", parents=[files], help="score one vertex's new links")
+    predict = commands.add_parser("predict", parents=[reading], help="score one vertex's new links")
     predict.add_argument("--focus", required=True, help="the id of the vertex")
     predict.add_argument("--by", type=str.lower, choices=MEASURES, default="adamic_adar_score")
     predict.set_defaults(run=_predict)
-    load = commands.add_parser("load", parents=[files], help="store vertex and edge tables")
+    load = commands.add_parser("load", parents=[reading], help="store vertex and edge tables")
     load.set_defaults(run=_load)
-    index = commands.add_parser("index", parents=[files], help="store a graph with numeric ids")
+    index = commands.add_parser("index", parents=[reading], help="store a graph with numeric ids")
     index.set_defaults(run=_index)
+    graph = commands.add_parser("graph", parents=[files], help="store a graph with all attributes")
+    graph.set_defaults(run=_graph)
 
     commands.add_parser("jobs", help="list the jobs that 'run' knows")
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
@@ -54,32 +58,41 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of tables")
     run.add_argument("--output", help="a new folder to store the result in")
     run.add_argument("--state", help="where the job keeps its tables, checkpoint or model")
+    run.add_argument("--pairs-per-wave", type=int, help="how often batch scoring saves progress")
     run.set_defaults(run=_run_job)
     return parser
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     links = edge_files.predict_from_edge_files(
-        spark, options.edges, options.focus, options.output, options.by
+        spark, options.edges, options.focus, options.output, options.by, options.by_name
     )
     return links.orderBy(links[options.by].desc(), "src", "dst")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return edge_files.load_edge_files(spark, options.edges, options.output).orderBy("file_name")
+    report = edge_files.load_edge_files(spark, options.edges, options.output, options.by_name)
+    return report.orderBy("file_name")
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return edge_files.index_edge_files(spark, options.edges, options.output).vertices.orderBy("id")
+    graph = edge_files.index_edge_files(spark, options.edges, options.output, options.by_name)
+    return graph.vertices.orderBy("id")
+
+
+def _graph(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return edge_files.load_property_graph(spark, options.edges, options.output).edges
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = catalog.all_jobs()[options.job]
-    if options.state and not catalog.keeps_state(job):
-        raise ValueError(f"{options.job} keeps no state")
+    given = {"folder": options.state, "pairs_per_wave": options.pairs_per_wave}
+    given = {name: value for name, value in given.items() if value}
+    if unknown := given.keys() - catalog.parameters(job):
+        raise ValueError(f"{options.job} takes no {' or '.join(sorted(unknown))}")
     if options.output and exists(spark, options.output):
         raise FileExistsError(options.output)
-    result = job(spark, options.data, options.state) if options.state else job(spark, options.data)
+    result = job(spark, options.data, **given)
     if not options.output:
         return result
     publish(result, options.output)

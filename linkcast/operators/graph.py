@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS, each_end, has_both_ends
-from linkcast.operators.frames import require_columns
+from linkcast.operators.frames import column_named, require_columns
 from linkcast.operators.skew import HotKeys
-from linkcast.sources.folders import publish
+from linkcast.sources.folders import publish_missing
 from linkcast.sources.scratch import materialize
 
 
@@ -26,10 +27,12 @@ class PropertyGraph:
         """The graph stored in ``folder``."""
         return cls(spark.read.parquet(f"{folder}/vertices"), spark.read.parquet(f"{folder}/edges"))
 
-    def save(self, folder: str) -> PropertyGraph:
-        """Store both tables in a new folder for later jobs, and return the stored graph."""
-        publish(self.vertices, f"{folder}/vertices")
-        publish(self.edges, f"{folder}/edges")
+    def save(self, folder: str, source: str | None = None) -> PropertyGraph:
+        """Store both tables in a new folder for later jobs, and return the stored graph.
+
+        ``source`` names the input. Saving again under the same name finishes what a stop left.
+        """
+        publish_missing(folder, source or uuid4().hex, vertices=self.vertices, edges=self.edges)
         return self.load(self.edges.sparkSession, folder)
 
     def persist(self) -> PropertyGraph:
@@ -49,7 +52,7 @@ class PropertyGraph:
             renamed = {name: f"{end}_{name}" for name in attributes}
             rows = hot.lookup(rows, self.vertices.withColumnsRenamed({**renamed, "id": end}), end)
             columns = [*columns, *renamed.values()]
-        return rows.select(*columns)
+        return rows.select(*map(column_named, columns))
 
 
 def build_graph(edges: DataFrame, vertices: DataFrame | None = None) -> PropertyGraph:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS, has_both_ends
-from linkcast.operators.frames import require_columns
+from linkcast.operators.frames import column_named, require_columns
 from linkcast.operators.graph import PropertyGraph, distinct_ids
 from linkcast.operators.ordering import number_rows
 from linkcast.operators.skew import HotKeys
@@ -22,14 +22,13 @@ def encode_edges(edges: DataFrame, index: DataFrame) -> DataFrame:
     """The edges with ``srcvid`` and ``dstvid``. Those with an end outside the index are dropped."""
     require_columns(edges, "edges", *ENDS)
     numbered = PropertyGraph(index.select("id", "vid"), edges.where(has_both_ends())).triplets()
-    return numbered.select(
-        F.col("src_vid").alias("srcvid"), *edges.columns, F.col("dst_vid").alias("dstvid")
-    )
+    own = map(column_named, edges.columns)
+    return numbered.select(F.col("src_vid").alias("srcvid"), *own, F.col("dst_vid").alias("dstvid"))
 
 
 def indexed_graph(edges: DataFrame, index: DataFrame) -> PropertyGraph:
     """The graph keyed by numbers. Vertices keep their original id as ``node``."""
-    attributes = [name for name in edges.columns if name not in ENDS]
+    attributes = [column_named(name) for name in edges.columns if name not in ENDS]
     ends = [F.col(f"{end}vid").alias(end) for end in ENDS]
     return PropertyGraph(
         index.selectExpr("vid AS id", "id AS node"),

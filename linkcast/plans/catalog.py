@@ -31,9 +31,9 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def keeps_state(job: Job) -> bool:
-    """Whether the job can be given a ``folder`` for its tables, checkpoint or model."""
-    return "folder" in inspect.signature(job).parameters
+def parameters(job: Job) -> set[str]:
+    """What the job can be given, such as a ``folder`` for its tables, checkpoint or model."""
+    return set(inspect.signature(job).parameters)
 
 
 def sql_definition(job: Job) -> str | None:

@@ -1,4 +1,10 @@
-"""Jobs that start from a folder of CSV edge lists and write tables to an output folder."""
+"""Jobs that start from a folder of CSV edge lists and write tables to an output folder.
+
+With ``by_name`` a job matches fields by each file's header instead of by position, and carries the
+other named fields along as columns.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,26 +16,30 @@ from linkcast.operators.graph import PropertyGraph, endpoint_vertices
 from linkcast.operators.indexing import indexed_graph, vertex_index
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.scoring import fill_null_scores
-from linkcast.sources.edge_csv import EDGE_COLUMNS, EdgeFiles, read_edge_csv
-from linkcast.sources.folders import claim, exists, publish
+from linkcast.sources.edge_csv import EdgeFiles, read_edge_csv, read_records
+from linkcast.sources.folders import exists, publish, publish_missing
 from linkcast.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 
-def load_edge_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def load_edge_files(
+    spark: SparkSession, folder: str, output: str, by_name: bool = False
+) -> DataFrame:
     """Store the tables ``edges``, ``vertices`` and ``rejected``, and report on each file.
 
     A record that lacks an end is rejected, with its file name. A rerun writes only the tables that
     are still missing. The report has ``file_name, records, edges, rejected, vertices``.
     """
     files = EdgeFiles(spark, folder)
-    claim(spark, output, f"tables-{files.fingerprint()}")
-    records = materialize(files.records())
+    records = materialize(read_records(files, by_name)).select("*", "edge.src", "edge.dst")
     edges, rejected = records.where(has_both_ends()), records.where(~has_both_ends())
-    _publish_missing(
+    publish_missing(
         output,
-        edges=edges.select(*EDGE_COLUMNS),
+        _source("tables", files, by_name),
+        edges=edges.select("edge.*"),
         vertices=endpoint_vertices(edges),
-        rejected=rejected,
+        rejected=rejected.select(*ENDS, "edge.count", "file_name"),
     )
     counts = stack(
         files.names(),
@@ -40,22 +50,44 @@ def load_edge_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return counts.groupBy("file_name").agg(*map(total, counts.columns[1:]))
 
 
-def index_edge_files(spark: SparkSession, folder: str, output: str) -> PropertyGraph:
+def load_property_graph(spark: SparkSession, folder: str, output: str) -> PropertyGraph:
+    """Store one graph from files whose columns differ in order and number.
+
+    Each edge has ``src, dst, count, file_name``, and its other named fields in the map
+    ``attributes``. Files whose header lacks ``src`` or ``dst`` are left out and listed in a third
+    table, ``unusable_files``. A rerun writes only the tables that are still missing.
+    """
+    files = EdgeFiles(spark, folder)
+    source = _source("graph", files, by_name=True)
+    if unusable := files.unusable().count():
+        _log.warning("%d files lack src or dst; see %s/unusable_files", unusable, output)
+    edges = files.named_records().where(has_both_ends())
+    publish_missing(output, source, unusable_files=files.unusable(), edges=edges)
+    publish_missing(output, source, vertices=endpoint_vertices(spark.read.parquet(f"{output}/edges")))
+    return PropertyGraph.load(spark, output)
+
+
+def index_edge_files(
+    spark: SparkSession, folder: str, output: str, by_name: bool = False
+) -> PropertyGraph:
     """Store the graph with dense numeric ids: ``vertices(id, node)``, ``edges(src, dst, count)``.
 
     The numbering depends on nothing but the ids, so a rerun that writes only the missing table
     agrees with the one that is there.
     """
     files = EdgeFiles(spark, folder)
-    claim(spark, output, f"indexed-{files.fingerprint()}")
-    edges = materialize(files.records().where(has_both_ends()).select(*EDGE_COLUMNS))
+    edges = materialize(read_records(files, by_name).select("edge.*").where(has_both_ends()))
     graph = indexed_graph(edges, materialize(vertex_index(endpoint_vertices(edges))))
-    _publish_missing(output, vertices=graph.vertices, edges=graph.edges)
-    return PropertyGraph.load(spark, output)
+    return graph.save(output, _source("indexed", files, by_name))
 
 
 def predict_from_edge_files(
-    spark: SparkSession, folder: str, focus: str, output: str, by: str = "adamic_adar_score"
+    spark: SparkSession,
+    folder: str,
+    focus: str,
+    output: str,
+    by: str = "adamic_adar_score",
+    by_name: bool = False,
 ) -> DataFrame:
     """Score every link that the vertex ``focus`` could make, and store them best first.
 
@@ -66,14 +98,12 @@ def predict_from_edge_files(
     if exists(spark, output):
         raise FileExistsError(output)
     scores = list(dict.fromkeys([*POOLED_SCORES, ranking.name]))
-    graph = Neighborhoods(read_edge_csv(spark, folder))
+    graph = Neighborhoods(read_edge_csv(spark, folder, by_name))
     scored = score_non_neighbors(graph, report_lines(spark, "id", [focus]), scores)
     links = fill_null_scores(scored, *scores).select(*smaller_first("focus", "candidate"), *scores)
     publish(links.orderBy(ranking.comparable().desc(), *ENDS), output)
     return spark.read.parquet(output)
 
 
-def _publish_missing(output: str, **tables: DataFrame) -> None:
-    for name, rows in tables.items():
-        if not exists(rows.sparkSession, f"{output}/{name}"):
-            publish(rows, f"{output}/{name}")
+def _source(product: str, files: EdgeFiles, by_name: bool) -> str:
+    return f"{product}{'-by-name' if by_name else ''}-{files.fingerprint()}"

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.operators import graph, indexing, neighborhoods
+from linkcast.operators import aliases, graph, indexing, neighborhoods
 from linkcast.plans.inputs import declared_graph
 from linkcast.plans.sql_parts import DECLARED, GRAPH
+from linkcast.sources.folders import publish_missing
 from linkcast.sources.scratch import materialize, scratch_path
-from linkcast.sources.tables import read_table
+from linkcast.sources.tables import fingerprint, read_table
 
 _ENCODED = f"""{DECLARED},
 numbers AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS vid FROM declared),
@@ -31,11 +32,12 @@ FROM (SELECT unnest([src, dst]) AS id FROM graph_edges) WHERE id IS NOT NULL GRO
 def build_graph(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each edge between declared vertices, with the details of both its ends.
 
-    The whole graph, isolated vertices included, is stored in ``folder`` for later jobs.
+    The whole graph, isolated vertices included, is stored in ``folder`` for later jobs. A rerun
+    on the same input writes only the table that is still missing.
     """
     vertices, edges = declared_graph(spark, data_dir)
     built = graph.build_graph(edges, vertices)
-    return built.save(folder or scratch_path(spark, "graph")).triplets()
+    return _saved(built, "graph", data_dir, folder).triplets()
 
 
 BUILD_GRAPH_SQL = """
@@ -68,11 +70,12 @@ ENCODE_EDGES_SQL = f"WITH {_ENCODED} SELECT * FROM encoded"
 def indexed_graph(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each edge of the graph keyed by numbers, with the original ids of its ends.
 
-    That graph is stored in ``folder`` for later jobs.
+    That graph is stored in ``folder`` for later jobs. A rerun on the same input writes only the
+    table that is still missing.
     """
     index = materialize(vertex_index(spark, data_dir))
     numbered = indexing.indexed_graph(read_table(spark, data_dir, "graph_edges"), index)
-    return numbered.save(folder or scratch_path(spark, "indexed")).triplets()
+    return _saved(numbered, "indexed", data_dir, folder).triplets()
 
 
 INDEXED_GRAPH_SQL = f"""
@@ -112,3 +115,27 @@ def degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEGREES_SQL = f"WITH {GRAPH} SELECT id, degree, k AS neighbor_count FROM sizes"
+
+
+def merge_vertex_aliases(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The distinct edges once spellings of one id are merged, and how many rows each stands for.
+
+    The tables ``aliases`` and ``edges``, the rewired edge list, are stored in ``folder``.
+    """
+    folder, edges = folder or scratch_path(spark, "merged"), read_table(spark, data_dir, "graph_edges")
+    source = f"merged-{fingerprint(spark, data_dir, 'graph_edges')}"
+    publish_missing(folder, source, aliases=aliases.find_aliases(edges))
+    rewired = aliases.rewire(edges, spark.read.parquet(f"{folder}/aliases"))
+    publish_missing(folder, source, edges=rewired)
+    counts = F.count("*").alias("edge_rows"), F.count_if("rewired").alias("rewired_rows")
+    return spark.read.parquet(f"{folder}/edges").groupBy("src", "dst").agg(*counts)
+
+
+def _saved(
+    built: graph.PropertyGraph, product: str, data_dir: str, folder: str | None
+) -> graph.PropertyGraph:
+    spark = built.edges.sparkSession
+    if folder is None:
+        return built.save(scratch_path(spark, product))
+    source = fingerprint(spark, data_dir, "graph_vertices", "graph_edges")
+    return built.save(folder, f"{product}-{source}")

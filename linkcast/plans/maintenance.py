@@ -21,16 +21,22 @@ from linkcast.plans.sql_parts import (
 from linkcast.sources.scratch import scratch_path
 from linkcast.sources.tables import read_table
 from linkcast.stores.edges import EdgeTable, apply_changes
-from linkcast.stores.scores import PairScoreTable, ScoredBatches
+from linkcast.stores.scores import PAIRS_PER_WAVE, PairScoreTable, ScoredBatches
 from linkcast.stores.vertex_ids import VertexIndexTable
 
 
 def score_candidate_batches(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    pairs_per_wave: int = PAIRS_PER_WAVE,
 ) -> DataFrame:
-    """Store the four pooled scores of every batch of candidate pairs that is not stored yet."""
+    """Store the four pooled scores of every batch of candidate pairs that is not stored yet.
+
+    Progress is saved at least three times, and about every ``pairs_per_wave`` pairs.
+    """
     table = ScoredBatches(spark, folder or scratch_path(spark, "scores"))
-    table.score(*graph_and_pairs(spark, data_dir))
+    table.score(*graph_and_pairs(spark, data_dir), pairs_per_wave)
     return table.read()
 
 
@@ -70,7 +76,8 @@ def refresh_pair_scores(spark: SparkSession, data_dir: str, folder: str | None =
     table.start_from(*graph_and_pairs(spark, data_dir))
     changes = read_table(spark, data_dir, "link_events").where(is_change())
     edges = apply_changes(read_table(spark, data_dir, "graph_edges"), changes)
-    return table.refresh(Neighborhoods(edges), endpoint_vertices(changes))
+    table.refresh(Neighborhoods(edges), endpoint_vertices(changes))
+    return table.moved()
 
 
 REFRESH_PAIR_SCORES_SQL = f"""

@@ -1,46 +1,116 @@
 """Edge lists in CSV files.
 
-Every file starts with a header whose first two names are ``src`` and ``dst``. The first three
-fields of a record are read as ``src``, ``dst`` and ``count``, as untouched text, null where empty
-or missing. Further fields and blank lines are skipped. A file too large for one writer may arrive
-as a folder ``file_name=<name>`` of parts, each with the header; it then counts as one file.
+Every file starts with a header, and every other line is a record unless it is empty or all spaces.
+Values are untouched text, null where empty or missing. Fields are matched in one of two ways:
+
+- By position, the first three are ``src``, ``dst`` and ``count`` and the rest are skipped. Every
+  header must then start with ``src,dst``.
+- By name, each file's own header says where these three are, in any case, and all other named fields
+  are kept as attributes.
+
+A file too large for one writer may arrive as a folder ``file_name=<name>`` of parts, each with the
+header; it then counts as one file.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from linkcast.operators.skew import Split, fits_broadcast, salted_join
 from linkcast.sources.scratch import materialize
 
 EDGE_COLUMNS = ("src", "dst", "count")
+MOST_ATTRIBUTE_COLUMNS = 1000
 
-_SCHEMA = "src string, dst string, count string"
 _DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 _FILES_NAMED_IN_ERROR = 5
+_BYTES_PER_SALTED_ROW = 1 << 16
 
 
 class EdgeFiles:
-    """A CSV file or a folder of them. Opening it checks every header."""
+    """A CSV file or a folder of them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
         self._headers = materialize(self._read_headers())
-        self._check_headers()
 
     def records(self) -> DataFrame:
-        """``src, dst, count, file_name`` for every record, repeats and null ends included."""
-        rows = self._reader().schema(_SCHEMA).options(header=True, **_DIALECT).csv(self._path)
-        return rows.select(*EDGE_COLUMNS, _file_name(F.col("_metadata.file_path")))
+        """``src, dst, count, file_name`` by position, repeats and null ends included."""
+        names = F.from_csv(F.lower("header"), _schema(2), _DIALECT)
+        is_valid = F.trim(names["field0"]).eqNullSafe("src") & F.trim(names["field1"]).eqNullSafe("dst")
+        _refuse(self._headers.where(~is_valid), "the header must start with src,dst")
+        fields = (F.col("fields")[at].alias(name) for at, name in enumerate(EDGE_COLUMNS))
+        return self._fields(len(EDGE_COLUMNS)).select(*fields, _file_name())
+
+    def named_records(self) -> DataFrame:
+        """``src, dst, count, file_name, attributes`` by name, from all but :meth:`unusable` files.
+
+        ``attributes`` maps the names of a record's other non-null fields to their values. Fields
+        without a name are dropped, and of fields with the same name the first counts.
+        """
+        width, layouts = self._layouts
+        layouts, rows = layouts.where("src > 0 AND dst > 0"), self._fields(width)
+        file = ["file_path", "file_size"]
+        if fits_broadcast(layouts):
+            rows = rows.join(F.broadcast(layouts), file)
+        else:
+            split = Split.sized(self._spark, F.col("file_size") / _BYTES_PER_SALTED_ROW, by="fields")
+            rows = salted_join(rows, layouts, file, split)
+        values = "transform_values(attributes, (name, at) -> fields[at - 1])"
+        return rows.select(
+            *(F.get("fields", F.col(name) - 1).alias(name) for name in EDGE_COLUMNS),
+            _file_name(),
+            F.expr(f"map_filter({values}, (name, value) -> value IS NOT NULL) AS attributes"),
+        )
+
+    def unusable(self) -> DataFrame:
+        """``file_name, file_path, header`` of the files whose header lacks ``src`` or ``dst``."""
+        lacking = self._layouts[1].where("src = 0 OR dst = 0")
+        return lacking.select(_file_name(), "file_path", "header")
+
+    def attribute_names(self) -> list[str]:
+        """The names of all attributes, if they are few enough to become columns."""
+        names = self._layouts[1].select(F.explode(F.map_keys("attributes"))).distinct()
+        found = names.take(MOST_ATTRIBUTE_COLUMNS + 1)
+        if len(found) > MOST_ATTRIBUTE_COLUMNS:
+            raise ValueError("too many attributes for columns; read them as a map instead")
+        return sorted(name for name, in found)
 
     def names(self) -> DataFrame:
         """``file_name`` of every file, also of those that hold only a header."""
-        return self._headers.select(_file_name(F.col("file_path"))).distinct()
+        return self._headers.select(_file_name()).distinct()
 
     def fingerprint(self) -> str:
         """A short text that changes when a file is added, removed or rewritten."""
         stamp = F.xxhash64("file_path", "file_size", "file_modification_time")
         return self._headers.select(F.hex(F.coalesce(F.bit_xor(stamp), F.lit(0)))).first()[0]
 
+    @cached_property
+    def _layouts(self) -> tuple[int, DataFrame]:
+        """The most fields that a header can have, and where each file has which, from 1."""
+        width = self._headers.select(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+        parsed = self._headers.withColumn("names", F.from_csv("header", _schema(width), _DIALECT))
+        places = (
+            f"int(array_position(transform(names, name -> lower(name)), '{name}')) AS {name}"
+            for name in EDGE_COLUMNS
+        )
+        others = f"filter(array_distinct(names), name -> lower(name) NOT IN {EDGE_COLUMNS})"
+        entries = f"transform({others}, name -> (name, int(array_position(names, name))))"
+        return width, parsed.withColumn("names", F.array("names.*")).selectExpr(
+            "file_path", "file_size", "header", *places, f"map_from_entries({entries}) AS attributes"
+        )
+
+    def _fields(self, width: int) -> DataFrame:
+        """``fields, file_path, file_size`` with the first ``width`` fields of every record."""
+        file = ("_metadata.file_path", "_metadata.file_size")
+        rows = self._reader().schema(_schema(width)).options(header=True, **_DIALECT).csv(self._path)
+        # The CSV reader takes a line of tabs or other control characters for a blank one.
+        skipped = self._reader().text(self._path).where(F.col("value").rlike(r"\A *+[\x00-\x20]++\z"))
+        lone_field = F.array("value", *[F.lit(None)] * (width - 1))
+        return rows.select(F.array("*").alias("fields"), *file).union(skipped.select(lone_field, *file))
+
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
 
@@ -54,23 +124,44 @@ class EdgeFiles:
         )
         return lines.groupBy(*file).agg(F.min_by("value", "place").alias("header"))
 
-    def _check_headers(self) -> None:
-        names = F.from_csv(F.lower("header"), _SCHEMA, _DIALECT)
-        is_valid = F.trim(names["src"]).eqNullSafe("src") & F.trim(names["dst"]).eqNullSafe("dst")
-        wrong = self._headers.where(~is_valid).select("file_path").take(_FILES_NAMED_IN_ERROR)
-        if wrong:
-            paths = ", ".join(row.file_path for row in wrong)
-            raise ValueError(f"the header must start with src,dst in: {paths}")
+
+def read_edge_csv(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
+    """``src, dst, count`` for every record of a CSV file or folder.
+
+    With ``by_name``, every other name in a header becomes a column too.
+    """
+    return read_records(EdgeFiles(spark, path), by_name).select("edge.*")
+
+
+def read_records(files: EdgeFiles, by_name: bool) -> DataFrame:
+    """``file_name``, and as the struct ``edge`` the columns that :func:`read_edge_csv` returns."""
+    if not by_name:
+        return files.records().select("file_name", F.struct(*EDGE_COLUMNS).alias("edge"))
+    _refuse(files.unusable(), "the header must name src and dst")
+    # Column names ignore case, so attributes that differ only in case share a column.
+    spellings: dict[str, list[str]] = {}
+    for name in files.attribute_names():
+        spellings.setdefault(name.lower(), []).append(name)
+    attributes = (
+        F.coalesce(*(F.col("attributes")[name] for name in names)).alias(names[0])
+        for names in spellings.values()
+    )
+    edge = F.struct(*EDGE_COLUMNS, *attributes).alias("edge")
+    return files.named_records().select("file_name", edge)
+
+
+def _refuse(files: DataFrame, reason: str) -> None:
+    if wrong := files.select("file_path").take(_FILES_NAMED_IN_ERROR):
+        raise ValueError(f"{reason} in: {', '.join(row.file_path for row in wrong)}")
 
 
-def read_edge_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``src, dst, count`` for every record of a CSV file or folder."""
-    return EdgeFiles(spark, path).records().select(*EDGE_COLUMNS)
+def _schema(width: int) -> str:
+    return ", ".join(f"field{at} string" for at in range(width))
 
 
-def _file_name(uri: Column) -> Column:
-    folder = _unescape(F.regexp_extract(uri, "/file_name=([^/]+)/[^/]+$", 1))
-    name = F.when(folder != "", folder).otherwise(F.substring_index(uri, "/", -1))
+def _file_name() -> Column:
+    folder = _unescape(F.regexp_extract("file_path", "/file_name=([^/]+)/[^/]+$", 1))
+    name = F.when(folder != "", folder).otherwise(F.substring_index("file_path", "/", -1))
     return _unescape(name).alias("file_name")
 
 

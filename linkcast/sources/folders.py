@@ -38,14 +38,29 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
         raise FileExistsError(path)
     draft = f"{files.makeQualified(target).getParent().toString()}/_draft-{uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(draft)
-    if not files.rename(locate(spark, draft)[1], target):
-        raise OSError(f"could not rename {draft} to {path}")
+    rename(spark, draft, path)
+
 
+def publish_missing(folder: str, source: str, **tables: DataFrame) -> None:
+    """Publish those of the tables that ``folder`` lacks, so that a stopped run can go on.
 
-def claim(spark: SparkSession, folder: str, source: str) -> None:
-    """Tie an output folder to one input, so that a rerun cannot mix tables of two inputs."""
-    marker = f"_source-{source}"
-    if any(name.startswith("_source-") and name != marker for name in entries(spark, folder)):
+    The folder is tied to ``source``, a name for the input, so that a rerun cannot mix tables of two
+    inputs.
+    """
+    spark, marker = next(iter(tables.values())).sparkSession, f"_source-{source}"
+    present = entries(spark, folder)
+    if marker not in present and any(n.startswith("_source-") or n in tables for n in present):
         raise FileExistsError(f"{folder} was made from other input; choose a new output folder")
     files, location = locate(spark, f"{folder}/{marker}")
     files.createNewFile(location)
+    for name, rows in tables.items():
+        if name not in present:
+            publish(rows, f"{folder}/{name}")
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its lasting name."""
+    files, target = locate(spark, path)
+    files.mkdirs(files.makeQualified(target).getParent())
+    if not files.rename(locate(spark, draft)[1], target):
+        raise OSError(f"could not rename {draft} to {path}")

@@ -19,6 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short text that changes when a file of these tables is added, removed or rewritten."""
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    stamp = "hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
+    return files.selectExpr(stamp).first()[0]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -15,7 +15,9 @@ class BatchTable:
 
     Writing a number again changes nothing, which makes a job that replays its last batch safe.
     With ``merge``, a function that reduces rows to one per key, the table is a keyed one: a batch
-    holds only what changed, and reading merges. A snapshot now and then keeps reads short.
+    holds only what changed, and reading merges. A snapshot now and then keeps reads short. Snapshots
+    and the first batch, which hold the bulk of the rows, are sorted by ``sort_by``, so that reading
+    a few keys skips most of their files.
     """
 
     def __init__(
@@ -25,6 +27,7 @@ class BatchTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self._folder = folder
@@ -32,6 +35,7 @@ class BatchTable:
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
         self._partition_by = partition_by
+        self._sort_by = sort_by
 
     def __contains__(self, number: int) -> bool:
         return number in self._numbers(self._folder)
@@ -49,9 +53,12 @@ class BatchTable:
             return
         elif number < following:
             raise ValueError(f"batch {number} cannot follow batch {following - 1}")
-        publish(rows.to(self._schema), f"{self._folder}/batch={number}", self._partition_by)
+        rows = rows.to(self._schema)
+        rows = self._in_order(rows) if following == 0 else rows
+        publish(rows, f"{self._folder}/batch={number}", self._partition_by)
         if self._merge and len(self._parts()[1]) >= BATCHES_PER_SNAPSHOT:
-            publish(self.read(), f"{self._snapshots}/batch={number}", self._partition_by)
+            snapshot = self._in_order(self.read())
+            publish(snapshot, f"{self._snapshots}/batch={number}", self._partition_by)
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -68,6 +75,9 @@ class BatchTable:
             rows = narrow(rows)
         return self._merge(rows) if self._merge else rows
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self._sort_by) if self._sort_by else rows
+
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The last usable snapshot, if any, and the batches after it."""
         snapshot = self._numbers(self._snapshots, before)[-1:]

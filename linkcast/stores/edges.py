@@ -1,18 +1,23 @@
 """A stored edge table that additions and removals are merged into."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkcast.functions.events import DAY_MICROS, is_change, micros
+from linkcast.functions.events import DAY_MICROS, from_micros, is_change, micros
 from linkcast.functions.pairs import ENDS, has_both_ends
 from linkcast.operators.frames import require_columns, stack
 from linkcast.operators.ordering import top_rows
+from linkcast.sources.scratch import materialize
 from linkcast.stores.batch_table import BatchTable
 
 _SCHEMA = (
     "src string, dst string, present boolean, relationship string,"
     " updated_at timestamp_ntz, event_id bigint"
 )
+_PERIODS = "start bigint, end bigint, digest decimal(38)"
+_EVENT = ("event_id", *ENDS, "relationship", "kind", "event_time")
 
 
 class EdgeTable:
@@ -24,7 +29,8 @@ class EdgeTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = BatchTable(spark, folder, _SCHEMA, merge=_latest)
+        self._table = BatchTable(spark, folder, _SCHEMA, merge=_latest, sort_by=ENDS)
+        self._merged_periods = BatchTable(spark, f"{folder}/_periods", _PERIODS)
 
     def start_from(self, edges: DataFrame) -> None:
         """Store the first edges as batch 0, unless that has been done."""
@@ -34,16 +40,36 @@ class EdgeTable:
         """Merge one batch of events. A ``batch`` number that is stored already is skipped."""
         self._table.append(latest_changes(events), batch)
 
-    def merge_by_period(self, events: DataFrame, days: int = 14) -> None:
-        """Merge a backlog of events in the order of ``logged_at``, one batch per period of days."""
-        period = F.floor(micros("logged_at") / (days * DAY_MICROS))
-        periods = events.select(period.alias("period")).distinct().orderBy("period")
-        for row in periods.collect():
-            self.merge(events.where(period.eqNullSafe(row.period)))
-
-    def edges(self, before: int | None = None) -> DataFrame:
-        """``src, dst, relationship, updated_at`` of the edges now, or ``before`` a batch."""
-        present = self._table.read(before).where("present")
+    def merge_by_period(self, events: DataFrame, days: int = 14, most_batches: int = 8) -> None:
+        """Merge a backlog of events in the order of ``logged_at``, one batch per period of days.
+
+        A period whose events are those that were merged before is skipped. A backlog of more than
+        ``most_batches`` periods puts several into each batch. Events need a ``logged_at``.
+        """
+        length = days * DAY_MICROS
+        periods = (
+            events.where("logged_at IS NOT NULL")
+            .groupBy((micros("logged_at") - F.pmod(micros("logged_at"), length)).alias("start"))
+            .agg(F.sum(F.xxhash64(*_EVENT).cast("decimal(38)")).alias("digest"))
+            .withColumn("end", F.col("start") + length)
+        )
+        pending = periods.join(self._merged_periods.read(), periods.columns, "left_anti")
+        turns = F.ntile(most_batches).over(Window.orderBy("start"))
+        pending = materialize(pending.withColumn("turn", turns))
+        bounds = pending.groupBy("turn").agg(F.min(from_micros("start")), F.max(from_micros("end")))
+        for turn, start, end in sorted(bounds.collect()):
+            logged = f"logged_at >= TIMESTAMP_NTZ '{start}' AND logged_at < TIMESTAMP_NTZ '{end}'"
+            self.merge(events.where(logged))
+            self._merged_periods.append(pending.where(F.col("turn") == turn))
+
+    def edges(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """``src, dst, relationship, updated_at`` of the edges now, or ``before`` a batch.
+
+        ``narrow`` filters by ``src`` and ``dst`` before an edge's versions are compared.
+        """
+        present = self._table.read(before, narrow).where("present")
         return present.select(*ENDS, "relationship", "updated_at")
 
 

@@ -14,9 +14,12 @@ from linkcast.operators.ordering import top_rows
 from linkcast.operators.refined_scores import distinct_pairs
 from linkcast.operators.scoring import score_pairs
 from linkcast.operators.skew import HotKeys
-from linkcast.sources.scratch import materialize
+from linkcast.sources.scratch import materialize, short_lived_scratch
 from linkcast.stores.batch_table import BatchTable
 
+PAIRS_PER_WAVE = 10**9
+FEWEST_WAVES = 3
+
 
 class ScoredBatches:
     """The pooled scores of the batches of pairs that callers hand in.
@@ -34,39 +37,59 @@ class ScoredBatches:
         self._table = BatchTable(spark, folder, self._SCHEMA)
 
     def score(
-        self, graph: Neighborhoods, candidates: DataFrame, pairs_per_wave: int = 10**10
+        self, graph: Neighborhoods, candidates: DataFrame, pairs_per_wave: int = PAIRS_PER_WAVE
     ) -> None:
-        """Score and store every ``batch_id`` of ``candidates`` that is not stored yet."""
+        """Score and store every ``batch_id`` of ``candidates`` that is not stored yet.
+
+        The waves hold ``pairs_per_wave`` pairs on average, or fewer: given enough batches, there are
+        at least :data:`FEWEST_WAVES` of them.
+        """
         require_columns(candidates, "candidates", "batch_id", *ENDS)
         pending = candidates.select("batch_id", *ENDS)
         if self._table.next_number():
             finished = self.read().select("batch_id").distinct()
             large = HotKeys.of(pending, "batch_id")
             pending = materialize(large.lookup(pending, finished, "batch_id", how="left_anti"))
-        waves = math.ceil(pending.count() / pairs_per_wave)
-        for wave in range(waves):
-            pairs = pending.where(F.pmod(F.xxhash64("batch_id"), F.lit(waves)) == wave)
-            self._table.append(score_pairs(graph, pairs, POOLED_SCORES).orderBy("batch_id", *ENDS))
+        waves = max(FEWEST_WAVES, math.ceil(pending.count() / pairs_per_wave))
+        cuts = F.percentile_approx("batch_id", [wave / waves for wave in range(1, waves + 1)])
+        last_ids = pending.select("batch_id").distinct().select(cuts).first()[0]
+        if not last_ids:
+            return
+        graph, hot = graph.prepare(), HotKeys.of(pending, *ENDS)
+        # The cuts are approximate, so the last wave takes whatever is left.
+        for last_id in [*sorted(set(last_ids))[:-1], None]:
+            due = F.lit(True) if last_id is None else F.col("batch_id") <= last_id
+            with short_lived_scratch(graph.spark):
+                scored = score_pairs(graph, pending.where(due), POOLED_SCORES, hot=hot)
+                self._table.append(scored.sortWithinPartitions("batch_id"))
+            pending = pending.where(~due | F.col("batch_id").isNull())
 
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """All scores or those of one batch. Files are sorted by batch, so others are skipped."""
+        """All scores or those of one batch. Each file is sorted by batch, so most is skipped."""
         scores = self._table.read()
         return scores if batch_id is None else scores.where(F.col("batch_id") == batch_id)
 
 
 class PairScoreTable:
-    """``cn`` and ``jc`` of a fixed set of pairs, kept up to date as the graph changes."""
+    """``cn`` and ``jc`` of a growing set of pairs, kept up to date as the graph changes.
+
+    Every version of a pair also holds its first scores, so what has moved can be read at any time.
+    """
 
     _MEASURES = ("cn", "jc")
-    _SCHEMA = "src string, dst string, cn bigint, jc double, version int"
+    _SCHEMA = (
+        "src string, dst string, cn bigint, jc double, first_cn bigint, first_jc double, version int"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = BatchTable(spark, folder, self._SCHEMA, merge=_newest)
 
     def start_from(self, graph: Neighborhoods, pairs: DataFrame) -> None:
-        """Score each distinct pair that has both ends, unless that has been done."""
-        if self._table.next_number() == 0:
-            self._store(score_pairs(graph, materialize(distinct_pairs(pairs)), self._MEASURES))
+        """Score each distinct pair that has both ends and is not stored yet."""
+        new = materialize(distinct_pairs(pairs).join(self._table.read(), list(ENDS), "left_anti"))
+        if not new.isEmpty():
+            scored = score_pairs(graph, new, self._MEASURES)
+            self._store(scored.withColumns({f"first_{name}": F.col(name) for name in self._MEASURES}))
 
     def refresh(self, graph: Neighborhoods, changed: DataFrame) -> DataFrame:
         """Update the scores to ``graph``, and return ``old_*`` and ``new_*`` where they moved.
@@ -74,7 +97,8 @@ class PairScoreTable:
         ``changed`` lists every ``id`` that may have gained or lost a neighbour. Both measures
         depend only on the neighbours of a pair's ends, so no other pair is scored again.
         """
-        stored = self.read().withColumnsRenamed({name: f"old_{name}" for name in self._MEASURES})
+        old_names = {name: f"old_{name}" for name in self._MEASURES}
+        stored = self._table.read().withColumnsRenamed(old_names)
         hot, ids = HotKeys.of(stored, *ENDS), distinct_ids(changed)
         for end in ENDS:
             marks = ids.selectExpr(f"id AS {end}", f"true AS {end}_changed")
@@ -82,12 +106,20 @@ class PairScoreTable:
         stale = materialize(stored.where("src_changed OR dst_changed"))
         rescored = score_pairs(graph, stale, self._MEASURES, hot=hot)
         moved = materialize(rescored.where("NOT (cn <=> old_cn AND jc <=> old_jc)"))
-        self._store(moved)
+        if not moved.isEmpty():
+            self._store(moved)
         return moved.selectExpr(*ENDS, "old_cn", "cn AS new_cn", "old_jc", "jc AS new_jc")
 
     def read(self) -> DataFrame:
         """The current scores."""
-        return self._table.read().drop("version")
+        return self._table.read().select(*ENDS, *self._MEASURES)
+
+    def moved(self) -> DataFrame:
+        """The pairs whose current scores, ``new_*``, are not their first ones, ``old_*``."""
+        moved = self._table.read().where("NOT (cn <=> first_cn AND jc <=> first_jc)")
+        return moved.selectExpr(
+            *ENDS, "first_cn AS old_cn", "cn AS new_cn", "first_jc AS old_jc", "jc AS new_jc"
+        )
 
     def _store(self, scores: DataFrame) -> None:
         version = self._table.next_number()

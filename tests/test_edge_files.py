@@ -8,8 +8,10 @@ import pytest
 import linkcast as lc
 from linkcast import cli
 from linkcast.plans import edge_files
+from linkcast.settings import BROADCAST_ROWS
 from linkcast.sources.folders import publish
 from tests.support.graphs import SIMPLE
+from tests.support.plans import changed_settings
 from tests.support.tables import assert_same_rows, rows_of
 
 # Made up for the test, with deliberately ragged and blank lines.
@@ -40,6 +42,16 @@ def folder(tmp_path):
     return tmp_path / "in"
 
 
+@pytest.fixture
+def named_folder(tmp_path):
+    folder = tmp_path / "named"
+    folder.mkdir()
+    (folder / "kinds.csv").write_text("src,dst,relationship,count\na,b,friend,7\nb,c,\"\"\n")
+    (folder / "turned.csv").write_text("dst,src\na,c,dropped\nx\n")
+    (folder / "wide.csv").write_text('COUNT," a.b, c",Dst,relationship,"SRC"\n1, n ,c,family,c\n')
+    return folder
+
+
 @pytest.fixture
 def simple_file(tmp_path):
     path = tmp_path / "simple.csv.gz"
@@ -58,6 +70,49 @@ def test_a_file_with_a_wrong_header_is_named(spark, folder, header):
         lc.read_edge_csv(spark, str(folder))
 
 
+def test_a_line_of_tabs_is_a_rejected_record(spark, tmp_path):
+    (tmp_path / "tabs.csv").write_text("src,dst\na,b\n\t\n \t \n  \n\n\t,b\n")
+    report = edge_files.load_edge_files(spark, str(tmp_path / "tabs.csv"), str(tmp_path / "out"))
+    assert_same_rows(report, [("tabs.csv", 4, 2, 2, 3)])
+    assert sorted(pq.read_table(tmp_path / "out/rejected")["src"].to_pylist()) == ["\t", " \t "]
+
+
+def test_fields_can_be_matched_by_name(spark, named_folder, tmp_path):
+    edges = lc.read_edge_csv(spark, str(named_folder), by_name=True)
+    assert edges.columns == ["src", "dst", "count", " a.b, c", "relationship"]
+    expected = [
+        ("a", "b", "7", None, "friend"),
+        ("b", "c", None, None, None),
+        ("c", "a", None, None, None),
+        (None, "x", None, None, None),
+        ("c", "c", "1", " n ", "family"),
+    ]
+    assert_same_rows(edges, expected)
+
+    cli.main(["index", "--by-name", "--edges", str(named_folder), "--output", str(tmp_path / "out")])
+    assert pq.read_table(tmp_path / "out/edges").column_names == edges.columns
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_property_graph_keeps_attributes_and_reports_unusable_files(
+    spark, named_folder, tmp_path, broadcast_rows
+):
+    (named_folder / "wrong.csv").write_text("src, dst\na,z\n")
+    with changed_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+        graph = edge_files.load_property_graph(spark, str(named_folder), str(tmp_path / "out"))
+    expected = [
+        ("a", "b", "7", "kinds.csv", {"relationship": "friend"}),
+        ("b", "c", None, "kinds.csv", {}),
+        ("c", "a", None, "turned.csv", {}),
+        ("c", "c", "1", "wide.csv", {" a.b, c": " n ", "relationship": "family"}),
+    ]
+    assert_same_rows(graph.edges, expected)
+    assert_same_rows(graph.vertices, zip("abc"))
+    assert pq.read_table(tmp_path / "out/unusable_files")["file_name"].to_pylist() == ["wrong.csv"]
+    with pytest.raises(ValueError, match="wrong.csv"):
+        lc.read_edge_csv(spark, str(named_folder), by_name=True)
+
+
 def test_loading_resumes_and_then_changes_nothing(spark, folder, tmp_path, monkeypatch):
     def stop_at_vertices(rows, path):
         if path.endswith("vertices"):
@@ -66,7 +121,7 @@ def test_loading_resumes_and_then_changes_nothing(spark, folder, tmp_path, monke
 
     output = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(edge_files, "publish", stop_at_vertices)
+        patch.setattr("linkcast.sources.folders.publish", stop_at_vertices)
         edge_files.load_edge_files(spark, str(folder), str(output))
     edge_files.load_edge_files(spark, str(folder), str(output))
     written = set(output.rglob("*"))
