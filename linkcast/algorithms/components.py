@@ -12,7 +12,7 @@ from linkcast.functions.pairs import ENDS, ends_differ
 from linkcast.operators.frames import stack
 from linkcast.operators.graph import distinct_ids, with_group
 from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.sources.scratch import materialize
+from linkcast.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -25,6 +25,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
         leaders = _choose_leaders(graph, seed=len(contractions))
         contractions.append((leaders, graph.hot))
         graph = _contract(graph, leaders)
+    release(graph.links)
 
     roots = contractions.pop()[0].toDF("id", "root")
     for leaders, hot in reversed(contractions):
@@ -47,12 +48,18 @@ def _choose_leaders(graph: Neighborhoods, seed: int) -> DataFrame:
     )
     follows = materialize(choices.groupBy("id").agg(F.max_by("nbr", "standing").alias("nbr")))
     onward = graph.hot.lookup(follows, follows.toDF("nbr", "leader"), "nbr")
-    return materialize(onward.select("id", "leader"))
+    leaders = materialize(onward.select("id", "leader"))
+    release(follows)
+    return leaders
 
 
 def _contract(graph: Neighborhoods, leaders: DataFrame) -> Neighborhoods:
+    """The graph of the leaders, which takes the place of ``graph`` and its stored tables."""
     links = graph.links
     for end in ENDS:
         merged = graph.hot.lookup(links, leaders.toDF(end, "leader"), end)
         links = merged.withColumn(end, F.col("leader")).drop("leader")
-    return Neighborhoods(links.where(ends_differ()))
+    contracted = Neighborhoods(links.where(ends_differ()))
+    _ = contracted.links
+    release(graph.links, graph.vertices)
+    return contracted

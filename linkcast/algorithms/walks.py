@@ -12,8 +12,8 @@ from linkcast.operators.frames import stack
 from linkcast.operators.graph import distinct_ids
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.ordering import top_rows
-from linkcast.operators.skew import Split, salted_join
-from linkcast.sources.scratch import materialize
+from linkcast.operators.skew import Split, among, salted_join
+from linkcast.sources.scratch import materialize, release
 
 TEAM_SIZE = 32
 
@@ -22,13 +22,14 @@ def hop_distances(graph: Neighborhoods, focuses: DataFrame) -> DataFrame:
     """``focus, id, hops`` for everything that each focus reaches, itself included.
 
     A breadth-first search. In an undirected graph a step can only lead back into the last two
-    levels, so the older ones are never read again.
+    levels, so the older ones are never read again. A small frontier is broadcast, so the many last
+    steps of a search shuffle next to nothing.
     """
     lanes, _ = _assign_lanes(graph, focuses)
     levels = [lanes.selectExpr("team", "focus AS id", "shiftleft(1L, lane) AS fresh", "0 AS hops")]
     with Routes(graph.adjacency.select("id", "nbr"), graph.hot, graph.partitions) as routes:
-        while not levels[-1].isEmpty():
-            arriving = routes.send(levels[-1]).selectExpr("team", "nbr AS id", "fresh")
+        while frontier := levels[-1].count():
+            arriving = routes.send(levels[-1], frontier).selectExpr("team", "nbr AS id", "fresh")
             recent = stack(*levels[-2:]).selectExpr("team", "id", "fresh AS seen")
             level = (
                 stack(arriving, recent)
@@ -37,8 +38,9 @@ def hop_distances(graph: Neighborhoods, focuses: DataFrame) -> DataFrame:
                 .where("fresh != 0")
             )
             levels.append(materialize(level.withColumn("hops", F.lit(len(levels)))))
-    reached = _per_focus(stack(*levels), lanes).where("bit_get(fresh, lane) = 1")
-    return reached.select("focus", "id", "hops")
+    reached = materialize(stack(*levels))
+    release(*levels)
+    return _per_focus(reached, lanes).where("bit_get(fresh, lane) = 1").select("focus", "id", "hops")
 
 
 def katz_scores(
@@ -90,7 +92,7 @@ def _walk(
 
 def _assign_lanes(graph: Neighborhoods, focuses: DataFrame) -> tuple[DataFrame, int]:
     """``focus, team, lane`` for the focuses that have an edge, and the most lanes in any team."""
-    known = materialize(graph.vertices.select("id").join(distinct_ids(focuses), "id", "left_semi"))
+    known = materialize(among(distinct_ids(focuses), "id")(graph.vertices.select("id")))
     count = max(known.count(), 1)
     lanes = top_rows(known, count, ["id"], name="number").selectExpr(
         "id AS focus",

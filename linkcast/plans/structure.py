@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkcast.algorithms import cores
 from linkcast.operators import profiling, similarity, triangles
 from linkcast.plans.inputs import big_graph, declared_graph
 from linkcast.plans.sql_parts import DECLARED, GRAPH, LOOP_FREE_GRAPH, scores_of
@@ -120,3 +121,8 @@ SELECT id, min(id) OVER twins AS group_id, count(*) OVER twins AS group_size,
     len(members) AS neighbor_count
 FROM (SELECT id, list(nbr ORDER BY nbr) AS members FROM adjacency GROUP BY id)
 WINDOW twins AS (PARTITION BY members) QUALIFY group_size >= 2"""
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep in the graph's dense core each vertex lies, to choose which fringe to prune."""
+    return cores.core_numbers(read_table(spark, data_dir, "graph_edges"))

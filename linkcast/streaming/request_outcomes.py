@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from linkcast.functions.events import DAY_MICROS, from_micros, is_addition, micros
 from linkcast.functions.pairs import ends_differ
 from linkcast.operators.frames import stack
-from linkcast.operators.graph import distinct_ids
 from linkcast.operators.ordering import running_totals
-from linkcast.operators.skew import HotKeys
+from linkcast.operators.skew import among
 from linkcast.stores.batch_table import BatchTable
+from linkcast.stores.daily_table import DailyTable
 from linkcast.streaming.job import StreamJob
 
 
 class RequestOutcomes(StreamJob):
     """Per request, its vertex's distinct ``new_links`` in the next 24 hours and ``first_link_at``.
 
-    Both streams land in one activity table. Each micro-batch then recomputes the outcomes that it
-    can have changed: those of its own vertices, within a day of its own times.
+    Both streams land in one activity table, laid out by day. Each micro-batch then recomputes the
+    outcomes that it can have changed: those of its own vertices, on and next to its own days.
     """
 
     _ACTIVITY = "id string, at bigint, request_id bigint, dst string"
@@ -25,7 +25,7 @@ class RequestOutcomes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._activity = BatchTable(spark, f"{folder}/activity", self._ACTIVITY)
+        self._activity = DailyTable(spark, f"{folder}/activity", self._ACTIVITY)
         self._outcomes = BatchTable(spark, f"{folder}/outcomes", self._OUTCOMES, merge=_fullest)
 
     def transform(self, requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -36,17 +36,14 @@ class RequestOutcomes(StreamJob):
         )
 
     def store(self, rows: DataFrame, number: int) -> None:
-        self._activity.append(rows.sortWithinPartitions("at"), number)
-        earliest, latest = rows.agg(F.min("at"), F.max("at")).first()
+        day = F.expr(f"(at - pmod(at, {DAY_MICROS})) DIV {DAY_MICROS}")
+        days = self._activity.append(rows.withColumn("day", day), number)
         outcomes = rows.where("request_id IS NOT NULL").selectExpr(
             "request_id", "0L AS new_links", "NULL AS first_link_at"
         )
-        if earliest is not None:
-            in_reach = F.col("at").between(earliest - DAY_MICROS, latest + DAY_MICROS)
-            recent = self._activity.read(before=number + 1).where(in_reach)
-            busy = HotKeys.of(recent, "id")
-            touched = busy.lookup(recent, distinct_ids(rows), "id", how="left_semi")
-            outcomes = stack(outcomes, _followed_requests(touched))
+        if days:
+            nearby = self._activity.read(day + step for day in days for step in (-1, 0, 1))
+            outcomes = stack(outcomes, _followed_requests(among(rows, "id")(nearby)))
         self._outcomes.append(outcomes, number)
 
     def result(self) -> DataFrame:

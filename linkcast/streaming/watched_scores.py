@@ -10,7 +10,7 @@ from linkcast.operators.focus import within_two_steps
 from linkcast.operators.frames import stack, total
 from linkcast.operators.graph import distinct_ids
 from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.operators.skew import HotKeys
+from linkcast.operators.skew import HotKeys, among, broadcast_if_small
 from linkcast.sources.scratch import materialize
 from linkcast.stores.batch_table import BatchTable
 from linkcast.stores.edges import EdgeTable
@@ -31,7 +31,9 @@ class WatchedScores(StreamJob):
         super().__init__(edges.sparkSession, folder)
         self._edges = EdgeTable(self.spark, f"{folder}/edges")
         self._focuses = BatchTable(self.spark, f"{folder}/focuses", "id string")
-        self._scores = BatchTable(self.spark, f"{folder}/scores", self._SCHEMA, merge=_net)
+        self._scores = BatchTable(
+            self.spark, f"{folder}/scores", self._SCHEMA, merge=_net, sort_by=["candidate"]
+        )
         if 0 not in self._scores:
             self._edges.start_from(edges)
             self._focuses.append(distinct_ids(focuses), 0)
@@ -43,15 +45,15 @@ class WatchedScores(StreamJob):
     def store(self, rows: DataFrame, number: int) -> None:
         batch = number + 1
         self._edges.merge(rows, batch)
-        after = self._edges.edges(before=batch + 1)
-        flips = materialize(_flipped_links(rows, self._edges.edges(before=batch), after))
+        flips = materialize(self._flipped_links(rows, batch))
         hot = HotKeys.of(flips, "id")
 
         # A walk changes if its first step does, or if its second does after an old first step.
         first_flips = hot.lookup(flips, self._focuses.read(), "id").toDF("focus", "id", "sign")
-        old_first = self._scores.read(before=batch).where("linked = 1")
+        first_flips = materialize(first_flips)
+        old_first = self._scores.read(batch, among(flips, "candidate")).where("linked = 1")
         second_flips = hot.lookup(flips, old_first.selectExpr("focus", "candidate AS id"), "id")
-        walks = stack(_continue_walks(materialize(first_flips), after), second_flips)
+        walks = stack(self._continue_walks(first_flips, batch), second_flips)
         changes = stack(
             walks.selectExpr("focus", "nbr AS candidate", "sign AS cn"),
             first_flips.selectExpr("focus", "id AS candidate", "sign AS linked"),
@@ -62,24 +64,27 @@ class WatchedScores(StreamJob):
         current = self._scores.read().where("linked = 0 AND candidate != focus")
         return current.select("focus", "candidate", "cn")
 
+    def _flipped_links(self, changes: DataFrame, batch: int) -> DataFrame:
+        """``id, nbr, sign`` from both ends of each link that was made (1) or broken (-1)."""
+        touched = materialize(changes.select(each_way()).distinct())
+        at_their_ends, pairs = among(touched, "src"), broadcast_if_small(touched.toDF(*ENDS))
 
-def _flipped_links(changes: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """``id, nbr, sign`` from both ends of each link that was made (1) or broken (-1)."""
-    touched = materialize(changes.select(each_way()).distinct().toDF(*ENDS))
-    edges = stack(
-        before.join(touched, list(ENDS), "left_semi").selectExpr(*ENDS, "1L AS old", "0L AS new"),
-        after.join(touched, list(ENDS), "left_semi").selectExpr(*ENDS, "0L AS old", "1L AS new"),
-    )
-    signs = edges.groupBy(*smaller_first()).agg(F.expr("max(new) - max(old) AS sign"))
-    return signs.where("sign != 0").select(each_way(), "sign").distinct()
-
+        def only_touched(versions: DataFrame) -> DataFrame:
+            return at_their_ends(versions).join(pairs, list(ENDS), "left_semi")
 
-def _continue_walks(steps: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each row once per neighbour ``nbr`` of its ``id``."""
-    touching = incident_pairs(edges, steps)
-    ends = touching.selectExpr("focus AS id", "IF(focus = src, dst, src) AS nbr")
-    adjacency = materialize(ends.distinct())
-    return HotKeys.of(adjacency, "id").lookup(adjacency, steps, "id")
+        edges = stack(
+            self._edges.edges(batch, only_touched).selectExpr(*ENDS, "1L AS old", "0L AS new"),
+            self._edges.edges(batch + 1, only_touched).selectExpr(*ENDS, "0L AS old", "1L AS new"),
+        )
+        signs = edges.groupBy(*smaller_first()).agg(F.expr("max(new) - max(old) AS sign"))
+        return signs.where("sign != 0").select(each_way(), "sign").distinct()
+
+    def _continue_walks(self, steps: DataFrame, batch: int) -> DataFrame:
+        """Each row once per neighbour ``nbr`` that its ``id`` has after the batch."""
+        touching = incident_pairs(self._edges.edges(batch + 1, among(steps, *ENDS)), steps)
+        ends = touching.selectExpr("focus AS id", "IF(focus = src, dst, src) AS nbr")
+        adjacency = materialize(ends.distinct())
+        return HotKeys.of(adjacency, "id").lookup(adjacency, steps, "id")
 
 
 def _net(changes: DataFrame) -> DataFrame:
