@@ -1,13 +1,17 @@
-"""Every job with a fixed result returns what its SQL definition says."""
+"""Every job with a fixed result returns what its SQL says, and what plain Python works out."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from linkcast.plans.catalog import all_jobs, sql_definition
+from tests.support.answers import Answers
+from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, rows_of, run_sql
 
-JOBS = {name: job for name, job in all_jobs().items() if sql_definition(job)}
+JOBS = all_jobs()
+
+pytestmark = pytest.mark.parametrize("tables", ["generated", "awkward"])
 
 
 @pytest.fixture(scope="module")
@@ -23,22 +27,26 @@ def runs(request, spark, folders):
         result = JOBS[name](spark, folders[tables])
         return result, rows_of(result)
 
-    selected = request.session.items
-    cases = [test.callspec.params for test in selected if test.module is request.module]
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    cases = dict.fromkeys((case["name"], case["tables"]) for case in selected)
     with ThreadPoolExecutor(6) as pool:
-        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("tables", ["generated", "awkward"])
-def test_job_matches_its_sql_and_joins_only_on_keys(runs, folders, capsys, name, tables):
+@pytest.mark.parametrize("name", [name for name in JOBS if name in vars(Answers)])
+def test_job_matches_the_answer_worked_out_with_sets(runs, folders, name, tables):
+    expected = list(getattr(Answers(folders[tables]), name)())
+    assert expected
+    assert_same_rows(runs[name, tables].result()[1], expected)
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_definition(job)])
+def test_job_matches_its_sql_and_joins_only_on_keys(runs, folders, name, tables):
     result, rows = runs[name, tables].result()
     columns, expected = run_sql(folders[tables], sql_definition(JOBS[name]))
     assert expected
     assert result.columns == columns
     assert_same_rows(rows, expected)
-
-    result.explain()
-    plan = capsys.readouterr().out
+    plan = plan_of(result)
     assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "BatchEvalPython"))
