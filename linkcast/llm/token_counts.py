@@ -21,6 +21,8 @@ from linkcast.llm.texts import lists, offsets_of, portions, sums, text_bytes
 
 # How byte-level BPE vocabularies split a text before they merge bytes.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same split. Taking white space in strides keeps a million spaces from overflowing the matcher.
+_SAFE_PATTERN = BYTE_BPE_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*\s+(?!\S)")
 _BYTES_AT_ONCE = 8 << 20
 
 Counter = Callable[[list[bytes]], Sequence[int]]
@@ -28,7 +30,7 @@ Counter = Callable[[list[bytes]], Sequence[int]]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The contents of a ``.tiktoken``, a tokenizers ``.json`` or a SentencePiece ``.model`` file."""
+    """The contents of a ``.tiktoken``, tokenizers ``.json`` or SentencePiece ``.model`` file."""
 
     file_name: str
     contents: bytes = field(repr=False)
@@ -76,7 +78,7 @@ def _load_ranks(contents: bytes) -> Counter:
     lines = map(bytes.split, contents.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding(
-        "ranks", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=_SAFE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return partial(_count_by_pieces, partial(_count_each, encoding.encode_ordinary))
 

@@ -32,8 +32,8 @@ def test_counts_are_those_of_encoding_whole_texts(spark):
     rng = random.Random(0)
     pieces = [*" \n  é😀.7", "  ", "'s", "the", " word", "<|endoftext|>"]
     rows = [(at, "".join(rng.choices(pieces, k=30))) for at in range(200)]
-    rows += [row[:2] for row in awkward_rows() if "xxx" not in (row[1] or "")]
-    rows += [(None, "x" * 3000)] * 2
+    rows += [row[:2] for row in awkward_rows()]
+    rows += [(None, "a" + "\n" * size + " b") for size in (255, 256, 257, 258, 600, 600)]
     names = ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model")
     vocabularies = [Vocabulary.read(name) for name in names]
 
@@ -52,6 +52,12 @@ def test_counts_are_those_of_encoding_whole_texts(spark):
     assert count_tokens(documents(spark, [(1, None)]), vocabularies[:1]).first()["n_tokens"] == 0
 
 
+@needs_vocabularies
+def test_millions_of_spaces_are_counted():
+    counter = Vocabulary.read("byte_bpe_50k.tiktoken").counter()
+    assert list(counter([b" " * 2_000_000 + b"a"])) == [2_000_000]
+
+
 def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 3)
     rng, ledger, state, history = random.Random(1), TokenLedger(spark, str(tmp_path)), {}, []
