@@ -31,13 +31,16 @@ _RUNS = """unnest(range(1, len(words) - width + 2)) AS start,
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 24 shards of near equal bytes, with a checksum of its text."""
+    """Each document's place among 24 shards of near equal bytes, with a checksum of its text.
+
+    Equal texts lie side by side, and part only where a boundary has to run through them.
+    """
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "text", document_size().alias("size"), F.crc32(text_bytes()).alias("text_crc32")
     )
-    return assign_shards(docs, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    sharded = assign_shards(docs, SHARDS, order=[F.xxhash64("text"), F.col("doc_id")])
+    placement = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
