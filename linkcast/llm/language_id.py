@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.llm.joins import broadcast_if_small, spare_name
+from linkcast.llm.joins import spare_name
 from linkcast.llm.texts import (
     Words,
     alphabet,
@@ -28,6 +28,7 @@ from linkcast.llm.texts import (
     text_bytes,
 )
 from linkcast.operators.ordering import top_rows
+from linkcast.operators.skew import broadcast_if_small
 from linkcast.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -84,7 +85,7 @@ class LanguageIdentifier:
         names, *curves = (fitted[name].to_pylist() for name in ("lang", "lengths", "cosines"))
         return cls(idf, centroids.T.copy(), names, dict(zip(names, zip(*curves))))
 
-    def identify(self, docs: DataFrame, min_closeness: float = 0.35) -> DataFrame:
+    def identify(self, docs: DataFrame, min_closeness: float = 0.3) -> DataFrame:
         """Add ``lang_pred``, the cosine ``score`` with its nearest centroid, and ``rejected``.
 
         Only ``text`` is read, whole. It is rejected if its score is under ``min_closeness`` times
