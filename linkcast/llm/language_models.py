@@ -25,11 +25,11 @@ _END_OF_WORDS = 0
 def ppm_model(docs: DataFrame, training: Column, order: int = 4) -> KeyedModel:
     """Pretrained prediction by partial matching (Cleary and Witten, 1984; Moffat, 1990).
 
-    Each byte of a text with A-Z lower-cased, and then its end, is predicted from the ``order`` bytes
-    before it. A context that was followed ``n`` times by ``d`` different symbols gives one that it
-    saw ``c`` times ``c / (n + d)``, and escapes to the next shorter context with ``d / (n + d)``.
-    There the symbols already ruled out are excluded from ``n``. Below the empty context all symbols
-    left are equally likely, so without training every symbol has 1/256.
+    Each byte of a text with A-Z lower-cased, and then its end, is predicted from the ``order``
+    bytes before it. A context that was followed ``n`` times by ``d`` different symbols gives one
+    that it saw ``c`` times ``c / (n + d)``, and escapes to the next shorter context with
+    ``d / (n + d)``. There the symbols already ruled out are excluded from ``n``. Below the empty
+    context all symbols left are equally likely, so without training every symbol has 1/256.
     """
     if not 0 <= order <= LONGEST_CONTEXT:
         raise ValueError(f"the order must be between 0 and {LONGEST_CONTEXT}")
@@ -72,8 +72,9 @@ def _context_trie(seen: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
         .join(edges.selectExpr("edge AS shorter", "count AS weight"), "shorter", "left")
         .groupBy(F.shiftright("edge", 8).alias("context"))
         .agg(F.sum("count"), F.count("*"), F.sum("weight"))
+        .toDF("context", "total", "symbols", "excluded")
     )
-    return edges.drop("order"), materialize(contexts.toDF("context", "total", "symbols", "excluded"))
+    return edges.drop("order"), materialize(contexts)
 
 
 def _after_escapes(

@@ -153,7 +153,8 @@ def _epoch_plans(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     cuts = (
         running_totals(shuffled, {"tokens": F.sum}, ["last"], ["path"])
         .where("running_tokens >= rest AND running_tokens - tokens < rest")
-        .selectExpr("path", "last", "ceil((rest - running_tokens + tokens) / copies) AS last_tokens")
+        .withColumn("last_tokens", F.expr("ceil((rest - running_tokens + tokens) / copies)"))
+        .select("path", "last", "last_tokens")
     )
     plans = leaves.join(cuts, "path", "left")
     return materialize(plans.select("path", F.struct("whole", "last", "last_tokens").alias("plan")))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.llm.identifiers import find_identifiers
-from linkcast.llm.joins import fits_broadcast, lookup
+from linkcast.llm.joins import lookup
 from linkcast.llm.spans import (
     covered_before,
     excerpt,
@@ -27,6 +27,7 @@ from linkcast.llm.spans import (
     replace_spans,
     running,
 )
+from linkcast.operators.skew import fits_broadcast
 from linkcast.sources.scratch import materialize
 
 TERM = "term"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.llm.joins import broadcast_if_small
 from linkcast.operators.frames import stack
+from linkcast.operators.skew import broadcast_if_small
 from linkcast.sources.scratch import materialize, short_lived_scratch
 from linkcast.stores.batch_table import BatchTable
 
@@ -31,9 +31,9 @@ class TokenLedger:
     ) -> bool:
         """Apply one batch of changes, unless a batch of that number is stored; say if it was new.
 
-        ``counts`` (``doc_id, source, lang, tokenizer, n_tokens``) inserts or revises documents under
-        their tokenizers. ``deleted`` (``doc_id``) removes documents under all tokenizers, before
-        the counts apply; unknown ids are ignored. Numbers must rise, as ``foreachBatch``'s do.
+        ``counts`` (``doc_id, source, lang, tokenizer, n_tokens``) inserts or revises documents
+        under their tokenizers. ``deleted`` (``doc_id``) removes documents under all tokenizers,
+        before the counts apply; unknown ids are ignored. Batch numbers must rise.
 
         A null source, language or tokenizer is a group of its own, and a null count is 0. Of rows
         that repeat a document and tokenizer, the one with most tokens counts, ties going to the
@@ -60,8 +60,9 @@ class TokenLedger:
         return self._table.read(before).where("level = 'group'").drop("level", "doc_id")
 
     def _retractions(self, added: DataFrame, removed: DataFrame) -> DataFrame:
-        """The negated counts of the touched documents. Other documents' entries are only scanned."""
-        changes = stack(added.select("doc_id", "tokenizer"), removed.withColumn("gone", F.lit(True)))
+        """The negated counts of the touched documents. Other entries are only scanned."""
+        gone = removed.withColumn("gone", F.lit(True))
+        changes = stack(added.select("doc_id", "tokenizer"), gone)
         touched = changes.groupBy("doc_id").agg(
             F.collect_set(F.struct("tokenizer")).alias("revised"), F.max("gone").alias("gone")
         )
@@ -90,7 +91,8 @@ def _one_per_document(counts: DataFrame) -> DataFrame:
         .groupBy("doc_id", "tokenizer", "unnamed")
         .agg(F.expr("max((n_tokens, source, lang)) AS best"), F.count("*").alias("rows"))
     )
-    return named.selectExpr("doc_id", "tokenizer", "best.*", "IF(doc_id IS NULL, rows, 1) AS n_docs")
+    documents = "IF(doc_id IS NULL, rows, 1) AS n_docs"
+    return named.selectExpr("doc_id", "tokenizer", "best.*", documents)
 
 
 def _net(entries: DataFrame) -> DataFrame:

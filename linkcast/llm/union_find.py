@@ -40,7 +40,7 @@ def find_roots(links: DataFrame, links_per_task: int = 1 << 19) -> DataFrame:
 
 
 def unite(left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """``node, root`` for links that are in memory: unions by smaller root, with path compression."""
+    """``node, root`` for links in memory: unions by smaller root, with path compression."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     parents, ends = np.arange(len(nodes)), ends.reshape(2, -1)
     while ends.size:

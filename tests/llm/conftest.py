@@ -2,15 +2,12 @@
 
 import pytest
 
-from linkcast.llm.joins import BROADCAST_ROWS
+from linkcast.settings import BROADCAST_ROWS
+from tests.support.plans import changed_settings
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def no_broadcasts(spark, no_automatic_broadcasts):
     """Take the plans that tables too large to broadcast get."""
-    settings = (BROADCAST_ROWS, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
-        spark.conf.set(name, -1)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with changed_settings(spark, {BROADCAST_ROWS: -1}):
+        yield

@@ -44,8 +44,8 @@ def test_hits_match_brute_force(spark, block_bytes):
         f"{prose(rng, 20_000)} {items[6][1]}",
     ]
     rows = [*enumerate(texts), *awkward_rows(), (None, texts[4]), (None, texts[4])]
-    docs, benchmark = documents(spark, rows), frame(spark, items, ITEMS)
-    report = find_contamination(with_clashes(docs), with_clashes(benchmark), block_bytes=block_bytes)
+    docs, benchmark = with_clashes(documents(spark, rows)), with_clashes(frame(spark, items, ITEMS))
+    report = find_contamination(docs, benchmark, block_bytes=block_bytes)
     expected = [(row[0], *brute_force(row[1], items)) for row in rows]
     assert_same_rows(report.drop("document"), expected)
     assert [row[-1] for row in expected[9:11]] == [True, False]

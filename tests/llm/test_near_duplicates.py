@@ -35,7 +35,8 @@ def brute_force(rows, width):
         if (shared := len(sets[a] & sets[b]))
         and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared)
     )
-    return [(i, len(sets[i]), root, i == root) for i, root in smallest_reachable(sets, links).items()]
+    roots = smallest_reachable(sets, links)
+    return [(i, len(sets[i]), root, i == root) for i, root in roots.items()]
 
 
 def edited(rng, text, edits):

@@ -51,7 +51,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_rows_are_exchanged_once_and_written_by_shard(spark, tmp_path, capsys):
-    sharded = assign_shards(frame(spark, [(i, "t") for i in range(40)], "doc_id int, text string"), 4)
+    rows = frame(spark, [(i, "t") for i in range(40)], "doc_id int, text string")
+    sharded = assign_shards(rows, 4)
     sharded.explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan

@@ -53,7 +53,8 @@ def test_the_cutoff_spares_most_pairs(spark, monkeypatch):
 
 
 def test_unusable_and_repeated_rows(spark):
-    rows = [(1, [1, 2]), (1, [1, 2]), (2, [0, 9]), (2, [3, -4]), (3, None), (4, [None]), (None, [5])]
+    rows = [(1, [1, 2]), (1, [1, 2]), (2, [0, 9]), (2, [3, -4])]
+    rows += [(3, None), (4, [None]), (None, [5])]
     assert_same_rows(search(spark, rows, rows, 5), [(1, 1, 2, -5), (2, 1, 1, -5)])
 
 
