@@ -23,7 +23,9 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     number is the largest k whose core holds it. ``core_neighbors`` are its neighbours in that core.
     """
     graph = Neighborhoods(edges.where(ends_differ()))
-    state = graph.vertices.selectExpr("id", "neighbor_count AS core", "0L AS support", "true AS stale")
+    state = graph.vertices.selectExpr(
+        "id", "neighbor_count AS core", "0L AS support", "true AS stale"
+    )
     stale = graph.vertices.count()
     with Routes(graph.adjacency.select("id", "nbr"), graph.hot, graph.partitions) as routes:
         while stale:
@@ -40,19 +42,20 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 def _lower(graph: Neighborhoods, routes: Routes, state: DataFrame, stale: int) -> DataFrame:
     """One step. A hub's neighbours are counted by level first, so its window stays short."""
     asked = routes.send(state.where("stale").selectExpr("id", "core AS old"), stale)
+    own = Window.partitionBy("id")
     levels = (
         graph.hot.lookup(asked, state.selectExpr("id AS nbr", "core"), "nbr")
         .groupBy("id", "old", F.least("core", "old").alias("level"))
         .count()
-        .withColumn("reached", F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("level"))))
-        .withColumn("new", F.max(F.least("level", "reached")).over(Window.partitionBy("id")))
+        .withColumn("reached", F.sum("count").over(own.orderBy(F.desc("level"))))
+        .withColumn("new", F.max(F.least("level", "reached")).over(own))
     )
     revised = levels.groupBy("id", "old", "new").agg(
         F.expr("sum(IF(level >= new, count, 0)) AS new_support")
     )
     falls = routes.send(revised.where("new < old"), stale)
-    facts = stack(state, revised, falls.selectExpr("nbr AS id", "old AS fell_from", "new AS fell_to"))
-    return facts.groupBy("id").agg(
+    news = falls.selectExpr("nbr AS id", "old AS fell_from", "new AS fell_to")
+    return stack(state, revised, news).groupBy("id").agg(
         F.expr("least(min(new), min(core)) AS core"),
         F.expr("coalesce(min(new_support), min(support)) AS support"),
         F.expr("least(min(new), min(core)) BETWEEN min(fell_to) + 1 AND max(fell_from) AS stale"),

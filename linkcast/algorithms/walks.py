@@ -38,9 +38,10 @@ def hop_distances(graph: Neighborhoods, focuses: DataFrame) -> DataFrame:
                 .where("fresh != 0")
             )
             levels.append(materialize(level.withColumn("hops", F.lit(len(levels)))))
-    reached = materialize(stack(*levels))
+    all_levels = materialize(stack(*levels))
     release(*levels)
-    return _per_focus(reached, lanes).where("bit_get(fresh, lane) = 1").select("focus", "id", "hops")
+    reached = _per_focus(all_levels, lanes).where("bit_get(fresh, lane) = 1")
+    return reached.select("focus", "id", "hops")
 
 
 def katz_scores(

@@ -122,7 +122,8 @@ def hub_sum(name: str, hubs: str, wanted: str) -> str:
 
 def by_measure(cases: Mapping[str, str]) -> str:
     """SQL that picks among the cases by a row's ``measure``."""
-    return " ".join(["CASE measure", *(f"WHEN {key!r} THEN {sql}" for key, sql in cases.items()), "END"])
+    branches = " ".join(f"WHEN {key!r} THEN {sql}" for key, sql in cases.items())
+    return f"CASE measure {branches} END"
 
 
 def at_nine_decimals(score: Column) -> Column:

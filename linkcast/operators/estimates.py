@@ -116,7 +116,9 @@ def estimate_candidate_counts(
     return counts.select("min_cn", estimate.alias("pair_estimate"))
 
 
-def near_best_links(graph: Neighborhoods, measure: str, limit: int, share: float = 0.9) -> DataFrame:
+def near_best_links(
+    graph: Neighborhoods, measure: str, limit: int, share: float = 0.9
+) -> DataFrame:
     """``id, candidate`` and the exact score of ``limit`` nearly best candidates per vertex.
 
     Only the walks through vertices with at most twice ``limit`` neighbours are followed, which is

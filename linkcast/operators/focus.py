@@ -135,7 +135,8 @@ def _sizes(graph: Neighborhoods, vertices: DataFrame | None) -> DataFrame:
     sizes = graph.vertices.select("id", "neighbor_count")
     if vertices is None:
         return sizes
-    return materialize(distinct_ids(vertices).join(sizes, "id", "left").fillna(0, ["neighbor_count"]))
+    declared = distinct_ids(vertices).join(sizes, "id", "left")
+    return materialize(declared.fillna(0, ["neighbor_count"]))
 
 
 def _fillers(sizes: DataFrame, focuses: DataFrame, ranking: Measure, limit: int) -> DataFrame:

@@ -63,7 +63,8 @@ def load_property_graph(spark: SparkSession, folder: str, output: str) -> Proper
         _log.warning("%d files lack src or dst; see %s/unusable_files", unusable, output)
     edges = files.named_records().where(has_both_ends())
     publish_missing(output, source, unusable_files=files.unusable(), edges=edges)
-    publish_missing(output, source, vertices=endpoint_vertices(spark.read.parquet(f"{output}/edges")))
+    stored = spark.read.parquet(f"{output}/edges")
+    publish_missing(output, source, vertices=endpoint_vertices(stored))
     return PropertyGraph.load(spark, output)
 
 

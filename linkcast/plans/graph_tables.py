@@ -117,12 +117,15 @@ def degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 DEGREES_SQL = f"WITH {GRAPH} SELECT id, degree, k AS neighbor_count FROM sizes"
 
 
-def merge_vertex_aliases(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def merge_vertex_aliases(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The distinct edges once spellings of one id are merged, and how many rows each stands for.
 
     The tables ``aliases`` and ``edges``, the rewired edge list, are stored in ``folder``.
     """
-    folder, edges = folder or scratch_path(spark, "merged"), read_table(spark, data_dir, "graph_edges")
+    folder = folder or scratch_path(spark, "merged")
+    edges = read_table(spark, data_dir, "graph_edges")
     source = f"merged-{fingerprint(spark, data_dir, 'graph_edges')}"
     publish_missing(folder, source, aliases=aliases.find_aliases(edges))
     rewired = aliases.rewire(edges, spark.read.parquet(f"{folder}/aliases"))

@@ -5,8 +5,8 @@ Values are untouched text, null where empty or missing. Fields are matched in on
 
 - By position, the first three are ``src``, ``dst`` and ``count`` and the rest are skipped. Every
   header must then start with ``src,dst``.
-- By name, each file's own header says where these three are, in any case, and all other named fields
-  are kept as attributes.
+- By name, each file's own header says where these three are, in any case, and all other named
+  fields are kept as attributes.
 
 A file too large for one writer may arrive as a folder ``file_name=<name>`` of parts, each with the
 header; it then counts as one file.
@@ -25,7 +25,8 @@ MOST_ATTRIBUTE_COLUMNS = 1000
 
 _DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 _FILES_NAMED_IN_ERROR = 5
-_BYTES_PER_SALTED_ROW = 1 << 16
+_BYTES_PER_RECORD = 32
+_ONLY_CONTROL_CHARACTERS = r"\A *+[\x00-\x20]++\z"
 
 
 class EdgeFiles:
@@ -39,7 +40,8 @@ class EdgeFiles:
     def records(self) -> DataFrame:
         """``src, dst, count, file_name`` by position, repeats and null ends included."""
         names = F.from_csv(F.lower("header"), _schema(2), _DIALECT)
-        is_valid = F.trim(names["field0"]).eqNullSafe("src") & F.trim(names["field1"]).eqNullSafe("dst")
+        first, second = F.trim(names["field0"]), F.trim(names["field1"])
+        is_valid = first.eqNullSafe("src") & second.eqNullSafe("dst")
         _refuse(self._headers.where(~is_valid), "the header must start with src,dst")
         fields = (F.col("fields")[at].alias(name) for at, name in enumerate(EDGE_COLUMNS))
         return self._fields(len(EDGE_COLUMNS)).select(*fields, _file_name())
@@ -56,8 +58,8 @@ class EdgeFiles:
         if fits_broadcast(layouts):
             rows = rows.join(F.broadcast(layouts), file)
         else:
-            split = Split.sized(self._spark, F.col("file_size") / _BYTES_PER_SALTED_ROW, by="fields")
-            rows = salted_join(rows, layouts, file, split)
+            records = F.col("file_size") / _BYTES_PER_RECORD
+            rows = salted_join(rows, layouts, file, Split.sized(self._spark, records, by="fields"))
         values = "transform_values(attributes, (name, at) -> fields[at - 1])"
         return rows.select(
             *(F.get("fields", F.col(name) - 1).alias(name) for name in EDGE_COLUMNS),
@@ -98,18 +100,19 @@ class EdgeFiles:
         )
         others = f"filter(array_distinct(names), name -> lower(name) NOT IN {EDGE_COLUMNS})"
         entries = f"transform({others}, name -> (name, int(array_position(names, name))))"
-        return width, parsed.withColumn("names", F.array("names.*")).selectExpr(
-            "file_path", "file_size", "header", *places, f"map_from_entries({entries}) AS attributes"
-        )
+        attributes = f"map_from_entries({entries}) AS attributes"
+        listed = parsed.withColumn("names", F.array("names.*"))
+        return width, listed.selectExpr("file_path", "file_size", "header", *places, attributes)
 
     def _fields(self, width: int) -> DataFrame:
         """``fields, file_path, file_size`` with the first ``width`` fields of every record."""
         file = ("_metadata.file_path", "_metadata.file_size")
-        rows = self._reader().schema(_schema(width)).options(header=True, **_DIALECT).csv(self._path)
+        parser = self._reader().schema(_schema(width)).options(header=True, **_DIALECT)
+        rows = parser.csv(self._path).select(F.array("*").alias("fields"), *file)
         # The CSV reader takes a line of tabs or other control characters for a blank one.
-        skipped = self._reader().text(self._path).where(F.col("value").rlike(r"\A *+[\x00-\x20]++\z"))
-        lone_field = F.array("value", *[F.lit(None)] * (width - 1))
-        return rows.select(F.array("*").alias("fields"), *file).union(skipped.select(lone_field, *file))
+        lines = self._reader().text(self._path)
+        skipped = lines.where(F.col("value").rlike(_ONLY_CONTROL_CHARACTERS))
+        return rows.union(skipped.select(F.array("value", *[F.lit(None)] * (width - 1)), *file))
 
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)

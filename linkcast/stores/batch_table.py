@@ -15,9 +15,9 @@ class BatchTable:
 
     Writing a number again changes nothing, which makes a job that replays its last batch safe.
     With ``merge``, a function that reduces rows to one per key, the table is a keyed one: a batch
-    holds only what changed, and reading merges. A snapshot now and then keeps reads short. Snapshots
-    and the first batch, which hold the bulk of the rows, are sorted by ``sort_by``, so that reading
-    a few keys skips most of their files.
+    holds only what changed, and reading merges. A snapshot now and then keeps reads short.
+    Snapshots and the first batch, which hold the bulk of the rows, are sorted by ``sort_by``, so
+    that reading a few keys skips most of their files.
     """
 
     def __init__(

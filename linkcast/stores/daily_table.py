@@ -21,7 +21,7 @@ class DailyTable:
     def append(self, rows: DataFrame, number: int) -> list[int]:
         """Store the rows that have a ``day``, and return their days.
 
-        Each day of a batch appears whole. A batch that is replayed adds only the days that it lacks.
+        Each day of a batch appears whole. A replayed batch adds only the days that it lacks.
         """
         days = [row.day for row in rows.select("day").dropna().distinct().collect()]
         places = {day: f"{self._folder}/day={day}/batch={number}" for day in days}

@@ -41,8 +41,8 @@ class ScoredBatches:
     ) -> None:
         """Score and store every ``batch_id`` of ``candidates`` that is not stored yet.
 
-        The waves hold ``pairs_per_wave`` pairs on average, or fewer: given enough batches, there are
-        at least :data:`FEWEST_WAVES` of them.
+        The waves hold ``pairs_per_wave`` pairs on average, or fewer: given enough batches, there
+        are at least :data:`FEWEST_WAVES` of them.
         """
         require_columns(candidates, "candidates", "batch_id", *ENDS)
         pending = candidates.select("batch_id", *ENDS)
@@ -78,7 +78,8 @@ class PairScoreTable:
 
     _MEASURES = ("cn", "jc")
     _SCHEMA = (
-        "src string, dst string, cn bigint, jc double, first_cn bigint, first_jc double, version int"
+        "src string, dst string, cn bigint, jc double,"
+        " first_cn bigint, first_jc double, version int"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -89,7 +90,7 @@ class PairScoreTable:
         new = materialize(distinct_pairs(pairs).join(self._table.read(), list(ENDS), "left_anti"))
         if not new.isEmpty():
             scored = score_pairs(graph, new, self._MEASURES)
-            self._store(scored.withColumns({f"first_{name}": F.col(name) for name in self._MEASURES}))
+            self._store(scored.selectExpr("*", "cn AS first_cn", "jc AS first_jc"))
 
     def refresh(self, graph: Neighborhoods, changed: DataFrame) -> DataFrame:
         """Update the scores to ``graph``, and return ``old_*`` and ``new_*`` where they moved.

@@ -89,7 +89,7 @@ def test_fields_can_be_matched_by_name(spark, named_folder, tmp_path):
     ]
     assert_same_rows(edges, expected)
 
-    cli.main(["index", "--by-name", "--edges", str(named_folder), "--output", str(tmp_path / "out")])
+    cli.main(["index", "--by-name", "--edges", str(named_folder), "--output", f"{tmp_path}/out"])
     assert pq.read_table(tmp_path / "out/edges").column_names == edges.columns
 
 

@@ -27,7 +27,8 @@ def runs(request, spark, folders):
         result = JOBS[name](spark, folders[tables])
         return result, rows_of(result)
 
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.module is request.module]
     cases = dict.fromkeys((case["name"], case["tables"]) for case in selected)
     with ThreadPoolExecutor(6) as pool:
         yield {case: pool.submit(run, *case) for case in cases}

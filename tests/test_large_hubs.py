@@ -36,7 +36,7 @@ def test_many_middling_hubs_cost_links_times_limit(spark, monkeypatch):
     assert (two_hop.hub_count, two_hop.walk_count()) == (stars, stars * leaves)
 
     best = lc.best_links(two_hop, "cn", limit)
-    first_of_own_star = f"id DIV {leaves} = candidate DIV {leaves} AND candidate % {leaves} <= {limit}"
+    first_of_own_star = f"candidate - id DIV {leaves} * {leaves} BETWEEN 0 AND {limit}"
     assert best.where(first_of_own_star).count() == best.count() == stars * leaves * limit
     assert sum(walks) <= 2 * stars * leaves * limit
 

@@ -137,7 +137,8 @@ def test_the_ranker_learns_from_pairs_that_share_only_hubs_whatever_counts_as_on
         with changed_settings(spark, {HUB_NEIGHBORS: hub_size}):
             ranking = learn_ranking(graph, frame(spark, gains))
         pairs = frame(spark, [("v000", "v006"), ("v001", "v002")])
-        models_found.append([row.score for row in sorted(lc.score_pairs(graph, pairs, [ranking]).collect())])
+        scored = sorted(lc.score_pairs(graph, pairs, [ranking]).collect())
+        models_found.append([row.score for row in scored])
     assert models_found[0] == pytest.approx(models_found[1], abs=1e-3)
     assert models_found[0][0] > models_found[0][1] + 2
 
@@ -187,7 +188,7 @@ def test_recall_holds_on_a_graph_of_many_blocks(spark):
     vectors = generator.normal(size=(size, 5))
     links = generator.integers(size, size=(3 * size, 2))
     graph = lc.Neighborhoods(frame(spark, links.tolist(), "src bigint, dst bigint"))
-    embeddings = spark.createDataFrame(enumerate(vectors.tolist()), "id long, embedding array<double>")
+    embeddings = spark.createDataFrame(enumerate(vectors.tolist()), ["id", "embedding"])
     found = nearest_unlinked(graph, embeddings, audited=300, block_size=100)
 
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

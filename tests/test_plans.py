@@ -47,8 +47,8 @@ def test_limited_recommendations_equal_the_full_ranking_without_listing_all_pair
 
 
 def test_sizes_cost_pair_scores_no_further_join(spark):
-    graph = lc.Neighborhoods(frame(spark, SIMPLE))
-    plain, sized = (plan_of(lc.score_pairs(graph, frame(spark, SIMPLE), [by])) for by in ("cn", "jc"))
+    graph, pairs = lc.Neighborhoods(frame(spark, SIMPLE)), frame(spark, SIMPLE)
+    plain, sized = (plan_of(lc.score_pairs(graph, pairs, [by])) for by in ("cn", "jc"))
     assert sized.count("Join") < plain.count("Join")
 
 
@@ -72,7 +72,8 @@ def test_a_small_frontier_does_not_shuffle_the_graph(spark):
     graph = lc.Neighborhoods(many_islands(spark)).prepare()
     for limit, is_cheap in ((100, True), (0, False)):
         with changed_settings(spark, {BROADCAST_ROWS: limit}), shuffled_rows(spark) as shuffled:
-            assert_same_rows(hop_distances(graph, ids(spark, ["1"])), [("1", "1", 0), ("1", "-2", 1)])
+            reached = hop_distances(graph, ids(spark, ["1"]))
+            assert_same_rows(reached, [("1", "1", 0), ("1", "-2", 1)])
         assert (sum(shuffled) < 1000) == is_cheap
 
 
