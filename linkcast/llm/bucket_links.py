@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkcast.llm.joins import broadcast_if_small, lookup
+from linkcast.llm.joins import lookup, with_shared_key
 from linkcast.llm.superminhash import shingle_sets
 from linkcast.llm.texts import changes, lists, per_text
 from linkcast.llm.union_find import LINKS, find_roots, unite
+from linkcast.operators.skew import broadcast_if_small
 from linkcast.settings import shuffle_partitions
 from linkcast.sources.scratch import materialize
 
@@ -123,11 +124,10 @@ def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     shingles = F.explode(per_text(shingles_of, "all array<long>")["all"]).alias("shingle")
     holders = texts.join(broadcast_if_small(materialize(nodes)), "node")
     postings = holders.select("node", "size", "root", shingles)
-    shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
-    from_common = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    from_common = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     rest, size = F.col("rest"), F.col("size")
     prefixes = materialize(
-        lookup(postings, shared, "shingle", "node")
+        with_shared_key(postings, "shingle", "node")
         .withColumn("rest", F.row_number().over(from_common).cast("long"))
         .where(similarity.holds(rest, size, rest))
     )
@@ -177,9 +177,8 @@ def _block_links(
 def _compare_blocks(similarity: Similarity, rows: pa.Table) -> pa.Table:
     sets = shingle_sets(rows["text"].to_pylist(), similarity.width)
     sizes, roots = np.array([len(own) for own in sets]), rows["root"].to_numpy()
-    left, right = (
-        np.flatnonzero(rows["block"].to_numpy() == rows[side].to_numpy()) for side in ("low", "high")
-    )
+    blocks = rows["block"].to_numpy()
+    left, right = (np.flatnonzero(blocks == rows[side].to_numpy()) for side in ("low", "high"))
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
     owners = np.repeat(np.arange(len(sets)), sizes)[order]

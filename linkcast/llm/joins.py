@@ -1,22 +1,13 @@
 """Joins against stored tables of narrow rows: broadcast once counted, else shuffled and salted."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkcast.operators.skew import HotKeys, salted_join
+from linkcast.operators.skew import HotKeys, broadcast_if_small, fits_broadcast, salted_join
 from linkcast.sources.scratch import materialize
 
-BROADCAST_ROWS = "spark.linkcast.broadcastRows"
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table has no more rows than the setting :data:`BROADCAST_ROWS`."""
-    return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS, "200000"))
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The stored table, marked for broadcast if its size allows."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+# Stands in for the count of a hot key, times the number of slices that it is cut into.
+_HOT_HOLDERS = 1 << 32
 
 
 def lookup(
@@ -31,6 +22,18 @@ def lookup(
     return salted_join(rows, table, [key], HotKeys.of(rows, key).split(key, by=spread_by), how)
 
 
+def with_shared_key(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose ``key`` another row has too, with its number of ``holders``, in one shuffle.
+
+    Hot keys are dealt out by ``spread_by``. Their number only ranks them, above all others.
+    """
+    holders = F.count("*").over(Window.partitionBy(key))
+    if split := HotKeys.of(rows, key).split(key, by=spread_by):
+        in_slice = F.count("*").over(Window.partitionBy(key, split.salt()))
+        holders = F.when(split.ways > 1, split.ways * _HOT_HOLDERS).otherwise(in_slice)
+    return rows.withColumn("holders", holders).where("holders > 1")
+
+
 def document_key() -> Column:
     """What tells documents apart even if ids are null or repeated. Repeated rows share it."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from linkcast.llm.bucket_links import Similarity, group_similar
 from linkcast.llm.joins import (
-    broadcast_if_small,
     document_key,
     lookup,
     spare_name,
+    with_shared_key,
     without_documents,
 )
 from linkcast.llm.superminhash import band_keys, shingle_sets, signatures
 from linkcast.llm.texts import lists, per_text, text_bytes
 from linkcast.operators.ordering import top_rows
+from linkcast.operators.skew import broadcast_if_small
 from linkcast.sources.scratch import materialize
 
 
@@ -104,8 +105,7 @@ def _sketch(width: int, bands: int, band_rows: int, texts: list[bytes]) -> dict[
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The buckets with several nodes. A node is central if the buckets that it is in are large."""
     entries = nodes.select("node", "size", F.explode("bands").alias("band"))
-    sizes = entries.groupBy("band").agg(F.count("*").alias("bucket_size"))
-    members = lookup(entries, materialize(sizes.where("bucket_size > 1")), "band", "node")
+    members = with_shared_key(entries, "band", "node").withColumnRenamed("holders", "bucket_size")
     return members.withColumn("centrality", F.sum("bucket_size").over(Window.partitionBy("node")))
 
 
