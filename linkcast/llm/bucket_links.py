@@ -148,24 +148,28 @@ def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 def _block_links(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    """Cut each bucket into blocks and compare every two. Equal buckets are compared once."""
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    buckets = (
-        members.groupBy("band")
-        .agg(
-            F.ceil(weight / block_shingles).cast("int").alias("blocks"),
-            F.expr("min(root) < max(root) AS mixed"),
-            F.expr("struct(min(node), bit_xor(xxhash64(node))) AS membership"),
-        )
-        .where("mixed")
-        .groupBy("membership", "blocks")
-        .agg(F.min("band").alias("band"))
+    """Cut each bucket into blocks and compare every two. Equal buckets are compared once.
+
+    A bucket's largest group gets the last blocks to itself, and those need not meet each other.
+    """
+    groups = members.groupBy("band", "root").agg(
+        F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))).alias("weight"),
+        F.bit_xor(F.xxhash64("node")).alias("digest"),
+    )
+    buckets = groups.groupBy("band").agg(
+        F.expr("max((weight, root)).root AS largest"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {block_shingles}) AS mixed_blocks"),
+        F.expr(f"ceil(max(weight) / {block_shingles}) AS own_blocks"),
+        F.bit_xor("digest").alias("digest"),
     )
-    places = lookup(members, materialize(buckets.drop("membership")), "band", "node")
+    buckets = materialize(buckets.where("mixed_blocks > 0").dropDuplicates(["largest", "digest"]))
+    own_block = "mixed_blocks + pmod(hash(node), own_blocks)"
+    block = f"IF(root = largest, {own_block}, pmod(hash(node), mixed_blocks))"
+    partners = "sequence(0L, mixed_blocks + IF(root = largest, 0, own_blocks) - 1)"
     return (
-        places.join(texts, "node")
-        .selectExpr("*", "pmod(hash(node), blocks) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        lookup(members, buckets, "band", "node")
+        .join(texts, "node")
+        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         .select("band", "low", "high", "block", "root", "text")
         .repartition(shuffle_partitions(members.sparkSession), "band", "low", "high")
