@@ -248,16 +248,19 @@ def _locate(passages: list[bytes], text: bytes, limit: int) -> Iterator[tuple[in
 
 
 def _pack(targets: np.ndarray, layout: np.dtype, **fields: np.ndarray | int) -> pa.Table:
-    """One row per target, which holds all records that go there."""
+    """One row per target with all records that go there, like bytes together to compress well."""
     records = np.zeros(len(targets), layout)
     for name, values in fields.items():
         records[name] = values
-    order = np.argsort(targets)
-    targets, records = targets[order].astype(np.int64), records.take(order)
+    targets = targets.astype(np.int64)
+    order = np.argsort(targets << 32 | fields.get("position", 0))
+    targets, rows = targets[order], records.view(np.uint8).reshape(-1, layout.itemsize)[order]
     heads = np.flatnonzero(changes(targets))
-    parcels = [parcel.tobytes() for parcel in np.split(records, heads)[1:]]
+    parcels = [parcel.T.tobytes() for parcel in np.split(rows, heads)[1:]]
     return pa.table({"shard": targets[heads], "records": pa.array(parcels, pa.binary())})
 
 
 def _unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["records"].to_pylist()), layout)
+    parcels = [b"", *rows["records"].to_pylist()]
+    planes = [np.frombuffer(parcel, np.uint8).reshape(layout.itemsize, -1) for parcel in parcels]
+    return np.frombuffer(np.hstack(planes).T.tobytes(), layout)
