@@ -8,14 +8,15 @@ automata of just the passages that recur in it:
    windows have equal anchors, and neighbouring windows mostly share one, so counting anchors rules
    out nearly all unique text cheaply and misses nothing.
 2. *Confirm.* The remaining windows are counted by a fingerprint of all their words, which tells
-   where each recurring one occurs first.
-3. *Quote.* The shard of the first occurrence joins the windows into passages and sends their text
-   to the shards in which they recur.
-4. *Locate.* Every document streams through its shard's automata. Whatever they find after a
-   passage's first occurrence is removed, so a word only ever goes for a match of the real text.
-
-A shard reports each anchor and fingerprint once, however often it holds it, so a passage that is in
-every document makes no hot key. The reports travel as packed arrays, not as a row per window.
+   which of them recur, and in what order the shards have them.
+3. *Quote.* Each shard joins its recurring windows into passages and sends their text to the shard
+   that has them next.
+4. *Locate.* Every document streams through its shard's automata. Whatever they find after the place
+   that a passage was quoted from is removed, so a word only ever goes for a match of the real text.
+
+A shard reports and quotes a window once, however often it or any other shard holds it, so a passage
+that is in every document costs each shard no more than any other. The reports travel as packed
+arrays, not as a row per window.
 """
 
 import math
@@ -92,7 +93,7 @@ def remove_repeated_passages(
     )
     recurring = anchors.groupBy("shard").applyInArrow(_recurring_anchors, _PACKED)
     windows = beside_texts(recurring, partial(_report_windows, shards), _PACKED)
-    requests = windows.groupBy("shard").applyInArrow(_request_first_occurrences, _PACKED)
+    requests = windows.groupBy("shard").applyInArrow(_request_quotes, _PACKED)
     passages = beside_texts(requests, partial(_quote_passages, _PASSAGE_WINDOWS), _PASSAGES)
     result = beside_texts(passages, partial(_remove_passages, automaton_bytes), _RESULT)
     return result.withColumn("text", F.col("text").cast("string"))
@@ -172,15 +173,18 @@ def _report_windows(counters: int, shard: _Shard, recurring: pa.Table) -> pa.Tab
     )
 
 
-def _request_first_occurrences(reports: pa.Table) -> pa.Table:
-    """Ask the shard that has a window first to quote it to each shard that has it later."""
+def _request_quotes(reports: pa.Table) -> pa.Table:
+    """Line up the shards that hold a window, earliest first, and have each quote it to the next.
+
+    The first also quotes it to itself if it holds it twice.
+    """
     windows = _unpack(reports, _WINDOW)
     windows = windows[np.lexsort((windows["shard"], windows["doc_id"], windows["key"]))]
-    is_first = changes(windows["key"])
-    wanted = windows["repeats"] | ~is_first
-    first, later = windows[is_first][np.cumsum(is_first)[wanted] - 1], windows[wanted]
-    places = {"shard": later["shard"], "link": later["link"], "position": first["position"]}
-    return _pack(first["shard"], _REQUEST, **places)
+    follows = ~changes(windows["key"])
+    wanted = np.flatnonzero(follows | windows["repeats"])
+    earlier, later = windows[wanted - follows[wanted]], windows[wanted]
+    places = {"shard": later["shard"], "link": later["link"], "position": earlier["position"]}
+    return _pack(earlier["shard"], _REQUEST, **places)
 
 
 def _quote_passages(most_windows: int, shard: _Shard, received: pa.Table) -> pa.Table:
