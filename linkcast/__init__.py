@@ -1,7 +1,14 @@
 """Link prediction on large graphs, as Spark DataFrame jobs."""
 
 from linkcast.functions.measures import MEASURES, Measure
-from linkcast.operators.best_links import answer_requests, best_links, best_links_overall
+from linkcast.operators.aliases import find_aliases, rewire
+from linkcast.operators.best_links import (
+    answer_requests,
+    best_links,
+    best_links_by_measure,
+    best_links_overall,
+)
+from linkcast.operators.bipartite import recommend_items
 from linkcast.operators.candidates import (
     directed_non_edges,
     incident_pairs,
@@ -27,6 +34,7 @@ __all__ = [
     "TwoHop",
     "answer_requests",
     "best_links",
+    "best_links_by_measure",
     "best_links_overall",
     "build_graph",
     "canonical_pairs",
@@ -37,6 +45,7 @@ __all__ = [
     "endpoint_vertices",
     "explain_links",
     "fill_null_scores",
+    "find_aliases",
     "incident_pairs",
     "indexed_graph",
     "missing_reciprocals",
@@ -48,7 +57,9 @@ __all__ = [
     "rank_pairs",
     "rank_potential_links",
     "read_edge_csv",
+    "recommend_items",
     "recommend_links",
+    "rewire",
     "score_pairs",
     "vertex_dictionary",
     "vertex_index",

@@ -52,7 +52,11 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     members, ties = _networks(chance)
     write("network_vertices", "network_id bigint, id string", members)
     write("network_edges", "network_id bigint, src string, dst string, relationship string", ties)
-    write("lineitem", "l_orderkey bigint, l_partkey bigint", _order_lines(chance))
+    lines = _order_lines(chance)
+    buyers = [None, *range(1, 60)]
+    orders = [(order, chance.choice(buyers)) for order in sorted({order for order, _ in lines})[1:]]
+    write("lineitem", "l_orderkey bigint, l_partkey bigint", lines)
+    write("orders", "o_orderkey bigint, o_custkey bigint", orders)
 
 
 def _moment(chance: random.Random) -> datetime:
