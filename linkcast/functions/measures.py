@@ -111,7 +111,7 @@ def neighbor_weights(sums: Iterable[str]) -> list[Column]:
 def hub_sum(name: str, hubs: str, wanted: str) -> str:
     """SQL for what those of the ``hubs`` whose ``via`` is in the array ``wanted`` add to a sum."""
     if name == "cn":
-        return f"bigint(size(array_intersect({hubs}.via, {wanted})))"
+        return f"IF(size({wanted}) = 0, 0L, size(array_intersect({hubs}.via, {wanted})))"
     fields = {field: f"hub.{field}" for field in ("degree", "neighbor_count")}
     weight = _substitute(NEIGHBOR_WEIGHTS[name], fields)
     # Inside a lambda, array_contains is many times slower than this.

@@ -92,19 +92,14 @@ def estimate_candidate_counts(
 ) -> DataFrame:
     """``min_cn, pair_estimate``: how many unlinked pairs share at least that many neighbours.
 
-    Pairs that reach a threshold through hubs alone are counted exactly. A sample of the close pairs
-    then adds those that need their other neighbours and takes away those that are linked. It starts
-    at about ``sampled_walks`` walks and grows until every estimate is within 10% or 50 pairs.
+    Vertices draw colours, and only pairs of one colour are counted. The sample starts at about
+    ``sampled_walks`` walks and grows until every estimate is within 10% or 50 pairs.
     """
-    by_hubs = two_hop.hub_partners().where(F.col("at_least").isin(*thresholds))
-    known = stack(
-        by_hubs.selectExpr("at_least AS min_cn", "partners / 2 AS pairs"),
-        report_lines(two_hop.spark, "min_cn", thresholds),
-    )
+    lines = report_lines(two_hop.spark, "min_cn", thresholds)
     tolerance = F.greatest(F.lit(_COUNT_TOLERANCE), F.col("pairs") * _COUNT_RELATIVE_TOLERANCE)
     colors = two_hop.colors_for(sampled_walks)
     while True:
-        parts = stack(known, _sampled_corrections(two_hop, thresholds, colors))
+        parts = stack(lines, _sampled_counts(two_hop, thresholds, colors))
         counts = materialize(parts.groupBy("min_cn").agg(total("pairs"), total("sampled")))
         # Ten are added for the pairs that a sample may miss altogether.
         error = F.sqrt((F.col("sampled") + 10.0) * colors * (colors - 1))
@@ -117,16 +112,16 @@ def estimate_candidate_counts(
 
 
 def near_best_links(
-    graph: Neighborhoods, measure: str, limit: int, share: float = 0.9
+    graph: Neighborhoods, measure: str, limit: int, share: float = 0.9, hub_size: int = 24
 ) -> DataFrame:
     """``id, candidate`` and the exact score of ``limit`` nearly best candidates per vertex.
 
-    Only the walks through vertices with at most twice ``limit`` neighbours are followed, which is
+    Only the walks through vertices with at most ``hub_size`` neighbours are followed, which is
     linear in the graph; larger vertices count in every score all the same. A vertex stops there if
     a bound proves that its scores add up to ``share`` of the best possible. The others go on to
     their exact best. The measure must be a plain sum, such as ``adamic_adar``.
     """
-    return best_links(TwoHop(graph, 2 * limit), measure, limit, share=share).drop("link_rank")
+    return best_links(TwoHop(graph, hub_size), measure, limit, share=share).drop("link_rank")
 
 
 def _edge_ends(edges: DataFrame) -> DataFrame:
@@ -134,10 +129,14 @@ def _edge_ends(edges: DataFrame) -> DataFrame:
     return edges.where(has_both_ends()).select(each_way())
 
 
-def _sampled_corrections(two_hop: TwoHop, thresholds: Sequence[int], colors: int) -> DataFrame:
+def _sampled_counts(two_hop: TwoHop, thresholds: Sequence[int], colors: int) -> DataFrame:
+    """Count the pairs by their hubs alone, then correct for those that are close or linked."""
+    by_hubs = two_hop.hub_partners(colors).selectExpr("at_least AS min_cn", "partners / 2 AS found")
     sign = "int(cn >= min_cn AND NOT linked) - int(hub_cn >= min_cn)"
-    return (
+    corrections = (
         two_hop.close_pairs(colors=colors)
         .withColumn("min_cn", F.explode(F.lit(list(thresholds))))
-        .selectExpr("min_cn", f"double({sign}) * {colors} AS pairs", f"abs({sign}) AS sampled")
+        .selectExpr("min_cn", f"double({sign}) AS found")
     )
+    wanted = stack(by_hubs, corrections).where(F.col("min_cn").isin(*thresholds))
+    return wanted.selectExpr("min_cn", f"found * {colors} AS pairs", "abs(found) AS sampled")
