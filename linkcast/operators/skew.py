@@ -184,9 +184,9 @@ def among(ids: DataFrame, *columns: str) -> Callable[[DataFrame], DataFrame]:
     A few ids become a condition that reaches the scan, so the rows are neither shuffled nor, if
     they are stored in order, all read. With more, a row that matches twice may come twice.
     """
-    distinct = ids.select("id").distinct()
+    distinct = ids.select("id").dropna().distinct()
     few = [row.id for row in distinct.take(_MOST_LISTED_IDS + 1)]
-    if len(few) <= _MOST_LISTED_IDS:
+    if len(few) <= _MOST_LISTED_IDS and all(isinstance(value, str | int) for value in few):
         return lambda rows: rows.where(reduce(or_, (F.col(name).isin(few) for name in columns)))
     is_small = fits_broadcast(ids)
 

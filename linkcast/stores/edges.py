@@ -1,6 +1,7 @@
 """A stored edge table that additions and removals are merged into."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,12 +45,11 @@ class EdgeTable:
         """Merge a backlog of events in the order of ``logged_at``, one batch per period of days.
 
         A period whose events are those that were merged before is skipped. A backlog of more than
-        ``most_batches`` periods puts several into each batch. Events need a ``logged_at``.
+        ``most_batches`` periods puts several into each batch. Undated events count as of 1970.
         """
-        length = days * DAY_MICROS
+        length, at = days * DAY_MICROS, F.zeroifnull(micros("logged_at"))
         periods = (
-            events.where("logged_at IS NOT NULL")
-            .groupBy((micros("logged_at") - F.pmod(micros("logged_at"), length)).alias("start"))
+            events.groupBy((at - F.pmod(at, length)).alias("start"))
             .agg(F.sum(F.xxhash64(*_EVENT).cast("decimal(38)")).alias("digest"))
             .withColumn("end", F.col("start") + length)
         )
@@ -59,7 +59,8 @@ class EdgeTable:
         bounds = pending.groupBy("turn").agg(F.min(from_micros("start")), F.max(from_micros("end")))
         for turn, start, end in sorted(bounds.collect()):
             logged = f"logged_at >= TIMESTAMP_NTZ '{start}' AND logged_at < TIMESTAMP_NTZ '{end}'"
-            self.merge(events.where(logged))
+            undated = " OR logged_at IS NULL" if start <= datetime(1970, 1, 1) < end else ""
+            self.merge(events.where(logged + undated))
             self._merged_periods.append(pending.where(F.col("turn") == turn))
 
     def edges(
