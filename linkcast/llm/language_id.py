@@ -12,10 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkcast.llm.joins import spare_name
+from linkcast.llm.joins import lookup, spare_name
 from linkcast.llm.texts import (
     Words,
     alphabet,
@@ -122,11 +122,21 @@ class LanguageIdentifier:
 
 
 def _draw_examples(labelled: DataFrame, limit: int) -> DataFrame:
-    """``lang, draw, text``. Hashes are ranked first, so that only the chosen texts move."""
+    """``lang, draw, text`` of each language's texts with the lowest hashes.
+
+    A histogram of the hashes' magnitudes first rules out all but about twice the limit, so that no
+    language is ranked in one task. Only the chosen texts move.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw")
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), text_bytes().alias("text")
+        F.col("lang").cast("string"), draw, text_bytes().alias("text")
     )
-    draws = top_rows(rows.select("lang", "draw").distinct(), limit, ["draw"], ["lang"], "place")
+    hashes = materialize(rows.drop("text").distinct()).withColumn("bits", F.length(F.bin("draw")))
+    lower = F.sum("count").over(Window.partitionBy("lang").orderBy("bits")) - F.col("count")
+    histogram = hashes.groupBy("lang", "bits").count().withColumn("lower", lower)
+    cuts = histogram.where(F.col("lower") < limit).groupBy("lang").agg(F.max("bits").alias("cut"))
+    lowest = lookup(hashes, materialize(cuts), "lang", "draw").where("bits <= cut")
+    draws = top_rows(lowest.select("lang", "draw"), limit, ["draw"], ["lang"], "place")
     chosen = rows.join(broadcast_if_small(materialize(draws)), ["lang", "draw"], "left_semi")
     return materialize(chosen.dropDuplicates(["lang", "draw"]))
 
