@@ -41,6 +41,7 @@ _LETTERS = alphabet(rb"[\x00-\x60\x7B-\x7F]", fold_case=True)
 
 # The features that a text has, and their weights.
 Vector = tuple[np.ndarray, np.ndarray]
+Curve = tuple[list[float], list[float]]
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class LanguageIdentifier:
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    usual: dict[str, tuple[list[float], list[float]]]
+    usual: dict[str, Curve]
 
     @classmethod
     def fit(
@@ -98,7 +99,8 @@ class LanguageIdentifier:
         """
         name = spare_name(docs, "language")
         fields = "lang_pred string, score double, rejected boolean"
-        judged = docs.withColumn(name, per_text(partial(self._judge, min_closeness), fields))
+        judge = partial(_judge, min_closeness=min_closeness, **vars(self))
+        judged = docs.withColumn(name, per_text(judge, fields))
         results = {field: F.col(name)[field] for field in ("lang_pred", "score", "rejected")}
         return judged.withColumns(results).drop(name)
 
@@ -107,18 +109,26 @@ class LanguageIdentifier:
         packed = docs.select("text", F.struct("*").alias("row"))
         return self.identify(packed, **options).where("NOT rejected").select("row.*")
 
-    def _judge(self, min_closeness: float, texts: list[bytes]) -> dict[str, pa.Array]:
-        def judge(vector: Vector) -> tuple[str, float, bool]:
-            features = len(vector[0])
-            if not features or not self.languages:
-                return UNDETERMINED, 0.0, not features
-            cosines = _cosines(vector, self.centroids)
-            language, score = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
-            usual = np.interp(np.log2(features), *self.usual[language])
-            return language, score, bool(score < min_closeness * usual)
-
-        columns = zip(*map(judge, _vectors(texts, self.idf)))
-        return dict(zip(("lang_pred", "score", "rejected"), map(pa.array, columns)))
+
+def _judge(
+    texts: list[bytes],
+    min_closeness: float,
+    idf: np.ndarray,
+    centroids: np.ndarray,
+    languages: list[str],
+    usual: dict[str, Curve],
+) -> dict[str, pa.Array]:
+    def decide(vector: Vector) -> tuple[str, float, bool]:
+        features = len(vector[0])
+        if not features or not languages:
+            return UNDETERMINED, 0.0, not features
+        cosines = _cosines(vector, centroids)
+        language, score = languages[cosines.argmax()], min(float(cosines.max()), 1.0)
+        expected = np.interp(np.log2(features), *usual[language])
+        return language, score, bool(score < min_closeness * expected)
+
+    columns = zip(*map(decide, _vectors(texts, idf)))
+    return dict(zip(("lang_pred", "score", "rejected"), map(pa.array, columns)))
 
 
 def _draw_examples(labelled: DataFrame, limit: int) -> DataFrame:

@@ -1,11 +1,35 @@
 """Fixtures for the corpus operators."""
 
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from linkcast.settings import BROADCAST_ROWS
 from tests.support.plans import changed_settings
 
 
+class WithoutLibrary(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("linkcast"), f"a task would have to import {module}.{name}"
+        is_broadcast = module.endswith("broadcast")
+        return int if is_broadcast else super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def executors_without_library(monkeypatch):
+    """Every function that is sent to a task must load where linkcast is not installed."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, command):
+        sent = dumps(serializer, command)
+        WithoutLibrary(io.BytesIO(sent)).load()
+        return sent
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture
 def no_broadcasts(spark, no_automatic_broadcasts):
     """Take the plans that tables too large to broadcast get."""
