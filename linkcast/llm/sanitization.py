@@ -27,7 +27,6 @@ from linkcast.llm.spans import (
     replace_spans,
     running,
 )
-from linkcast.operators.skew import fits_broadcast
 from linkcast.sources.scratch import materialize
 
 TERM = "term"
@@ -39,7 +38,7 @@ _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>
 
 
 def sanitize(
-    docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2, reach: int = 80
+    docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1, reach: int = 80
 ) -> DataFrame:
     """``doc_id, text, spans``: each text rewritten, and the places of what was replaced.
 
@@ -91,10 +90,11 @@ def _disclosures(
     docs: DataFrame, holders: DataFrame, contexts: DataFrame, min_support: int
 ) -> DataFrame:
     """``entity, term, disclosure`` for the pairs that enough different texts attest."""
+    attested = F.count_distinct("digest") >= min_support if min_support > 1 else F.lit(True)
     pairs = materialize(
         contexts.groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("digest").alias("support"))
-        .where(F.col("support") >= min_support)
+        .agg(F.count("*").alias("together"), attested.alias("attested"))
+        .where("attested")
     )
     entities = holders.select(F.explode(F.array_distinct(F.transform("found", _entity))))
     terms = docs.select(F.explode(_terms(F.col("text"), _WORD)))
@@ -107,12 +107,8 @@ def _disclosures(
 
 def _frequencies(occurrences: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """In how many documents each value of ``pairs[name]`` occurs, as the column ``with_<name>``."""
-    occurrences, wanted = occurrences.toDF(name), materialize(pairs.select(name).distinct())
-    if fits_broadcast(wanted):
-        counts = occurrences.join(F.broadcast(wanted), name, "left_semi").groupBy(name).count()
-    else:
-        counts = occurrences.groupBy(name).count().join(wanted, name, "left_semi")
-    return materialize(counts.toDF(name, f"with_{name}"))
+    counts = occurrences.toDF(name).groupBy(name).agg(F.count("*").alias(f"with_{name}"))
+    return materialize(counts.join(pairs.select(name).distinct(), name))
 
 
 def _all_spans() -> Column:

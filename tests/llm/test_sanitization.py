@@ -63,7 +63,7 @@ def test_revealing_words_are_generalised_or_removed(spark, request, capsys, broa
         *["a copied note at copy@example.com"] * 3,
         *(f"mail at the house, page {number}" for number in range(40)),
     ]
-    sanitized = sanitize(documents(spark, enumerate(texts)))
+    sanitized = sanitize(documents(spark, enumerate(texts)), min_support=2)
     result = [row["text"] for row in sorted(sanitized.collect())]
     # Many words start with "th", so that stem hides the name. Only the name starts with "qu".
     assert result[:6] == [
@@ -85,11 +85,17 @@ def test_disclosure_is_mutual_information_over_information_content(spark, thresh
     assert result.where("doc_id = 0").first()["text"] == expected
 
 
+def test_a_name_that_occurs_only_beside_an_identifier_goes_by_default(spark):
+    texts = ["Write to Wrenna at w@example.com", *["Write to us at home"] * 9]
+    result = sanitize(documents(spark, enumerate(texts))).where("size(spans) > 0")
+    assert_same_rows(result.select("doc_id", "text"), [(0, "Write to Wr* at [EMAIL]")])
+
+
 def test_awkward_rows(spark):
     unchanged = [*(row[:2] for row in awkward_rows()), (1, "7" * 50_000 + "a" * 50_000 + "@")]
     changed = {
-        "﻿+1 10.20.30.40 x": "﻿[PHONE] x",
-        "at a@b.c " * 5000: "at [EMAIL] " * 5000,
+        "﻿+1 10.20.30.40 x": "﻿[PHONE] [REMOVED]",
+        "at a@b.c " * 5000: "[REMOVED] [EMAIL] " * 5000,
     }
     rows = [*unchanged, *[(None, text) for text in changed] * 2]
     result = sanitize(with_clashes(documents(spark, rows))).select("doc_id", "text")
