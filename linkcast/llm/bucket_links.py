@@ -25,7 +25,7 @@ from linkcast.llm.joins import lookup, with_shared_key
 from linkcast.llm.superminhash import shingle_sets
 from linkcast.llm.texts import changes, lists, per_text
 from linkcast.llm.union_find import LINKS, find_roots, unite
-from linkcast.operators.skew import broadcast_if_small
+from linkcast.operators.skew import HotKeys, broadcast_if_small, salted_join
 from linkcast.settings import shuffle_partitions
 from linkcast.sources.scratch import materialize
 
@@ -82,15 +82,19 @@ def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     tasks = max(1, math.ceil(shingles / _SHINGLES_PER_TASK))
     pairs = pairs.select("node", "pivot", F.pmod(F.xxhash64("node"), F.lit(tasks)).alias("task"))
     needs = pairs.select(F.explode(F.array("node", "pivot")).alias("node"), "task")
-    needs = needs.groupBy("node").agg(F.collect_set("task").alias("tasks"))
-    copies = texts.join(needs, "node").select("node", "text", F.explode("tasks").alias("task"))
+    copies = _with_texts(needs.distinct(), texts, "task")
     return (
         pairs.groupBy("task")
-        .cogroup(copies.groupBy("task"))
+        .cogroup(copies.toDF(*copies.columns).groupBy("task"))
         .applyInArrow(lambda own, sent: _verify_pairs(similarity, own, sent), LINKS)
     )
 
 
+def _with_texts(needs: DataFrame, texts: DataFrame, place: str) -> DataFrame:
+    """Add each node's text. One that is needed in very many places is copied by several tasks."""
+    return salted_join(needs, texts, ["node"], HotKeys.of(needs, "node").split("node", by=place))
+
+
 def _verify_pairs(similarity: Similarity, pairs: pa.Table, texts: pa.Table) -> pa.Table:
     sets = shingle_sets(texts["text"].to_pylist(), similarity.width)
     sets = dict(zip(texts["node"].to_pylist(), sets))
@@ -166,10 +170,11 @@ def _block_links(
     own_block = "mixed_blocks + pmod(hash(node), own_blocks)"
     block = f"IF(root = largest, {own_block}, pmod(hash(node), mixed_blocks))"
     partners = "sequence(0L, mixed_blocks + IF(root = largest, 0, own_blocks) - 1)"
+    meetings = lookup(members, buckets, "band", "node").selectExpr(
+        "band", "node", "root", f"{block} AS block", f"explode({partners}) AS other"
+    )
     return (
-        lookup(members, buckets, "band", "node")
-        .join(texts, "node")
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
+        _with_texts(meetings, texts, "other")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         .select("band", "low", "high", "block", "root", "text")
         .repartition(shuffle_partitions(members.sparkSession), "band", "low", "high")
