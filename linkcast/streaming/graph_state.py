@@ -8,7 +8,7 @@ from linkcast.functions.pairs import ENDS, has_both_ends, smaller_first
 from linkcast.operators.frames import stack, total
 from linkcast.operators.ordering import top_rows
 from linkcast.stores.batch_table import BatchTable
-from linkcast.streaming.job import StreamJob
+from linkcast.streaming.job import StreamJob, first_copies
 
 _DEGREES = ("out_degree", "in_degree", "neighbor_count")
 
@@ -28,8 +28,7 @@ class LinkState(StreamJob):
 
     def transform(self, events: DataFrame) -> DataFrame:
         return (
-            events.where(is_change())
-            .dropDuplicates(["event_id"])
+            first_copies(events.where(is_change()), "event_id")
             .groupBy(*ENDS)
             .agg(
                 F.expr("count_if(kind = 'add') AS additions"),
@@ -63,7 +62,7 @@ class DegreeCounts(StreamJob):
     def transform(self, edges: DataFrame) -> DataFrame:
         edges = edges.where(has_both_ends())
         ends = edges.selectExpr("stack(2, src, 1L, 0L, dst, 0L, 1L) AS (id, out_degree, in_degree)")
-        new_links = edges.select(*smaller_first()).dropDuplicates()
+        new_links = first_copies(edges.select(*smaller_first()), *ENDS)
         new_neighbors = new_links.selectExpr(
             "explode(array_distinct(array(src, dst))) AS id", "1L AS neighbor_count"
         )

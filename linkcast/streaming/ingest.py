@@ -7,7 +7,7 @@ from linkcast.functions.events import event_status, is_late
 from linkcast.operators.frames import stack
 from linkcast.sources.tables import STREAM_SCHEMAS
 from linkcast.stores.batch_table import BatchTable
-from linkcast.streaming.job import StreamJob
+from linkcast.streaming.job import StreamJob, first_copies
 
 _SCHEMA = f"{STREAM_SCHEMAS['link_events']}, status string, is_late boolean"
 
@@ -23,7 +23,7 @@ class EventIngest(StreamJob):
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", _SCHEMA)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        once = events.dropDuplicates(["event_id"])
+        once = first_copies(events, "event_id")
         return once.withColumns({"status": event_status(), "is_late": is_late()})
 
     def store(self, rows: DataFrame, number: int) -> None:

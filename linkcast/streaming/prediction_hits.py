@@ -10,7 +10,7 @@ from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.scoring import SharedNeighbors
 from linkcast.operators.skew import HotKeys
 from linkcast.stores.batch_table import BatchTable
-from linkcast.streaming.job import StreamJob
+from linkcast.streaming.job import StreamJob, first_copies
 
 # A micro-batch within both bounds is scored without shuffling the graph.
 _SMALL_ROWS = 1_000_000
@@ -28,7 +28,7 @@ class PredictionHits(StreamJob):
         self._table = BatchTable(self.spark, f"{folder}/daily", self._SCHEMA, merge=_per_day)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        additions = events.where(is_addition() & ends_differ()).dropDuplicates(["event_id"])
+        additions = first_copies(events.where(is_addition() & ends_differ()), "event_id")
         return additions.select(F.to_date("event_time").alias("event_day"), *smaller_first())
 
     def store(self, rows: DataFrame, number: int) -> None:

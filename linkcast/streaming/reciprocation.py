@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkcast.functions.events import WEEK_MICROS, is_addition, micros
 from linkcast.functions.pairs import ENDS, ends_differ
 from linkcast.stores.batch_table import BatchTable
-from linkcast.streaming.job import StreamJob
+from linkcast.streaming.job import StreamJob, first_copies
 
 
 class ReciprocatedLinks(StreamJob):
@@ -24,11 +24,10 @@ class ReciprocatedLinks(StreamJob):
         self._table = BatchTable(spark, f"{folder}/reciprocated", self._SCHEMA)
 
     def transform(self, events: DataFrame) -> DataFrame:
-        additions = (
-            events.where(is_addition() & ends_differ())
-            .select("event_id", *ENDS, micros("event_time").alias("at"))
-            .dropDuplicates(["event_id"])
+        delivered = events.where(is_addition() & ends_differ()).select(
+            "event_id", *ENDS, micros("event_time").alias("at")
         )
+        additions = first_copies(delivered, "event_id")
         weeks = f"sequence((at - {WEEK_MICROS}) DIV {WEEK_MICROS}, at DIV {WEEK_MICROS})"
         firsts = additions.selectExpr(
             *ENDS, f"at DIV {WEEK_MICROS} AS week", "event_id AS first_event_id", "at AS first_at"
