@@ -121,8 +121,9 @@ FROM scores QUALIFY rank <= 5
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word runs, and a digest of what is left."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256"
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " "))
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 

@@ -59,7 +59,7 @@ _REQUEST = np.dtype([("shard", "i4"), ("link", "u4"), ("position", "u4")])
 def remove_repeated_passages(
     docs: DataFrame, window: int = 20, shard_bytes: int = 3 << 20, automaton_bytes: int = 1 << 20
 ) -> DataFrame:
-    """``doc_id, n_words, n_removed, text``, the text being the kept words joined by one space.
+    """``doc_id, n_words, n_removed, text``, where a word goes with the white space after it.
 
     Words are separated by ASCII white space and compared unchanged. A word is removed if it lies in
     a run of ``window`` words that also starts earlier in the input: in a document with a smaller
@@ -226,15 +226,13 @@ def _remove_passages(automaton_bytes: int, shard: _Shard, passages: pa.Table) ->
     later &= words.owners(starts) == words.owners(ends - 1)
 
     opened, closed = (np.bincount(at[later], minlength=len(words) + 1) for at in (starts, ends))
-    kept = np.cumsum(opened - closed)[:-1] == 0
-    rest = np.frombuffer(text, np.uint8)[1:][kept.repeat(words.lengths + 1)].tobytes()
-    cuts = offsets_of((words.lengths + 1) * kept)[words.offsets]
+    removed = np.cumsum(opened - closed)[:-1] > 0
     return pa.table(
         {
             "doc_id": shard.rows["doc_id"],
             "n_words": words.counts,
-            "n_removed": sums(~kept, words.counts),
-            "text": pa.array([rest[a:b][:-1] for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "n_removed": sums(removed, words.counts),
+            "text": pa.array(words.without(removed), pa.binary()),
         }
     )
 

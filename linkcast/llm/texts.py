@@ -31,6 +31,7 @@ class Words:
     """The words of some texts in one sequence; text ``i`` owns ``offsets[i]:offsets[i + 1]``."""
 
     def __init__(self, texts: Sequence[bytes], translation: bytes):
+        self._texts = texts
         self._data = b" ".join([b"", *texts, b" " * 8]).translate(translation)
         inside = np.frombuffer(self._data, np.uint8) != _SPACE
         self._edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -63,6 +64,16 @@ class Words:
         inside = data != _SPACE
         return data[1:][inside[1:] | inside[:-1]]
 
+    def without(self, removed: np.ndarray) -> list[bytes]:
+        """The texts as given, less the flagged words and the separators that follow those."""
+        bounds = offsets_of([len(text) + 1 for text in self._texts])
+        following = np.append(self._starts, bounds[-1])[1:]
+        cut = (np.minimum(following, bounds[1:].repeat(self.counts)) - self._starts) * removed
+        data = np.frombuffer(b" ".join([b"", *self._texts]), np.uint8)
+        rest = np.delete(data, spans(self._starts, cut)).tobytes()
+        bounds -= offsets_of(cut)[self.offsets]
+        return [rest[start + 1 : end] for start, end in zip(bounds, bounds[1:])]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         eights = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))

@@ -1,6 +1,7 @@
 """The automata remove exactly the words that a dictionary of all windows removes."""
 
 import random
+import re
 
 import pytest
 
@@ -17,8 +18,9 @@ def brute_force(rows, window):
             if run in seen:
                 removed.update(range(start, start + window))
             seen.add(run)
-        kept = (word for at, word in enumerate(words) if at not in removed)
-        yield doc_id, len(words), len(removed), " ".join(kept)
+        pieces = re.findall(r"(?a)\A\s*|\S+\s*", text or "")
+        kept = (piece for at, piece in enumerate(pieces, start=-1) if at not in removed)
+        yield doc_id, len(words), len(removed), "".join(kept)
 
 
 @pytest.mark.parametrize("window", [1, 2, 5, 9, 12])
@@ -34,7 +36,7 @@ def test_dense_overlapping_repeats(spark, window):
 def test_copies_shared_passages_and_awkward_rows(spark, shard_bytes):
     rng = random.Random(5)
     passage, long_text = prose(rng, 60).split(), prose(rng, 3000)
-    texts = [long_text, long_text.replace(" ", "\n "), "ho " * 21, "é b " * 400, "ha " * 20]
+    texts = [long_text, long_text.replace(" ", "\n "), "ho " * 21, "\n é b " * 400, "ha " * 20]
     for _ in range(90):
         start = rng.randint(0, 40)
         quote = " ".join(passage[start : start + rng.randint(19, 40)])
