@@ -41,7 +41,7 @@ def awkward_rows(first_id: int = 9000) -> list[tuple]:
         "",
         " \t\r\n\x0b\x0c",
         "One",
-        "É   İstanbul 😀 a\x00b ﻿ΣΑΣ",
+        "É \u00a0 İstanbul 😀 a\x00b \ufeffΣΑΣ",
         "x" * 200_000,
         prose(random.Random(first_id), 30_000, "ra ve thi on gul pa ze mo ith ul"),
     ]

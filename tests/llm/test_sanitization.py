@@ -94,7 +94,7 @@ def test_a_name_that_occurs_only_beside_an_identifier_goes_by_default(spark):
 def test_awkward_rows(spark):
     unchanged = [*(row[:2] for row in awkward_rows()), (1, "7" * 50_000 + "a" * 50_000 + "@")]
     changed = {
-        "﻿+1 10.20.30.40 x": "﻿[PHONE] [REMOVED]",
+        "\ufeff+1 10.20.30.40 x": "\ufeff[PHONE] [REMOVED]",
         "at a@b.c " * 5000: "[REMOVED] [EMAIL] " * 5000,
     }
     rows = [*unchanged, *[(None, text) for text in changed] * 2]

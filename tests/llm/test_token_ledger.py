@@ -30,7 +30,7 @@ def recount(rows):
 @needs_vocabularies
 def test_counts_are_those_of_encoding_whole_texts(spark):
     rng = random.Random(0)
-    pieces = [*" \n  é😀.7", "  ", "'s", "the", " word", "<|endoftext|>"]
+    pieces = [*" \n\u00a0\u2003é😀.7", "  ", "'s", "the", " word", "<|endoftext|>"]
     rows = [(at, "".join(rng.choices(pieces, k=30))) for at in range(200)]
     rows += [row[:2] for row in awkward_rows()]
     rows += [(None, "a" + "\n" * size + " b") for size in (255, 256, 257, 258, 600, 600)]
