@@ -6,14 +6,19 @@ import linkcast as lc
 from linkcast.operators.baskets import Baskets
 from linkcast.operators.estimates import estimate_candidate_counts
 from linkcast.operators.similarity import similar_pairs
-from tests.support.plans import count_walks, record_writes
+from tests.support.plans import changed_settings, count_walks, record_writes
 from tests.support.tables import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("default_slices")
-
 MEMBERS = 50_000
 
 
+@pytest.fixture(autouse=True)
+def compiled_plans(spark, default_slices):
+    """Unless a plan is compiled, every walk gets a copy of the whole list that it comes from."""
+    with changed_settings(spark, {"spark.sql.codegen.wholeStage": True}):
+        yield
+
+
 def two_hubs_and_two_leaves_each(spark):
     """Every member neighbours the hubs -1 and -2, and two leaves of its own."""
     others = f"explode(array(-1, -2, id + {MEMBERS}, id + {2 * MEMBERS})) AS dst"
