@@ -92,7 +92,8 @@ def _one_per_document(counts: DataFrame) -> DataFrame:
         .agg(F.expr("max((n_tokens, source, lang)) AS best"), F.count("*").alias("rows"))
     )
     documents = "IF(doc_id IS NULL, rows, 1) AS n_docs"
-    return named.selectExpr("doc_id", "tokenizer", "best.*", documents)
+    each = named.selectExpr("doc_id", "tokenizer", "best.*", documents)
+    return each.withColumn("n_tokens", F.col("n_docs") * F.col("n_tokens"))
 
 
 def _net(entries: DataFrame) -> DataFrame:
