@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.llm.joins import document_key, without_documents
+from linkcast.llm.joins import document_key
+from linkcast.llm.selection import without_documents
 from linkcast.llm.sharding import bounded_blocks, document_size
 from linkcast.llm.texts import ALPHANUMERIC_FOLDED, Words, lists, per_text, spans, text_bytes
 from linkcast.llm.wu_manber import WuManber
@@ -60,8 +61,9 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The documents that :func:`find_contamination` finds clean, with all their columns."""
-    report = find_contamination(docs, benchmark, **options)
-    return without_documents(docs, report.where("contaminated"))
+    found = find_contamination(docs, benchmark, **options).where("contaminated")
+    listed = materialize(found.groupBy("document").agg(F.count("*").alias("copies")))
+    return without_documents(docs, listed)
 
 
 def _search(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:

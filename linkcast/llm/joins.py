@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkcast.operators.skew import HotKeys, broadcast_if_small, fits_broadcast, salted_join
-from linkcast.sources.scratch import materialize
+from linkcast.operators.skew import HotKeys, fits_broadcast, salted_join
 
 # Stands in for the count of a hot key, times the number of slices that it is cut into.
 _HOT_HOLDERS = 1 << 32
@@ -39,13 +38,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose :func:`document_key` is not in the column ``dropped.document``."""
-    key = spare_name(docs, "document")
-    keys = broadcast_if_small(materialize(dropped.select(F.col("document").alias(key))))
-    return docs.join(keys, document_key() == F.col(key), "left_anti")
-
-
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

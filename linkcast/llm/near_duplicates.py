@@ -13,16 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcast.llm.bucket_links import Similarity, group_similar
-from linkcast.llm.joins import (
-    document_key,
-    lookup,
-    spare_name,
-    with_shared_key,
-    without_documents,
-)
+from linkcast.llm.joins import document_key, lookup, with_shared_key
+from linkcast.llm.selection import join_documents, one_row_each, without_documents
 from linkcast.llm.superminhash import band_keys, shingle_sets, signatures
 from linkcast.llm.texts import lists, per_text, text_bytes
-from linkcast.operators.ordering import top_rows
 from linkcast.operators.skew import broadcast_if_small
 from linkcast.sources.scratch import materialize
 
@@ -84,12 +78,10 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     If the kept document is a repeated row, one of its copies stays. Rows without words all stay.
     """
     grouped = find_near_duplicates(docs, **options).where("component_size > 1")
-    grouped = materialize(grouped.select("document", "kept"))
-    key, copy = spare_name(docs, "document"), spare_name(docs, "copy")
-    leaders = broadcast_if_small(grouped.where("kept").select(F.col("document").alias(key)))
-    leading = docs.withColumn(key, document_key()).join(leaders, key, "left_semi")
-    once = top_rows(leading, 1, ["doc_id"], [key], copy).drop(key, copy)
-    return without_documents(docs, grouped).union(once)
+    fates = grouped.groupBy("document", "kept").agg(F.count("*").alias("copies"))
+    surplus = materialize(fates.where("NOT kept OR copies > 1"))
+    untouched, repeated = without_documents(docs, surplus), surplus.where("kept")
+    return untouched if repeated.isEmpty() else untouched.union(one_row_each(docs, repeated))
 
 
 def _sketch(width: int, bands: int, band_rows: int, texts: list[bytes]) -> dict[str, pa.Array]:
@@ -111,9 +103,9 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """``node, text`` for the nodes that have to be verified."""
-    wanted = materialize(nodes.join(members, "node", "left_semi").select("node", "first.document"))
+    wanted = nodes.join(members, "node", "left_semi").select("node", "first.document", "copies")
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
-    texts = texts.join(broadcast_if_small(wanted), "document").drop("document")
+    texts = join_documents(texts, materialize(wanted)).select("node", "text")
     return materialize(texts.dropDuplicates(["node"]))
 
 

@@ -15,7 +15,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string"
 CLASHING = (
     "shard slot size position _position _range document _document found spans row term node band"
     " digest key _key _row count _count _leaf _plan _copy _language path epoch n_tokens score"
-    " training level tokenizer kept dotted.name"
+    " training level tokenizer kept dotted.name block bitmap copies _salt"
 ).split()
 
 
