@@ -1,6 +1,9 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.operators.frames import stack
@@ -9,6 +12,7 @@ from linkcast.sources.scratch import materialize, short_lived_scratch
 from linkcast.stores.batch_table import BatchTable
 
 GROUP = ("source", "lang", "tokenizer")
+_ID_RANGES = 32
 _ENTRIES = (
     "doc_id long, source string, lang string, tokenizer string, n_docs long, n_tokens long,"
     " level string"
@@ -20,11 +24,14 @@ class TokenLedger:
 
     An insert adds a document's counts, a delete takes the stored ones back, and a revision does
     both. A batch holds these entries together with their sums per group, and appears whole or not
-    at all. Totals are read from the sums alone, and no text is ever counted a second time.
+    at all. Totals are read from the sums alone, and no text is ever counted a second time. The bulk
+    of the entries is stored by id, so a commit skips the files and pages outside its own ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = BatchTable(spark, folder, _ENTRIES, merge=_net, partition_by=["level"])
+        self._table = BatchTable(
+            spark, folder, _ENTRIES, merge=_net, partition_by=["level"], sort_by=["level", "doc_id"]
+        )
 
     def commit(
         self, batch: int, counts: DataFrame | None = None, deleted: DataFrame | None = None
@@ -60,17 +67,19 @@ class TokenLedger:
         return self._table.read(before).where("level = 'group'").drop("level", "doc_id")
 
     def _retractions(self, added: DataFrame, removed: DataFrame) -> DataFrame:
-        """The negated counts of the touched documents. Other entries are only scanned."""
+        """The negated counts of the touched documents."""
         gone = removed.withColumn("gone", F.lit(True))
         changes = stack(added.select("doc_id", "tokenizer"), gone)
         touched = changes.groupBy("doc_id").agg(
             F.collect_set(F.struct("tokenizer")).alias("revised"), F.max("gone").alias("gone")
         )
-        touched = broadcast_if_small(materialize(touched))
+        touched = materialize(touched.where("doc_id IS NOT NULL"))
+        nearby, touched = _within_ranges_of(touched), broadcast_if_small(touched)
 
         def affected(entries: DataFrame) -> DataFrame:
             return (
                 entries.where("level = 'document'")
+                .where(nearby)
                 .join(touched, "doc_id")
                 .where("gone OR array_contains(revised, struct(tokenizer))")
             )
@@ -80,6 +89,17 @@ class TokenLedger:
         )
 
 
+def _within_ranges_of(touched: DataFrame) -> Column:
+    """A condition that reaches the scan: a few ranges of ``doc_id`` that cover the touched ids."""
+    bounds = F.min("doc_id"), F.max("doc_id")
+    lowest, highest = touched.agg(*bounds).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright("doc_id", ((highest - lowest) // _ID_RANGES).bit_length())
+    ranges = touched.groupBy(cell).agg(*bounds).collect()
+    return reduce(or_, (F.col("doc_id").between(low, high) for _, low, high in ranges))
+
+
 def _one_per_document(counts: DataFrame) -> DataFrame:
     counts = counts.select(
         F.col("doc_id").cast("long"),

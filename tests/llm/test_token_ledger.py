@@ -13,6 +13,7 @@ from linkcast.llm.token_counts import BYTE_BPE_PATTERN, Vocabulary, count_tokens
 from linkcast.llm.token_ledger import TokenLedger
 from linkcast.stores import batch_table
 from tests.llm.corpora import awkward_rows, documents, with_clashes
+from tests.support.plans import changed_settings, plan_of
 from tests.support.tables import assert_same_rows, frame
 
 COUNTS = "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint"
@@ -93,3 +94,20 @@ def test_replays_and_failed_commits_change_nothing(spark, tmp_path):
     assert not resumed.commit(0, counts)
     assert set(tmp_path.rglob("*")) == files
     assert_same_rows(resumed.totals(), [("a", "en", "v", 3, 9)])
+
+
+def test_a_commit_asks_the_scan_for_its_own_ids_only(spark, tmp_path, monkeypatch):
+    ids = [-(1 << 63), *range(100), (1 << 63) - 1]
+    ledger, plans, publish = TokenLedger(spark, str(tmp_path)), [], batch_table.publish
+    ledger.commit(0, frame(spark, [(i, "a", "en", "v", 2) for i in ids], COUNTS))
+
+    def recorded(rows, *arguments):
+        plans.append(plan_of(rows))
+        publish(rows, *arguments)
+
+    monkeypatch.setattr(batch_table, "publish", recorded)
+    gone = frame(spark, [(ids[0],), (40,), (42,), (ids[-1],)], "doc_id bigint")
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        ledger.commit(1, deleted=gone)
+    assert "And(GreaterThanOrEqual(doc_id,40),LessThanOrEqual(doc_id,42))" in plans[0]
+    assert_same_rows(ledger.totals(), [("a", "en", "v", 98, 196)])
