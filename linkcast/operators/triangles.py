@@ -5,19 +5,24 @@ from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS, ends_differ, smaller_first
 from linkcast.operators.frames import stack, total
+from linkcast.operators.indexing import Numbering
 from linkcast.operators.neighborhoods import Neighborhoods
+from linkcast.operators.skew import HotKeys
 from linkcast.sources.scratch import materialize
 
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
     """``id, neighbor_count, triangles`` and ``clustering``, the linked share of neighbour pairs."""
-    graph = Neighborhoods(edges.where(ends_differ()))
-    corners = _triangles(graph).selectExpr("explode(array(a, b, c)) AS id", "1L AS triangles")
+    vertices, links = _numbered(edges)
+    corners = _triangles(vertices, links).selectExpr(
+        "explode(array(a, b, c)) AS id", "1L AS triangles"
+    )
     neighbor_pairs = F.expr("double(neighbor_count) * (neighbor_count - 1) / 2")
     return (
-        stack(graph.vertices, corners)
+        stack(vertices, corners.groupBy("id").agg(total("triangles")))
         .groupBy("id")
-        .agg(total("neighbor_count"), total("triangles"))
+        .agg(F.max("name").alias("name"), total("neighbor_count"), total("triangles"))
+        .selectExpr("name AS id", "neighbor_count", "triangles")
         .withColumn("clustering", F.try_divide("triangles", neighbor_pairs))
     )
 
@@ -28,15 +33,15 @@ def score_existing_links(edges: DataFrame) -> DataFrame:
     ``overlap`` is the shared part of the ends' other neighbours. A local bridge joins two vertices
     that both have other neighbours but share none.
     """
-    graph = Neighborhoods(edges.where(ends_differ()))
-    sides = _triangles(graph).selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)")
+    vertices, links = _numbered(edges)
+    links = materialize(links)
+    sides = _triangles(vertices, links).selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)")
     counts = sides.groupBy(*smaller_first()).agg(F.count("*").alias("cn"))
     return (
-        graph.with_sizes(graph.links, graph.hot)
-        .join(counts, list(ENDS), "left")
+        links.join(counts, list(ENDS), "left")
         .fillna(0, ["cn"])
         .selectExpr(
-            *ENDS,
+            *(f"{end}_name AS {end}" for end in ENDS),
             "cn",
             "try_divide(cn, src_k + dst_k - 2 - cn) AS overlap",
             "cn = 0 AND src_k > 1 AND dst_k > 1 AS local_bridge",
@@ -44,16 +49,30 @@ def score_existing_links(edges: DataFrame) -> DataFrame:
     )
 
 
-def _triangles(graph: Neighborhoods) -> DataFrame:
-    """``a, b, c`` for each triangle, once.
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vertices and links keyed by numbers. A link also has each end's ``_name`` and size ``_k``."""
+    graph = Neighborhoods(edges.where(ends_differ()))
+    vertices = Numbering(graph.vertices).vertices
+    links = graph.links.selectExpr(*(f"{end} AS {end}_name" for end in ENDS))
+    for end in ENDS:
+        facts = f"name AS {end}_name", f"id AS {end}", f"neighbor_count AS {end}_k"
+        links = graph.hot.lookup(links, vertices.selectExpr(*facts), f"{end}_name")
+    return vertices, links
+
+
+def _triangles(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """The numbers ``a, b, c`` of each triangle, once.
 
     Each vertex lists only its neighbours that have at least as many neighbours as itself. With m
     links no such list is longer than sqrt(2m), and a hub's is next to empty.
     """
-    upward = graph.with_sizes(graph.links, graph.hot).selectExpr(
+    upward = links.selectExpr(
         "IF(src_k <= dst_k, src, dst) AS id", "IF(src_k <= dst_k, dst, src) AS nbr"
     )
     lists = materialize(upward.groupBy("id").agg(F.collect_list("nbr").alias("above")))
-    sides = lists.selectExpr("id AS a", "explode(above) AS b", "above AS above_a")
-    closed = graph.hot.lookup(sides, lists.withColumnRenamed("id", "b"), "b")
+    sides = lists.where("size(above) > 1").selectExpr(
+        "id AS a", "explode(above) AS b", "above AS above_a"
+    )
+    hot = HotKeys.from_counts(vertices, "id", "neighbor_count")
+    closed = hot.lookup(sides, lists.withColumnRenamed("id", "b"), "b")
     return closed.selectExpr("a", "b", "explode(array_intersect(above_a, above)) AS c")
