@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkcast.operators.frames import stack
+from linkcast.operators.skew import HotKeys
 from linkcast.settings import shuffle_partitions
 from linkcast.sources.scratch import materialize
 
@@ -33,6 +34,24 @@ def number_rows(
     return ranged.select("*", span).join(shifts, "_span").select(*rows.columns, number)
 
 
+def number_groups(
+    rows: DataFrame, name: str, order: Order, group: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """:func:`number_rows`, given the ``hot`` values of the first column of ``group``.
+
+    Only their rows are sorted into ranges. All other groups are numbered by a plain window.
+    """
+    if not group:
+        return number_rows(rows, name, order)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
+    split = hot.split(group[0])
+    if split is None:
+        return rows.withColumn(name, number)
+    rows = materialize(rows)
+    large = number_rows(rows.where(split.ways > 1), name, order, group)
+    return rows.where(split.ways == 1).withColumn(name, number).unionByName(large)
+
+
 def running_totals(
     rows: DataFrame,
     totals: Mapping[str, Callable[[str], Column]],

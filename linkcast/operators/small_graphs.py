@@ -19,7 +19,7 @@ from linkcast.operators.neighborhoods import (
     count_ends,
     undirected_links,
 )
-from linkcast.operators.ordering import number_rows
+from linkcast.operators.ordering import number_groups
 from linkcast.operators.skew import HotKeys, Split, salted_join, tiled_join
 from linkcast.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def rank_possible_links(
     filled = pairs.fillna(0, [*sums, "src_k", "dst_k"])
     scored = filled.select(*scope, *ENDS, *(measure.column() for measure in chosen))
     order = [as_measure(by).comparable().desc_nulls_last(), *ENDS]
-    return number_rows(scored, "link_rank", order, scope)
+    return number_groups(scored, "link_rank", order, scope, large)
 
 
 def score_layers(edges: DataFrame, scope: Sequence[str], layer: str) -> DataFrame:

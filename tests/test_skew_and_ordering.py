@@ -5,8 +5,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from linkcast.operators.ordering import number_rows, running_totals, top_rows
+from linkcast.operators.ordering import number_groups, number_rows, running_totals, top_rows
 from linkcast.operators.skew import HotKeys, tiled_join
+from tests.support.plans import record_writes
 from tests.support.tables import assert_same_rows, frame, rows_of
 
 ROWS = [("hot" if n % 4 else f"cold{n % 100}", n) for n in range(600)] + [(None, 600), (None, 601)]
@@ -65,6 +66,16 @@ def test_rows_are_numbered_across_tasks(rows):
     assert tasks_with_hot_key(numbered) > 1
 
 
+@pytest.mark.parametrize("knows_hot_key", [True, False])
+def test_only_hot_groups_are_sorted_into_ranges(rows, monkeypatch, knows_hot_key):
+    expected = rows_of(number_rows(rows, "number", ["value"], ["key"]))
+    hot = HotKeys.of(rows, "key") if knows_hot_key else HotKeys()
+    writes = record_writes(monkeypatch)
+    assert_same_rows(number_groups(rows, "number", ["value"], ["key"], hot), expected)
+    ranged = [write.rows for write in writes if "rangepartitioning" in write.plan]
+    assert ranged == ([len(groups()["hot"])] if knows_hot_key else [])
+
+
 def test_running_totals_carry_over_between_tasks(rows):
     both = rows.withColumn("other", F.col("value") * 7 % 100)
     totals = running_totals(both, {"value": F.sum, "other": F.max}, ["value"], ["key"])
