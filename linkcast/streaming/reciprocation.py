@@ -1,53 +1,79 @@
 """Edges that are returned soon after they were added."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkcast.functions.events import WEEK_MICROS, is_addition, micros
+from linkcast.functions.events import DAY_MICROS, WEEK_MICROS, is_addition, micros
 from linkcast.functions.pairs import ENDS, ends_differ
+from linkcast.operators.skew import HotKeys, among, tiled_join
 from linkcast.stores.batch_table import BatchTable
+from linkcast.stores.daily_table import DailyTable
 from linkcast.streaming.job import StreamJob, first_copies
 
+_NEARBY_WEEKS = (-7, 0, 7)
+# The first day of the week in which the time ``at`` lies.
+_WEEK = f"(at - pmod(at, {WEEK_MICROS})) DIV {DAY_MICROS}"
+
 
 class ReciprocatedLinks(StreamJob):
     """Every two additions of which the second reverses the first within a week.
 
-    The stream is joined to itself by edge and week. A hub's events thus spread over all its
-    partners, and an edge that is added again and again spreads over time.
+    Additions are stored under the first day of their week. Each micro-batch is joined to the
+    reverse edges of its own weeks and those next to them, so an event counts however late it comes.
+    The join is by edge and week, and is cut into tiles for an edge that is added very often.
     """
 
-    _SCHEMA = (
+    _ADDITIONS = "event_id bigint, src string, dst string, at bigint, arrival bigint"
+    _PAIRS = (
         "first_event_id bigint, second_event_id bigint, src string, dst string, delay_micros bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = BatchTable(spark, f"{folder}/reciprocated", self._SCHEMA)
+        self._additions = DailyTable(spark, f"{folder}/additions", self._ADDITIONS)
+        self._pairs = BatchTable(spark, f"{folder}/reciprocated", self._PAIRS)
 
     def transform(self, events: DataFrame) -> DataFrame:
         delivered = events.where(is_addition() & ends_differ()).select(
             "event_id", *ENDS, micros("event_time").alias("at")
         )
-        additions = first_copies(delivered, "event_id")
-        weeks = f"sequence((at - {WEEK_MICROS}) DIV {WEEK_MICROS}, at DIV {WEEK_MICROS})"
-        firsts = additions.selectExpr(
-            *ENDS, f"at DIV {WEEK_MICROS} AS week", "event_id AS first_event_id", "at AS first_at"
-        )
-        seconds = additions.selectExpr(
-            "dst AS src",
-            "src AS dst",
-            f"explode({weeks}) AS week",
-            "event_id AS second_event_id",
-            "at AS second_at",
-        )
-        return (
-            firsts.join(seconds, [*ENDS, "week"])
-            .selectExpr("*", "second_at - first_at AS delay_micros")
-            .where(f"delay_micros BETWEEN 0 AND {WEEK_MICROS}")
-            .where("delay_micros > 0 OR first_event_id < second_event_id")
-        )
+        return first_copies(delivered, "event_id")
 
     def store(self, rows: DataFrame, number: int) -> None:
-        self._table.append(rows, number)
+        stamps = {"day": F.expr(_WEEK), "arrival": F.lit(number).cast("long")}
+        weeks = self._additions.append(rows.withColumns(stamps), number)
+        nearby = self._additions.read(week + step for week in weeks for step in _NEARBY_WEEKS)
+        known = among(rows.selectExpr("dst AS id"), "src")(nearby)
+        self._pairs.append(_new_pairs(rows, known, number), number)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._pairs.read()
+
+
+def _new_pairs(new: DataFrame, known: DataFrame, number: int) -> DataFrame:
+    """The pairs that the ``new`` additions complete. They are among the ``known`` ones too."""
+    weeks = F.array(*(F.expr(_WEEK) + step for step in _NEARBY_WEEKS))
+    own = new.selectExpr("(src, dst) AS edge", "event_id", "at")
+    reverse = known.selectExpr(
+        "(dst AS src, src AS dst) AS edge",
+        f"{_WEEK} AS week",
+        "event_id AS other_id",
+        "at AS other_at",
+        "arrival",
+    )
+    tiles = (
+        HotKeys.of(own, "edge").split("edge", by="event_id"),
+        HotKeys.of(reverse, "edge").split("edge", by="other_id"),
+    )
+    return (
+        tiled_join(own.withColumn("week", F.explode(weeks)), reverse, ["edge", "week"], *tiles)
+        .withColumn("leads", F.expr("at < other_at OR at = other_at AND event_id < other_id"))
+        .where(f"abs(other_at - at) <= {WEEK_MICROS} AND (leads OR arrival < {number})")
+        .selectExpr(
+            "IF(leads, event_id, other_id) AS first_event_id",
+            "IF(leads, other_id, event_id) AS second_event_id",
+            "IF(leads, edge.src, edge.dst) AS src",
+            "IF(leads, edge.dst, edge.src) AS dst",
+            "abs(other_at - at) AS delay_micros",
+        )
+    )

@@ -3,15 +3,18 @@
 import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkcast.functions.events import HOUR_MICROS, WEEK_MICROS
 from linkcast.plans import streams
 from linkcast.plans.catalog import sql_definition
 from linkcast.sources.folders import publish
 from linkcast.sources.tables import STREAM_SCHEMAS
-from tests.support.tables import assert_same_rows, rows_of, run_sql, stored_rows, write_table
+from linkcast.streaming.reciprocation import ReciprocatedLinks
+from tests.support.tables import assert_same_rows, frame, rows_of, run_sql, stored_rows, write_table
 
 STREAMED_TABLES = {
     streams.stream_ingest_link_events: ["link_events"],
@@ -92,3 +95,20 @@ def test_ingest_lands_accepted_events_by_day_and_quarantines_the_rest(spark, run
     set_aside = spark.read.parquet(str(state / "quarantine")).select("event_id", "status")
     assert_same_rows(accepted, [(e[0], e[3].date()) for e in landed if e[4] == "accepted"])
     assert_same_rows(set_aside, [(e[0], e[4]) for e in landed if e[4] != "accepted"])
+
+
+def test_an_edge_that_is_added_very_often_is_paired_by_several_tasks(spark, tmp_path):
+    times = [*(n // 3 * HOUR_MICROS for n in range(120)), -WEEK_MICROS, -WEEK_MICROS - 1]
+    additions = [(n, *("ab" if n % 2 else "ba"), at) for n, at in enumerate(times)]
+    job = ReciprocatedLinks(spark, str(tmp_path))
+    for number, rows in enumerate([additions[:100], [], additions[100:]]):
+        job.store(frame(spark, rows, "event_id bigint, src string, dst string, at bigint"), number)
+    in_order = sorted(additions, key=lambda row: (row[3], row[0]))
+    expected = [
+        (first[0], second[0], *first[1:3], second[3] - first[3])
+        for first, second in combinations(in_order, 2)
+        if first[1] == second[2] and second[3] - first[3] <= WEEK_MICROS
+    ]
+    assert_same_rows(job.result(), expected)
+    written = spark.read.parquet(str(tmp_path / "reciprocated" / "batch=0"))
+    assert written.select("_metadata.file_name").distinct().count() == 3
