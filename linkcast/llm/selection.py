@@ -1,6 +1,6 @@
 """Apply decisions about some documents to a corpus, without moving the texts of the others.
 
-A short list of documents is broadcast. Of a longer one, a Bloom filter of bounded size is broadcast,
+A short list of documents is broadcast. A longer one travels as a Bloom filter of bounded size,
 and only the rows that pass it are shuffled to meet the list itself. A list so long that it would
 fill the filter is joined to all rows. The result is exact and the same in all three cases.
 """
