@@ -18,7 +18,7 @@ from linkcast.llm.selection import join_documents, one_row_each, without_documen
 from linkcast.llm.superminhash import band_keys, shingle_sets, signatures
 from linkcast.llm.texts import lists, per_text, text_bytes
 from linkcast.operators.skew import broadcast_if_small
-from linkcast.sources.scratch import materialize
+from linkcast.sources.scratch import materialize, materialize_step
 
 
 def find_near_duplicates(
@@ -49,20 +49,16 @@ def find_near_duplicates(
     )
     sketches = docs.select(document_key().alias("document"), sketch.alias("sketch"))
     sketches = materialize(sketches.select("document", "sketch.*"))
-    seniority = F.struct(F.col("document.id").isNull().alias("unnamed"), "document")
-    nodes = materialize(
-        sketches.where("size > 0")
-        .groupBy("digest", "size")
-        .agg(F.min(seniority).alias("first"), F.count("*").alias("copies"), F.first("bands"))
-        .toDF("digest", "size", "first", "copies", "bands")
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    members = materialize(_bucket_members(nodes))
     similarity = Similarity(shingle_words, min_percent)
-    roots = group_similar(members, _texts(docs, nodes, members), similarity, block_shingles)
 
-    leader = F.coalesce("leader", "document")
-    return lookup(sketches, _leaders(nodes, roots), "digest", "document", "left").select(
+    def group() -> DataFrame:
+        nodes = materialize(_nodes(sketches))
+        members = materialize(_bucket_members(nodes))
+        roots = group_similar(members, _texts(docs, nodes, members), similarity, block_shingles)
+        return _leaders(nodes, roots)
+
+    leaders, leader = materialize_step(docs.sparkSession, group), F.coalesce("leader", "document")
+    return lookup(sketches, leaders, "digest", "document", "left").select(
         F.col("document.id").alias("doc_id"),
         "document",
         F.col("size").alias("n_shingles"),
@@ -94,6 +90,18 @@ def _sketch(width: int, bands: int, band_rows: int, texts: list[bytes]) -> dict[
     }
 
 
+def _nodes(sketches: DataFrame) -> DataFrame:
+    """One ``node`` per distinct set, with its ``first`` document and its number of ``copies``."""
+    seniority = F.struct(F.col("document.id").isNull().alias("unnamed"), "document")
+    return (
+        sketches.where("size > 0")
+        .groupBy("digest", "size")
+        .agg(F.min(seniority).alias("first"), F.count("*").alias("copies"), F.first("bands"))
+        .toDF("digest", "size", "first", "copies", "bands")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The buckets with several nodes. A node is central if the buckets that it is in are large."""
     entries = nodes.select("node", "size", F.explode("bands").alias("band"))
@@ -118,4 +126,4 @@ def _leaders(nodes: DataFrame, roots: DataFrame) -> DataFrame:
         F.min("first")["document"].alias("leader"), F.sum("copies").alias("component_size")
     )
     led = lookup(placed, materialize(groups.where("component_size > 1")), "root", "node")
-    return materialize(led.select("digest", "leader", "component_size"))
+    return led.select("digest", "leader", "component_size")

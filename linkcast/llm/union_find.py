@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.llm.joins import lookup
-from linkcast.sources.scratch import materialize
+from linkcast.sources.scratch import materialize, release
 
 LINKS = "node long, root long"
 
@@ -21,12 +21,15 @@ LINKS = "node long, root long"
 def find_roots(links: DataFrame, links_per_task: int = 1 << 19) -> DataFrame:
     """``node, root``: the smallest node that each can reach, for all nodes but those smallest.
 
-    ``links`` is a stored table with the columns ``node`` and ``root``, its two ends.
+    ``links`` is a stored table with the columns ``node`` and ``root``, its two ends. Each pass frees
+    the tables of the one before.
     """
+    superseded = []
     while True:
         tasks = max(1, math.ceil(links.count() / links_per_task))
         dealt = links.select("node", "root", F.pmod(F.xxhash64("node"), F.lit(tasks)).alias("task"))
         trees = materialize(dealt.groupBy("task").applyInArrow(_unite_rows, LINKS))
+        release(*superseded)
         if tasks == 1:
             return trees
         choices = materialize(
@@ -35,8 +38,11 @@ def find_roots(links: DataFrame, links_per_task: int = 1 << 19) -> DataFrame:
         onward = lookup(trees, choices.selectExpr("node AS root", "least"), "root", "node", "left")
         jumped = ["node", "coalesce(least, root) AS root", "least IS NOT NULL AS moved"]
         links = materialize(onward.selectExpr(*jumped).distinct())
-        if links.where("moved").isEmpty() and choices.where("least < most").isEmpty():
+        agreed = links.where("moved").isEmpty() and choices.where("least < most").isEmpty()
+        release(trees, choices)
+        if agreed:
             return links.drop("moved")
+        superseded = [links]
 
 
 def unite(left: np.ndarray, right: np.ndarray) -> pa.Table:

@@ -2,6 +2,8 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from linkcast.llm.superminhash import signatures
 from linkcast.llm.texts import GOLDEN, mix
 from linkcast.llm.union_find import find_roots
 from tests.llm.corpora import awkward_rows, documents, prose, runs, with_clashes, words_of
+from tests.support.plans import record_writes
 from tests.support.tables import assert_same_rows, frame
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
@@ -46,6 +49,10 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
+def still_stored(writes):
+    return sum(Path(urlparse(write.path).path).exists() for write in writes)
+
+
 def test_early_stopping_gives_the_signature_of_whole_shuffles():
     size, rng = 16, np.random.default_rng(0)
     sets = [rng.integers(1 << 63, size=count, dtype=np.uint64) for count in (1, 3, 0, 20, 300)]
@@ -111,10 +118,19 @@ def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_union_find_spans_many_tasks(spark, no_broadcasts):
+def test_only_sketches_and_leaders_outlast_the_search(spark, monkeypatch):
+    writes, text = record_writes(monkeypatch), prose(random.Random(3), 100)
+    groups = find_near_duplicates(documents(spark, [(1, text), (2, f"{text} ka")]))
+    assert still_stored(writes) == 2 < len(writes)
+    assert_same_rows(groups.select("doc_id", "component_id"), [(1, 1), (2, 1)])
+
+
+def test_union_find_spans_many_tasks(spark, no_broadcasts, monkeypatch):
+    writes = record_writes(monkeypatch)
     nodes = random.Random(0).sample(range(10_000), 400)
     links = [*zip(nodes[:200], nodes[1:200]), *((nodes[200], node) for node in nodes[200:350])]
     links += zip(nodes[350:375], nodes[375:])
     roots = find_roots(frame(spark, links, "node bigint, root bigint"), links_per_task=40)
     expected = smallest_reachable(nodes, links).items()
     assert_same_rows(roots, [(node, root) for node, root in expected if node != root])
+    assert still_stored(writes) == 1 < len(writes)
