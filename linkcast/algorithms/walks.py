@@ -17,18 +17,27 @@ from linkcast.sources.scratch import materialize, release
 
 TEAM_SIZE = 32
 
+# A frontier counts as narrow beside another that is this many times as wide.
+_EBB = 8
+
 
 def hop_distances(graph: Neighborhoods, focuses: DataFrame) -> DataFrame:
     """``focus, id, hops`` for everything that each focus reaches, itself included.
 
     A breadth-first search. In an undirected graph a step can only lead back into the last two
-    levels, so the older ones are never read again. A small frontier is broadcast, so the many last
-    steps of a search shuffle next to nothing.
+    levels, so it reads no older ones. Once the searches have swept a good part of the graph and
+    ebbed, only the arcs into what they have not reached are kept. A small frontier is broadcast, so
+    the many last steps read just those arcs and shuffle next to nothing.
     """
     lanes, _ = _assign_lanes(graph, focuses)
     levels = [lanes.selectExpr("team", "focus AS id", "shiftleft(1L, lane) AS fresh", "0 AS hops")]
+    vertex_count, widest, narrowed = graph.vertices.count(), 0, False
     with Routes(graph.adjacency.select("id", "nbr"), graph.hot, graph.partitions) as routes:
         while frontier := levels[-1].count():
+            widest = max(widest, frontier)
+            if not narrowed and widest > max(frontier * _EBB, vertex_count / _EBB):
+                routes.keep_arcs_into(_unreached(graph, levels))
+                narrowed = True
             arriving = routes.send(levels[-1], frontier).selectExpr("team", "nbr AS id", "fresh")
             recent = stack(*levels[-2:]).selectExpr("team", "id", "fresh AS seen")
             level = (
@@ -91,6 +100,15 @@ def _walk(
     )
 
 
+def _unreached(graph: Neighborhoods, levels: list[DataFrame]) -> DataFrame:
+    """The vertices that some search has yet to reach, among the searches that are still going."""
+    going = levels[-1].groupBy("team").agg(F.bit_or("fresh").alias("going"))
+    searches = going.selectExpr("sum(bit_count(going))").first()[0]
+    visits = salted_join(stack(*levels), going, ["team"], Split.evenly(graph.spark, by="id"))
+    counts = visits.groupBy("id").agg(F.expr("sum(bit_count(fresh & going)) AS searches"))
+    return graph.vertices.select("id").join(counts.where(f"searches = {searches}"), "id", "anti")
+
+
 def _assign_lanes(graph: Neighborhoods, focuses: DataFrame) -> tuple[DataFrame, int]:
     """``focus, team, lane`` for the focuses that have an edge, and the most lanes in any team."""
     known = materialize(among(distinct_ids(focuses), "id")(graph.vertices.select("id")))

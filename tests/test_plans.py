@@ -77,6 +77,29 @@ def test_a_small_frontier_does_not_shuffle_the_graph(spark):
         assert (sum(shuffled) < 1000) == is_cheap
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_the_last_hops_read_only_arcs_into_unreached_vertices(spark, monkeypatch, broadcast_rows):
+    leaves, tail = [f"leaf{at}" for at in range(60)], ["hub", "a", "b", "c"]
+    edges = [*(("hub", leaf) for leaf in leaves), *zip(tail, tail[1:]), ("x", "y")]
+    graph = lc.Neighborhoods(frame(spark, edges, "src string, dst string")).prepare()
+    writes = record_writes(monkeypatch)
+    with changed_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+        reached = hop_distances(graph, ids(spark, ["hub", "x"]))
+    from_hub = [*((leaf, 1) for leaf in leaves), *zip(tail, range(4))]
+    assert_same_rows(reached, [*(("hub", *row) for row in from_hub), ("x", "x", 0), ("x", "y", 1)])
+    *_, last_scan = (write for write in writes if "struct<src:string,dst:string>" in write.plan)
+    assert last_scan.rows == len([("b", "c"), ("x", "y"), ("y", "x")])
+
+
+def test_a_search_that_lags_behind_keeps_the_arcs_it_needs(spark):
+    leaves, tail = [f"leaf{at}" for at in range(60)], ["hub", "a", "b", "c"]
+    edges = [*(("hub", leaf) for leaf in leaves), *zip(tail, tail[1:])]
+    graph = lc.Neighborhoods(frame(spark, edges, "src string, dst string"))
+    places = {**dict.fromkeys(leaves, -1), **{name: at for at, name in enumerate(tail)}}
+    expected = [(f, name, abs(at - places[f])) for f in ("hub", "c") for name, at in places.items()]
+    assert_same_rows(hop_distances(graph, ids(spark, ["hub", "c"])), expected)
+
+
 def test_the_bounds_of_a_period_reach_the_scan(spark, awkward_dir, tmp_path, monkeypatch):
     writes = record_writes(monkeypatch)
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
