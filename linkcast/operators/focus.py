@@ -149,7 +149,8 @@ def _fillers(sizes: DataFrame, focuses: DataFrame, ranking: Measure, limit: int)
     nothing_shared = dict.fromkeys(NEIGHBOR_WEIGHTS, "0L") | {"src_k": "queue"}
     order = [F.expr(ranking.comparable_sql(nothing_shared)).desc_nulls_last(), "candidate"]
     lines = sizes.toDF("candidate", "dst_k").withColumn("queue", F.explode(F.lit([0, 1])))
-    stretches = number_rows(lines, "turn", order, ["queue"]).selectExpr(
+    longest = (focuses.agg(F.max("src_k")).first()[0] or 0) + limit + 1
+    stretches = top_rows(lines, longest, order, ["queue"], "turn").selectExpr(
         "queue", "ceil(log2(turn)) AS stretch", "candidate"
     )
     readers = focuses.selectExpr(
