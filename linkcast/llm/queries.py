@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.llm import recipe
+from linkcast.llm.conversation_repair import repair_conversations
 from linkcast.llm.decontamination import find_contamination
 from linkcast.llm.identifiers import DETECTORS
 from linkcast.llm.keyed_scores import score_texts
@@ -13,10 +14,13 @@ from linkcast.llm.language_id import LanguageIdentifier
 from linkcast.llm.language_models import ppm_model, unigram_model
 from linkcast.llm.mixing import mix
 from linkcast.llm.near_duplicates import find_near_duplicates
+from linkcast.llm.packing import pack_documents
 from linkcast.llm.repeated_passages import remove_repeated_passages
 from linkcast.llm.sanitization import TERM, sanitize
 from linkcast.llm.sharding import assign_shards, document_size
+from linkcast.llm.spelling_variants import group_spellings, word_occurrences
 from linkcast.llm.texts import text_bytes
+from linkcast.llm.token_counts import Vocabulary
 from linkcast.llm.top_k import exact_top_k, quantize
 from linkcast.sources.tables import read_table
 
@@ -183,6 +187,24 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.select("doc_id", *leaf, "epoch", "n_tokens", "tokens_used")
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's structural faults, the cheapest edits, and a digest of the repair."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).report()
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word that recurs, with the far more frequent word that it may be a typo of."""
+    return group_spellings(word_occurrences(read_table(spark, data_dir, "documents"), min_length=7))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum."""
+    docs, checksum = read_table(spark, data_dir, "documents"), F.crc32("ids").alias("ids_crc32")
+    return pack_documents(docs, Vocabulary.read("word_bpe_49k.json"), end_id=2).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def _held_out(folds: int) -> Column:
     """One fold by a checksum of the id, which any other tool can reproduce."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -67,10 +67,10 @@ def assign_shards(
     in_range = F.row_number().over(Window.partitionBy(part).orderBy(place)) - 1
     return (
         rows.withColumn(place, position)
-        .withColumn(part, _bounds_reached(F.col(place), [s.position for s in splitters]))
+        .withColumn(part, bounds_reached(F.col(place), [s.position for s in splitters]))
         .repartitionById(shards * per_shard, part)
         .withColumn("shard", F.floor(F.col(part) / per_shard).cast("int"))
-        .withColumn("slot", _constant(first_slots, "long")[F.col(part)] + in_range)
+        .withColumn("slot", constant(first_slots, "long")[F.col(part)] + in_range)
         .drop(place, part)
     )
 
@@ -175,10 +175,10 @@ def _histogram(sizes: DataFrame, probes: Mapping[_Cell, int], depth: int) -> Ite
         for cell in cells
     ]
     position = F.col("position")
-    own = F.get(_constant(layout, "struct<end: array<long>, level: int, shift: int>"), "cell")
+    own = F.get(constant(layout, "struct<end: array<long>, level: int, shift: int>"), "cell")
     key = position[own["level"]]
     counts = (
-        sizes.withColumn("cell", _bounds_reached(position, [cell.start() for cell in cells]) - 1)
+        sizes.withColumn("cell", bounds_reached(position, [cell.start() for cell in cells]) - 1)
         .where(position < own["end"])
         .groupBy("cell", F.call_function("shiftright", key, own["shift"]))
         .agg(*_cell_totals(key))
@@ -195,17 +195,17 @@ def _cell_totals(key: Column) -> list[Column]:
     return [F.min(key), F.max(key), F.sum("size"), F.count("*")]
 
 
-def _bounds_reached(position: Column, bounds: Sequence[tuple[int, ...]]) -> Column:
+def bounds_reached(position: Column, bounds: Sequence[tuple[int, ...]]) -> Column:
     """How many of the sorted ``bounds`` lie at or below ``position``, by binary search."""
-    table = _constant(bounds, "array<long>")
+    table = constant(bounds, "array<long>")
     strides = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
 
     def advance(found: Column, stride: Column) -> Column:
         return F.when(F.get(table, found + stride - 1) <= position, found + stride).otherwise(found)
 
-    return F.aggregate(_constant(strides, "int"), F.lit(0), advance)
+    return F.aggregate(constant(strides, "int"), F.lit(0), advance)
 
 
-def _constant(values: Sequence, element_type: str) -> Column:
+def constant(values: Sequence, element_type: str) -> Column:
     """An array as a single literal, however long it is."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

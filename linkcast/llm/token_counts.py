@@ -38,7 +38,10 @@ class Vocabulary:
     @classmethod
     def read(cls, file_name: str, folder: str | None = None) -> "Vocabulary":
         """Read a file in ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)
+        folder = folder or os.environ.get("TOKENIZER_DIR")
+        if not folder:
+            raise ValueError(f"pass the folder that holds {file_name}, or set TOKENIZER_DIR to it")
+        path = Path(folder, file_name)
         if path.suffix not in _LOADERS:
             raise ValueError(f"{file_name} must end in one of {sorted(_LOADERS)}")
         return cls(path.name, path.read_bytes())
