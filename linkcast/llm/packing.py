@@ -51,7 +51,7 @@ def pack_documents(
     if length < 1:
         raise ValueError("a sequence holds at least one token")
     # Ids are stored and shuffled at two bytes where they fit.
-    width = 2 if max(Encoder(vocabulary.contents).id_count, end_id + 1) <= 1 << 16 else 4
+    width = 2 if max(Encoder(vocabulary.contents).id_count(), end_id + 1) <= 1 << 16 else 4
     encoded = _encoded(vocabulary.contents, end_id, width, Projection(dimensions, seed))
     tokens = docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
     ties = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), F.xxhash64("ids")

@@ -2,6 +2,9 @@
 
 import json
 import re
+from array import array
+from collections.abc import Iterable
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -12,22 +15,26 @@ from linkcast.llm.texts import offsets_of
 # How vocabularies with word ends split a text. They drop white space, and no token reaches from a
 # letter into punctuation.
 WORD_END_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": WORD_END_PATTERN},
-    "behavior": "Removed",
-    "invert": True,
-}
-_WORDWISE_STEPS = (
+_WORDWISE_STEPS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": WORD_END_PATTERN},
+        "behavior": "Removed",
+        "invert": True,
+    },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-    _WORD_SPLIT,
-)
+]
+# Special tokens of this form hold none of the punctuation at which texts are cut.
+_UNCUT_TOKEN = re.compile(r"<\|[a-z]+\|>")
+_IS_PUNCTUATION = np.array([chr(byte) in set(punctuation) - set("'|") for byte in range(256)])
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
-_WORDS_AT_ONCE = 2000
+_FIRST_ACCENT_BYTE = 0xCC
+_LATIN_LETTERS = [letter for letter in map(chr, range(256)) if letter.isalpha()]
+_PLAIN_WORD = re.compile(f" ?([{''.join(_LATIN_LETTERS)}]+)")
 
 
 class Encoder:
@@ -41,66 +48,86 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
         self.wordwise = _is_wordwise(json.loads(definition))
-        self.id_count = max(self._tokenizer.get_vocab().values()) + 1
+        self._spellings = {ord(own): self._prepared(own) for own in _LATIN_LETTERS if self.wordwise}
+
+    def id_count(self) -> int:
+        """One more than the highest id."""
+        return max(self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, one text after another, and how many each has."""
         if self.wordwise:
             words, firsts = _cut_into_words(texts)
             distinct = words.dictionary_encode()
-            encoded = pa.array(self._recall(distinct.dictionary.to_pylist()), pa.large_binary())
-            encoded = encoded.take(distinct.indices)
+            recalled = self._recall(distinct.dictionary.to_numpy(zero_copy_only=False))
+            encoded = pa.array(recalled, pa.large_binary()).take(distinct.indices)
         else:
-            encoded = pa.array([self._encode([text])[0] for text in texts], pa.large_binary())
+            encoded = pa.array(list(map(self._encode, texts)), pa.large_binary())
             firsts = np.arange(len(texts) + 1)
         _, offsets, data = encoded.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(encoded) + 1)[firsts] // 4
-        return np.frombuffer(data or b"", "<u4", bounds[-1]), np.diff(bounds)
+        return np.frombuffer(data or b"", np.uint32, bounds[-1]), np.diff(bounds)
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
+    def _recall(self, words: Iterable[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        encoded = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[start : start + _WORDS_AT_ONCE]
-            for at, ids in zip(places, self._encode([words[at] for at in places])):
-                encoded[at] = ids
-                if len(words[at]) <= _LONGEST_REMEMBERED:
-                    self._known[words[at]] = ids
-        return encoded
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+        recall = self._known.get
+        return [recall(word) or self._learn(word) for word in words]
+
+    def _learn(self, word: bytes) -> bytes:
+        """A word of Latin letters goes straight to the model, which saves most of the time."""
+        if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+            tokens = self._merge(plain[1].translate(self._spellings))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            ids = self._encode(word)
+        if len(word) <= _LONGEST_REMEMBERED:
+            self._known[word] = ids
+        return ids
+
+    def _encode(self, text: bytes) -> bytes:
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _prepared(self, letter: str) -> str:
+        """What the model gets to see of a letter."""
+        if self._tokenizer.normalizer is not None:
+            letter = self._tokenizer.normalizer.normalize_str(letter)
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
 
 
 def _is_wordwise(definition: dict) -> bool:
     steps = [
         step
         for stage, parts in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))
-        if definition.get(stage)
-        for step in definition[stage].get(parts, [definition[stage]])
+        for step in (definition[stage] or {}).get(parts, [])
     ]
-    spanning = (re.search(r"[\s.,]", token["content"]) for token in definition["added_tokens"])
-    is_known = _WORD_SPLIT in steps and all(step in _WORDWISE_STEPS for step in steps)
-    return is_known and not any(spanning)
+    added = (token["content"] for token in definition["added_tokens"])
+    return steps == _WORDWISE_STEPS and all(map(_UNCUT_TOKEN.fullmatch, added))
 
 
 def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Cut before spaces, line feeds, and a full stop or comma that follows an ASCII letter.
+    """Cut before spaces, and before punctuation that follows a Latin letter.
 
-    Returns the pieces, and the number of the first piece of each text and of none after the last.
+    Line feeds become spaces and initial capitals small, as the vocabulary would make them. Returns
+    the pieces, and the number of the first piece of each text and of none after the last.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    data = np.frombuffer(b"".join(texts).replace(b"\n", b" "), np.uint8).copy()
     bounds = offsets_of([len(text) for text in texts])
-    own, after_letter = data[1:], data[:-1] - np.uint8(ord("a")) < 26
+    before, own = data[:-1], data[1:]
+    is_initial = (before == ord(" ")) & (own - np.uint8(ord("A")) < 26)
+    # Some accents combine only with a small letter, so a capital that one may follow stays.
+    is_initial[:-1] &= own[1:] < _FIRST_ACCENT_BYTE
+    own[is_initial] += ord("a") - ord("A")
+    small = before | np.uint8(0x20)
+    after_letter = small - np.uint8(ord("a")) < 26
+    # In UTF-8 the letters from à to ö are 0xC3 and then 0xA0 to 0xB6.
+    after_letter[1:] |= (before[:-1] == 0xC3) & (small[1:] - np.uint8(0xA0) <= 0x16)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (own == ord(" ")) | (own == ord("\n"))
-    cuts[1:-1] |= after_letter & ((own == ord(".")) | (own == ord(",")))
+    cuts[1:-1] = (own == ord(" ")) | after_letter & _IS_PUNCTUATION[own]
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from linkcast.llm.hilbert import Projection, curve_keys, hilbert_index
@@ -105,10 +105,11 @@ def test_an_empty_table_gives_no_rows(spark, vocabulary):
 
 
 FRAGMENTS = [*" \n\t.,'sa1é\u0301\u00a0Σİ😀\x00\x1c", "'ll", "Word"]
-FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS += [*"ÉßÿªµÞ×÷öJI<=!\u030c\u0307\u0338", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(max_examples=300, deadline=None)
+@example([" J\u030c T\u0308 it's, a<|endoftext|>. b<\u0338"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
