@@ -1,4 +1,4 @@
-"""Direct identifiers in a text: e-mail addresses, IPv4 addresses, card and phone numbers."""
+"""Direct identifiers in a text: addresses, card, phone and account numbers, and secrets."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -39,7 +39,7 @@ def _is_card(value: Column) -> Column:
 
 # The look-behinds and possessive repeats change no match. They keep the search linear, and off the
 # stack, on very long runs of letters or digits.
-DETECTORS = {
+STANDARD_DETECTORS = {
     "email": Detector(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
@@ -51,6 +51,30 @@ DETECTORS = {
     ),
 }
 
+# Long runs of digits, four groups of four, social security numbers, and IBANs.
+_ACCOUNT_FORMATS = (
+    r"[0-9]{12,}+",
+    r"[0-9]{4}(?:[\x20-][0-9]{4}){3}",
+    r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+    r"[A-Z]{2}[0-9]{2}[A-Z0-9]{4}[0-9]{7}[A-Z0-9]{0,19}",
+)
+# Values assigned to a credential's name, cloud and repository keys, web tokens, and private keys.
+_SECRET_FORMATS = (
+    r"""(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)["']?\x20?[=:]\x20?"""
+    r"""(?:"[^\s"]{8,}+"|'[^\s']{8,}+'|(?=[\w+/=-]{0,64}[0-9])[\w+/=-]{8,}+)""",
+    r"\b(?:AKIA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36,}+)\b",
+    r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[\w\s+/=]++(?:-----END [A-Z ]{0,32}-----)?",
+)
+DETECTORS = {
+    **STANDARD_DETECTORS,
+    "account": Detector(
+        rf"(?<![\w+])(?<![0-9][.,])(?:{'|'.join(_ACCOUNT_FORMATS)})(?!\w)",
+        lambda value: F.lit(True),
+    ),
+    "secret": Detector("|".join(_SECRET_FORMATS), lambda value: F.lit(True)),
+}
+
 
 def find_identifiers(text: Column) -> Column:
     """An array of ``start, end, value, kind``, by kind and then by start; empty for a null text.
@@ -64,4 +88,4 @@ def find_identifiers(text: Column) -> Column:
         return F.transform(accepted, lambda span: span.withField("kind", F.lit(kind)))
 
     everything = F.concat(*(of_kind(*entry) for entry in DETECTORS.items()))
-    return F.when(text.rlike("[0-9@]"), everything).otherwise(F.array())
+    return F.when(text.rlike("[0-9@=:]"), everything).otherwise(F.array())

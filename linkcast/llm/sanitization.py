@@ -1,14 +1,14 @@
-"""Personal data, and the words that give it away (C-sanitisation; Sánchez and Batet, 2016).
+"""Personal data, and the terms that give it away (C-sanitisation; Sánchez and Batet, 2016).
 
-Blanking an address does little if the name beside it leads back to it. Every direct identifier
-``c`` is a protected entity, worth ``IC(c) = -log p(c)``. A word ``t`` tells
+Blanking an address does little if a name in the same text leads back to it. Every direct identifier
+``c`` is a protected entity, worth ``IC(c) = -log p(c)``. A term ``t`` tells
 ``PMI(c; t) = log(p(c, t) / (p(c) p(t)))`` about it, where the probabilities are shares of all
-documents and ``p(c, t)`` counts those in which the word stands near the entity. Its *disclosure*
-``PMI / IC`` is 1 when the word never occurs without the entity.
+documents, wherever in a document the two stand. Its *disclosure* ``PMI / IC`` is 1 when the term
+never occurs without the entity. Terms are words of letters and digits, and pairs of such words.
 
-A word that discloses too much is generalised to its first letters, and removed if that stem still
-discloses too much. Everything runs on built-in functions, and only texts that hold an identifier
-are ever stored or shuffled.
+The words of a term that discloses too much are generalised to their first letters, and removed if
+that stem still discloses too much. Everything runs on built-in functions, and only texts that hold
+an identifier are ever stored or shuffled.
 """
 
 from collections.abc import Callable
@@ -16,132 +16,157 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.llm.identifiers import find_identifiers
+from linkcast.llm.identifiers import STANDARD_DETECTORS, find_identifiers
 from linkcast.llm.joins import lookup
-from linkcast.llm.spans import (
-    covered_before,
-    excerpt,
-    fixed_width,
-    let,
-    matches,
-    replace_spans,
-    running,
-)
-from linkcast.sources.scratch import materialize
+from linkcast.llm.spans import covered_before, let, matches, replace_spans, running
+from linkcast.operators.skew import HotKeys, tiled_join
+from linkcast.sources.scratch import materialize, materialize_step
 
 TERM = "term"
 REMOVED = "[REMOVED]"
 STEM_LETTERS = 2
-_WORD = r"[\p{L}\p{M}]++"
-_UNCUT_WORD = rf"(?<=[^\p{{L}}\p{{M}}]){_WORD}(?!\z)"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = f"[{_LETTER}]++"
+_NAME_START = r"\p{Lu}\p{Ll}"
+_NUMBERS = ("card", "phone", "account")
+_BYTES_PER_TERM = 8
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
 def sanitize(
-    docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1, reach: int = 80
+    docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1, all_pairs: bool = False
 ) -> DataFrame:
     """``doc_id, text, spans``: each text rewritten, and the places of what was replaced.
 
     Spans have ``start``, ``end``, ``kind`` and ``replacement``, sorted by start. Identifiers become
-    ``[EMAIL]`` and the like. A word within ``reach`` code points of one goes too, as the kind
-    ``term`` and throughout that document, if its disclosure is at least ``max_disclosure`` and
-    ``min_support`` different texts show the two together. Texts without identifiers stay unchanged.
+    ``[EMAIL]`` and the like. A term of the same text goes too, word by word as the kind ``term``,
+    if its disclosure of one of them is at least ``max_disclosure`` and ``min_support`` different
+    texts hold both. Texts without identifiers stay unchanged.
+
+    Two words with one code point between them form a term if both are capitalised, as names are.
+    With ``all_pairs`` any two do, which suits texts without capitals. Most pairs occur in just one
+    text, so that takes out much more.
 
     Every input row gives one row, so a repeated row repeats; copies count in the probabilities but
     add no support. Null and empty texts stay as they are and have no spans. Null ids pass through,
     long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
+    paired = "" if all_pairs else _NAME_START
     found = docs.select("doc_id", "text", find_identifiers(F.col("text")).alias("found"))
     holders = materialize(
-        found.where(F.size("found") > 0).withColumn("row", F.monotonically_increasing_id())
+        found.select("doc_id", "text", F.explode(F.array("found")).alias("found"))
+        .where(F.size("found") > 0)
+        .withColumns({"digest": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+    )
+    terms = materialize_step(
+        docs.sparkSession, lambda: _revealing(docs, holders, max_disclosure, min_support, paired)
     )
-    contexts = materialize(_contexts(holders, reach))
-    scores = _disclosures(docs, holders, contexts, min_support)
-    risky = materialize(scores.where(F.col("disclosure") >= max_disclosure).select(_pair()))
-    flagged = lookup(contexts.select("row", "term", _pair()), risky, "pair", "row")
-    terms = flagged.groupBy("row").agg(F.collect_set("term").alias("terms"))
-    marked = holders.join(terms, "row", "left").withColumn("spans", _all_spans())
+    marked = HotKeys.of(holders, "digest").lookup(holders, terms, "digest", how="left")
+    marked = marked.withColumn("spans", _all_spans(paired))
     rewritten = replace_spans(F.col("text"), F.col("spans")).alias("text")
     clean = found.where(F.size("found") == 0).withColumn("spans", F.array().cast(_SPANS))
     return marked.select("doc_id", rewritten, "spans").unionByName(clean.drop("found"))
 
 
-def _contexts(holders: DataFrame, reach: int) -> DataFrame:
-    """``row, digest, entity, term``: the words near each identifier, and their stems."""
+def _revealing(
+    docs: DataFrame, holders: DataFrame, max_disclosure: float, min_support: int, paired: str
+) -> DataFrame:
+    """``digest, terms``: what each text must lose."""
+    firsts = (F.first(name).alias(name) for name in ("text", "found"))
+    texts = materialize(holders.groupBy("digest").agg(F.count("*").alias("copies"), *firsts))
+    each_term = F.explode(_terms(F.col("text"), paired)).alias("term")
+    counts = docs.select(each_term).groupBy("term").agg(F.count("*").alias("with_term"))
+    uses = materialize(texts.select("digest", each_term))
+    uses = lookup(uses, materialize(counts), "term", "digest")
+
+    # A text with many entities and many terms is cut into tiles.
+    mentions = materialize(_mentions(texts))
+    lengths = texts.select("digest", (F.octet_length("text") / _BYTES_PER_TERM).alias("terms"))
+    by_term = HotKeys.from_counts(lengths, "digest", "terms").split("digest", by="term")
+    by_entity = HotKeys.of(mentions, "digest").split("digest", by="entity")
+    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
 
-    def around(wide: Column, span: Column) -> Column:
-        # The text is padded by a space, so only a word that the reach cuts touches either edge.
-        before = excerpt(wide, span["start"] - reach, span["start"] + 1)
-        after = excerpt(wide, span["end"] + 1, span["end"] + reach + 2)
-        terms = _terms(F.concat_ws(" ", before, after), _UNCUT_WORD)
-        return F.struct(_entity(span).alias("entity"), terms.alias("terms"))
+    def discloses(together: Column) -> Column:
+        mutual_information = information + F.log(together / F.col("with_term"))
+        return F.try_divide(mutual_information, information) >= max_disclosure
 
-    padded = fixed_width(F.concat(F.lit(" "), "text", F.lit(" ")))
-    mentions = let(padded, lambda wide: F.transform("found", lambda span: around(wide, span)))
-    return (
-        holders.withColumn("digest", F.xxhash64("text"))
-        .select("row", "digest", F.inline(mentions))
-        .select("row", "digest", "entity", F.explode("terms").alias("term"))
-        .distinct()
+    # Only those pairs are counted that would disclose too much if they met as often as they can.
+    meetings = materialize(
+        tiled_join(mentions, uses, ["digest"], by_entity, by_term)
+        .where(discloses(F.least("with_entity", "with_term")))
+        .selectExpr("* EXCEPT (entity, term)", "(entity, term) AS pair")
     )
+    risky = materialize(
+        meetings.groupBy("pair", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
+        .where(discloses(F.col("together")) & (F.col("support") >= min_support))
+        .select("pair")
+    )
+    flagged = lookup(meetings.select("digest", "pair"), risky, "pair", "digest")
+    return flagged.groupBy("digest").agg(F.collect_set("pair.term").alias("terms"))
 
 
-def _disclosures(
-    docs: DataFrame, holders: DataFrame, contexts: DataFrame, min_support: int
-) -> DataFrame:
-    """``entity, term, disclosure`` for the pairs that enough different texts attest."""
-    attested = F.count_distinct("digest") >= min_support if min_support > 1 else F.lit(True)
-    pairs = materialize(
-        contexts.groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), attested.alias("attested"))
-        .where("attested")
-    )
-    entities = holders.select(F.explode(F.array_distinct(F.transform("found", _entity))))
-    terms = docs.select(F.explode(_terms(F.col("text"), _WORD)))
-    counted = lookup(pairs, _frequencies(entities, pairs, "entity"), "entity", "term")
-    counted = lookup(counted, _frequencies(terms, pairs, "term"), "term", "entity")
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_term"))
-    return counted.withColumn("disclosure", F.try_divide(mutual_information, information))
+def _mentions(texts: DataFrame) -> DataFrame:
+    """``digest, copies, entity, with_entity`` for each text and entity in it.
 
+    Identifiers that occur in exactly the same texts are disclosed by the same terms. They count as
+    one entity, so a page that lists thousands of its own costs no more than one that has a single.
+    """
+    each = F.explode(F.array_distinct(F.transform("found", _identifier))).alias("identifier")
+    listed = texts.select("digest", "copies", each)
+    entities = listed.groupBy("identifier").agg(
+        F.bit_xor("digest").alias("entity"), F.sum("copies").alias("with_entity")
+    )
+    named = lookup(listed, materialize(entities), "identifier", "digest")
+    return named.drop("identifier").distinct()
 
-def _frequencies(occurrences: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
-    """In how many documents each value of ``pairs[name]`` occurs, as the column ``with_<name>``."""
-    counts = occurrences.toDF(name).groupBy(name).agg(F.count("*").alias(f"with_{name}"))
-    return materialize(counts.join(pairs.select(name).distinct(), name))
 
+def _all_spans(paired: str) -> Column:
+    """The standard identifiers, and the other ones and flagged words that lie inside no span."""
 
-def _all_spans() -> Column:
-    """The identifiers ``found``, and the flagged words that do not lie inside one of them."""
+    def is_standard(span: Column) -> Column:
+        return span["kind"].isin(*STANDARD_DETECTORS)
 
     def outside_identifiers(spans: Column) -> Column:
         return let(
             covered_before(spans),
             lambda reach: F.filter(
-                spans, lambda span, at: (span["kind"] != TERM) | (span["end"] > reach[at])
+                spans, lambda span, at: is_standard(span) | (span["end"] > reach[at])
             ),
         )
 
     def blanked(span: Column) -> Column:
         return _span(span, span["kind"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
-    words = F.when(F.col("terms").isNotNull(), _flagged_words()).otherwise(F.array())
+    words = F.when(F.col("terms").isNotNull(), _flagged_words(paired)).otherwise(F.array())
     longest_first = F.transform(
         F.concat(F.transform("found", blanked), words),
-        lambda span: F.struct(span["start"], -span["end"], span.alias("span")),
+        lambda span: F.struct(span["start"], -span["end"], ~is_standard(span), span.alias("span")),
     )
     return let(F.sort_array(longest_first)["span"], outside_identifiers)
 
 
-def _flagged_words() -> Column:
-    """A span for every occurrence in ``text`` of a word among the document's flagged ``terms``."""
+def _flagged_words(paired: str) -> Column:
+    """A span for every word in ``text`` each time that it is part of one of its ``terms``."""
+
+    def in_terms(words: Column) -> Column:
+        def with_next(word: Column, at: Column) -> Column:
+            both = word, F.get(words, at + 1)
+            pair = F.concat_ws(" ", *(own["value"] for own in both))
+            is_term = (both[1]["start"] == word["end"] + 1) & pair.rlike(rf"^{paired}\S*+ {paired}")
+            alone = word.withField("term", word["value"])
+            as_pair = (own.withField("term", pair) for own in both)
+            return F.when(is_term, F.array(alone, *as_pair)).otherwise(F.array(alone))
+
+        return F.flatten(F.transform(words, with_next))
 
     def replace(word: Column, stem_flagged: Column) -> Column:
         replacement = F.when(stem_flagged, REMOVED).otherwise(_stem(word["value"]))
         return _span(word, F.lit(TERM), replacement)
 
-    words = _look_up(matches(F.col("text"), _WORD), lambda word: F.lower(word["value"]))
-    flagged = F.filter(words, lambda entry: entry["listed"])["word"]
+    words = let(matches(F.col("text"), _WORD), in_terms)
+    judged = _look_up(words, lambda word: F.lower(word["term"]))
+    flagged = F.filter(judged, lambda entry: entry["listed"])["word"]
     stems = _look_up(flagged, lambda word: _stem(F.lower(word["value"])))
     return F.transform(stems, lambda entry: replace(entry["word"], entry["listed"]))
 
@@ -166,29 +191,30 @@ def _look_up(words: Column, form: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(F.concat(listed_terms, own_terms)), mark)
 
 
-def _terms(text: Column, pattern: str) -> Column:
-    """The hashes of a text's lower-cased words and of their stems, each once."""
+def _terms(text: Column, paired: str) -> Column:
+    """The hashes of a text's lower-cased words, of their stems and of its pairs, each once."""
 
     def hashed(words: Column) -> Column:
         stems = F.array_distinct(F.transform(words, lambda word: F.xxhash64(_stem(word))))
         return F.concat(F.transform(words, lambda word: F.xxhash64(word)), stems)
 
-    return let(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)), hashed)
+    def hashed_pair(pair: Column) -> Column:
+        return F.xxhash64(F.lower(F.regexp_replace(pair, f"[^{_LETTER}]", " ")))
+
+    member = f"(?={paired})(?<![{_LETTER}]){_WORD}"
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=({member}[^{_LETTER}]{member}))"), 1)
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    return F.concat(let(words, hashed), F.array_distinct(F.transform(pairs, hashed_pair)))
 
 
 def _stem(word: Column) -> Column:
     return F.concat(F.substring(word, 1, STEM_LETTERS), F.lit("*"))
 
 
-def _entity(span: Column) -> Column:
+def _identifier(span: Column) -> Column:
     """One number per identifier, whatever its case or the grouping of its digits."""
-    digits = F.regexp_replace(span["value"], "[^0-9]", "")
-    spelling = F.when(span["kind"].isin("card", "phone"), digits).otherwise(F.lower(span["value"]))
-    return F.xxhash64(span["kind"], spelling)
-
-
-def _pair() -> Column:
-    return F.struct("entity", "term").alias("pair")
+    digits, is_number = F.regexp_replace(span["value"], "[^0-9]", ""), span["kind"].isin(*_NUMBERS)
+    return F.xxhash64(span["kind"], F.when(is_number, digits).otherwise(F.lower(span["value"])))
 
 
 def _span(place: Column, kind: Column, replacement: Column) -> Column:

@@ -1,15 +1,19 @@
 """Identifiers match plain regular expressions, and revealing words go with them.
 
-All names, addresses and numbers here are made up for the tests.
+All names, addresses, numbers and credentials here are made up for the tests.
 """
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from linkcast.llm.sanitization import sanitize
 from tests.llm.corpora import awkward_rows, documents, with_clashes
+from tests.support.plans import record_writes
 from tests.support.tables import assert_same_rows
 
 
@@ -47,8 +51,98 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
     assert len(result) == len(texts)
     for row in result:
         found = [(span["kind"], span["start"], span["end"]) for span in row["spans"]]
-        assert sorted(found) == sorted(identifiers(texts[row["doc_id"]]))
-    assert {span["kind"] for row in result for span in row["spans"]} == set(PLAIN_DETECTORS)
+        standard = [span for span in found if span[0] != "account"]
+        assert sorted(standard) == sorted(identifiers(texts[row["doc_id"]]))
+    assert {span["kind"] for row in result for span in row["spans"]} >= set(PLAIN_DETECTORS)
+
+
+def test_account_numbers_and_secrets_are_entities_too(spark):
+    key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
+    changed = {
+        "4111111111111112, 078-05-1120 4111111111111111": "[ACCOUNT], [ACCOUNT] [CARD]",
+        "1234-5678-9012-3456 DE00123456781234567890!": "[ACCOUNT] [ACCOUNT]!",
+        'TOKEN = "0123abcd0123abcd"; api_key: made-up-key-1': "[SECRET]; [SECRET]",
+        f"AKIA{'X1' * 8} ghp_{'x1' * 18}": "[SECRET] [SECRET]",
+        "(eyJmYWtlIjox.bWFkZSB1cA.bm90IHJlYWw)": "([SECRET])",
+        f"Wrenna {key}": "[REMOVED] [SECRET]",
+    }
+    unchanged = ["3.14159265358979 on 2025-03-01", "the token: something else", "password = none"]
+    result = sanitize(documents(spark, enumerate([*changed, *unchanged])))
+    assert_same_rows(result.select("doc_id", "text"), enumerate([*changed.values(), *unchanged]))
+
+
+def terms_of(text, all_pairs):
+    """Each term of a text, with the words that make it."""
+    words = list(re.finditer(r"[^\W_]+", text))
+    for word in words:
+        yield word[0].lower(), [word]
+        yield f"{word[0][:2].lower()}*", []
+    for pair in pairwise(words):
+        named = all(word[0][:1].isupper() and word[0][1:2].islower() for word in pair)
+        if pair[0].end() + 1 == pair[1].start() and (named or all_pairs):
+            yield " ".join(word[0].lower() for word in pair), pair
+
+
+def term_spans(texts, threshold, min_support, all_pairs):
+    """Count every identifier against every term of its documents."""
+    entities = [{text[start:end].lower() for _, start, end in identifiers(text)} for text in texts]
+    terms = [{term for term, _ in terms_of(text, all_pairs)} for text in texts]
+    with_entity, with_term = (Counter(x for own in sets for x in own) for sets in (entities, terms))
+
+    def reveals(term, entity):
+        both = [text for text, e, t in zip(texts, entities, terms) if entity in e and term in t]
+        information = math.log(len(texts) / with_entity[entity])
+        mutual = math.log(len(both) * len(texts) / with_entity[entity] / with_term[term])
+        return len(set(both)) >= min_support and mutual >= threshold * information
+
+    for at, text in enumerate(texts):
+        risky = {term for term in terms[at] if any(reveals(term, own) for own in entities[at])}
+        words = {w.span() for term, own in terms_of(text, all_pairs) if term in risky for w in own}
+        for start, end in words:
+            if not any(low <= start and end <= high for _, low, high in identifiers(text)):
+                stem = f"{text[start:end][:2]}*"
+                yield at, start, end, "[REMOVED]" if stem.lower() in risky else stem
+
+
+@pytest.mark.parametrize("options", [(0.9, 1, False), (0.61, 2, False), (0.83, 1, True)])
+def test_terms_are_those_of_counting_whole_documents(spark, request, options):
+    if options[1] > 1:
+        request.getfixturevalue("no_broadcasts")
+    rng = random.Random(0)
+    vocabulary = ["".join(rng.choices("abcdeé7", k=rng.randint(1, 4))) for _ in range(250)]
+    addresses = [*(f"{name}@example.com" for name in "abcdefgh"), *["10.0.0.1"] * 6]
+
+    def text():
+        words = rng.choices(vocabulary, [1 / rank for rank in range(1, 251)], k=rng.randint(1, 70))
+        words = [word.title() if rng.random() < 0.3 else word for word in words]
+        words += rng.sample(addresses, rng.choice([0, 0, 0, 1, 1, 9]))
+        rng.shuffle(words)
+        return "".join(word + rng.choice([" ", " ", " ", "\n", ", "]) for word in words)
+
+    texts = [text() for _ in range(110)]
+    texts += texts[:6] * 3
+    spans = sanitize(documents(spark, enumerate(texts)), *options).selectExpr("*", "inline(spans)")
+    expected = list(term_spans(texts, *options))
+    assert len(expected) > 20
+    found = spans.where("kind = 'term'").select("doc_id", "start", "end", "replacement")
+    assert_same_rows(found, expected)
+
+
+def test_a_name_goes_however_far_it_stands_from_the_identifier(spark):
+    far = " and so on" * 500
+    texts = [f"Wrenna{far} w@example.com", f"w@example.com{far} Wrenna and John Smith, no X17b"]
+    texts += [f"John wrote, and so on, to no Smith in X1{number}" for number in range(20)]
+    result = sanitize(documents(spark, enumerate(texts))).where("size(spans) > 0")
+    expected = [f"Wr*{far} [EMAIL]", f"[EMAIL]{far} Wr* and Jo* Sm*, no X1*"]
+    assert_same_rows(result.select("doc_id", "text"), enumerate(expected))
+
+
+def test_a_directory_is_not_held_against_its_own_terms_entry_by_entry(spark, monkeypatch):
+    directory = " ".join(f"name{n} box{n}@example.com" for n in range(1500))
+    writes = record_writes(monkeypatch)
+    result = sanitize(documents(spark, enumerate([directory, f"{directory} too", "example"])))
+    assert max(write.rows for write in writes) < 10_000
+    assert result.where("doc_id = 0").first()["text"] == " ".join(["[REMOVED] [EMAIL]"] * 1500)
 
 
 @pytest.mark.parametrize("broadcasts", [True, False])
