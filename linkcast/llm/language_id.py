@@ -6,13 +6,14 @@ centroids of their own. A text that is far from even the nearest centroid is rej
 are far from everything, so the distance is judged against examples of about the same length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcast.llm.joins import lookup, spare_name
@@ -20,42 +21,46 @@ from linkcast.llm.texts import (
     Words,
     alphabet,
     changes,
-    chunks,
     lists,
     offsets_of,
     per_text,
     sums,
     text_bytes,
 )
-from linkcast.operators.ordering import top_rows
+from linkcast.operators.frames import stack
+from linkcast.operators.ordering import number_rows, top_rows
 from linkcast.operators.skew import broadcast_if_small
-from linkcast.sources.scratch import materialize
+from linkcast.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
 GRAM_BYTES = (2, 3, 4)
-MOST_CENTROIDS = 1024
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 _CLUSTERING_PASSES = 8
 _LETTERS = alphabet(rb"[\x00-\x60\x7B-\x7F]", fold_case=True)
+_VERDICT = "lang_pred string, score double, rejected boolean"
+_CENTROID = (
+    "lang string, cluster int, features array<int>, weights array<float>,"
+    " lengths array<double>, cosines array<double>"
+)
 
 # The features that a text has, and their weights.
 Vector = tuple[np.ndarray, np.ndarray]
-Curve = tuple[list[float], list[float]]
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted model, whose size is bounded by :data:`MOST_CENTROIDS`.
+    """A fitted model of any number of languages.
 
-    ``centroids`` has one column per entry of ``languages``. ``usual`` gives each language's median
-    cosine as a curve over the logarithm of a text's number of features.
+    ``centroids`` is a stored table, numbered in the order of their ``lang``. Beside its
+    ``features`` and ``weights``, each has its language's usual ``cosines`` as a curve over
+    ``lengths``, the logarithm of a text's number of features. Tasks get ``block_centroids`` of
+    them at a time, at 256 kB each, and every further block costs another pass over the texts.
     """
 
     idf: np.ndarray
-    centroids: np.ndarray
-    languages: list[str]
-    usual: dict[str, Curve]
+    centroids: DataFrame
+    block_centroids: int = 256
 
     @classmethod
     def fit(
@@ -63,28 +68,21 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang``, skipping rows with a null in either or with no letter.
 
-        Each language is fitted in its own task, on at most ``texts_per_language`` different whole
-        texts. They are drawn by a hash of the text, so ids, order and copies do not matter.
+        Each language is fitted in its own task, on the features of at most ``texts_per_language``
+        different whole texts. They are drawn by a hash, so ids, order and copies do not matter.
         """
-        examples = _draw_examples(labelled, texts_per_language)
-        total, languages = examples.agg(F.count("*"), F.count_distinct("lang")).first()
-        if languages * centroids_per_language > MOST_CENTROIDS:
-            raise ValueError(f"{languages} languages need more than {MOST_CENTROIDS} centroids")
-
-        features = per_text(_feature_lists, "features array<int>")["features"]
-        counts = examples.select(F.explode(features).alias("feature")).groupBy("feature").count()
+        counted = per_text(_feature_lists, "features array<int>, counts array<long>").alias("own")
+        drawn = _draw_examples(labelled, texts_per_language).select("lang", "draw", counted)
+        examples = materialize(drawn.select("lang", "draw", "own.*"))
+        counts = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
         counts, frequency = counts.toArrow(), np.zeros(_FEATURES)
         frequency[counts["feature"].to_numpy()] = counts["count"].to_numpy()
-        idf = (1 + np.log((1 + total) / (1 + frequency))).astype(np.float32)
+        idf = (1 + np.log((1 + examples.count()) / (1 + frequency))).astype(np.float32)
 
         fitted = examples.groupBy("lang").applyInArrow(
-            lambda own: _fit_language(idf, centroids_per_language, own),
-            "lang string, centroid array<float>, lengths array<double>, cosines array<double>",
+            lambda own: _fit_language(idf, centroids_per_language, own), _CENTROID
         )
-        fitted = fitted.toArrow().sort_by("lang")
-        centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-        names, *curves = (fitted[name].to_pylist() for name in ("lang", "lengths", "cosines"))
-        return cls(idf, centroids.T.copy(), names, dict(zip(names, zip(*curves))))
+        return cls(idf, number_rows(materialize(fitted), "number", ["lang", "cluster"], start=0))
 
     def identify(self, docs: DataFrame, min_closeness: float = 0.3) -> DataFrame:
         """Add ``lang_pred``, the cosine ``score`` with its nearest centroid, and ``rejected``.
@@ -97,38 +95,84 @@ class LanguageIdentifier:
         language by name. Repeated rows, nulls and other columns pass through, except that columns
         with the three names above are replaced. An empty table stays empty.
         """
-        name = spare_name(docs, "language")
-        fields = "lang_pred string, score double, rejected boolean"
-        judge = partial(_judge, min_closeness=min_closeness, **vars(self))
-        judged = docs.withColumn(name, per_text(judge, fields))
+
+        def verdict(first: int) -> Column:
+            numbers = F.col("number").between(first, first + self.block_centroids - 1)
+            block = self.centroids.where(numbers).toArrow().sort_by("number")
+            return per_text(_Block(self.idf, block, min_closeness).judge, _VERDICT)
+
+        name, digest, task = (spare_name(docs, own) for own in ("language", "digest", "task"))
+        firsts = range(0, self.centroids.count(), self.block_centroids)
+        if len(firsts) <= 1:
+            judged = docs.withColumn(name, verdict(0))
+        else:
+            best = _best_verdicts(docs, map(verdict, firsts)).toDF(digest, name)
+            keyed = docs.withColumns({digest: F.xxhash64("text"), task: F.spark_partition_id()})
+            judged = lookup(keyed, best, digest, task)
         results = {field: F.col(name)[field] for field in ("lang_pred", "score", "rejected")}
-        return judged.withColumns(results).drop(name)
+        return judged.withColumns(results).drop(name, digest, task)
 
     def drop_rejected(self, docs: DataFrame, **options: float) -> DataFrame:
-        """The rows that :meth:`identify` does not reject, with just the columns that they had."""
+        """The rows that :meth:`identify` does not reject, with just the columns that they had.
+
+        A ``lang`` that is null or blank is filled in with the predicted language, if there is one.
+        """
         packed = docs.select("text", F.struct("*").alias("row"))
-        return self.identify(packed, **options).where("NOT rejected").select("row.*")
-
-
-def _judge(
-    texts: list[bytes],
-    min_closeness: float,
-    idf: np.ndarray,
-    centroids: np.ndarray,
-    languages: list[str],
-    usual: dict[str, Curve],
-) -> dict[str, pa.Array]:
-    def decide(vector: Vector) -> tuple[str, float, bool]:
-        features = len(vector[0])
-        if not features or not languages:
-            return UNDETERMINED, 0.0, not features
-        cosines = _cosines(vector, centroids)
-        language, score = languages[cosines.argmax()], min(float(cosines.max()), 1.0)
-        expected = np.interp(np.log2(features), *usual[language])
-        return language, score, bool(score < min_closeness * expected)
-
-    columns = zip(*map(decide, _vectors(texts, idf)))
-    return dict(zip(("lang_pred", "score", "rejected"), map(pa.array, columns)))
+        kept = self.identify(packed, **options).where("NOT rejected")
+        if "lang" in docs.columns:
+            fills = ~has_language(F.col("row.lang")) & (F.col("lang_pred") != UNDETERMINED)
+            lang = F.when(fills, F.col("lang_pred")).otherwise(F.col("row.lang"))
+            kept = kept.withColumn("row", F.col("row").withField("lang", lang))
+        return kept.select("row.*")
+
+
+def has_language(lang: Column) -> Column:
+    """True for a label that is neither null nor blank."""
+    return F.coalesce(F.trim(lang) != "", F.lit(False))
+
+
+class _Block:
+    """Some centroids, which travel as sparse lists and become a matrix in each task."""
+
+    def __init__(self, idf: np.ndarray, centroids: pa.Table, min_closeness: float):
+        self._idf, self._centroids, self._min_closeness = idf, centroids, min_closeness
+        self._curves = centroids.select(["lang", "lengths", "cosines"]).to_pylist()
+
+    def judge(self, texts: list[bytes]) -> dict[str, pa.Array]:
+        columns = zip(*map(self._decide, _vectors(*_count_features(texts), self._idf)))
+        return dict(zip(("lang_pred", "score", "rejected"), map(pa.array, columns)))
+
+    @cached_property
+    def _matrix(self) -> np.ndarray:
+        matrix = np.zeros((_FEATURES, len(self._curves)), np.float32)
+        for at, sparse in enumerate(zip(self._centroids["features"], self._centroids["weights"])):
+            features, weights = (own.values.to_numpy() for own in sparse)
+            matrix[features, at] = weights
+        return matrix
+
+    def _decide(self, vector: Vector) -> tuple[str, float, bool]:
+        features, weights = vector
+        if not len(features) or not self._curves:
+            return UNDETERMINED, 0.0, not len(features)
+        # Rounding in a matrix product depends on the column, so the nearest are compared anew.
+        rough = _cosines(vector, self._matrix)
+        close = np.flatnonzero(rough >= rough.max() * 0.9999)
+        exact = [np.sum(weights * self._matrix[features, at], dtype=float) for at in close]
+        usual, score = self._curves[close[np.argmax(exact)]], min(float(max(exact)), 1.0)
+        expected = np.interp(np.log2(len(features)), usual["lengths"], usual["cosines"])
+        return usual["lang"], score, bool(score < self._min_closeness * expected)
+
+
+def _best_verdicts(docs: DataFrame, verdicts: Iterable[Column]) -> DataFrame:
+    """``digest, verdict`` per text. Each block is held against the best so far, and then let go."""
+    so_far = []
+    for verdict in verdicts:
+        judged = docs.select(F.xxhash64("text").alias("digest"), verdict.alias("verdict"))
+        nearest = F.expr("min_by(verdict, (-verdict.score, verdict.lang_pred)) AS verdict")
+        best = materialize(stack(judged, *so_far).groupBy("digest").agg(nearest))
+        release(*so_far)
+        so_far = [best]
+    return so_far[0]
 
 
 def _draw_examples(labelled: DataFrame, limit: int) -> DataFrame:
@@ -148,12 +192,13 @@ def _draw_examples(labelled: DataFrame, limit: int) -> DataFrame:
     lowest = lookup(hashes, materialize(cuts), "lang", "draw").where("bits <= cut")
     draws = top_rows(lowest.select("lang", "draw"), limit, ["draw"], ["lang"], "place")
     chosen = rows.join(broadcast_if_small(materialize(draws)), ["lang", "draw"], "left_semi")
-    return materialize(chosen.dropDuplicates(["lang", "draw"]))
+    return chosen.dropDuplicates(["lang", "draw"])
 
 
 def _fit_language(idf: np.ndarray, clusters: int, examples: pa.Table) -> pa.Table:
-    texts = examples.sort_by("draw")["text"].combine_chunks()
-    vectors = [vector for chunk in chunks(texts) for vector in _vectors(chunk, idf)]
+    features, counts = (examples.sort_by("draw")[name] for name in ("features", "counts"))
+    columns = pc.list_flatten(features), pc.list_flatten(counts), pc.list_value_length(features)
+    vectors = list(_vectors(*(column.to_numpy() for column in columns), idf))
     # The first examples, which are a random few, seed the clusters.
     centroids = _mean_directions(vectors[:clusters], np.arange(clusters))
     for _ in range(_CLUSTERING_PASSES):
@@ -167,11 +212,13 @@ def _fit_language(idf: np.ndarray, clusters: int, examples: pa.Table) -> pa.Tabl
         name: [0.0, *(np.median(values[band]) for band in bands)]
         for name, values in (("lengths", lengths), ("cosines", scores))
     }
-    count = centroids.shape[1]
+    count, sizes, used = centroids.shape[1], np.count_nonzero(centroids, 0), centroids.T.nonzero()
     return pa.table(
         {
             "lang": examples["lang"].take([0] * count),
-            "centroid": lists(centroids.T.ravel(), np.full(count, _FEATURES)),
+            "cluster": np.arange(count, dtype=np.int32),
+            "features": lists(used[1].astype(np.int32), sizes),
+            "weights": lists(centroids.T[used], sizes),
             **{name: [points] * count for name, points in curve.items()},
         }
     )
@@ -191,8 +238,9 @@ def _cosines(vector: Vector, centroids: np.ndarray) -> np.ndarray:
     return weights @ centroids.take(features, axis=0)
 
 
-def _vectors(texts: list[bytes], idf: np.ndarray) -> Iterator[Vector]:
-    features, counts, sizes = _count_features(texts)
+def _vectors(
+    features: np.ndarray, counts: np.ndarray, sizes: np.ndarray, idf: np.ndarray
+) -> Iterator[Vector]:
     weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     weights /= np.sqrt(sums(weights * weights, sizes)).repeat(sizes)
     cuts = offsets_of(sizes)[1:-1]
@@ -200,8 +248,8 @@ def _vectors(texts: list[bytes], idf: np.ndarray) -> Iterator[Vector]:
 
 
 def _feature_lists(texts: list[bytes]) -> dict[str, pa.Array]:
-    features, _, sizes = _count_features(texts)
-    return {"features": lists(features, sizes)}
+    features, counts, sizes = _count_features(texts)
+    return {"features": lists(features, sizes), "counts": lists(counts, sizes)}
 
 
 def _count_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
