@@ -2,7 +2,7 @@
 
 Such a model turns a text into a sequence of 64-bit keys, such as words or bytes in their context,
 and gives each key a log-probability. A bounded number of the most frequent keys is broadcast and
-looked up in place. The rest are joined, and being rare they cannot make a hot key.
+looked up in place. The rest are joined, and those that the table lacks are worked out first.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.llm.texts import changes, chunks, lists, sums, text_bytes
+from linkcast.operators.skew import HotKeys
 from linkcast.sources.scratch import materialize
 
 _KEYS_IN_MEMORY = 1 << 20
@@ -28,10 +29,14 @@ Keys = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
 class KeyedModel(NamedTuple):
-    """``table`` is stored and has ``key, occurrences, trained, log10_p`` for each key to score."""
+    """``table`` is stored and has ``key, occurrences, trained, log10_p`` for the keys of a corpus.
+
+    ``score_unseen`` adds ``log10_p`` to a table of distinct keys that were not seen in training.
+    """
 
     keys: Keys
     table: DataFrame
+    score_unseen: Callable[[DataFrame], DataFrame]
 
 
 def count_keys(docs: DataFrame, keys: Keys, training: Column) -> DataFrame:
@@ -50,7 +55,7 @@ def score_texts(
     """``doc_id`` and, under each model's name, a struct of ``length, known, log10_p``.
 
     These are a text's number of keys, how many of them were seen in training, and the sum of their
-    log-probabilities. The models must have been built on these documents. ``broadcast_keys`` bounds
+    log-probabilities. The models may have been built on any documents. ``broadcast_keys`` bounds
     what is broadcast of each model and does not change the result.
 
     Every input row gives one row, repeated rows and null ids included. A null text is an empty one,
@@ -70,9 +75,9 @@ def score_texts(
 
     def rare_scores(name: str) -> DataFrame:
         known, log10_p = F.count_if(F.col("trained") > 0), F.sum("log10_p")
+        uses = scores.select("_row", F.explode(f"{name}.rare").alias("key"))
         return (
-            scores.select("_row", F.explode(f"{name}.rare").alias("key"))
-            .join(models[name].table, "key")
+            _with_scores(uses, models[name])
             .groupBy("_row")
             .agg(F.struct(known.alias("known"), log10_p.alias("log10_p")).alias(f"_{name}"))
         )
@@ -88,6 +93,16 @@ def score_texts(
     return joined.select("doc_id", *map(whole_score, models))
 
 
+def _with_scores(uses: DataFrame, model: KeyedModel) -> DataFrame:
+    """A key that is rare in the model's corpus, or not in it at all, may be hot in other texts."""
+    columns = "key", "trained", "log10_p"
+    wanted = materialize(uses.groupBy("key").count().join(model.table, "key", "left"))
+    table, unseen = wanted.dropna().select(*columns), wanted.where("log10_p IS NULL")
+    if not unseen.isEmpty():
+        table = table.unionByName(model.score_unseen(unseen.selectExpr("key", "0L AS trained")))
+    return HotKeys.from_counts(wanted, "key", "count").lookup(uses, table, "key")
+
+
 def _count(keys_of: Keys, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count within the task, handing the counts on whenever they fill the memory set aside."""
     names, parts, pending = ["key", "occurrences", "trained"], [], 0

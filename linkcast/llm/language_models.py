@@ -1,7 +1,7 @@
 """Language models counted over a whole corpus, to be applied with ``keyed_scores.score_texts``.
 
-Both models learn from the documents for which ``training`` is true, and cover the text of all
-documents. A null text is an empty one, and a repeated row counts each time. Nothing is pruned.
+Both models learn from the documents for which ``training`` is true, and can score any text.
+A null text is an empty one, and a repeated row counts each time. Nothing is pruned.
 """
 
 from functools import partial
@@ -41,8 +41,9 @@ def ppm_model(docs: DataFrame, training: Column, order: int = 4) -> KeyedModel:
         .join(contexts, "context")
         .selectExpr(*counts.columns, "log10(trained / (total + symbols)) AS log10_p")
     )
-    escaping = _after_escapes(counts.where("trained = 0"), edges, contexts, order)
-    return KeyedModel(partial(_bytes_in_context, order), materialize(direct.unionByName(escaping)))
+    escaping = partial(_after_escapes, edges=edges, contexts=contexts, order=order)
+    table = materialize(direct.unionByName(escaping(counts.where("trained = 0"))))
+    return KeyedModel(partial(_bytes_in_context, order), table, escaping)
 
 
 def unigram_model(docs: DataFrame, training: Column) -> tuple[KeyedModel, int]:
@@ -52,8 +53,11 @@ def unigram_model(docs: DataFrame, training: Column) -> tuple[KeyedModel, int]:
     """
     counts = count_keys(docs, _words_then_end, training)
     tokens, kinds = counts.selectExpr("coalesce(sum(trained), 0)", "count_if(trained > 0)").first()
-    log10_p = F.log10((F.col("trained") + 1) / (tokens + kinds + 1))
-    return KeyedModel(_words_then_end, counts.withColumn("log10_p", log10_p)), tokens
+
+    def scored(keys: DataFrame) -> DataFrame:
+        return keys.withColumn("log10_p", F.log10((F.col("trained") + 1) / (tokens + kinds + 1)))
+
+    return KeyedModel(_words_then_end, scored(counts), scored), tokens
 
 
 def _context_trie(seen: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:

@@ -79,3 +79,16 @@ def test_without_training_all_symbols_are_equally_likely(spark, rows):
     models = {"words": unigram_model(docs, never)[0], "ppm": ppm_model(docs, never)}
     result = score_texts(docs, models).select("doc_id", "words.log10_p", "ppm.log10_p")
     assert_same_rows(result, [(i, 0.0, -(len(t or "") + 1) * math.log10(256)) for i, t in rows])
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1 << 20])
+def test_a_trained_model_scores_other_documents(spark, no_broadcasts, broadcast_keys):
+    rng = random.Random(1)
+    learned = [prose(rng, 30) for _ in range(30)]
+    texts = [prose(rng, 30), "qzx jjq ßß 😀", "z" * 3000, "never " * 500, learned[0], "", None]
+    corpus, everything = documents(spark, enumerate(learned)), F.lit(True)
+    models = {"words": unigram_model(corpus, everything)[0], "ppm": ppm_model(corpus, everything)}
+    result = score_texts(documents(spark, enumerate(texts)), models, broadcast_keys)
+    scores = zip(unigram_scores(learned, texts), map(PlainPpm(learned, 4).score, texts))
+    expected = [(at, *base, ppm) for at, (base, ppm) in enumerate(scores)]
+    assert_same_rows(result.select("doc_id", "words.*", "ppm.log10_p"), expected)
