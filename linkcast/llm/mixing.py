@@ -57,12 +57,15 @@ def mix(
     max_epochs: int = 1,
     seed: int = 0,
     tokens: Column | None = None,
+    identity: Column | None = None,
 ) -> DataFrame:
     """The chosen documents, once per epoch, with ``epoch``, ``n_tokens`` and ``tokens_used``.
 
     The mixture has ``budget`` tokens, by default a ``share`` of the corpus, or as many as can be
     supplied. ``tokens`` counts a document's tokens, by default its words. The last document of a
     leaf is returned whole, and its ``tokens_used`` says how much of it fits the budget.
+    ``identity`` tells documents apart, by default their id and text. With it and ``tokens``, a
+    stored table of counts can be mixed without reading any text.
 
     Documents without tokens, such as null and empty texts, are never chosen, nor is anything under
     a node of weight 0. Null values form nodes of their own, and null ids are shuffled by their
@@ -76,7 +79,7 @@ def mix(
         {
             leaf: F.array(*(value.cast("string") for value in values)),
             count: (word_count() if tokens is None else tokens).cast("long"),
-            key: document_key(),
+            key: document_key() if identity is None else identity,
         }
     )
     sizes = materialize(placed.select(leaf, count, key).toDF("path", "tokens", "document"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkcast.llm import recipe
 from linkcast.llm.conversation_repair import repair_conversations
 from linkcast.llm.decontamination import find_contamination
-from linkcast.llm.identifiers import DETECTORS
+from linkcast.llm.identifiers import DETECTORS, STANDARD_DETECTORS
 from linkcast.llm.keyed_scores import score_texts
 from linkcast.llm.language_id import LanguageIdentifier
 from linkcast.llm.language_models import ppm_model, unigram_model
@@ -20,11 +20,13 @@ from linkcast.llm.sanitization import TERM, sanitize
 from linkcast.llm.sharding import assign_shards, document_size
 from linkcast.llm.spelling_variants import group_spellings, word_occurrences
 from linkcast.llm.texts import text_bytes
-from linkcast.llm.token_counts import Vocabulary
+from linkcast.llm.token_counts import Vocabulary, count_tokens
 from linkcast.llm.top_k import exact_top_k, quantize
+from linkcast.sources.scratch import materialize
 from linkcast.sources.tables import read_table
 
 SHARDS = 24
+MIXTURE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # Parts of the DuckDB SQL that states the results of some jobs: the text with A-Z lower-cased, and
 # one row per run of ``width`` of the ``words``.
@@ -58,12 +60,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(labels, ",")
 
+    def counts(*kinds: str) -> list[Column]:
+        return [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+
     return sanitize(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in DETECTORS),
-        F.sha2(listed(*DETECTORS), 256).alias("base_sha256"),
+        *counts(*STANDARD_DETECTORS),
+        F.sha2(listed(*STANDARD_DETECTORS), 256).alias("base_sha256"),
         listed(*DETECTORS, TERM).alias("spans"),
-        F.size(of_kind(TERM)).cast("long").alias("n_term"),
+        *counts("account", "secret", TERM),
     )
 
 
@@ -181,8 +186,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard mixture with as many words as the corpus, no document more than twice."""
-    mixture = mix(read_table(spark, data_dir, "documents"), recipe.levels(), max_epochs=2)
+    """The standard mixture with as many tokens as the corpus, no document more than twice."""
+    docs = read_table(spark, data_dir, "documents")
+    counts = materialize(count_tokens(docs, [Vocabulary.read(MIXTURE_VOCABULARY)]))
+    tokens, identity = F.col("n_tokens"), F.struct("doc_id", "n_tokens")
+    mixture = mix(counts, recipe.levels(), max_epochs=2, tokens=tokens, identity=identity)
     leaf = recipe.domain().alias("domain"), "lang", "source"
     return mixture.select("doc_id", *leaf, "epoch", "n_tokens", "tokens_used")
 

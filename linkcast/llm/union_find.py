@@ -21,8 +21,8 @@ LINKS = "node long, root long"
 def find_roots(links: DataFrame, links_per_task: int = 1 << 19) -> DataFrame:
     """``node, root``: the smallest node that each can reach, for all nodes but those smallest.
 
-    ``links`` is a stored table with the columns ``node`` and ``root``, its two ends. Each pass frees
-    the tables of the one before.
+    ``links`` is a stored table with the columns ``node`` and ``root``, its two ends. Each pass
+    frees the tables of the one before.
     """
     superseded = []
     while True:

@@ -41,6 +41,31 @@ def test_shares_add_up_and_paths_override_values(spark):
     assert sorted(result[:3]) == [23, 23, 24] and result[3:] == [0, 70, 0]
 
 
+def dealt_token_by_token(capacities, weights, budget):
+    """Each token goes down the tree, always to the child with room that is furthest behind."""
+    given = Counter()
+    for _ in range(min(budget, sum(capacities.values()))):
+        path, with_room = (), [leaf for leaf, room in capacities.items() if given[leaf] < room]
+        for depth, weight in enumerate(weights):
+            children = sorted({leaf[: depth + 1] for leaf in with_room if leaf[:depth] == path})
+            path = min(children, key=lambda child: (given[child] + 0.5) / weight[child[-1]])
+            given[path] += 1
+    return [given[leaf] for leaf in sorted(capacities)]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_budgets_equal_dealing_out_single_tokens(spark, seed):
+    rng = random.Random(seed)
+    supplies = {tuple(rng.choices("abc", k=3)): int(2 ** rng.uniform(2, 9)) for _ in range(18)}
+    weights = [{name: rng.uniform(0.2, 3) for name in "abc"} for _ in range(3)]
+    budget = sum(supplies.values()) * (seed + 1) // 3
+    leaves = {"/".join(leaf): supply for leaf, supply in supplies.items()}
+    result = budgets(spark, leaves, [Level("any", own) for own in weights], budget, max_epochs=2)
+    expected = dealt_token_by_token({leaf: 2 * n for leaf, n in supplies.items()}, weights, budget)
+    # Each of the three levels rounds to whole tokens.
+    assert sum(result) == budget and result == pytest.approx(expected, abs=3)
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_leaves_spend_their_budgets_on_whole_epochs_and_a_prefix(spark, request, broadcasts):
     if not broadcasts:

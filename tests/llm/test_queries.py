@@ -2,19 +2,26 @@
 
 import hashlib
 import random
+import struct
 import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linkcast.llm import queries
+from linkcast.llm.token_counts import Vocabulary
 from linkcast.sources.scratch import materialize
-from tests.llm import test_decontamination, test_near_duplicates
+from linkcast.sources.tables import read_table
+from tests.llm import test_conversation_repair, test_decontamination, test_near_duplicates
 from tests.llm.corpora import SCHEMA, awkward_rows, documents, prose, with_clashes, words_of
 from tests.llm.test_language_models import unigram_scores
+from tests.llm.test_packing import assert_unpadded, plain_ids
 from tests.llm.test_sanitization import PLAIN_DETECTORS, identifiers
 from tests.llm.test_sharding import assert_gapless
+from tests.llm.test_spelling_variants import LETTER_RUN
+from tests.llm.test_spelling_variants import brute_force as spelling_brute_force
 from tests.support.tables import assert_same_rows, run_sql, stored_rows, write_table
 
 
@@ -50,6 +57,10 @@ def test_document_shards(spark, folder, texts):
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
     expected = [(i, len(data) + 8, zlib.crc32(data), "bytes") for i, data in encoded.items()]
     assert_same_rows([tuple(row)[:4] for row in result], expected)
+    sizes = [row["size"] for row in result]
+    for boundary in range(1, 24):
+        below = sum(row["size"] for row in result if row["shard"] < boundary)
+        assert abs(below - boundary * sum(sizes) / 24) <= max(sizes) / 2
 
 
 def test_personal_data(spark, folder, texts):
@@ -61,7 +72,9 @@ def test_personal_data(spark, folder, texts):
         kinds = Counter(kind for kind, *_ in found)
         assert all(row[f"n_{kind}"] == kinds[kind] for kind in PLAIN_DETECTORS)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
-        assert row["spans"].startswith(listed) and bool(row["spans"]) == bool(found)
+        assert row["spans"].startswith(listed)
+        assert bool(row["spans"]) == bool(found or row["n_account"] or row["n_secret"])
+        assert row["n_secret"] == texts[row["doc_id"]].lower().count('token = "')
 
 
 def test_near_duplicate_groups(spark, folder, texts):
@@ -93,10 +106,35 @@ def test_training_mixture(spark, folder, texts):
     used = Counter()
     for row in queries.training_mixture(spark, folder).collect():
         used[row["domain"]] += row["tokens_used"]
-    assert used.total() == sum(len(words_of(text)) for text in texts.values())
+    count = Vocabulary.read(queries.MIXTURE_VOCABULARY).counter()
+    assert used.total() == sum(count([text.encode() for text in texts.values()]))
     assert used["web"] == pytest.approx(0.55 * used.total(), abs=1)
 
 
+def test_conversation_repairs(spark, folder):
+    report, _ = test_conversation_repair.brute_force(stored_rows(folder, "conversations"))
+    assert_same_rows(queries.conversation_repairs(spark, folder), report)
+
+
+def test_spelling_groups(spark, tmp_path, texts):
+    rows = [(doc_id, text, None, None) for doc_id, text in texts.items()][:60]
+    write_table(tmp_path / "documents.parquet", rows, SCHEMA)
+    words = [word for row in rows for word in words_of(row[1], word=LETTER_RUN)]
+    assert_same_rows(queries.spelling_groups(spark, str(tmp_path)), spelling_brute_force(words))
+
+
+def test_packed_pieces(spark, folder, texts):
+    pieces = queries.packed_pieces(spark, folder).collect()
+    assert_unpadded(pieces, 4096)
+    ids = dict(zip(texts, plain_ids(Vocabulary.read("word_bpe_49k.json"), texts.values())))
+    covered = Counter()
+    for doc_id, start, length, checksum, doc_tokens, *_ in sorted(pieces):
+        assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(struct.pack(f"<{length}I", *ids[doc_id][start:][:length]))
+        covered[doc_id] += length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
 def test_the_pipeline_leaves_sharded_clean_and_distinct_documents(spark, folder, texts):
     result = corpus_pipeline.run(spark, folder).collect()
     assert_gapless(result)
@@ -122,6 +160,37 @@ def test_each_stage_decides_on_awkward_rows_and_keeps_the_columns(spark, tmp_pat
     assert dropped[:3] == [{9000, 9001, 9002}, {0, 51}, {52}] and dropped[3] and not dropped[4]
 
 
+def test_each_stage_takes_the_awkward_rows_itself(spark, tmp_path):
+    write_table(tmp_path / "benchmark.parquet", [(0, "in no text")], test_decontamination.ITEMS)
+    rows = [*awkward_rows(), *[(1, "a repeated row")] * 3, (None, "without an id", None, None)]
+    docs, everyone = with_clashes(documents(spark, rows)), Counter(row[0] for row in rows)
+    dropped = {}
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, str(tmp_path))
+        assert result.columns == docs.columns
+        dropped[name] = everyone - Counter(row["doc_id"] for row in result.collect())
+    wordless = Counter([9000, 9001, 9002])
+    assert dropped["language_id"] >= wordless and dropped["mixing"] >= wordless
+    assert dropped["near_dedup"] == {1: 2} and dropped["mixing"][1] in (0, 3)
+    assert not dropped["decontamination"] and not dropped["sharding"]
+
+
+def test_the_mixture_has_the_same_languages_when_most_labels_are_missing(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    docs = read_table(spark, folder, "documents").withColumn("truth", F.col("lang"))
+
+    def shares(given):
+        known = materialize(corpus_pipeline.keep_known_languages(spark, given, folder))
+        words = Counter()
+        for row in corpus_pipeline.mix_to_weights(spark, known, folder).collect():
+            words[row["truth"]] += len(words_of(row["text"]))
+        assert known.where("lang IS NULL").isEmpty()
+        return {lang: count / words.total() for lang, count in words.items()}
+
+    blanked = docs.withColumn("lang", F.when(F.col("doc_id") % 5 == 0, F.col("lang")))
+    assert shares(blanked) == pytest.approx(shares(docs), abs=0.01)
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     write_table(tmp_path / "documents.parquet", [], SCHEMA)
     write_table(tmp_path / "benchmark.parquet", [], test_decontamination.ITEMS)

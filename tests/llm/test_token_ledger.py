@@ -111,3 +111,9 @@ def test_a_commit_asks_the_scan_for_its_own_ids_only(spark, tmp_path, monkeypatc
         ledger.commit(1, deleted=gone)
     assert "And(GreaterThanOrEqual(doc_id,40),LessThanOrEqual(doc_id,42))" in plans[0]
     assert_same_rows(ledger.totals(), [("a", "en", "v", 98, 196)])
+
+
+def test_a_missing_vocabulary_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        Vocabulary.read("byte_bpe_50k.json")
