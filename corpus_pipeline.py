@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkcast.llm import recipe
 from linkcast.llm.decontamination import drop_contaminated
-from linkcast.llm.language_id import LanguageIdentifier
+from linkcast.llm.language_id import LanguageIdentifier, has_language
 from linkcast.llm.mixing import mix
 from linkcast.llm.near_duplicates import drop_near_duplicates
 from linkcast.llm.queries import SHARDS
@@ -27,10 +27,11 @@ MIXTURE_SHARE = 0.8
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that fit none.
 
-    Texts that are null, empty or have no letter go too. Repeated rows share their fate, and
-    ``lang`` stays as it was given.
+    A document without a label gets its predicted language, which the mixture then goes by. Ties go
+    to the first language by name. Texts that are null, empty or have no letter are dropped, and
+    repeated rows share their fate.
     """
-    return LanguageIdentifier.fit(docs).drop_rejected(docs)
+    return LanguageIdentifier.fit(docs.where(has_language(F.col("lang")))).drop_rejected(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,14 +53,18 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose 80% of the words, as near the standard weights as can be without a second epoch.
 
-    Documents are kept whole. Texts without words go, and repeated rows share their fate.
+    Documents are kept whole. Texts without words go, and a null language or source is one of its
+    own. Only repeated rows tie in the draw, and they share their fate.
     """
     packed = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
     return mix(packed, recipe.levels(), share=MIXTURE_SHARE).select("row.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all rows into 24 shards of near equal bytes, setting ``shard`` and ``slot``."""
+    """Shuffle all rows into 24 shards of near equal bytes, setting ``shard`` and ``slot``.
+
+    A null text counts as empty. Repeated rows tie, and take neighbouring slots of one shard.
+    """
     return assign_shards(docs, SHARDS)
 
 
