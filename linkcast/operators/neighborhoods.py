@@ -128,6 +128,16 @@ class Neighborhoods:
         _ = self.hot
         return self
 
+    def adjacency_for(self, vertices: DataFrame) -> DataFrame:
+        """A part of :attr:`adjacency` that has all rows of these ``id, neighbor_count``."""
+        return self.adjacency
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, on: Sequence[str], split: Split | None, how: str
+    ) -> DataFrame:
+        """Join ``rows`` to a ``table`` that is keyed like :attr:`vertices` or :attr:`links`."""
+        return salted_join(rows, table, on, split, how)
+
     def step(self, rows: DataFrame) -> DataFrame:
         """Each row once per neighbour ``nbr`` of its ``id``. An id should have few rows."""
         adjacency = self.adjacency.select("id", "nbr")
@@ -140,7 +150,7 @@ class Neighborhoods:
         """
         for end in ENDS:
             sizes = self.vertices.selectExpr(f"id AS {end}", f"neighbor_count AS {end}_k")
-            pairs = hot.lookup(pairs, sizes, end, how=how)
+            pairs = hot.lookup(pairs, sizes, end, how=how, join=self.join)
         return pairs.fillna(0, ["src_k", "dst_k"])
 
     def unlinked(self, pairs: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ class SharedNeighbors:
         crowded = (self.hot | self._graph.hot).split(*ENDS, by="small")
         probes = self._beside_smaller_end().select("*", *smaller_first("large", "nbr"))
         probes = probes.withColumn("ahead", F.expr("large <= nbr")).drop("large", "nbr")
-        found = seen_from(salted_join(probes, self._graph.links, ENDS, crowded), "ahead")
+        linked = self._graph.join(probes, self._graph.links, ENDS, crowded, "inner")
+        found = seen_from(linked, "ahead")
         return found.withColumn("large_link", self._link_values()).selectExpr(
             "IF(src_is_small, small, id) AS src",
             "IF(src_is_small, id, small) AS dst",
@@ -75,7 +76,8 @@ class SharedNeighbors:
         """
         shared, key = self.rows(), [*ENDS, *self._carry]
         if about is not None:
-            shared = self._graph.hot.lookup(shared, about.withColumnRenamed("id", "nbr"), "nbr")
+            about = about.withColumnRenamed("id", "nbr")
+            shared = self._graph.hot.lookup(shared, about, "nbr", join=self._graph.join)
         per_pair = shared.groupBy(*key).agg(*named(totals))
         added = list(totals)
         if self._sizes:
@@ -98,13 +100,17 @@ class SharedNeighbors:
     def _beside_smaller_end(self) -> DataFrame:
         """Each distinct pair, as ``small`` and ``large``, with every ``nbr`` of the former."""
         graph = self._graph
-        oriented = self._sized_pairs.where("src_k > 0 AND dst_k > 0").selectExpr(
+        known = self._sized_pairs.where("src_k > 0 AND dst_k > 0")
+        smaller = known.selectExpr(
+            "IF(src_k <= dst_k, src, dst) AS id", "least(src_k, dst_k) AS neighbor_count"
+        )
+        oriented = known.selectExpr(
             "IF(src_k <= dst_k, src, dst) AS small",
             "IF(src_k <= dst_k, dst, src) AS large",
             "src_k <= dst_k AS src_is_small",
             *(f"{name} AS pair_{name}" for name in self._carry),
         )
-        adjacency = graph.adjacency.select(
+        adjacency = graph.adjacency_for(smaller).select(
             F.col("id").alias("small"), "nbr", self._link_values().alias("small_link")
         )
         by_nbr = graph.hot.split("small", by="nbr")

@@ -143,17 +143,25 @@ class HotKeys:
         """
         if not self.salts:
             return None
-        hashes = ", ".join(f"{key}L" for key in self.salts)
-        table = ", ".join(f"{key}L, {salts}" for key, salts in self.salts.items())
-        ways = [
-            F.expr(f"IF(xxhash64({key}) IN ({hashes}), map({table})[xxhash64({key})], 1)")
-            for key in keys
-        ]
+        ways = [F.expr(self.ways_sql(key)) for key in keys]
         spread = F.spark_partition_id() if by is None else F.hash(by)
         return Split(ways[0] if len(ways) == 1 else F.least(*ways), spread)
 
+    def ways_sql(self, key: str) -> str:
+        """SQL for the number of salts that the value of ``key`` has."""
+        if not self.salts:
+            return "1"
+        hashes = ", ".join(f"{own}L" for own in self.salts)
+        table = ", ".join(f"{own}L, {salts}" for own, salts in self.salts.items())
+        return f"IF(xxhash64({key}) IN ({hashes}), map({table})[xxhash64({key})], 1)"
+
     def lookup(
-        self, rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        *keys: str,
+        how: str = "inner",
+        join: Callable[..., DataFrame] = salted_join,
     ) -> DataFrame:
         """Join ``rows``, where these keys are hot, to a ``table`` with few rows per key.
 
@@ -161,11 +169,11 @@ class HotKeys:
         it, which spread rows that are already partitioned by the key.
         """
         if not self.salts:
-            return rows.join(table, list(keys), how)
+            return join(rows, table, keys, None, how)
         types = dict(rows.dtypes)
         others = [name for name in types if name not in keys and types[name] == types[keys[0]]]
         spread = F.hash(F.spark_partition_id(), *map(column_named, others))
-        return salted_join(rows, table, keys, self.split(*keys, by=spread), how)
+        return join(rows, table, keys, self.split(*keys, by=spread), how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

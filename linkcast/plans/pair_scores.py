@@ -1,9 +1,16 @@
 """Jobs that score the candidate pairs against the big graph."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.functions.measures import DEGREE_INDICES, POOLED_SCORES, contact_weight
+from linkcast.functions.measures import (
+    DEGREE_INDICES,
+    POOLED_SCORES,
+    PUBLISHED_SCORES,
+    contact_weight,
+)
 from linkcast.functions.pairs import ENDS, each_end
 from linkcast.operators import scoring
 from linkcast.operators.refined_scores import (
@@ -13,9 +20,14 @@ from linkcast.operators.refined_scores import (
     weighted_scores,
 )
 from linkcast.operators.scoring import common_neighbors, score_pairs
-from linkcast.plans.inputs import added_links, graph_and_pairs
+from linkcast.operators.table_functions import register_table_functions
+from linkcast.plans.inputs import added_links, big_graph, graph_and_pairs
 from linkcast.plans.sql_parts import SCORED_DISTINCT_PAIRS, SCORED_PAIRS
-from linkcast.sources.tables import read_table
+from linkcast.sources.scratch import scratch_path
+from linkcast.sources.tables import fingerprint, read_table
+from linkcast.stores.stored_graph import StoredGraph
+
+_SEVEN_SCORES = (*POOLED_SCORES, *PUBLISHED_SCORES)
 
 
 def common_neighbor_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +224,33 @@ FROM scored LEFT JOIN three_steps USING (src, dst)"""
 def _scored(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     graph, pairs = graph_and_pairs(spark, data_dir)
     return score_pairs(graph, pairs.select(*ENDS), measures)
+
+
+def score_on_stored_graph(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Seven scores of every candidate pair, against a bucketed graph that is never shuffled.
+
+    The first run lays the graph out in ``folder``. Later runs only bring their pairs to it.
+    """
+    graph, pairs = graph_and_pairs(spark, data_dir)
+    source = f"bucketed-{fingerprint(spark, data_dir, 'graph_edges')}"
+    stored = StoredGraph.save(graph, folder or scratch_path(spark, "stored-graph"), source)
+    return score_pairs(stored, pairs.select("batch_id", *ENDS), _SEVEN_SCORES)
+
+
+SCORE_ON_STORED_GRAPH_SQL = f"""
+WITH {SCORED_PAIRS} SELECT batch_id, src, dst, {", ".join(_SEVEN_SCORES)} FROM scored"""
+
+
+def score_with_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven scores of every candidate pair, as a SQL caller gets them from ``link_scores``."""
+    prefix = f"job_{uuid4().hex}_"
+    register_table_functions(big_graph(spark, data_dir), _SEVEN_SCORES, prefix)
+    return spark.sql(
+        f"SELECT batch_id, src, dst, s.* FROM {{pairs}}, LATERAL {prefix}link_scores(src, dst) s",
+        pairs=read_table(spark, data_dir, "candidate_pairs"),
+    )
+
+
+SCORE_WITH_TABLE_FUNCTION_SQL = SCORE_ON_STORED_GRAPH_SQL

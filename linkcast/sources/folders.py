@@ -32,13 +32,17 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 
     A stopped run therefore never leaves half a table, and an existing table is never replaced.
     """
-    spark = rows.sparkSession
+    draft = draft_for(rows.sparkSession, path)
+    rows.write.partitionBy(*partition_by).parquet(draft)
+    rename(rows.sparkSession, draft, path)
+
+
+def draft_for(spark: SparkSession, path: str) -> str:
+    """An unused, hidden name beside ``path``, which must not exist yet."""
     files, target = locate(spark, path)
     if files.exists(target):
         raise FileExistsError(path)
-    draft = f"{files.makeQualified(target).getParent().toString()}/_draft-{uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(draft)
-    rename(spark, draft, path)
+    return f"{files.makeQualified(target).getParent().toString()}/_draft-{uuid4().hex}"
 
 
 def publish_missing(folder: str, source: str, **tables: DataFrame) -> None:
