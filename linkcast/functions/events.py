@@ -50,3 +50,8 @@ def micros(timestamp: str) -> Column:
 def from_micros(count: str) -> Column:
     """The inverse of :func:`micros`."""
     return F.expr(f"{_EPOCH} + {count} * INTERVAL '0.000001' SECOND")
+
+
+def week_of(count: str) -> Column:
+    """The number of the first day of the week in which so many microseconds since 1970 end."""
+    return F.expr(f"({count} - pmod({count}, {WEEK_MICROS})) DIV {DAY_MICROS}")

@@ -57,10 +57,12 @@ def running_totals(
     totals: Mapping[str, Callable[[str], Column]],
     order: Order,
     group: Sequence[str] = (),
+    up_to: int = 0,
 ) -> DataFrame:
     """Add ``running_<column>`` over each group's rows up to and including the current one.
 
     ``totals`` maps columns to aggregates that can be taken in parts: ``sum``, ``min`` or ``max``.
+    With ``up_to=-1`` they stop at the row before.
     """
     ranged = _sort_into_ranges(rows, order, group)
     subtotals = ranged.groupBy(*group, "_range").agg(
@@ -72,7 +74,7 @@ def running_totals(
     so_far = (
         Window.partitionBy(*group, "_range")
         .orderBy(F.asc_nulls_first("_place"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, up_to)
     )
     running = {f"running_{name}": combine(name).over(so_far) for name, combine in totals.items()}
     return (
@@ -84,6 +86,25 @@ def running_totals(
     )
 
 
+def running_in_groups(
+    rows: DataFrame,
+    totals: Mapping[str, Callable[[str], Column]],
+    order: Order,
+    group: str,
+    hot: HotKeys,
+    up_to: int = 0,
+) -> DataFrame:
+    """:func:`running_totals`, by ranges for the ``hot`` groups and by a window for all others."""
+    so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, up_to)
+    running = {f"running_{name}": combine(name).over(so_far) for name, combine in totals.items()}
+    split = hot.split(group)
+    if split is None:
+        return rows.withColumns(running)
+    rows = materialize(rows)
+    large = running_totals(rows.where(split.ways > 1), totals, order, [group], up_to)
+    return rows.where(split.ways == 1).withColumns(running).unionByName(large)
+
+
 def top_rows(
     rows: DataFrame, limit: int, order: Order, group: Sequence[str] = (), name: str = "link_rank"
 ) -> DataFrame:

@@ -17,6 +17,8 @@ from linkcast.plans.sql_parts import (
 )
 from linkcast.sources.scratch import scratch_path
 from linkcast.sources.tables import read_table, stream_table
+from linkcast.streaming.bursts import LinkBursts
+from linkcast.streaming.expiry import LinkExpiry
 from linkcast.streaming.graph_state import DegreeCounts, LinkState
 from linkcast.streaming.ingest import EventIngest
 from linkcast.streaming.prediction_hits import PredictionHits
@@ -130,3 +132,51 @@ SELECT request_id, count(DISTINCT dst) AS new_links, min(event_time) AS first_li
 FROM link_requests LEFT JOIN additions ON src = id AND dst <> id
     AND event_time >= requested_at AND event_time < requested_at + INTERVAL 24 HOUR
 GROUP BY request_id"""
+
+
+def stream_link_bursts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each vertex's runs of additions to several targets, with no pause of more than a day."""
+    job = LinkBursts(spark, folder or scratch_path(spark, "bursts"))
+    return job.catch_up(stream_table(spark, data_dir, "link_events"))
+
+
+STREAM_LINK_BURSTS_SQL = f"""
+WITH {CHANGES},
+pauses AS (
+    SELECT *, event_time - INTERVAL 24 HOUR
+        > lag(event_time, 1, event_time) OVER (PARTITION BY src ORDER BY event_time) AS paused
+    FROM additions WHERE src <> dst
+),
+runs AS (SELECT *, sum(paused::INT) OVER (PARTITION BY src ORDER BY event_time) AS run FROM pauses)
+SELECT src AS id, min(event_time) AS started_at, max(event_time) AS ended_at,
+    count(*) AS additions, count(DISTINCT dst) AS targets
+FROM runs GROUP BY src, run HAVING targets >= 2"""
+
+
+def stream_link_expiry(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """When each edge was valid, if it expires after 14 days without being added again."""
+    job = LinkExpiry(spark, folder or scratch_path(spark, "expiry"))
+    return job.catch_up(stream_table(spark, data_dir, "link_events"))
+
+
+STREAM_LINK_EXPIRY_SQL = f"""
+WITH {CHANGES},
+placed AS (
+    SELECT *, coalesce(lag(kind) OVER edge = 'add'
+        AND event_time < lag(event_time) OVER edge + INTERVAL 336 HOUR, false) AS finds_open
+    FROM changes WINDOW edge AS (PARTITION BY src, dst ORDER BY event_time, event_id)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (NOT finds_open)
+        OVER (PARTITION BY src, dst ORDER BY event_time, event_id) AS period
+    FROM placed WHERE kind = 'add' OR finds_open
+),
+periods AS (
+    SELECT max(event_id) FILTER (NOT finds_open) AS opened_by, src, dst,
+        min(event_time) AS valid_from, max(event_time) FILTER (kind = 'remove') AS removed_at,
+        max(event_time) + INTERVAL 336 HOUR AS due, count(*) FILTER (kind = 'add') AS additions
+    FROM numbered GROUP BY src, dst, period
+)
+SELECT opened_by, src, dst, valid_from, coalesce(removed_at, if(due <= now, due, NULL)) AS valid_to,
+    if(removed_at IS NULL, if(due <= now, 'expired', 'open'), 'removed') AS status, additions
+FROM periods, (SELECT max(event_time) AS now FROM changes)"""

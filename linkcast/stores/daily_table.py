@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 
 from linkcast.sources.folders import entries, exists, publish, rename
 
+DAY_FOLDERS = 1024
+
 
 class DailyTable:
     """Rows in the partitions ``<folder>/day=<day>/batch=<number>``.
 
-    The day comes first, so reading some days opens no file or folder of any other.
+    The day comes first, so reading some days opens no other folder. Days that lie a multiple of
+    :data:`DAY_FOLDERS` apart share a folder, so stray timestamps cannot make any number of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark, self._folder, self._schema = spark, folder, schema
 
     def append(self, rows: DataFrame, number: int) -> list[int]:
-        """Store the rows that have a ``day``, and return their days.
+        """Store the rows that have a ``day``, and return their :func:`days_of`.
 
         Each day of a batch appears whole. A replayed batch adds only the days that it lacks.
         """
-        days = [row.day for row in rows.select("day").dropna().distinct().collect()]
+        days, rows = days_of(rows), rows.withColumn("day", F.pmod("day", DAY_FOLDERS))
         places = {day: f"{self._folder}/day={day}/batch={number}" for day in days}
         if missing := [day for day, place in places.items() if not exists(self._spark, place)]:
             arrivals = f"{self._folder}/_arrivals/{uuid4().hex}"
@@ -33,7 +36,14 @@ class DailyTable:
         return days
 
     def read(self, days: Iterable[int]) -> DataFrame:
-        """The rows of these days."""
-        stored = {f"day={day}" for day in days}.intersection(entries(self._spark, self._folder))
+        """The rows of these days, and of those that share their folders."""
+        wanted = {f"day={day % DAY_FOLDERS}" for day in days}
+        stored = wanted.intersection(entries(self._spark, self._folder))
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self._folder}/{name}" for name in stored))
+
+
+def days_of(rows: DataFrame) -> list[int]:
+    """The values of ``day``, each as the first day of its folder, so that they are few."""
+    folders = rows.select(F.pmod("day", DAY_FOLDERS).alias("day")).dropna().distinct()
+    return [row.day for row in folders.collect()]

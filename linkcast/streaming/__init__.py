@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current from the link feed.
 
-The feed promises no bound on how late an event or its copy arrives, so no job sets a watermark and
-none drops a late row. Their state grows with the feed; on a cluster, keep it in RocksDB.
+The feed promises no bound on how late an event or its copy arrives, so no job drops a late row.
+Watermarks only bound the state: what arrives behind one is settled against stored tables.
 """

@@ -5,51 +5,49 @@ from pyspark.sql import functions as F
 
 from linkcast.functions.events import is_change
 from linkcast.functions.pairs import ENDS, has_both_ends, smaller_first
-from linkcast.operators.frames import stack, total
-from linkcast.operators.ordering import top_rows
+from linkcast.operators.frames import total
+from linkcast.operators.neighborhoods import both_ways
 from linkcast.stores.batch_table import BatchTable
-from linkcast.streaming.job import StreamJob, first_copies
+from linkcast.streaming.deliveries import EventJob, is_first_seen, with_delivery_counts
+from linkcast.streaming.job import StreamJob
 
 _DEGREES = ("out_degree", "in_degree", "neighbor_count")
 
 
-class LinkState(StreamJob):
+class LinkState(EventJob):
     """Whether each edge is ``active``, since when, and how often it was added and removed."""
 
-    output_mode = "update"
     _SCHEMA = (
         "src string, dst string, additions bigint, removals bigint,"
-        " active boolean, changed_at timestamp_ntz"
+        " latest struct<event_time: timestamp_ntz, event_id: bigint, kind: string>"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = BatchTable(spark, f"{folder}/links", self._SCHEMA, merge=_most_changes)
-
-    def transform(self, events: DataFrame) -> DataFrame:
-        return (
-            first_copies(events.where(is_change()), "event_id")
-            .groupBy(*ENDS)
-            .agg(
-                F.expr("count_if(kind = 'add') AS additions"),
-                F.expr("count_if(kind = 'remove') AS removals"),
-                F.expr("max(struct(event_time, event_id, kind)) AS latest"),
-            )
-            .selectExpr("*", "latest.kind = 'add' AS active", "latest.event_time AS changed_at")
-            .drop("latest")
-        )
+        self._table = BatchTable(spark, f"{folder}/links", self._SCHEMA, merge=_per_edge)
+
+    def select(self, events: DataFrame) -> DataFrame:
+        return events.where(is_change()).drop("relationship")
 
     def store(self, rows: DataFrame, number: int) -> None:
-        self._table.append(rows, number)
+        changes = rows.selectExpr(
+            *ENDS,
+            "int(kind = 'add') AS additions",
+            "int(kind = 'remove') AS removals",
+            "struct(event_time, event_id, kind) AS latest",
+        )
+        self._table.append(_per_edge(changes), number)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        latest = "latest.kind = 'add' AS active", "latest.event_time AS changed_at"
+        return self._table.read().selectExpr("* EXCEPT (latest)", *latest)
 
 
 class DegreeCounts(StreamJob):
     """Each vertex's ``out_degree``, ``in_degree`` and ``neighbor_count`` in a stream of edges.
 
-    The state has one small entry per link and per vertex, so a hub's neighbours never lie together.
+    The state has one small entry per link, so a hub's neighbours never lie together. Edges carry no
+    time, so nothing can be evicted from it.
     """
 
     output_mode = "update"
@@ -57,29 +55,26 @@ class DegreeCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = BatchTable(spark, f"{folder}/degrees", self._SCHEMA, merge=_highest_counts)
+        self._table = BatchTable(spark, f"{folder}/degrees", self._SCHEMA, merge=_per_vertex)
 
     def transform(self, edges: DataFrame) -> DataFrame:
-        edges = edges.where(has_both_ends())
-        ends = edges.selectExpr("stack(2, src, 1L, 0L, dst, 0L, 1L) AS (id, out_degree, in_degree)")
-        new_links = first_copies(edges.select(*smaller_first()), *ENDS)
-        new_neighbors = new_links.selectExpr(
-            "explode(array_distinct(array(src, dst))) AS id", "1L AS neighbor_count"
-        )
-        return stack(ends, new_neighbors).groupBy("id").agg(*map(total, _DEGREES))
+        directions = F.expr("int(src <= dst) AS forward"), F.expr("int(src >= dst) AS backward")
+        links = edges.where(has_both_ends()).select(*directions, *smaller_first())
+        return with_delivery_counts(links, *ENDS)
 
     def store(self, rows: DataFrame, number: int) -> None:
-        self._table.append(rows, number)
+        links = rows.groupBy(*ENDS).agg(total("forward"), total("backward"), is_first_seen())
+        gains = both_ways(links).selectExpr("id", "outgoing", "incoming", "int(is_first)")
+        self._table.append(_per_vertex(gains.toDF("id", *_DEGREES)), number)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
-def _most_changes(states: DataFrame) -> DataFrame:
-    """An edge's counts only rise, so its newest state is the one with the most changes."""
-    newest_first = [F.expr("additions + removals").desc()]
-    return top_rows(states, 1, newest_first, ENDS, name="age").drop("age")
+def _per_edge(changes: DataFrame) -> DataFrame:
+    latest = F.max("latest").alias("latest")
+    return changes.groupBy(*ENDS).agg(total("additions"), total("removals"), latest)
 
 
-def _highest_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("id").agg(*(F.max(name).alias(name) for name in _DEGREES))
+def _per_vertex(gains: DataFrame) -> DataFrame:
+    return gains.groupBy("id").agg(*map(total, _DEGREES))

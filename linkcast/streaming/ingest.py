@@ -7,12 +7,12 @@ from linkcast.functions.events import event_status, is_late
 from linkcast.operators.frames import stack
 from linkcast.sources.tables import STREAM_SCHEMAS
 from linkcast.stores.batch_table import BatchTable
-from linkcast.streaming.job import StreamJob, first_copies
+from linkcast.streaming.deliveries import EventJob
 
 _SCHEMA = f"{STREAM_SCHEMAS['link_events']}, status string, is_late boolean"
 
 
-class EventIngest(StreamJob):
+class EventIngest(EventJob):
     """Stores each event once: usable ones in ``accepted`` by day, the others in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -22,9 +22,8 @@ class EventIngest(StreamJob):
         )
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", _SCHEMA)
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        once = first_copies(events, "event_id")
-        return once.withColumns({"status": event_status(), "is_late": is_late()})
+    def select(self, events: DataFrame) -> DataFrame:
+        return events.withColumns({"status": event_status(), "is_late": is_late()})
 
     def store(self, rows: DataFrame, number: int) -> None:
         usable = rows.where("status = 'accepted'").withColumn("event_day", F.to_date("event_time"))

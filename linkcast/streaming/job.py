@@ -1,9 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -35,6 +33,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result for everything that has arrived so far."""
 
+    def receive(self, rows: DataFrame, number: int) -> None:
+        """Take a micro-batch. By default all of it goes to :meth:`store`."""
+        self.store(rows, number)
+
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The query, ready for the caller to choose a trigger and start it."""
         return (
@@ -52,19 +54,4 @@ class StreamJob(ABC):
     def _handle(self, rows: DataFrame, number: int) -> None:
         # State is saved only if the micro-batch is computed in full, also when it is a replay.
         with short_lived_scratch(self.spark):
-            self.store(materialize(rows, reader=self.spark), number)
-
-
-def first_copies(stream: DataFrame, *key: str) -> DataFrame:
-    """Each row once, given that rows with an equal ``key`` are copies.
-
-    Spark sends all copies to the one task that remembers their key, so they are thinned out first
-    where they are read.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+            self.receive(materialize(rows, reader=self.spark), number)

@@ -10,14 +10,14 @@ from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.scoring import SharedNeighbors
 from linkcast.operators.skew import HotKeys
 from linkcast.stores.batch_table import BatchTable
-from linkcast.streaming.job import StreamJob, first_copies
+from linkcast.streaming.deliveries import EventJob
 
 # A micro-batch within both bounds is scored without shuffling the graph.
 _SMALL_ROWS = 1_000_000
 _SMALL_SHARE = 0.01
 
 
-class PredictionHits(StreamJob):
+class PredictionHits(EventJob):
     """Per day, the additions that ``graph`` had ``known``, ``foreseen`` or left ``unforeseen``."""
 
     _SCHEMA = "event_day date, additions bigint, known bigint, foreseen bigint, cn_sum bigint"
@@ -27,9 +27,10 @@ class PredictionHits(StreamJob):
         self._graph = graph.prepare()
         self._table = BatchTable(self.spark, f"{folder}/daily", self._SCHEMA, merge=_per_day)
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        additions = first_copies(events.where(is_addition() & ends_differ()), "event_id")
-        return additions.select(F.to_date("event_time").alias("event_day"), *smaller_first())
+    def select(self, events: DataFrame) -> DataFrame:
+        return events.where(is_addition() & ends_differ()).select(
+            "event_id", "logged_at", F.to_date("event_time").alias("event_day"), *smaller_first()
+        )
 
     def store(self, rows: DataFrame, number: int) -> None:
         pairs = rows.groupBy("event_day", *ENDS).agg(F.count("*").alias("additions"))

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.functions.events import DAY_MICROS, WEEK_MICROS, is_addition, micros
+from linkcast.functions.events import WEEK_MICROS, is_addition, micros, week_of
 from linkcast.functions.pairs import ENDS, ends_differ
 from linkcast.operators.skew import HotKeys, among, tiled_join
 from linkcast.stores.batch_table import BatchTable
 from linkcast.stores.daily_table import DailyTable
-from linkcast.streaming.job import StreamJob, first_copies
+from linkcast.streaming.deliveries import EventJob
 
 _NEARBY_WEEKS = (-7, 0, 7)
-# The first day of the week in which the time ``at`` lies.
-_WEEK = f"(at - pmod(at, {WEEK_MICROS})) DIV {DAY_MICROS}"
 
 
-class ReciprocatedLinks(StreamJob):
+class ReciprocatedLinks(EventJob):
     """Every two additions of which the second reverses the first within a week.
 
     Additions are stored under the first day of their week. Each micro-batch is joined to the
@@ -33,14 +31,12 @@ class ReciprocatedLinks(StreamJob):
         self._additions = DailyTable(spark, f"{folder}/additions", self._ADDITIONS)
         self._pairs = BatchTable(spark, f"{folder}/reciprocated", self._PAIRS)
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        delivered = events.where(is_addition() & ends_differ()).select(
-            "event_id", *ENDS, micros("event_time").alias("at")
-        )
-        return first_copies(delivered, "event_id")
+    def select(self, events: DataFrame) -> DataFrame:
+        additions = events.where(is_addition() & ends_differ())
+        return additions.select("event_id", "logged_at", *ENDS, micros("event_time").alias("at"))
 
     def store(self, rows: DataFrame, number: int) -> None:
-        stamps = {"day": F.expr(_WEEK), "arrival": F.lit(number).cast("long")}
+        stamps = {"day": week_of("at"), "arrival": F.lit(number).cast("long")}
         weeks = self._additions.append(rows.withColumns(stamps), number)
         nearby = self._additions.read(week + step for week in weeks for step in _NEARBY_WEEKS)
         known = among(rows.selectExpr("dst AS id"), "src")(nearby)
@@ -52,11 +48,11 @@ class ReciprocatedLinks(StreamJob):
 
 def _new_pairs(new: DataFrame, known: DataFrame, number: int) -> DataFrame:
     """The pairs that the ``new`` additions complete. They are among the ``known`` ones too."""
-    weeks = F.array(*(F.expr(_WEEK) + step for step in _NEARBY_WEEKS))
+    weeks = F.array(*(week_of("at") + step for step in _NEARBY_WEEKS))
     own = new.selectExpr("(src, dst) AS edge", "event_id", "at")
-    reverse = known.selectExpr(
+    reverse = known.withColumn("week", week_of("at")).selectExpr(
         "(dst AS src, src AS dst) AS edge",
-        f"{_WEEK} AS week",
+        "week",
         "event_id AS other_id",
         "at AS other_at",
         "arrival",

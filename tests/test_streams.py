@@ -24,6 +24,8 @@ STREAMED_TABLES = {
     streams.stream_prediction_hits: ["link_events"],
     streams.stream_reciprocated_links: ["link_events"],
     streams.stream_request_outcomes: ["link_requests", "link_events"],
+    streams.stream_link_bursts: ["link_events"],
+    streams.stream_link_expiry: ["link_events"],
 }
 
 
