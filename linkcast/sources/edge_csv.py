@@ -14,11 +14,12 @@ header; it then counts as one file.
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.operators.skew import Split, fits_broadcast, salted_join
 from linkcast.sources.scratch import materialize
+from linkcast.sources.text_files import TextFiles
 
 EDGE_COLUMNS = ("src", "dst", "count")
 MOST_ATTRIBUTE_COLUMNS = 1000
@@ -26,7 +27,6 @@ MOST_ATTRIBUTE_COLUMNS = 1000
 _DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 _FILES_NAMED_IN_ERROR = 5
 _BYTES_PER_RECORD = 32
-_ONLY_CONTROL_CHARACTERS = r"\A *+[\x00-\x20]++\z"
 
 
 class EdgeFiles:
@@ -34,15 +34,16 @@ class EdgeFiles:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
-        self._headers = materialize(self._read_headers())
+        self._files = TextFiles(spark, path)
+        self._headers = materialize(self._files.headers())
 
     def records(self) -> DataFrame:
         """``src, dst, count, file_name`` by position, repeats and null ends included."""
         names = F.from_csv(F.lower("header"), _schema(2), _DIALECT)
         first, second = F.trim(names["field0"]), F.trim(names["field1"])
         is_valid = first.eqNullSafe("src") & second.eqNullSafe("dst")
-        _refuse(self._headers.where(~is_valid), "the header must start with src,dst")
+        reason = "unless fields are matched with by_name=True, the header must start with src,dst"
+        _refuse(self._headers.where(~is_valid), reason)
         fields = (F.col("fields")[at].alias(name) for at, name in enumerate(EDGE_COLUMNS))
         return self._fields(len(EDGE_COLUMNS)).select(*fields, _file_name())
 
@@ -106,26 +107,10 @@ class EdgeFiles:
 
     def _fields(self, width: int) -> DataFrame:
         """``fields, file_path, file_size`` with the first ``width`` fields of every record."""
-        file = ("_metadata.file_path", "_metadata.file_size")
-        parser = self._reader().schema(_schema(width)).options(header=True, **_DIALECT)
-        rows = parser.csv(self._path).select(F.array("*").alias("fields"), *file)
-        # The CSV reader takes a line of tabs or other control characters for a blank one.
-        lines = self._reader().text(self._path)
-        skipped = lines.where(F.col("value").rlike(_ONLY_CONTROL_CHARACTERS))
-        return rows.union(skipped.select(F.array("value", *[F.lit(None)] * (width - 1)), *file))
-
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.option("recursiveFileLookup", True)
-
-    def _read_headers(self) -> DataFrame:
-        file = ("file_path", "file_size", "file_modification_time")
-        lines = (
-            self._reader()
-            .text(self._path)
-            .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-            .select("value", "_metadata.*", F.monotonically_increasing_id().alias("place"))
-        )
-        return lines.groupBy(*file).agg(F.min_by("value", "place").alias("header"))
+        # Behind a generator a line is parsed once, and not again for each filter on its fields.
+        parsed = F.explode(F.array(F.from_csv("line", _schema(width), _DIALECT)))
+        rows = self._files.bodies().withColumn("parsed", parsed)
+        return rows.select(F.array("parsed.*").alias("fields"), "file_path", "file_size")
 
 
 def read_edge_csv(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:

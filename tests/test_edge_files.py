@@ -11,7 +11,7 @@ from linkcast.plans import edge_files
 from linkcast.settings import BROADCAST_ROWS
 from linkcast.sources.folders import publish
 from tests.support.graphs import SIMPLE
-from tests.support.plans import changed_settings
+from tests.support.plans import changed_settings, plan_of
 from tests.support.tables import assert_same_rows, rows_of
 
 # Made up for the test, with deliberately ragged and blank lines.
@@ -66,7 +66,7 @@ def test_every_value_is_read_as_written(spark, folder):
 @pytest.mark.parametrize("header", ["from,to,count", "dst,src", "src", "1,2,3"])
 def test_a_file_with_a_wrong_header_is_named(spark, folder, header):
     (folder / "wrong.csv").write_text(f"{header}\nsrc,dst\n")
-    with pytest.raises(ValueError, match="wrong.csv"):
+    with pytest.raises(ValueError, match="by_name=True.*wrong.csv"):
         lc.read_edge_csv(spark, str(folder))
 
 
@@ -77,6 +77,29 @@ def test_a_line_of_tabs_is_a_rejected_record(spark, tmp_path):
     assert sorted(pq.read_table(tmp_path / "out/rejected")["src"].to_pylist()) == ["\t", " \t "]
 
 
+@pytest.mark.parametrize("by_name", [False, True])
+def test_records_come_from_one_scan_however_the_files_are_split(spark, folder, by_name):
+    lines = [f"{at},{at + 1},1" if at % 50 else "src,dst,count" for at in range(1000)]
+    (folder / "long.csv").write_text("\n".join(lines))
+    expected = [*EDGES, *REJECTED, *(tuple(line.split(",")) for line in lines[1:])]
+    packings = {"maxPartitionBytes": 997}, {"openCostInBytes": 0, "maxPartitionNum": 1}
+    for packing in packings:
+        with changed_settings(spark, {f"spark.sql.files.{key}": n for key, n in packing.items()}):
+            edges = lc.read_edge_csv(spark, str(folder), by_name).where("src IS DISTINCT FROM '?'")
+            assert_same_rows(edges.select("src", "dst"), [row[:2] for row in expected])
+            assert edges.sparkSession is spark
+            assert plan_of(edges).count("FileScan text") == 1 and "Arrow" not in plan_of(edges)
+
+
+def test_only_the_head_of_a_large_file_is_read_for_its_header(spark, tmp_path):
+    # The archive is deliberately cut short, so reading it to its end fails.
+    text = "src,dst\n" + f"a,{'b' * 30}\n" * 400_000
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(text.encode(), compresslevel=0)[:-1000])
+    edges = lc.read_edge_csv(spark, str(tmp_path))
+    with pytest.raises(Exception, match="cut.csv.gz"):
+        edges.where("src = 'z'").first()
+
+
 def test_fields_can_be_matched_by_name(spark, named_folder, tmp_path):
     edges = lc.read_edge_csv(spark, str(named_folder), by_name=True)
     assert edges.columns == ["src", "dst", "count", " a.b, c", "relationship"]
