@@ -1,16 +1,20 @@
-"""Jobs that check the scores against the links that formed later."""
+"""Jobs that check the scores against links that formed later or were hidden."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkcast.functions.measures import POOLED_SCORES, PUBLISHED_SCORES
-from linkcast.functions.pairs import ends_differ
+from linkcast.functions.pairs import ENDS, ends_differ
 from linkcast.operators import evaluation
+from linkcast.operators.holdout import split_links
 from linkcast.operators.neighborhoods import canonical_pairs
+from linkcast.operators.ordering import number_rows
 from linkcast.operators.refined_scores import shared_at_link_time
 from linkcast.operators.scoring import score_pairs
 from linkcast.plans.inputs import added_links, big_graph, graph_and_pairs
 from linkcast.plans.sql_parts import CHANGES, GRAPH, LOOP_FREE_GRAPH, candidates_of, scores_of
-from linkcast.sources.tables import read_table
+from linkcast.sources.folders import publish_missing
+from linkcast.sources.scratch import materialize, scratch_path
+from linkcast.sources.tables import fingerprint, read_table
 
 _UNORDERED = """
 unordered AS (
@@ -145,3 +149,24 @@ SELECT formed.*,
     count(*) FILTER (a.since < linked_at AND b.since < linked_at) AS cn_at_link
 FROM formed JOIN history a ON a.id = src LEFT JOIN history b ON b.id = dst AND b.nbr = a.nbr
 GROUP BY ALL"""
+
+
+def holdout_link_split(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Hide a tenth of the links without splitting a component, and draw as many unlinked pairs.
+
+    ``folder`` becomes a data folder, on which jobs such as :func:`evaluate_measures` run as they
+    are. Its ``graph_edges`` are the observed links, and its ``labeled_pairs`` the others.
+    """
+    folder = folder or scratch_path(spark, "holdout")
+    source = f"holdout-{fingerprint(spark, data_dir, 'graph_edges')}"
+    roles = materialize(split_links(read_table(spark, data_dir, "graph_edges")))
+    observed, held_out = roles.where("role = 'observed'"), roles.where("role != 'observed'")
+    labelled = number_rows(held_out, "pair_id", ENDS, start=0).selectExpr(
+        "pair_id", *ENDS, "int(role = 'hidden') AS label", "pmod(hash(src, dst), 5) AS fold"
+    )
+    tables = {
+        "graph_edges.parquet": observed.selectExpr(*ENDS, "string(NULL) AS count"),
+        "labeled_pairs.parquet": labelled,
+    }
+    publish_missing(folder, source, **tables)
+    return roles

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from linkcast.plans import graph_tables, maintenance
+from linkcast.plans import evaluation, graph_tables, maintenance, pair_scores
 from linkcast.sources import folders
 from tests.support.tables import assert_same_rows, rows_of, side_by_side
 
@@ -16,6 +16,8 @@ STOPS = {
     graph_tables.build_graph: "edges",
     graph_tables.indexed_graph: "edges",
     graph_tables.merge_vertex_aliases: "edges",
+    pair_scores.score_on_stored_graph: "adjacency",
+    evaluation.holdout_link_split: "labeled_pairs.parquet",
 }
 
 
