@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("--edges", required=True, help="a CSV edge list, or a folder of them")
+    files.add_argument("--edges", required=True, help="an edge list, or a folder of them")
     files.add_argument("--output", required=True, help="the folder to write to")
     reading = argparse.ArgumentParser(add_help=False, parents=[files])
     reading.add_argument("--by-name", action="store_true", help="match fields by header name")
@@ -50,7 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     index = commands.add_parser("index", parents=[reading], help="store a graph with numeric ids")
     index.set_defaults(run=_index)
     graph = commands.add_parser("graph", parents=[files], help="store a graph with all attributes")
+    graph.add_argument("--json", action="store_true", help="the files hold JSON lines")
     graph.set_defaults(run=_graph)
+    match = commands.add_parser("reconcile", parents=[reading], help="match files with a table")
+    match.add_argument("--table", required=True, help="the stored edge list, as Parquet")
+    match.set_defaults(run=_reconcile)
 
     commands.add_parser("jobs", help="list the jobs that 'run' knows")
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
@@ -81,7 +85,15 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _graph(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return edge_files.load_property_graph(spark, options.edges, options.output).edges
+    load = edge_files.load_json_graph if options.json else edge_files.load_property_graph
+    return load(spark, options.edges, options.output).edges
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    report = edge_files.reconcile_edge_files(
+        spark, options.edges, options.table, options.output, options.by_name
+    )
+    return report.groupBy("status").count().orderBy("status")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

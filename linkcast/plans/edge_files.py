@@ -1,4 +1,4 @@
-"""Jobs that start from a folder of CSV edge lists and write tables to an output folder.
+"""Jobs that start from a folder of edge lists and write tables to an output folder.
 
 With ``by_name`` a job matches fields by each file's header instead of by position, and carries the
 other named fields along as columns.
@@ -7,6 +7,7 @@ other named fields along as columns.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkcast.functions.measures import POOLED_SCORES, as_measure
 from linkcast.functions.pairs import ENDS, each_end, has_both_ends, smaller_first
@@ -14,11 +15,14 @@ from linkcast.operators.focus import score_non_neighbors
 from linkcast.operators.frames import report_lines, stack, total
 from linkcast.operators.graph import PropertyGraph, endpoint_vertices
 from linkcast.operators.indexing import indexed_graph, vertex_index
+from linkcast.operators.multisets import Reconciliation
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.scoring import fill_null_scores
-from linkcast.sources.edge_csv import EdgeFiles, read_edge_csv, read_records
+from linkcast.sources.edge_csv import EDGE_COLUMNS, EdgeFiles, read_edge_csv, read_records
+from linkcast.sources.edge_json import read_edge_json
 from linkcast.sources.folders import exists, publish, publish_missing
 from linkcast.sources.scratch import materialize
+from linkcast.sources.tables import files_fingerprint
 
 _log = logging.getLogger(__name__)
 
@@ -68,6 +72,42 @@ def load_property_graph(spark: SparkSession, folder: str, output: str) -> Proper
     return PropertyGraph.load(spark, output)
 
 
+def load_json_graph(spark: SparkSession, folder: str, output: str) -> PropertyGraph:
+    """Store one graph from files of JSON lines, each edge with typed ``attributes``.
+
+    Lines that lack an end are listed in a third table, ``rejected``. A rerun writes only the tables
+    that are still missing.
+    """
+    line = F.when(~has_both_ends(), F.col("line"))
+    records = materialize(read_edge_json(spark, folder).withColumn("line", line))
+    edges = records.where(has_both_ends()).drop("line")
+    publish_missing(
+        output,
+        f"json-{files_fingerprint(spark, folder)}",
+        edges=edges,
+        vertices=endpoint_vertices(edges),
+        rejected=records.where(~has_both_ends()).select("file_name", "line"),
+    )
+    return PropertyGraph.load(spark, output)
+
+
+def reconcile_edge_files(
+    spark: SparkSession, folder: str, table: str, output: str, by_name: bool = False
+) -> DataFrame:
+    """Match a crawl's edges one to one with those of a Parquet ``table``, and report on each pair.
+
+    Edges need both ends, and match on ``src, dst, count`` as exact text. The rows without a match
+    are stored, repeats included, as ``crawl_only`` and ``stored_only``. A rerun writes only the
+    table that is still missing. For the report, see :meth:`Reconciliation.by_edge`.
+    """
+    files = EdgeFiles(spark, folder)
+    sides = read_records(files, by_name).select("edge.*"), spark.read.parquet(table)
+    both = Reconciliation(*(edges.where(has_both_ends()).select(*EDGE_COLUMNS) for edges in sides))
+    source = f"{_source('reconciled', files, by_name)}-{files_fingerprint(spark, table)}"
+    publish_missing(output, source, crawl_only=both.left_only(), stored_only=both.right_only())
+    return both.by_edge("crawl", "stored")
+
+
 def index_edge_files(
     spark: SparkSession, folder: str, output: str, by_name: bool = False
 ) -> PropertyGraph:

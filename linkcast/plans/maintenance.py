@@ -5,8 +5,10 @@ it works in a new one that lasts as long as the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkcast.functions.events import is_change
+from linkcast.operators.churn import churn_cube
 from linkcast.operators.graph import endpoint_vertices
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.plans.inputs import graph_and_pairs
@@ -87,3 +89,21 @@ WITH earlier AS (
 {CURRENT_EDGES}, {graph_of("current_edges")}, {scores_of("earlier")}
 SELECT src, dst, old_cn, cn AS new_cn, old_jc, jc AS new_jc FROM scored
 WHERE cn <> old_cn OR jc IS DISTINCT FROM old_jc"""
+
+
+def link_churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the graph the feed touches by day, relationship and kind, with every subtotal."""
+    events = read_table(spark, data_dir, "link_events")
+    dated = events.withColumn("event_day", F.to_date("event_time"))
+    return churn_cube(dated, ["event_day", "relationship", "kind"])
+
+
+LINK_CHURN_REPORT_SQL = """
+WITH ends AS (
+    SELECT *, event_time::DATE AS event_day, unnest([src, dst]) AS id
+    FROM link_events WHERE src IS NOT NULL AND dst IS NOT NULL
+)
+SELECT grouping(event_day, relationship, kind)::INT AS totalled, event_day, relationship, kind,
+    count(DISTINCT event_id) AS events, count(DISTINCT (src, dst)) AS edges,
+    count(DISTINCT id) AS vertices
+FROM ends GROUP BY CUBE (event_day, relationship, kind) HAVING count(*) > 0"""

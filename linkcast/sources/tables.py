@@ -21,8 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A short text that changes when a file of these tables is added, removed or rewritten."""
-    paths = [f"{data_dir}/{name}.parquet" for name in names]
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files_fingerprint(spark, *(f"{data_dir}/{name}.parquet" for name in names))
+
+
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """The same for any files or folders."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     stamp = "hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
     return files.selectExpr(stamp).first()[0]
 

@@ -329,6 +329,42 @@ class Answers(Tables):
             is_late = e.time is not None and e.logged_at - e.time > timedelta(hours=1)
             yield e.id, e.src, e.dst, e.time, next(filter(statuses.get, statuses)), is_late
 
+    def link_churn_report(self):
+        groups = defaultdict(list)
+        for e, totalled in product(self.events, range(8)):
+            values = zip((4, 2, 1), (e.time and e.time.date(), e.relationship, e.kind))
+            if None not in (e.src, e.dst):
+                groups[totalled, *(None if totalled & bit else v for bit, v in values)].append(e)
+        for key, events in groups.items():
+            edges = {(e.src, e.dst) for e in events}
+            yield *key, len(events), len(edges), len(set().union(*edges))
+
+    def stream_link_bursts(self):
+        for vertex, additions in grouped((e.src, e) for e in self.additions).items():
+            runs = []
+            for e in additions:
+                if not runs or e.time - runs[-1][-1].time > timedelta(hours=24):
+                    runs.append([])
+                runs[-1].append(e)
+            for run in runs:
+                if (targets := len({e.dst for e in run})) >= 2:
+                    yield vertex, run[0].time, run[-1].time, len(run), targets
+
+    def stream_link_expiry(self):
+        end_of_time = self.changes[-1]._replace(kind="end")
+        for edge, changes in grouped(((e.src, e.dst), e) for e in self.changes).items():
+            adds = []
+            for e in [*changes, end_of_time]:
+                if adds and (due := adds[-1].time + timedelta(hours=336)) <= e.time:
+                    yield adds[0].id, *edge, adds[0].time, due, "expired", len(adds)
+                    adds = []
+                if e.kind == "add":
+                    adds.append(e)
+                elif adds:
+                    ending = (e.time, "removed") if e.kind == "remove" else (None, "open")
+                    yield adds[0].id, *edge, adds[0].time, *ending, len(adds)
+                    adds = []
+
     def stream_link_state(self):
         for edge, changes in grouped(((e.src, e.dst), e) for e in self.changes).items():
             adds = [change.kind == "add" for change in changes]
