@@ -108,14 +108,18 @@ def neighbor_weights(sums: Iterable[str]) -> list[Column]:
     return [F.expr(NEIGHBOR_WEIGHTS[name]).alias(name) for name in sums]
 
 
+def hub_weight(name: str) -> str:
+    """SQL for what the struct ``hub`` adds to a sum."""
+    fields = {field: f"hub.{field}" for field in ("degree", "neighbor_count")}
+    return _substitute(NEIGHBOR_WEIGHTS[name], fields)
+
+
 def hub_sum(name: str, hubs: str, wanted: str) -> str:
     """SQL for what those of the ``hubs`` whose ``via`` is in the array ``wanted`` add to a sum."""
     if name == "cn":
         return f"IF(size({wanted}) = 0, 0L, size(array_intersect({hubs}.via, {wanted})))"
-    fields = {field: f"hub.{field}" for field in ("degree", "neighbor_count")}
-    weight = _substitute(NEIGHBOR_WEIGHTS[name], fields)
     # Inside a lambda, array_contains is many times slower than this.
-    term = f"IF(exists({wanted}, listed -> listed = hub.via), {weight}, 0)"
+    term = f"IF(exists({wanted}, listed -> listed = hub.via), {hub_weight(name)}, 0)"
     zero = "0D" if name in _FRACTIONAL_SUMS else "0L"
     return f"aggregate({hubs}, {zero}, (so_far, hub) -> so_far + {term})"
 

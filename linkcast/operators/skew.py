@@ -114,10 +114,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> HotKeys:
         """Find them in the given columns, taken together. Rough counts from a sample will do."""
-        share = min(1.0, _SAMPLED_PER_SLICE / slice_rows(rows.sparkSession))
-        sample = rows.select(*columns).sample(fraction=share, seed=0)
-        hashes = sample.select(F.explode(F.array(*map(F.xxhash64, columns))).alias("key_hash"))
-        return cls._heaviest(hashes.groupBy("key_hash").agg((F.count("*") / share).alias("count")))
+        return cls._heaviest(rough_counts(rows, *columns))
 
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
@@ -176,6 +173,14 @@ class HotKeys:
         return join(rows, table, keys, self.split(*keys, by=spread), how)
 
 
+def rough_counts(rows: DataFrame, *columns: str) -> DataFrame:
+    """``key_hash, count`` of the values in the columns, from a sample that shows any full slice."""
+    share = min(1.0, _SAMPLED_PER_SLICE / slice_rows(rows.sparkSession))
+    sample = rows.select(*columns).sample(fraction=share, seed=0)
+    hashes = sample.select(F.explode(F.array(*map(F.xxhash64, columns))).alias("key_hash"))
+    return hashes.groupBy("key_hash").agg((F.count("*") / share).alias("count"))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table of narrow rows is small enough to broadcast, by counting them."""
     return table.count() <= broadcast_rows(table.sparkSession)

@@ -1,5 +1,6 @@
 """Graphs whose hubs join a billion pairs. Listing those would take far longer than a test runs."""
 
+import numpy as np
 import pytest
 
 import linkcast as lc
@@ -7,7 +8,7 @@ from linkcast.operators.baskets import Baskets
 from linkcast.operators.estimates import estimate_candidate_counts
 from linkcast.operators.similarity import similar_pairs
 from tests.support.plans import changed_settings, count_walks, record_writes
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, frame
 
 MEMBERS = 50_000
 
@@ -63,6 +64,35 @@ def test_overlapping_hubs_store_and_unfold_rows_in_proportion_to_their_members(s
     assert all(large <= 2.3 * small for small, large in zip(*costs))
 
 
+@pytest.mark.parametrize("hubs, members", [(20, 2000), (80, 500)])
+def test_overlapping_hubs_are_not_walked_and_cost_one_cell_per_shared_hub(
+    spark, monkeypatch, hubs, members
+):
+    joins = np.random.default_rng(hubs).random((members, hubs)) < 0.5
+    shared = joins.astype(int) @ joins.T
+    cells = spark.sparkContext.accumulator(0)
+
+    def counting(measure):
+        return lambda cn, **sizes: cells.add(cn.size) or cn
+
+    monkeypatch.setattr("linkcast.operators.hub_queues.on_arrays", counting)
+    edges = frame(spark, (np.argwhere(joins) - [0, hubs]).tolist(), "src bigint, dst bigint")
+    two_hop = lc.TwoHop(lc.Neighborhoods(edges))
+    assert two_hop.walk_count() == (joins.sum(axis=1) ** 2).sum()
+    best = lc.best_links(two_hop, "cn", 10).where("id >= 0")
+    assert 0 < cells.value <= shared.sum()
+
+    np.fill_diagonal(shared, 0)
+    ranked = np.ndenumerate(np.argsort(-shared, kind="stable")[:, :10])
+    assert_same_rows(best, [(u, int(v), int(shared[u, v]), at + 1) for (u, at), v in ranked])
+
+
+def test_a_product_with_very_many_buyers_does_not_pair_them(spark):
+    own = "explode(array(-1, id DIV 2)) AS item"
+    best = lc.recommend_items(spark.range(MEMBERS).selectExpr("id AS user", own), limit=1)
+    assert_same_rows(best.groupBy("item", "paths").count(), [(0, 2, MEMBERS - 2), (1, 2, 2)])
+
+
 def test_sharing_two_hubs_does_not_make_members_worth_comparing(spark):
     similar = similar_pairs(two_hubs_and_two_leaves_each(spark), min_jaccard=0.5, min_shared=2)
     assert_same_rows(similar, [(-2, -1, MEMBERS, 1.0)])
