@@ -7,7 +7,8 @@ The groups that result are those that comparing all pairs in every bucket would
 2. Buckets whose members are still in several groups mostly hold texts that share boilerplate. An
    exact filter on each set's rarest shingles clears the sets that can link to no other group.
 3. What is left is compared block against block, by matrix products inside tasks, which return only
-   enough links to span each group.
+   enough links to span each group. Texts from one template share a bucket in nearly every band,
+   so overlapping buckets are merged first, and such texts meet once.
 
 A node is a distinct set. ``members`` has the columns ``band, node, size``, and ``texts`` has
 ``node, text`` with one text that yields the set.
@@ -30,7 +31,8 @@ from linkcast.settings import shuffle_partitions
 from linkcast.sources.scratch import materialize
 
 _SHINGLES_PER_TASK = 1 << 19
-_COLUMNS_AT_ONCE = 4096
+_COLUMNS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 128
 _LEAST_WEIGHT = 256
 
 
@@ -61,8 +63,9 @@ def group_similar(
     linkable = materialize(_linkable(unsettled.drop("band").distinct(), texts, similarity))
     if linkable.isEmpty():
         return roots
-    remaining = unsettled.join(broadcast_if_small(linkable), "node")
-    links = _block_links(remaining, texts, similarity, block_shingles)
+    remaining = materialize(unsettled.join(broadcast_if_small(linkable), "node"))
+    merged = materialize(_merge_overlapping(remaining, block_shingles))
+    links = _block_links(merged, texts, similarity, block_shingles)
     return find_roots(materialize(links).unionByName(roots))
 
 
@@ -149,6 +152,29 @@ def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return offers.where(similarity.holds(rest, size, partner_size)).select("node").distinct()
 
 
+def _merge_overlapping(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Make one bucket of those that common members connect, where that copies fewer texts."""
+    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
+    copied = (weight.cast("double") * F.ceil(weight / block_shingles)).alias("copied")
+    buckets = materialize(members.groupBy("band").agg(F.min("node").alias("first"), copied))
+    placed = lookup(members, buckets, "band", "node")
+    crowds = find_roots(materialize(placed.selectExpr("node", "first AS root").distinct()))
+
+    def in_crowds(rows: DataFrame, spread_by: str) -> DataFrame:
+        found = lookup(rows, crowds.toDF("first", "crowd"), "first", spread_by, "left")
+        return found.withColumn("crowd", F.coalesce("crowd", "first"))
+
+    placed = materialize(in_crowds(placed, "node"))
+    together = placed.select("crowd", "node", "size").distinct().groupBy("crowd").agg(copied)
+    apart = in_crowds(buckets, "band").groupBy("crowd").agg(F.sum("copied").alias("apart"))
+    merging = together.join(apart, "crowd").selectExpr("crowd", "copied < apart AS merges")
+    return (
+        lookup(placed, materialize(merging), "crowd", "node")
+        .selectExpr("IF(merges, crowd, band) AS band", "node", "size", "root")
+        .distinct()
+    )
+
+
 def _block_links(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
@@ -197,11 +223,16 @@ def _compare_blocks(similarity: Similarity, rows: pa.Table) -> pa.Table:
     counting = np.isin(columns, columns[changes(roots[owners]) & ~fresh])
     owners, columns = owners[counting], np.cumsum(fresh[counting]) - 1
 
-    shared, width = np.zeros((len(left), len(right)), np.int64), columns.max(initial=-1) + 1
+    shared, width = np.zeros((len(left), len(right)), np.int32), columns.max(initial=-1) + 1
     for start in range(0, width, _COLUMNS_AT_ONCE):
         at = slice(*np.searchsorted(columns, [start, start + _COLUMNS_AT_ONCE]))
         holds = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, width - start)), np.float32)
         holds[owners[at], columns[at] - start] = 1
-        shared += (holds[left] @ holds[right].T).astype(np.int64)
-    first, second = np.nonzero(similarity.holds(shared, sizes[left, None], sizes[right]))
-    return unite(roots[left[first]], roots[right[second]])
+        shared += (holds[left] @ holds[right].T).astype(np.int32)
+    nodes = leaders = np.zeros(0, np.int64)
+    for start in range(0, len(left), _ROWS_AT_ONCE):
+        at = slice(start, start + _ROWS_AT_ONCE)
+        one, other = np.nonzero(similarity.holds(shared[at], sizes[left[at], None], sizes[right]))
+        ends = np.append(nodes, roots[left[at][one]]), np.append(leaders, roots[right[other]])
+        nodes, leaders = map(np.asarray, unite(*ends).columns)
+    return unite(nodes, leaders)

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkcast.operators.skew import HotKeys, fits_broadcast, salted_join
+from linkcast.operators.skew import HotKeys, Split, fits_broadcast, rough_counts, salted_join
+from linkcast.settings import slice_rows
+from linkcast.sources.scratch import materialize
 
 # Stands in for the count of a hot key, times the number of slices that it is cut into.
 _HOT_HOLDERS = 1 << 32
+# A template makes every one of its shingles hot. This many take 4 MB to broadcast.
+_MOST_HOT_KEYS = 1 << 18
 
 
 def lookup(
@@ -26,11 +30,18 @@ def with_shared_key(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
 
     Hot keys are dealt out by ``spread_by``. Their number only ranks them, above all others.
     """
-    holders = F.count("*").over(Window.partitionBy(key))
-    if split := HotKeys.of(rows, key).split(key, by=spread_by):
+    spark = rows.sparkSession
+    heavy = rough_counts(rows, key).where(F.col("count") > slice_rows(spark))
+    hot = materialize(heavy.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).toDF("_hash", "_rough"))
+    if hot.isEmpty():
+        counted = rows.withColumn("holders", F.count("*").over(Window.partitionBy(key)))
+    else:
+        marked = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(hot), "_hash", "left")
+        split = Split.sized(spark, F.col("_rough"), by=spread_by)
         in_slice = F.count("*").over(Window.partitionBy(key, split.salt()))
-        holders = F.when(split.ways > 1, split.ways * _HOT_HOLDERS).otherwise(in_slice)
-    return rows.withColumn("holders", holders).where("holders > 1")
+        holders = F.when(F.col("_ways") > 1, F.col("_ways") * _HOT_HOLDERS).otherwise(in_slice)
+        counted = marked.withColumn("_ways", split.ways).withColumn("holders", holders)
+    return counted.where("holders > 1").select(*rows.columns, "holders")
 
 
 def document_key() -> Column:

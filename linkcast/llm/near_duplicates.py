@@ -27,14 +27,14 @@ def find_near_duplicates(
     min_percent: int = 80,
     bands: int = 32,
     band_rows: int = 4,
-    block_shingles: int = 1 << 17,
+    block_shingles: int = 1 << 19,
 ) -> DataFrame:
     """``doc_id, document, n_shingles, component_id, component_size, kept`` for each document.
 
     A document's set holds its distinct runs of ``shingle_words`` words, which are separated by
     ASCII white space and have A-Z lower-cased; fewer words make one shingle. Two documents are
-    linked if they share a band and at least ``min_percent`` of the union of their full sets. With
-    the defaults, a pair right at that bar shares no band about once in twenty million times.
+    linked if they share at least ``min_percent`` of the union of their full sets. With the default
+    bands, a pair right at that bar is missed about once in twenty million times.
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``.
     ``block_shingles`` bounds the sets that a task compares at once.
 

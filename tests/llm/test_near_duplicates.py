@@ -7,8 +7,10 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkcast.llm import bucket_links
+from linkcast.llm.joins import with_shared_key
 from linkcast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from linkcast.llm.superminhash import signatures
 from linkcast.llm.texts import GOLDEN, mix
@@ -105,6 +107,39 @@ def test_shared_boilerplate_is_cleared_without_comparing_blocks(spark, monkeypat
     assert find_near_duplicates(documents(spark, rows)).where("kept").count() == 300
 
 
+@pytest.mark.parametrize("count", [1000, 8000])
+def test_templated_texts_are_copied_a_few_times_and_lose_no_link(
+    spark, default_slices, monkeypatch, count
+):
+    choices = np.random.default_rng(count).choice(3, size=(count, 20), p=[0.5, 0.3, 0.2])
+    texts = (
+        " ".join(f"a{at} b{at} c{at} d{at} x{at}{own} e{at} f{at} g{at} h{at}" for at, own in slots)
+        for slots in map(enumerate, choices)
+    )
+    # Each of the 176 shingles holds at most one slot, and three slots spoil 15: 161 / 191 > 0.8.
+    near = (np.flatnonzero((choices != own).sum(axis=1) <= 3).tolist() for own in choices)
+    links = [(one, other) for one, others in enumerate(near) for other in others]
+    copies, with_texts = [], bucket_links._with_texts
+
+    def counted(needs, *rest):
+        copies.append(needs.count())
+        return with_texts(needs, *rest)
+
+    monkeypatch.setattr(bucket_links, "_with_texts", counted)
+    groups = find_near_duplicates(documents(spark, enumerate(texts)))
+    expected = smallest_reachable(range(count), links)
+    assert_same_rows(groups.select("doc_id", "component_id"), expected.items())
+    assert len(links) > count and len(copies) == 2 and copies[-1] <= 5 * count
+
+
+def test_thousands_of_hot_keys_are_all_split(spark):
+    rows = spark.range(90_000).selectExpr("id DIV 30 AS shingle", "id % 30 AS node")
+    shared = with_shared_key(rows, "shingle", "node").withColumn("task", F.spark_partition_id())
+    tasks = shared.groupBy("shingle").agg(F.count_distinct("task").alias("tasks"), F.count("*"))
+    assert [row[2] for row in tasks.collect()] == [30] * 3000
+    assert tasks.where("tasks > 1").count() > 2700
+
+
 def test_one_row_of_each_group_stays(spark):
     stay = [(1, "repeated row"), (1, "same id"), (2, "named"), (None, "unnamed"), (3, ""), (3, "")]
     go = [(1, "repeated row"), (None, "Named"), (None, "unnamed"), (4, "same ID")]
