@@ -20,6 +20,7 @@ from linkcast.llm.identifiers import STANDARD_DETECTORS, find_identifiers
 from linkcast.llm.joins import lookup
 from linkcast.llm.spans import covered_before, let, matches, replace_spans, running
 from linkcast.operators.skew import HotKeys, tiled_join
+from linkcast.settings import shuffle_partitions
 from linkcast.sources.scratch import materialize, materialize_step
 
 TERM = "term"
@@ -27,11 +28,14 @@ REMOVED = "[REMOVED]"
 STEM_LETTERS = 2
 _LETTER = r"\p{L}\p{M}\p{N}"
 _WORD = f"[{_LETTER}]++"
-_NAME_START = r"\p{Lu}\p{Ll}"
+_GAP = f"[^{_LETTER}]"
 _NUMBERS = ("card", "phone", "account")
 _BYTES_PER_TERM = 8
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
+# Patterns for the first two letters of the words that form pairs.
+Paired = tuple[str, str]
+
 
 def sanitize(
     docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 1, all_pairs: bool = False
@@ -51,7 +55,7 @@ def sanitize(
     add no support. Null and empty texts stay as they are and have no spans. Null ids pass through,
     long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
-    paired = "" if all_pairs else _NAME_START
+    paired = (f"[{_LETTER}]", "") if all_pairs else (r"\p{Lu}", r"\p{Ll}")
     found = docs.select("doc_id", "text", find_identifiers(F.col("text")).alias("found"))
     holders = materialize(
         found.select("doc_id", "text", F.explode(F.array("found")).alias("found"))
@@ -62,6 +66,8 @@ def sanitize(
         docs.sparkSession, lambda: _revealing(docs, holders, max_disclosure, min_support, paired)
     )
     marked = HotKeys.of(holders, "digest").lookup(holders, terms, "digest", how="left")
+    # Rewriting costs far more than its input suggests, so Spark must not merge these tasks.
+    marked = marked.repartition(shuffle_partitions(docs.sparkSession), "row")
     marked = marked.withColumn("spans", _all_spans(paired))
     rewritten = replace_spans(F.col("text"), F.col("spans")).alias("text")
     clean = found.where(F.size("found") == 0).withColumn("spans", F.array().cast(_SPANS))
@@ -69,7 +75,7 @@ def sanitize(
 
 
 def _revealing(
-    docs: DataFrame, holders: DataFrame, max_disclosure: float, min_support: int, paired: str
+    docs: DataFrame, holders: DataFrame, max_disclosure: float, min_support: int, paired: Paired
 ) -> DataFrame:
     """``digest, terms``: what each text must lose."""
     firsts = (F.first(name).alias(name) for name in ("text", "found"))
@@ -121,7 +127,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return named.drop("identifier").distinct()
 
 
-def _all_spans(paired: str) -> Column:
+def _all_spans(paired: Paired) -> Column:
     """The standard identifiers, and the other ones and flagged words that lie inside no span."""
 
     def is_standard(span: Column) -> Column:
@@ -146,14 +152,15 @@ def _all_spans(paired: str) -> Column:
     return let(F.sort_array(longest_first)["span"], outside_identifiers)
 
 
-def _flagged_words(paired: str) -> Column:
+def _flagged_words(paired: Paired) -> Column:
     """A span for every word in ``text`` each time that it is part of one of its ``terms``."""
+    start = "".join(paired)
 
     def in_terms(words: Column) -> Column:
         def with_next(word: Column, at: Column) -> Column:
             both = word, F.get(words, at + 1)
             pair = F.concat_ws(" ", *(own["value"] for own in both))
-            is_term = (both[1]["start"] == word["end"] + 1) & pair.rlike(rf"^{paired}\S*+ {paired}")
+            is_term = (both[1]["start"] == word["end"] + 1) & pair.rlike(rf"^{start}\S*+ {start}")
             alone = word.withField("term", word["value"])
             as_pair = (own.withField("term", pair) for own in both)
             return F.when(is_term, F.array(alone, *as_pair)).otherwise(F.array(alone))
@@ -191,20 +198,23 @@ def _look_up(words: Column, form: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(F.concat(listed_terms, own_terms)), mark)
 
 
-def _terms(text: Column, paired: str) -> Column:
+def _terms(text: Column, paired: Paired) -> Column:
     """The hashes of a text's lower-cased words, of their stems and of its pairs, each once."""
 
     def hashed(words: Column) -> Column:
         stems = F.array_distinct(F.transform(words, lambda word: F.xxhash64(_stem(word))))
         return F.concat(F.transform(words, lambda word: F.xxhash64(word)), stems)
 
-    def hashed_pair(pair: Column) -> Column:
-        return F.xxhash64(F.lower(F.regexp_replace(pair, f"[^{_LETTER}]", " ")))
+    def hashed_pairs(words: Column) -> Column:
+        following = F.slice(words, 2, F.size(words))
+        return F.transform(following, lambda own, at: F.xxhash64(F.concat_ws(" ", words[at], own)))
 
-    member = f"(?={paired})(?<![{_LETTER}]){_WORD}"
-    pairs = F.regexp_extract_all(text, F.lit(f"(?=({member}[^{_LETTER}]{member}))"), 1)
+    # A pattern that starts with a letter, and not with a look around it, is found much faster.
+    word = f"{paired[0]}(?<![{_LETTER}].){paired[1]}[{_LETTER}]*+"
+    chains = F.regexp_extract_all(text, F.lit(f"{word}(?:{_GAP}{word})++"), 0)
+    pairs = F.transform(chains, lambda own: let(F.split(F.lower(own), _GAP), hashed_pairs))
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
-    return F.concat(let(words, hashed), F.array_distinct(F.transform(pairs, hashed_pair)))
+    return F.concat(let(words, hashed), F.array_distinct(F.flatten(pairs)))
 
 
 def _stem(word: Column) -> Column:

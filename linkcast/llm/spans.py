@@ -44,7 +44,8 @@ def matches(text: Column, pattern: str) -> Column:
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        return F.zip_with(values, running(steps, add), span)
+        spans = F.zip_with(values, running(steps, add), span)
+        return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
