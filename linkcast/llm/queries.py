@@ -21,12 +21,14 @@ from linkcast.llm.sharding import assign_shards, document_size
 from linkcast.llm.spelling_variants import group_spellings, word_occurrences
 from linkcast.llm.texts import text_bytes
 from linkcast.llm.token_counts import Vocabulary, count_tokens
+from linkcast.llm.token_ledger import TokenLedger
 from linkcast.llm.top_k import exact_top_k, quantize
-from linkcast.sources.scratch import materialize
+from linkcast.sources.scratch import materialize, scratch_path
 from linkcast.sources.tables import read_table
 
 SHARDS = 24
 MIXTURE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+VOCABULARIES = ("byte_bpe_50k.tiktoken", MIXTURE_VOCABULARY)
 
 # Parts of the DuckDB SQL that states the results of some jobs: the text with A-Z lower-cased, and
 # one row per run of ``width`` of the ``words``.
@@ -160,6 +162,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def token_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from a ledger in ``folder``.
+
+    Run again on a changed table, it commits just the inserts, revisions and deletes.
+    """
+    ledger = TokenLedger(spark, folder or scratch_path(spark, "token-ledger"))
+    ledger.sync(read_table(spark, data_dir, "documents"), list(map(Vocabulary.read, VOCABULARIES)))
+    return ledger.totals()
+
+
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability under PPM and under word counts, with a seventh held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=7)

@@ -56,11 +56,14 @@ class Vocabulary:
         return _LOADERS[Path(self.file_name).suffix](self.contents)
 
 
-def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, vocabularies: Sequence[Vocabulary], carry: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id, source, lang, tokenizer, n_tokens`` for each input row and vocabulary.
 
     Null and empty texts have 0 tokens, and long texts are counted whole. Nulls elsewhere and
-    repeated rows pass through, other columns are ignored, and an empty table gives no rows.
+    repeated rows pass through, as do the columns named in ``carry``. Other columns are ignored,
+    and an empty table gives no rows.
     """
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -74,7 +77,8 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
 
     versions = F.lit([vocabulary.version for vocabulary in vocabularies])
     counts = F.map_from_arrays(versions, F.arrow_udf(count, "array<long>")(text_bytes()))
-    return docs.select("doc_id", "source", "lang", F.explode(counts).alias("tokenizer", "n_tokens"))
+    each = F.explode(counts).alias("tokenizer", "n_tokens")
+    return docs.select("doc_id", "source", "lang", each, *carry)
 
 
 def _load_ranks(contents: bytes) -> Counter:

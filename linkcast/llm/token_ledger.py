@@ -1,12 +1,15 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.operators.frames import stack
+from linkcast.llm.selection import join_documents
+from linkcast.llm.token_counts import Vocabulary, count_tokens
+from linkcast.operators.frames import stack, total
 from linkcast.operators.skew import broadcast_if_small
 from linkcast.sources.scratch import materialize, short_lived_scratch
 from linkcast.stores.batch_table import BatchTable
@@ -15,7 +18,7 @@ GROUP = ("source", "lang", "tokenizer")
 _ID_RANGES = 32
 _ENTRIES = (
     "doc_id long, source string, lang string, tokenizer string, n_docs long, n_tokens long,"
-    " level string"
+    " digest long, level string"
 )
 
 
@@ -54,17 +57,53 @@ class TokenLedger:
             added = materialize(stored.limit(0) if counts is None else _one_per_document(counts))
             removed = (added.limit(0) if deleted is None else deleted).select("doc_id")
             deltas = added.unionByName(self._retractions(added, removed))
-            levels = F.inline(F.expr("array((doc_id, 'document'), (NULL AS doc_id, 'group'))"))
-            entries = deltas.select(*GROUP, "n_docs", "n_tokens", levels.alias("doc_id", "level"))
+            twice = F.expr("stack(2, 'document', doc_id, digest, 'group', NULL, NULL)")
+            levels = twice.alias("level", "doc_id", "digest")
+            entries = deltas.select(*GROUP, "n_docs", "n_tokens", levels)
             self._table.append(_net(entries), batch)
         return True
 
+    def sync(self, docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> bool:
+        """Commit whatever makes the ledger agree with a whole table; say if anything had changed.
+
+        New, changed and vanished documents are found by digests, and only the first two kinds are
+        tokenised. A stopped run leaves nothing, and a repeated one changes no total. Rows
+        without an id count as they were in the first batch. Otherwise see :meth:`commit`.
+        """
+        batch, versions = self._table.next_number(), sorted(own.version for own in vocabularies)
+        fields = (F.xxhash64(name) for name in ("text", "source", "lang"))
+        digest = F.xxhash64(*fields, F.lit(" ".join(versions))).alias("digest")
+        docs = docs.select(F.col("doc_id").cast("long"), "source", "lang", "text", digest)
+        if batch == 0:
+            return self.commit(batch, count_tokens(docs, vocabularies, carry=["digest"]))
+
+        with short_lived_scratch(self._table.spark):
+            keyed = docs.withColumn("document", F.struct("doc_id", "digest"))
+            new, gone = self._differences(docs)
+            if new.isEmpty() and gone.isEmpty():
+                return False
+            fetched = join_documents(keyed, new, "left_semi").hint("rebalance")
+            return self.commit(batch, count_tokens(fetched, vocabularies, carry=["digest"]), gone)
+
     def totals(self, before: int | None = None) -> DataFrame:
         """``source, lang, tokenizer, n_docs, n_tokens`` now, or ``before`` a batch.
 
         A group whose documents are all gone has no row.
         """
-        return self._table.read(before).where("level = 'group'").drop("level", "doc_id")
+        return self._table.read(before).where("level = 'group'").drop("level", "doc_id", "digest")
+
+    def _differences(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``document, copies`` to count, and ``doc_id`` to take back, for the ids that differ."""
+        stored = self._table.read().where("level = 'document'").select("doc_id", "digest")
+        versions = materialize(
+            stack(docs.selectExpr("doc_id", "digest", "1 AS copies"), stored)
+            .where("doc_id IS NOT NULL")
+            .groupBy("doc_id", "digest")
+            .agg(total("copies"), F.expr("count(copies) IN (0, count(*)) AS differs"))
+        )
+        changed = materialize(versions.where("differs").select("doc_id").distinct())
+        current = versions.where("copies > 0").join(changed, "doc_id", "left_semi")
+        return materialize(current.selectExpr("(doc_id, digest) AS document", "copies")), changed
 
     def _retractions(self, added: DataFrame, removed: DataFrame) -> DataFrame:
         """The negated counts of the touched documents."""
@@ -85,7 +124,7 @@ class TokenLedger:
             )
 
         return self._table.read(narrow=affected).selectExpr(
-            "doc_id", *GROUP, "-n_docs AS n_docs", "-n_tokens AS n_tokens"
+            "doc_id", "digest", *GROUP, "-n_docs AS n_docs", "-n_tokens AS n_tokens"
         )
 
 
@@ -103,13 +142,14 @@ def _within_ranges_of(touched: DataFrame) -> Column:
 def _one_per_document(counts: DataFrame) -> DataFrame:
     counts = counts.select(
         F.col("doc_id").cast("long"),
+        F.col("digest") if ("digest", "bigint") in counts.dtypes else F.expr("0L AS digest"),
         *(F.col(name).cast("string") for name in GROUP),
         F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens"),
     )
     named = (
         counts.withColumn("unnamed", F.expr("IF(doc_id IS NULL, (n_tokens, source, lang), NULL)"))
         .groupBy("doc_id", "tokenizer", "unnamed")
-        .agg(F.expr("max((n_tokens, source, lang)) AS best"), F.count("*").alias("rows"))
+        .agg(F.expr("max((n_tokens, source, lang, digest)) AS best"), F.count("*").alias("rows"))
     )
     documents = "IF(doc_id IS NULL, rows, 1) AS n_docs"
     each = named.selectExpr("doc_id", "tokenizer", "best.*", documents)
@@ -119,5 +159,5 @@ def _one_per_document(counts: DataFrame) -> DataFrame:
 def _net(entries: DataFrame) -> DataFrame:
     """Add up signed entries, and leave out what cancels."""
     sums = (F.sum(name).alias(name) for name in ("n_docs", "n_tokens"))
-    net = entries.groupBy("level", "doc_id", *GROUP).agg(*sums)
+    net = entries.groupBy("level", "doc_id", "digest", *GROUP).agg(*sums)
     return net.where("n_docs != 0 OR n_tokens != 0")

@@ -1,17 +1,19 @@
 """The ready-made jobs and the pipeline, on the generated tables."""
 
+import base64
 import hashlib
 import random
 import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linkcast.llm import queries
-from linkcast.llm.token_counts import Vocabulary
+from linkcast.llm.token_counts import BYTE_BPE_PATTERN, Vocabulary
 from linkcast.sources.scratch import materialize
 from linkcast.sources.tables import read_table
 from tests.llm import test_conversation_repair, test_decontamination, test_near_duplicates
@@ -82,6 +84,32 @@ def test_near_duplicate_groups(spark, folder, texts):
     assert_same_rows(queries.near_duplicate_groups(spark, folder), expected)
 
 
+def recount(rows):
+    counts = defaultdict(list)
+    for vocabulary in map(Vocabulary.read, queries.VOCABULARIES):
+        lines = map(bytes.split, vocabulary.contents.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        plain = tiktoken.Encoding(
+            "plain", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        for _, text, lang, source in rows:
+            counts[source, lang, vocabulary.version].append(len(plain.encode_ordinary(text or "")))
+    return [(*group, len(own), sum(own)) for group, own in counts.items()]
+
+
+def test_token_totals_follow_a_changing_table_by_small_batches(spark, folder, tmp_path):
+    rows = stored_rows(folder, "documents", "doc_id", "text", "lang", "source")
+    rows.append((None, "without an id", "en", "web"))
+    revised = [(rows[2][0], None, *rows[2][2:]), (*rows[3][:2], None, rows[3][3])]
+    changed, ledger = [*rows[4:], *revised, (-1, "inserted", "xx", None)], tmp_path / "ledger"
+    for state in (rows, changed, changed):
+        write_table(tmp_path / "documents.parquet", [*state, state[9]], SCHEMA)
+        assert_same_rows(queries.token_totals(spark, str(tmp_path), str(ledger)), recount(state))
+    assert sorted(path.name for path in ledger.iterdir()) == ["batch=0", "batch=1"]
+    entries = spark.read.parquet(f"{ledger}/batch=1/level=document").groupBy("n_docs").count()
+    assert_same_rows(entries, [(-1, 4 * 2), (1, 3 * 2)])
+
+
 def test_text_likelihoods(spark, folder, texts):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
     training = [text for doc_id, text in texts.items() if not held_out[doc_id]]
