@@ -1,6 +1,7 @@
 """A history of when each edge was valid, in which edges expire unless they are added again."""
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from linkcast.functions.events import HOUR_MICROS, from_micros, is_change, micro
 from linkcast.functions.pairs import ENDS
 from linkcast.operators.frames import stack
 from linkcast.operators.periods import as_of, validity_periods
-from linkcast.operators.skew import among
+from linkcast.operators.skew import among, fits_broadcast
 from linkcast.sources.scratch import materialize
 from linkcast.stores.batch_table import BatchTable
 from linkcast.stores.revised_table import RevisedTable
 from linkcast.streaming.job import StreamJob
 
+_LAST_IN_PANDAS = 9 * 10**15
 _CHANGES = "event_id bigint, src string, dst string, adds boolean, event_time timestamp_ntz"
 _PERIODS = (
     "opened_by bigint, src string, dst string, valid_from timestamp_ntz, valid_to timestamp_ntz,"
@@ -48,11 +50,12 @@ class LinkExpiry(StreamJob):
         # The watermark trails the latest due time by one lifetime, so it is the feed's clock, and
         # it drops only changes that were overdue on arrival. Timers are kept per reading task,
         # which spreads the changes of a hot edge.
-        due = F.timestamp_micros(micros("event_time") + self._hours * HOUR_MICROS)
+        due = micros("event_time") + self._hours * HOUR_MICROS
+        moment = F.timestamp_micros(F.least(F.greatest(due, F.lit(0)), F.lit(_LAST_IN_PANDAS)))
         alarms = (
-            changes.withColumns({"due": due, "reader": F.spark_partition_id()})
+            changes.withColumns({"due": moment, "due_micros": due})
+            .withColumn("reader", F.spark_partition_id())
             .withWatermark("due", f"{self._hours} hours")
-            .selectExpr("*", "unix_micros(due) AS due_micros")
             .groupBy(*ENDS, "reader")
             .applyInPandasWithState(
                 _timer(),
@@ -111,8 +114,16 @@ def _timer() -> Callable[..., Iterator[pd.DataFrame]]:
 
 
 def _of_edges(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    listed = among(edges, "edge")
-    return lambda rows: listed(rows.withColumn("edge", F.struct(*ENDS))).drop("edge")
+    """A filter for the rows of these edges. The sources of a few of them reach the scan."""
+    filters = [among(edges, "edge")]
+    if fits_broadcast(edges):
+        filters.insert(0, among(edges.selectExpr("id.src AS id"), "src"))
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("edge", F.struct(*ENDS))
+        return reduce(DataFrame.transform, filters, keyed).drop("edge")
+
+    return narrow
 
 
 def _distinct(changes: DataFrame) -> DataFrame:

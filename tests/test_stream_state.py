@@ -81,14 +81,14 @@ def test_timers_expire_stored_periods_across_restarts(deliver):
 def test_expiry_is_exact_to_the_microsecond(deliver):
     events = [
         *(event(1, "ab", day(0)), event(2, "ab", day(14)), event(3, "ab", day(14), "remove")),
-        *(event(4, "cd", day(0)), event(5, "ef", day(0) + TICK), event(6, "gg", day(-30_000))),
+        *(event(4, "cd", day(0)), event(5, "ef", day(0) + TICK), event(6, "gg", day(-300_000))),
     ]
     job, _ = deliver(LinkExpiry, *events)
     assert_same_rows(
         job.result().select("opened_by", "valid_to", "status"),
         [
             *((1, day(14), "expired"), (2, day(14), "removed"), (4, day(14), "expired")),
-            *((5, None, "open"), (6, day(-29_986), "expired")),
+            *((5, None, "open"), (6, day(-299_986), "expired")),
         ],
     )
 
