@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from linkcast.functions.events import HOUR_MICROS, from_micros, is_change, micros
+from linkcast.functions.events import DAY_MICROS, HOUR_MICROS, from_micros, is_change, micros
 from linkcast.functions.pairs import ENDS
 from linkcast.operators.frames import stack
 from linkcast.operators.periods import as_of, validity_periods
 from linkcast.operators.skew import among, fits_broadcast
+from linkcast.settings import shuffle_partitions
 from linkcast.sources.scratch import materialize
 from linkcast.stores.batch_table import BatchTable
 from linkcast.stores.revised_table import RevisedTable
@@ -31,8 +32,9 @@ class LinkExpiry(StreamJob):
 
     Each micro-batch logs its changes and works out anew the periods of just their edges, so a
     change of any age corrects the table ``periods``. An edge that gets no further event is woken by
-    a timer in the stream's state, which lasts across restarts. Only edges that were added within
-    the last ``lifetime_hours`` have state.
+    a timer in the stream's state, which lasts across restarts. Only additions of the last
+    ``lifetime_hours`` have a timer. Those of one day share a few evenly filled entries of state, so
+    Python is called per entry and not per edge.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lifetime_hours: int = 336):
@@ -48,19 +50,19 @@ class LinkExpiry(StreamJob):
             "event_id", *ENDS, "kind = 'add' AS adds", "event_time"
         )
         # The watermark trails the latest due time by one lifetime, so it is the feed's clock, and
-        # it drops only changes that were overdue on arrival. Timers are kept per reading task,
-        # which spreads the changes of a hot edge.
+        # it drops only changes that were overdue on arrival.
         due = micros("event_time") + self._hours * HOUR_MICROS
         moment = F.timestamp_micros(F.least(F.greatest(due, F.lit(0)), F.lit(_LAST_IN_PANDAS)))
+        bucket = F.pmod(F.hash("event_id", F.spark_partition_id()), shuffle_partitions(self.spark))
         alarms = (
-            changes.withColumns({"due": moment, "due_micros": due})
-            .withColumn("reader", F.spark_partition_id())
-            .withWatermark("due", f"{self._hours} hours")
-            .groupBy(*ENDS, "reader")
+            changes.withColumns({"moment": moment, "due": due, "bucket": bucket})
+            .withWatermark("moment", f"{self._hours} hours")
+            .withColumn("day", F.expr(f"due DIV {DAY_MICROS}"))
+            .groupBy("day", "bucket")
             .applyInPandasWithState(
-                _timer(),
+                _timers(),
                 "src string, dst string",
-                "due_micros bigint, event_id bigint",
+                "src array<string>, dst array<string>, due array<bigint>",
                 self.output_mode,
                 GroupStateTimeout.EventTimeTimeout,
             )
@@ -91,26 +93,27 @@ class LinkExpiry(StreamJob):
         return as_of(periods, from_micros(f"{self._clock.read().first().now or 0}L"))
 
 
-def _timer() -> Callable[..., Iterator[pd.DataFrame]]:
+def _timers() -> Callable[..., Iterator[pd.DataFrame]]:
     """A local function, which tasks can load without the library."""
+    columns = [*ENDS, "due"]
 
-    def keep_timer(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    def wake_when_due(
+        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame([key[:2]], columns=["src", "dst"])
-            return
-        changes = [(*state.get, True)] if state.exists else []
-        changes += (max(zip(own["due_micros"], own["event_id"], own["adds"])) for own in batches)
-        due, event_id, adds = max(changes)
-        if adds and due // 1000 >= state.getCurrentWatermarkMs():
-            state.update((due, event_id))
-            state.setTimeoutTimestamp(max(due // 1000, 1))
+        timers = pd.DataFrame(zip(*(state.getOption or ())), columns=columns).astype({"due": int})
+        for batch in () if state.hasTimedOut else batches:
+            timers = pd.concat([timers, batch.loc[batch["adds"], columns]])
+            timers = timers.sort_values("due").drop_duplicates(columns[:2], keep="last")
+        is_due = timers["due"] // 1000 < state.getCurrentWatermarkMs()
+        waiting = timers[~is_due]
+        if len(waiting):
+            state.update(tuple(waiting[name].tolist() for name in columns))
+            state.setTimeoutTimestamp(max(int(waiting["due"].min()) // 1000, 1))
         elif state.exists:
             state.remove()
+        yield timers.loc[is_due, columns[:2]]
 
-    return keep_timer
+    return wake_when_due
 
 
 def _of_edges(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -55,19 +55,23 @@ def test_state_stays_bounded_and_late_rows_are_reconciled(spark, deliver, tmp_pa
     assert "Arrow" not in plan_of(job.transform(stream_table(spark, str(tmp_path), "link_events")))
 
 
-def test_timers_expire_stored_periods_across_restarts(deliver):
+def test_timers_expire_stored_periods_across_restarts(spark, deliver, tmp_path):
+    def timers():
+        state = spark.read.format("statestore").load(str(tmp_path / "state" / "checkpoint"))
+        return sorted(src for src, in state.selectExpr("explode(value.groupState.src)").collect())
+
     def stored(job):
         return job.periods.read().select("opened_by", "valid_to", "status", "additions")
 
     first = event(1, "ab", day(0)), event(2, "cd", day(1)), event(3, "ef", day(1))
-    job, states = deliver(LinkExpiry, *first, event(4, "ef", day(2), "remove"))
+    job, _ = deliver(LinkExpiry, *first, event(4, "ef", day(2), "remove"))
     removed = (3, day(2), "removed", 1)
     assert_same_rows(stored(job), [(1, None, "open", 1), (2, None, "open", 1), removed])
-    assert states[-1]["numRowsTotal"] == 2
+    assert timers() == ["a", "c", "e"]
 
-    job, states = deliver(LinkExpiry, event(5, "cd", day(10)), event(6, "xy", day(20), "remove"))
+    job, _ = deliver(LinkExpiry, event(5, "cd", day(10)), event(6, "xy", day(20), "remove"))
     assert_same_rows(stored(job), [(1, day(14), "expired", 1), (2, None, "open", 2), removed])
-    assert states[-1]["numRowsTotal"] == 1
+    assert timers() == ["c"]
 
     job, states = deliver(LinkExpiry, event(7, "ab", day(13)), event(8, "xy", day(99), "remove"))
     ended = [(2, day(24), "expired", 2), removed]
