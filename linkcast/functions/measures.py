@@ -108,9 +108,9 @@ def neighbor_weights(sums: Iterable[str]) -> list[Column]:
     return [F.expr(NEIGHBOR_WEIGHTS[name]).alias(name) for name in sums]
 
 
-def hub_weight(name: str) -> str:
+def hub_weight(name: str, hub: str = "hub") -> str:
     """SQL for what the struct ``hub`` adds to a sum."""
-    fields = {field: f"hub.{field}" for field in ("degree", "neighbor_count")}
+    fields = {field: f"{hub}.{field}" for field in ("degree", "neighbor_count")}
     return _substitute(NEIGHBOR_WEIGHTS[name], fields)
 
 

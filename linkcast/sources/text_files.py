@@ -43,7 +43,8 @@ class TextFiles:
             F.unix_micros("_metadata.file_modification_time").alias("file_modification_time"),
         )
         # A union belongs to the session of its first part, here the caller's.
-        return self._spark.createDataFrame([], lines.schema).limit(0).union(lines)
+        nothing = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in lines.dtypes)
+        return self._spark.sql(f"SELECT {nothing} WHERE false").union(lines)
 
 
 def _first_of_each_task(rows: DataFrame, value: Column) -> list[Row]:
