@@ -37,7 +37,7 @@ def with_shared_key(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
         counted = rows.withColumn("holders", F.count("*").over(Window.partitionBy(key)))
     else:
         marked = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(hot), "_hash", "left")
-        split = Split.sized(spark, F.col("_rough"), by=spread_by)
+        split = Split.sized(spark, F.zeroifnull("_rough"), by=spread_by)
         in_slice = F.count("*").over(Window.partitionBy(key, split.salt()))
         holders = F.when(F.col("_ways") > 1, F.col("_ways") * _HOT_HOLDERS).otherwise(in_slice)
         counted = marked.withColumn("_ways", split.ways).withColumn("holders", holders)

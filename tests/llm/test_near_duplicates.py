@@ -140,6 +140,14 @@ def test_thousands_of_hot_keys_are_all_split(spark):
     assert tasks.where("tasks > 1").count() > 2700
 
 
+def test_other_keys_are_counted_exactly_beside_a_hot_one(spark):
+    keys = [*["hot"] * 50, "alone", "twice", "twice"]
+    rows = frame(spark, enumerate(keys), "node bigint, band string")
+    shared = with_shared_key(rows, "band", "node")
+    assert shared.where("band = 'hot'").count() == 50
+    assert_same_rows(shared.where("band != 'hot'"), [(51, "twice", 2), (52, "twice", 2)])
+
+
 def test_one_row_of_each_group_stays(spark):
     stay = [(1, "repeated row"), (1, "same id"), (2, "named"), (None, "unnamed"), (3, ""), (3, "")]
     go = [(1, "repeated row"), (None, "Named"), (None, "unnamed"), (4, "same ID")]
