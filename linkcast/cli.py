@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from linkcast.functions.measures import MEASURES
+from linkcast.functions.measures import MEASURES, POOLED_SCORES
+from linkcast.operators.scoring import score_pairs
 from linkcast.plans import catalog, edge_files
 from linkcast.sources.folders import exists, publish
+from linkcast.stores.stored_graph import StoredGraph
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -52,6 +54,15 @@ def _parser() -> argparse.ArgumentParser:
     graph = commands.add_parser("graph", parents=[files], help="store a graph with all attributes")
     graph.add_argument("--json", action="store_true", help="the files hold JSON lines")
     graph.set_defaults(run=_graph)
+    store = commands.add_parser("store", parents=[reading], help="lay a graph out for scoring")
+    store.add_argument("--buckets", type=int, help="how many tasks will score pairs against it")
+    store.set_defaults(run=_store)
+    score = commands.add_parser("score", help="score pairs against a graph that 'store' laid out")
+    score.add_argument("--graph", required=True, help="the stored graph")
+    score.add_argument("--pairs", required=True, help="a Parquet table with src and dst")
+    score.add_argument("--output", required=True, help="the folder to write to")
+    score.add_argument("--by", type=str.lower, choices=MEASURES, nargs="+", default=POOLED_SCORES)
+    score.set_defaults(run=_score)
     match = commands.add_parser("reconcile", parents=[reading], help="match files with a table")
     match.add_argument("--table", required=True, help="the stored edge list, as Parquet")
     match.set_defaults(run=_reconcile)
@@ -89,6 +100,21 @@ def _graph(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load(spark, options.edges, options.output).edges
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    graph = edge_files.bucket_edge_files(
+        spark, options.edges, options.output, options.buckets, options.by_name
+    )
+    return graph.vertices.orderBy("neighbor_count", ascending=False)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if exists(spark, options.output):
+        raise FileExistsError(options.output)
+    graph, pairs = StoredGraph(spark, options.graph), spark.read.parquet(options.pairs)
+    publish(score_pairs(graph, pairs, options.by), options.output)
+    return spark.read.parquet(options.output)
+
+
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     report = edge_files.reconcile_edge_files(
         spark, options.edges, options.table, options.output, options.by_name

@@ -23,6 +23,7 @@ from linkcast.sources.edge_json import read_edge_json
 from linkcast.sources.folders import exists, publish, publish_missing
 from linkcast.sources.scratch import materialize
 from linkcast.sources.tables import files_fingerprint
+from linkcast.stores.stored_graph import StoredGraph
 
 _log = logging.getLogger(__name__)
 
@@ -122,6 +123,15 @@ def index_edge_files(
     return graph.save(output, _source("indexed", files, by_name))
 
 
+def bucket_edge_files(
+    spark: SparkSession, folder: str, output: str, buckets: int | None = None, by_name: bool = False
+) -> StoredGraph:
+    """Store the graph in sorted buckets, ready to score pairs. A rerun writes what is missing."""
+    files = EdgeFiles(spark, folder)
+    graph = Neighborhoods(read_records(files, by_name).select("edge.*"))
+    return StoredGraph.save(graph, output, _source("bucketed", files, by_name), buckets)
+
+
 def predict_from_edge_files(
     spark: SparkSession,
     folder: str,

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkcast.functions.events import adds_link
 from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.sources.tables import read_table
+from linkcast.sources.tables import fingerprint, read_table
+from linkcast.stores.stored_graph import StoredGraph
 
 NETWORK = ("network_id",)
 
@@ -14,6 +15,12 @@ def big_graph(spark: SparkSession, data_dir: str) -> Neighborhoods:
     return Neighborhoods(read_table(spark, data_dir, "graph_edges"))
 
 
+def stored_graph(spark: SparkSession, data_dir: str, folder: str) -> StoredGraph:
+    """The big graph in sorted buckets, laid out in ``folder`` unless it is there already."""
+    source = f"bucketed-{fingerprint(spark, data_dir, 'graph_edges')}"
+    return StoredGraph.save(big_graph(spark, data_dir), folder, source)
+
+
 def declared_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """``graph_vertices`` and ``graph_edges`` as they are stored."""
     return read_table(spark, data_dir, "graph_vertices"), read_table(spark, data_dir, "graph_edges")

@@ -21,11 +21,10 @@ from linkcast.operators.refined_scores import (
 )
 from linkcast.operators.scoring import common_neighbors, score_pairs
 from linkcast.operators.table_functions import register_table_functions
-from linkcast.plans.inputs import added_links, big_graph, graph_and_pairs
-from linkcast.plans.sql_parts import SCORED_DISTINCT_PAIRS, SCORED_PAIRS
+from linkcast.plans.inputs import added_links, big_graph, graph_and_pairs, stored_graph
+from linkcast.plans.sql_parts import SCORED_DISTINCT_PAIRS, SCORED_PAIRS, graph_of, scores_of
 from linkcast.sources.scratch import scratch_path
 from linkcast.sources.tables import fingerprint, read_table
-from linkcast.stores.stored_graph import StoredGraph
 
 _SEVEN_SCORES = (*POOLED_SCORES, *PUBLISHED_SCORES)
 
@@ -233,16 +232,38 @@ def score_on_stored_graph(
 
     The first run lays the graph out in ``folder``. Later runs only bring their pairs to it.
     """
-    graph, pairs = graph_and_pairs(spark, data_dir)
-    source = f"bucketed-{fingerprint(spark, data_dir, 'graph_edges')}"
-    stored = StoredGraph.save(graph, folder or scratch_path(spark, "stored-graph"), source)
-    return score_pairs(stored, pairs.select("batch_id", *ENDS), _SEVEN_SCORES)
+    stored = stored_graph(spark, data_dir, folder or scratch_path(spark, "stored-graph"))
+    pairs = read_table(spark, data_dir, "candidate_pairs").select("batch_id", *ENDS)
+    return score_pairs(stored, pairs, _SEVEN_SCORES)
 
 
 SCORE_ON_STORED_GRAPH_SQL = f"""
 WITH {SCORED_PAIRS} SELECT batch_id, src, dst, {", ".join(_SEVEN_SCORES)} FROM scored"""
 
 
+def score_on_extended_graph(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Seven scores of every candidate pair, once the feed's additions extend the stored graph.
+
+    Each state of the feed gives a version of its own in ``folder``, beside the graph it extends.
+    """
+    folder = folder or scratch_path(spark, "stored-graph")
+    version = f"with-{fingerprint(spark, data_dir, 'link_events')}"
+    added = added_links(spark, data_dir).select("event_id", *ENDS).distinct()
+    extended = stored_graph(spark, data_dir, folder).extend(added, f"{folder}/{version}", version)
+    pairs = read_table(spark, data_dir, "candidate_pairs").select("batch_id", *ENDS)
+    return score_pairs(extended, pairs, _SEVEN_SCORES)
+
+
+SCORE_ON_EXTENDED_GRAPH_SQL = f"""
+WITH extended AS (
+    SELECT src, dst FROM graph_edges UNION ALL
+    SELECT src, dst FROM (SELECT DISTINCT * FROM link_events WHERE kind = 'add')
+), {graph_of("extended")}, {scores_of("candidate_pairs")}
+SELECT batch_id, src, dst, {", ".join(_SEVEN_SCORES)} FROM scored"""
+
+
 def score_with_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven scores of every candidate pair, as a SQL caller gets them from ``link_scores``."""
     prefix = f"job_{uuid4().hex}_"

@@ -8,20 +8,27 @@ they ask for leaves them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS
-from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.operators.skew import Split, salted_join
+from linkcast.operators.frames import stack, total
+from linkcast.operators.neighborhoods import Neighborhoods, both_ways
+from linkcast.operators.skew import HotKeys, Split, salted_join
 from linkcast.settings import shuffle_partitions, slice_rows
 from linkcast.sources.folders import exists, publish_missing
 from linkcast.sources.scratch import materialize
 from linkcast.stores.bucketed_table import BucketedTable
 
 _KEYS = {"links": ENDS, "vertices": ("id",), "adjacency": ("id", "slice")}
+_COUNTS = {
+    "links": ("forward", "backward"),
+    "vertices": ("degree", "neighbor_count"),
+    "adjacency": ("outgoing", "incoming"),
+}
 
 
 class StoredGraph(Neighborhoods):
@@ -42,21 +49,29 @@ class StoredGraph(Neighborhoods):
         ``source`` names the input. Saving again under the same name finishes what a stop left, in
         the layout that was begun, and does not touch ``graph`` if nothing is missing.
         """
-        spark = graph.spark
-        sizes = F.lit(buckets or shuffle_partitions(spark)), F.lit(slice_rows(spark))
-        layout = spark.range(1, numPartitions=1).select(*sizes).toDF("buckets", "slice_rows")
-        publish_missing(folder, source, layout=layout)
-        _, size, tables = _layout(spark, folder)
-        for name, table in tables.items():
-            if not exists(spark, table.path):
-                table.publish(_sliced(graph, size) if name == "adjacency" else getattr(graph, name))
-        return cls(spark, folder)
+
+        def table(name: str, size: int) -> DataFrame:
+            if name != "adjacency":
+                return getattr(graph, name)
+            return _sliced(graph.adjacency, graph.vertices, graph.hot, size)
+
+        sizes = buckets or shuffle_partitions(graph.spark), slice_rows(graph.spark)
+        _publish(graph.spark, folder, source, sizes, table)
+        return cls(graph.spark, folder)
+
+    def extend(self, edges: DataFrame, folder: str, source: str) -> StoredGraph:
+        """Store this graph with further ``edges`` in a new folder, as :meth:`save` would.
+
+        Each bucket is merged with its share of the changes where it lies. Of the stored rows, only
+        the neighbours of vertices that outgrow their slices move.
+        """
+        if self.links.columns != [*ENDS, *_COUNTS["links"]]:
+            raise ValueError("a graph whose links carry further values has to be saved anew")
+        _publish(self.spark, folder, source, (self._buckets, self._slice_rows), self._merger(edges))
+        return StoredGraph(self.spark, folder)
 
     def adjacency_for(self, vertices: DataFrame) -> DataFrame:
-        slices = F.explode(F.sequence(F.lit(0), _slice_count(self._slice_rows) - 1))
-        wanted = vertices.distinct().select("id", slices.alias("slice"))
-        key = list(_KEYS["adjacency"])
-        return self._slices.join(self._to_buckets(wanted, key), key, "left_semi").drop("slice")
+        return self._slices_of(vertices.distinct()).drop("slice")
 
     def join(
         self, rows: DataFrame, table: DataFrame, on: Sequence[str], split: Split | None, how: str
@@ -71,6 +86,59 @@ class StoredGraph(Neighborhoods):
     def _to_buckets(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return rows.repartition(self._buckets, *key).hint("merge")
 
+    def _slices_of(self, vertices: DataFrame) -> DataFrame:
+        slices = F.explode(F.sequence(F.lit(0), _slice_count(self._slice_rows) - 1))
+        wanted, key = vertices.select("id", slices.alias("slice")), list(_KEYS["adjacency"])
+        return self._slices.join(self._to_buckets(wanted, key), key, "left_semi")
+
+    def _merger(self, edges: DataFrame) -> Callable[[str, int], DataFrame]:
+        stored = {"links": self.links, "vertices": self.vertices, "adjacency": self._slices}
+        changes = cache(lambda: self._changes(edges))
+
+        def merged(name: str, _: int) -> DataFrame:
+            columns, counts = stored[name].columns, _COUNTS[name]
+            arriving = changes()[name].select(columns).repartition(self._buckets, *_KEYS[name])
+            rows = stored[name].union(arriving).groupBy([c for c in columns if c not in counts])
+            return rows.agg(*map(total, counts)).where(f"{' + '.join(counts)} > 0").select(columns)
+
+        return merged
+
+    def _changes(self, edges: DataFrame) -> dict[str, DataFrame]:
+        """What the edges add to the counts of each table. A row that moves is taken back first."""
+        gained = Neighborhoods(edges)
+        known = self.links.selectExpr(*ENDS, "true AS known")
+        ends = both_ways(self.join(gained.links, known, ENDS, None, "left")).groupBy("id")
+        gains = ends.agg(F.expr("sum(outgoing + incoming)"), F.expr("count_if(known IS NULL)"))
+        gains = materialize(gains.toDF("id", *_COUNTS["vertices"]))
+        sizes = gains.selectExpr("id", "neighbor_count AS gained")
+        sizes = self.join(sizes, self.vertices, ["id"], None, "left")
+        sizes = materialize(sizes.selectExpr("*", "zeroifnull(neighbor_count) + gained AS grown"))
+
+        size = self._slice_rows
+        outgrown = sizes.where(_slice_count(size) != _slice_count(size, "grown"))
+        moving = materialize(self._slices_of(outgrown))
+        leaving = moving.withColumns({name: -F.col(name) for name in _COUNTS["adjacency"]})
+        arriving = stack(gained.adjacency, moving.drop("slice"))
+        grown = sizes.selectExpr("id", "grown AS neighbor_count")
+        arriving = _sliced(arriving, grown, self.hot | gained.hot, size)
+        return {"links": gained.links, "vertices": gains, "adjacency": stack(leaving, arriving)}
+
+
+def _publish(
+    spark: SparkSession,
+    folder: str,
+    source: str,
+    sizes: tuple[int, int],
+    rows_of: Callable[[str, int], DataFrame],
+) -> None:
+    """Write the layout, and then each missing table from its name and the size of a slice."""
+    layout = spark.range(1, numPartitions=1).select(*map(F.lit, sizes))
+    publish_missing(folder, source, layout=layout.toDF("buckets", "slice_rows"))
+    _, size, tables = _layout(spark, folder)
+    for name, table in tables.items():
+        if not exists(spark, table.path):
+            table.publish(rows_of(name, size))
+
 
 def _layout(spark: SparkSession, folder: str) -> tuple[int, int, dict[str, BucketedTable]]:
     buckets, size = spark.read.parquet(f"{folder}/layout").first()
@@ -78,11 +146,13 @@ def _layout(spark: SparkSession, folder: str) -> tuple[int, int, dict[str, Bucke
     return buckets, size, tables
 
 
-def _sliced(graph: Neighborhoods, size: int) -> DataFrame:
-    large = graph.vertices.select("id", _slice_count(size).alias("slice")).where("slice > 1")
-    rows = graph.hot.lookup(graph.adjacency, materialize(large), "id", how="left")
+def _sliced(adjacency: DataFrame, vertices: DataFrame, hot: HotKeys, size: int) -> DataFrame:
+    large = vertices.select("id", _slice_count(size).alias("slice")).where("slice > 1")
+    rows = hot.lookup(adjacency, materialize(large), "id", how="left")
     return rows.withColumn("slice", F.zeroifnull(F.pmod(F.hash("nbr"), F.col("slice"))))
 
 
-def _slice_count(size: int) -> Column:
-    return F.ceil(F.col("neighbor_count") / size).cast("int")
+def _slice_count(size: int, neighbors: str = "neighbor_count") -> Column:
+    """A power of two, so that a growing vertex is cut anew only when it has doubled."""
+    full = f"({neighbors} - 1) DIV {size}"
+    return F.expr(f"IF({full} = 0, 1, shiftleft(1, length(bin({full}))))")

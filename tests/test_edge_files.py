@@ -12,7 +12,7 @@ from linkcast.settings import BROADCAST_ROWS
 from linkcast.sources.folders import publish
 from tests.support.graphs import SIMPLE
 from tests.support.plans import changed_settings, plan_of
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, rows_of, write_table
 
 # Made up for the test, with deliberately ragged and blank lines.
 FILES = {
@@ -190,6 +190,14 @@ def test_prediction_for_an_unknown_focus_or_score(spark, simple_file, tmp_path):
     assert edge_files.predict_from_edge_files(spark, simple_file, "z", output).isEmpty()
 
 
+def test_a_graph_is_stored_and_scored_from_the_command_line(spark, simple_file, tmp_path):
+    graph, pairs, output = (str(tmp_path / name) for name in ("graph", "pairs.parquet", "out"))
+    write_table(tmp_path / "pairs.parquet", [("a", "d"), ("a", "f")], "src string, dst string")
+    cli.main(["store", "--edges", simple_file, "--output", graph, "--buckets", "2"])
+    cli.main(["score", "--graph", graph, "--pairs", pairs, "--output", output, "--by", "cn", "ra"])
+    assert_same_rows(spark.read.parquet(output), [("a", "d", 2, 1 / 7), ("a", "f", 0, None)])
+
+
 def test_jobs_can_be_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "graph_audit" in capsys.readouterr().out

@@ -10,7 +10,7 @@ from linkcast.functions.measures import POOLED_SCORES, PUBLISHED_SCORES
 from linkcast.settings import SLICE_ROWS
 from tests.support.graphs import SIMPLE, SetGraph, hub_graph
 from tests.support.plans import changed_settings, plan_of, record_writes, shuffled_rows
-from tests.support.tables import assert_same_rows, frame, ids
+from tests.support.tables import assert_same_rows, frame, ids, rows_of
 
 SCORES = [*POOLED_SCORES, *PUBLISHED_SCORES]
 EDGES = hub_graph(4)
@@ -63,15 +63,29 @@ def test_buckets_are_single_sorted_files_over_which_a_hub_is_spread(folder):
         assert 0 < sum(row["id"] == "hub" for row in rows) < len(TRUTH.of("hub")) / 2
 
 
-def test_a_few_pairs_shuffle_few_rows_of_a_large_graph(spark, tmp_path, default_settings):
+def test_a_few_edges_and_pairs_shuffle_few_rows_of_a_large_graph(spark, tmp_path, default_settings):
     ring = spark.range(30_000).selectExpr("id AS src", "explode(array(id + 1, -1)) AS dst")
-    graph = lc.StoredGraph.save(lc.Neighborhoods(ring), str(tmp_path), "ring", buckets=4)
-    pairs = frame(spark, [(5, 7), (5, 9), (-1, 5)], "src bigint, dst bigint")
-    with changed_settings(spark, {"spark.sql.shuffle.partitions": 8}), shuffled_rows(spark) as rows:
-        assert_same_rows(lc.score_pairs(graph, pairs, ["cn"]), [(5, 7, 2), (5, 9, 1), (-1, 5, 2)])
+    schema = "src bigint, dst bigint"
+    edges, pairs = frame(spark, [(6, 9), (-1, -2)], schema), frame(spark, [(5, 8), (5, 9)], schema)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        graph = lc.StoredGraph.save(lc.Neighborhoods(ring), f"{tmp_path}/old", "ring", buckets=4)
+        with shuffled_rows(spark) as rows:
+            graph = graph.extend(edges, f"{tmp_path}/new", "more")
+            assert_same_rows(lc.score_pairs(graph, pairs, ["cn"]), [(5, 8, 1), (5, 9, 2)])
     assert 0 < sum(rows) < 1000
 
 
+def test_extending_gives_the_tables_of_saving_everything(spark, folder, tmp_path):
+    first = lc.Neighborhoods(frame(spark, EDGES[::2]))
+    half = lc.StoredGraph.save(first, str(tmp_path / "half"), "half", buckets=5)
+    whole = half.extend(frame(spark, EDGES[1::2]), str(tmp_path / "whole"), "whole")
+    for name in ("links", "vertices", "adjacency"):
+        saved = spark.read.parquet(str(folder / name))
+        assert_same_rows(spark.read.parquet(str(tmp_path / "whole" / name)), rows_of(saved))
+        assert len(list((tmp_path / "whole" / name).glob("part-*"))) == 5
+    assert_same_rows(lc.score_pairs(whole, frame(spark, PAIRS), SCORES), SCORED)
+
+
 def test_other_operators_take_a_stored_graph_too(spark, folder):
     graph = lc.StoredGraph(spark, str(folder))
     best = lc.recommend_links(graph, ids(spark, ["1"]), ["cn"], "cn", 3)
