@@ -1,7 +1,7 @@
 """A graph's neighbours and scores as table functions, for callers who write SQL.
 
 The functions are themselves SQL. In a lateral join Spark turns them into joins over the distinct
-arguments, so a whole table of pairs is scored in one plan, with no step on the driver::
+arguments, so a whole table of pairs is scored in one distributed plan::
 
     SELECT p.*, s.cn, s.jaccard FROM pairs p, LATERAL link_scores(p.src, p.dst) s
 """

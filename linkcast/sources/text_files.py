@@ -51,7 +51,7 @@ def _first_of_each_task(rows: DataFrame, value: Column) -> list[Row]:
     """The ``value`` of every task's first row, unless it is null.
 
     A limit ends each task after one row but keeps just one of those, so they are observed on their
-    way. They are no more than the files, which the driver has listed anyway.
+    way. They are no more than the files, whose names Spark holds in one place anyway.
     """
     if rows.isEmpty():
         return []
