@@ -118,7 +118,9 @@ class LanguageIdentifier:
         A ``lang`` that is null or blank is filled in with the predicted language, if there is one.
         """
         packed = docs.select("text", F.struct("*").alias("row"))
-        kept = self.identify(packed, **options).where("NOT rejected")
+        # Behind a generator a text is judged once, and not again for the filter.
+        judged = "inline(array(struct(lang_pred, rejected)))"
+        kept = self.identify(packed, **options).selectExpr("row", judged).where("NOT rejected")
         if "lang" in docs.columns:
             fills = ~has_language(F.col("row.lang")) & (F.col("lang_pred") != UNDETERMINED)
             lang = F.when(fills, F.col("lang_pred")).otherwise(F.col("row.lang"))
