@@ -47,30 +47,31 @@ def register_table_functions(
         salt = f"pmod(hash({spread_by}), {ways(key)})"
         return f"{vertices} {alias} ON {alias}.id = {key} AND {alias}.salt = {salt}"
 
-    def shared(join: str) -> str:
-        small, large = "IF(src_k <= dst_k, a, b)", "IF(src_k <= dst_k, b, a)"
-        return f"""
-        SELECT src_k, dst_k, n.nbr, z.neighbor_count, z.degree, l.src IS NOT NULL AS is_shared
-        FROM (
-            SELECT a, b, coalesce(u.neighbor_count, 0) AS src_k,
-                coalesce(v.neighbor_count, 0) AS dst_k
-            FROM (SELECT one AS a, other AS b)
-            LEFT JOIN {vertex("u", "a", "b")} LEFT JOIN {vertex("v", "b", "a")})
-        {join} {adjacency} n ON n.id = {small}
-        {join} {links} l ON n.nbr IS NOT NULL AND {large} IS NOT NULL
-            AND l.src = least({large}, n.nbr) AND l.dst = greatest({large}, n.nbr)
-        {join} {vertex("z", "n.nbr", "a, b")}"""
+    sized = f"""
+        SELECT a, b, zeroifnull(u.neighbor_count) AS src_k, zeroifnull(v.neighbor_count) AS dst_k
+        FROM (SELECT one AS a, other AS b)
+        LEFT JOIN {vertex("u", "a", "b")} LEFT JOIN {vertex("v", "b", "a")}"""
+    shared = f"""
+        SELECT src_k, dst_k, n.nbr, z.neighbor_count, z.degree FROM (
+            SELECT *, IF(src_k <= dst_k, a, b) AS small, IF(src_k <= dst_k, b, a) AS large
+            FROM ({sized}) WHERE src_k > 0 AND dst_k > 0)
+        JOIN {adjacency} n ON n.id = small
+        JOIN {links} l ON l.src = least(large, n.nbr) AND l.dst = greatest(large, n.nbr)
+        JOIN {vertex("z", "n.nbr", "a, b")}"""
 
-    sums = ", ".join(
-        f"sum(IF(is_shared, {NEIGHBOR_WEIGHTS[name]}, 0)) AS {name}" for name in sums_for(chosen)
-    )
-    summed = f"SELECT src_k, dst_k, {sums} FROM ({shared('LEFT JOIN')}) GROUP BY src_k, dst_k"
+    sums = sums_for(chosen)
+    weights = ", ".join(f"{NEIGHBOR_WEIGHTS[name]} AS {name}" for name in sums)
+    summed = f"""
+        SELECT src_k, dst_k, {", ".join(f"sum({name}) AS {name}" for name in sums)} FROM (
+            SELECT src_k, dst_k, {weights} FROM ({shared})
+            UNION ALL SELECT src_k, dst_k{", 0" * len(sums)} FROM ({sized}))
+        GROUP BY src_k, dst_k"""
     scores = ", ".join(f"{measure.formula} AS `{measure.name}`" for measure in chosen)
     id_type = graph.vertices.schema["id"].dataType.simpleString()
     pair = f"one {id_type}, other {id_type}"
     definitions = {
         f"neighbors_of(vertex {id_type})": f"SELECT nbr FROM {adjacency} WHERE id = vertex",
-        f"shared_neighbors({pair})": f"SELECT nbr, neighbor_count, degree FROM ({shared('JOIN')})",
+        f"shared_neighbors({pair})": f"SELECT nbr, neighbor_count, degree FROM ({shared})",
         f"link_scores({pair})": f"SELECT {scores} FROM ({summed})",
     }
     for signature, query in definitions.items():
