@@ -6,6 +6,7 @@ import pytest
 
 from linkcast.plans import evaluation, graph_tables, maintenance, pair_scores
 from linkcast.sources import folders
+from linkcast.stores import bucketed_table
 from tests.support.tables import assert_same_rows, rows_of, side_by_side
 
 # Each job, and the table before whose appearance it is stopped.
@@ -49,6 +50,7 @@ def test_stopped_jobs_resume_with_default_settings(spark, awkward_dir, tmp_path,
         assert set(state.rglob("*")) == everything
 
     monkeypatch.setattr(folders, "rename", stop_once)
+    monkeypatch.setattr(bucketed_table, "rename", stop_once)
     side_by_side(check, STOPS)
 
 
