@@ -11,6 +11,7 @@ from linkcast.operators.similarity import similar_pairs
 from linkcast.operators.two_hop import TwoHop
 from linkcast.plans.inputs import big_graph, graph_and_pairs
 from linkcast.plans.structure import OVERLAPS
+from linkcast.settings import hub_neighbors
 from linkcast.sources.tables import read_table
 
 
@@ -44,7 +45,8 @@ def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten nearly best new links for every vertex by Adamic-Adar, with their exact scores."""
-    return estimates.near_best_links(big_graph(spark, data_dir), "adamic_adar", limit=10)
+    graph = big_graph(spark, data_dir)
+    return estimates.near_best_links(graph, "adamic_adar", limit=10, hub_size=hub_neighbors(spark))
 
 
 def approx_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
