@@ -116,10 +116,10 @@ def near_best_links(
 ) -> DataFrame:
     """``id, candidate`` and the exact score of ``limit`` nearly best candidates per vertex.
 
-    Only the walks through vertices with at most ``hub_size`` neighbours are followed, which is
-    linear in the graph; larger vertices count in every score all the same. A vertex stops there if
-    a bound proves that its scores add up to ``share`` of the best possible. The others go on to
-    their exact best. The measure must be a plain sum, such as ``adamic_adar``.
+    Walks are followed through vertices with at most ``hub_size`` neighbours, and through the larger
+    ones that overflow a vertex's list of hubs; all count in every score. A vertex stops there if a
+    bound proves that its scores add up to ``share`` of the best possible. The others go on to their
+    exact best. The measure must be a plain sum, such as ``adamic_adar``.
     """
     return best_links(TwoHop(graph, hub_size), measure, limit, share=share).drop("link_rank")
 
