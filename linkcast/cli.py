@@ -11,6 +11,7 @@ from linkcast.functions.measures import MEASURES, POOLED_SCORES
 from linkcast.operators.scoring import score_pairs
 from linkcast.plans import catalog, edge_files
 from linkcast.sources.folders import exists, publish
+from linkcast.sources.tables import files_fingerprint
 from linkcast.stores.stored_graph import StoredGraph
 
 
@@ -57,6 +58,11 @@ def _parser() -> argparse.ArgumentParser:
     store = commands.add_parser("store", parents=[reading], help="lay a graph out for scoring")
     store.add_argument("--buckets", type=int, help="how many tasks will score pairs against it")
     store.set_defaults(run=_store)
+    update = commands.add_parser("update", help="apply additions and removals to a stored graph")
+    update.add_argument("--graph", required=True, help="the stored graph, which stays as it is")
+    update.add_argument("--events", required=True, help="a Parquet table like link_events")
+    update.add_argument("--output", required=True, help="the folder for the new version")
+    update.set_defaults(run=_update)
     score = commands.add_parser("score", help="score pairs against a graph that 'store' laid out")
     score.add_argument("--graph", required=True, help="the stored graph")
     score.add_argument("--pairs", required=True, help="a Parquet table with src and dst")
@@ -107,6 +113,13 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return graph.vertices.orderBy("neighbor_count", ascending=False)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    source = f"updated-{files_fingerprint(spark, f'{options.graph}/links', options.events)}"
+    events = spark.read.parquet(options.events)
+    graph = StoredGraph(spark, options.graph).follow(events, options.output, source)
+    return graph.vertices.orderBy("neighbor_count", ascending=False)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if exists(spark, options.output):
         raise FileExistsError(options.output)

@@ -28,25 +28,32 @@ def register_table_functions(
     measures: Sequence[str | Measure] = (*POOLED_SCORES, *PUBLISHED_SCORES),
     prefix: str = "",
 ) -> None:
-    """Define three temporary functions in the graph's session, each name behind ``prefix``.
+    """Define four temporary functions in the graph's session, each name behind ``prefix``.
 
     - ``neighbors_of(vertex)`` returns ``nbr``.
     - ``shared_neighbors(one, other)`` returns ``nbr, neighbor_count, degree``.
     - ``link_scores(one, other)`` returns one row with a column per measure, also for a null or
       unknown end. Measures that a query does not select are not computed.
+    - ``candidate_links(vertex)`` returns ``candidate`` and the measures for every other vertex that
+      shares a neighbour with it and is not linked to it.
 
-    A pair costs as much as its smaller end, and joins on the graph's hubs are salted. The functions
-    cannot see the caller's pairs, so any other hot end is left to adaptive execution.
+    A pair costs as much as its smaller end, and a vertex as much as its walks of two steps. Joins
+    on the graph's hubs are salted. The functions cannot see the caller's rows, so any other hot end
+    is left to adaptive execution.
     """
     ways, chosen = graph.hot.ways_sql, [as_measure(measure) for measure in measures]
     salts = F.expr(f"explode(sequence(0, {ways('id')} - 1)) AS salt")
     vertices = _view(graph.vertices.select("*", salts))
-    adjacency, links = _view(graph.adjacency), _view(graph.links)
+    adjacency = _view(graph.adjacency.selectExpr("*", f"pmod(hash(nbr), {ways('id')}) AS salt"))
+    links = _view(graph.links)
 
     def vertex(alias: str, key: str, spread_by: str) -> str:
         salt = f"pmod(hash({spread_by}), {ways(key)})"
         return f"{vertices} {alias} ON {alias}.id = {key} AND {alias}.salt = {salt}"
 
+    def neighbors(alias: str, of: str) -> str:
+        return f"{adjacency} {alias} ON {alias}.id = {of}.id AND {alias}.salt = {of}.salt"
+
     sized = f"""
         SELECT a, b, zeroifnull(u.neighbor_count) AS src_k, zeroifnull(v.neighbor_count) AS dst_k
         FROM (SELECT one AS a, other AS b)
@@ -61,18 +68,35 @@ def register_table_functions(
 
     sums = sums_for(chosen)
     weights = ", ".join(f"{NEIGHBOR_WEIGHTS[name]} AS {name}" for name in sums)
+    totals = ", ".join(f"sum({name}) AS {name}" for name in sums)
     summed = f"""
-        SELECT src_k, dst_k, {", ".join(f"sum({name}) AS {name}" for name in sums)} FROM (
+        SELECT src_k, dst_k, {totals} FROM (
             SELECT src_k, dst_k, {weights} FROM ({shared})
             UNION ALL SELECT src_k, dst_k{", 0" * len(sums)} FROM ({sized}))
         GROUP BY src_k, dst_k"""
+
+    first_steps = f"""
+        SELECT a, u.neighbor_count AS src_k, n.nbr
+        FROM (SELECT vertex AS a) JOIN {vertices} u ON u.id = a JOIN {neighbors("n", "u")}"""
+    middles = f"""
+        SELECT a, src_k, z.id, {weights}, explode(sequence(0, {ways("z.id")} - 1)) AS salt
+        FROM ({first_steps}) JOIN {vertex("z", "nbr", "a")}"""
+    walked = f"""
+        SELECT a, src_k, f.nbr AS candidate, {totals} FROM ({middles}) m JOIN {neighbors("f", "m")}
+        WHERE f.nbr != a GROUP BY a, src_k, f.nbr"""
+    unlinked = f"""
+        SELECT w.*, v.neighbor_count AS dst_k FROM ({walked}) w
+        ANTI JOIN {links} l ON l.src = least(a, candidate) AND l.dst = greatest(a, candidate)
+        JOIN {vertex("v", "candidate", "a")}"""
+
     scores = ", ".join(f"{measure.formula} AS `{measure.name}`" for measure in chosen)
     id_type = graph.vertices.schema["id"].dataType.simpleString()
-    pair = f"one {id_type}, other {id_type}"
+    single, pair = f"vertex {id_type}", f"one {id_type}, other {id_type}"
     definitions = {
-        f"neighbors_of(vertex {id_type})": f"SELECT nbr FROM {adjacency} WHERE id = vertex",
+        f"neighbors_of({single})": f"SELECT nbr FROM ({first_steps})",
         f"shared_neighbors({pair})": f"SELECT nbr, neighbor_count, degree FROM ({shared})",
         f"link_scores({pair})": f"SELECT {scores} FROM ({summed})",
+        f"candidate_links({single})": f"SELECT candidate, {scores} FROM ({unlinked})",
     }
     for signature, query in definitions.items():
         graph.spark.sql(

@@ -22,7 +22,13 @@ from linkcast.operators.refined_scores import (
 from linkcast.operators.scoring import common_neighbors, score_pairs
 from linkcast.operators.table_functions import register_table_functions
 from linkcast.plans.inputs import added_links, big_graph, graph_and_pairs, stored_graph
-from linkcast.plans.sql_parts import SCORED_DISTINCT_PAIRS, SCORED_PAIRS, graph_of, scores_of
+from linkcast.plans.sql_parts import (
+    CHANGES,
+    SCORED_DISTINCT_PAIRS,
+    SCORED_PAIRS,
+    graph_of,
+    scores_of,
+)
 from linkcast.sources.scratch import scratch_path
 from linkcast.sources.tables import fingerprint, read_table
 
@@ -264,6 +270,31 @@ WITH extended AS (
 SELECT batch_id, src, dst, {", ".join(_SEVEN_SCORES)} FROM scored"""
 
 
+def score_on_updated_graph(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Seven scores of every candidate pair, once the stored graph has followed the whole feed.
+
+    An edge that the feed changes is present once or gone, as its latest change says. Each state of
+    the feed gives a version of its own in ``folder``, beside the graph it starts from.
+    """
+    folder = folder or scratch_path(spark, "stored-graph")
+    version = f"after-{fingerprint(spark, data_dir, 'link_events')}"
+    events = read_table(spark, data_dir, "link_events")
+    updated = stored_graph(spark, data_dir, folder).follow(events, f"{folder}/{version}", version)
+    pairs = read_table(spark, data_dir, "candidate_pairs").select("batch_id", *ENDS)
+    return score_pairs(updated, pairs, _SEVEN_SCORES)
+
+
+SCORE_ON_UPDATED_GRAPH_SQL = f"""
+WITH {CHANGES},
+updated AS (
+    SELECT src, dst FROM graph_edges ANTI JOIN last_changes USING (src, dst) UNION ALL
+    SELECT src, dst FROM last_changes WHERE kind = 'add'
+), {graph_of("updated")}, {scores_of("candidate_pairs")}
+SELECT batch_id, src, dst, {", ".join(_SEVEN_SCORES)} FROM scored"""
+
+
 def score_with_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven scores of every candidate pair, as a SQL caller gets them from ``link_scores``."""
     prefix = f"job_{uuid4().hex}_"

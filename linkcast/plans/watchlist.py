@@ -1,9 +1,12 @@
 """Jobs that predict links for the watched vertices."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkcast.functions.measures import PUBLISHED_SCORES
 from linkcast.operators import focus
+from linkcast.operators.table_functions import register_table_functions
 from linkcast.plans.inputs import graph_and_watchlist
 from linkcast.plans.sql_parts import DECLARED, GRAPH, candidates_of, scores_of
 from linkcast.sources.tables import read_table
@@ -79,6 +82,26 @@ SELECT dst AS focus, src AS candidate, cn, jaccard, resource_allocation, adamic_
 FROM scored QUALIFY link_rank <= 100"""
 
 
+def recommend_with_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watched vertex's 100 best links by Adamic-Adar, in SQL over ``candidate_links``."""
+    (graph, watched), prefix = graph_and_watchlist(spark, data_dir), f"job_{uuid4().hex}_"
+    register_table_functions(graph, ["cn", *PUBLISHED_SCORES], prefix)
+    ranked = f"""
+        SELECT focus, found.*, row_number() OVER (
+            PARTITION BY focus ORDER BY round(adamic_adar, 9) DESC, candidate) AS place
+        FROM (SELECT DISTINCT id AS focus FROM {{watched}}),
+            LATERAL {prefix}candidate_links(focus) found"""
+    best = f"SELECT * EXCEPT (place), bigint(place) AS link_rank FROM ({ranked}) WHERE place <= 100"
+    return spark.sql(best, watched=watched)
+
+
+RECOMMEND_WITH_TABLE_FUNCTION_SQL = f"""
+WITH {GRAPH}, {candidates_of("watchlist")}
+SELECT id AS focus, candidate, cn, jaccard, resource_allocation, adamic_adar,
+    row_number() OVER (PARTITION BY id ORDER BY round(adamic_adar, 9) DESC, candidate) AS link_rank
+FROM candidates QUALIFY link_rank <= 100"""
+
+
 def explain_watchlist_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched vertex's 20 best new links, with the five most telling shared neighbours."""
     return focus.explain_links(*graph_and_watchlist(spark, data_dir), limit=20, reasons=5)

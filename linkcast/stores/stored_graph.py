@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS
-from linkcast.operators.frames import stack, total
+from linkcast.operators.frames import require_columns, stack, total
 from linkcast.operators.neighborhoods import Neighborhoods, both_ways
 from linkcast.operators.skew import HotKeys, Split, salted_join
 from linkcast.settings import shuffle_partitions, slice_rows
 from linkcast.sources.folders import exists, publish_missing
 from linkcast.sources.scratch import materialize
 from linkcast.stores.bucketed_table import BucketedTable
+from linkcast.stores.edges import latest_changes
 
 _KEYS = {"links": ENDS, "vertices": ("id",), "adjacency": ("id", "slice")}
 _COUNTS = {
@@ -59,17 +60,39 @@ class StoredGraph(Neighborhoods):
         _publish(graph.spark, folder, source, sizes, table)
         return cls(graph.spark, folder)
 
-    def extend(self, edges: DataFrame, folder: str, source: str) -> StoredGraph:
-        """Store this graph with further ``edges`` in a new folder, as :meth:`save` would.
+    def update(self, added: DataFrame, removed: DataFrame, folder: str, source: str) -> StoredGraph:
+        """Store the changed graph in a new folder, as :meth:`save` would. This one stays usable.
+
+        Every copy of a ``removed`` edge goes, in that direction only, and then every ``added`` row
+        comes. Removing an unknown edge does nothing, and a vertex goes with its last edge.
 
         Each bucket is merged with its share of the changes where it lies. Of the stored rows, only
-        the neighbours of vertices that outgrow their slices move.
+        the neighbours of vertices that need another number of slices move.
         """
         if self.links.columns != [*ENDS, *_COUNTS["links"]]:
             raise ValueError("a graph whose links carry further values has to be saved anew")
+        require_columns(added, "added edges", *ENDS)
+        require_columns(removed, "removed edges", *ENDS)
+        edges = stack(added.select(*ENDS), removed.selectExpr(*ENDS, "true AS goes"))
+        given, own = (rows.schema["src"].dataType.simpleString() for rows in (edges, self.links))
+        if given != own:
+            raise TypeError(f"ids must have one type, not {given} and {own}")
         _publish(self.spark, folder, source, (self._buckets, self._slice_rows), self._merger(edges))
         return StoredGraph(self.spark, folder)
 
+    def extend(self, edges: DataFrame, folder: str, source: str) -> StoredGraph:
+        """:meth:`update` with further ``edges`` and no removals."""
+        return self.update(edges, edges.limit(0), folder, source)
+
+    def follow(self, events: DataFrame, folder: str, source: str) -> StoredGraph:
+        """:meth:`update` from the feed: an edge's latest change leaves it present once, or gone.
+
+        Repeated deliveries and replays are harmless. The graph keeps no times, so a call that
+        brings a late event must also bring the later ones of its edge.
+        """
+        changes = latest_changes(events)
+        return self.update(changes.where("present"), changes, folder, source)
+
     def adjacency_for(self, vertices: DataFrame) -> DataFrame:
         return self._slices_of(vertices.distinct()).drop("slice")
 
@@ -104,24 +127,43 @@ class StoredGraph(Neighborhoods):
         return merged
 
     def _changes(self, edges: DataFrame) -> dict[str, DataFrame]:
-        """What the edges add to the counts of each table. A row that moves is taken back first."""
-        gained = Neighborhoods(edges)
-        known = self.links.selectExpr(*ENDS, "true AS known")
-        ends = both_ways(self.join(gained.links, known, ENDS, None, "left")).groupBy("id")
-        gains = ends.agg(F.expr("sum(outgoing + incoming)"), F.expr("count_if(known IS NULL)"))
+        """The signed change to the counts of each table. A row that moves is taken back first."""
+        touched = Neighborhoods(
+            edges,
+            forward_goes=F.expr("count_if(goes AND src <= dst)"),
+            backward_goes=F.expr("count_if(goes AND src >= dst)"),
+        )
+        links = materialize(self._link_changes(touched.links))
+        ends = both_ways(links)
+        gains = ends.groupBy("id").agg(F.expr("sum(outgoing + incoming)"), F.sum("linked"))
         gains = materialize(gains.toDF("id", *_COUNTS["vertices"]))
         sizes = gains.selectExpr("id", "neighbor_count AS gained")
         sizes = self.join(sizes, self.vertices, ["id"], None, "left")
-        sizes = materialize(sizes.selectExpr("*", "zeroifnull(neighbor_count) + gained AS grown"))
+        sizes = materialize(sizes.selectExpr("*", "zeroifnull(neighbor_count) + gained AS resized"))
 
         size = self._slice_rows
-        outgrown = sizes.where(_slice_count(size) != _slice_count(size, "grown"))
-        moving = materialize(self._slices_of(outgrown))
+        recut = sizes.where(_slice_count(size) != _slice_count(size, "resized"))
+        moving = materialize(self._slices_of(recut))
         leaving = moving.withColumns({name: -F.col(name) for name in _COUNTS["adjacency"]})
-        arriving = stack(gained.adjacency, moving.drop("slice"))
-        grown = sizes.selectExpr("id", "grown AS neighbor_count")
-        arriving = _sliced(arriving, grown, self.hot | gained.hot, size)
-        return {"links": gained.links, "vertices": gains, "adjacency": stack(leaving, arriving)}
+        arriving = stack(ends.drop("linked"), moving.drop("slice"))
+        resized = sizes.selectExpr("id", "resized AS neighbor_count")
+        arriving = _sliced(arriving, resized, self.hot | touched.hot, size)
+        return {"links": links, "vertices": gains, "adjacency": stack(leaving, arriving)}
+
+    def _link_changes(self, touched: DataFrame) -> DataFrame:
+        """What each link gains per direction; ``linked`` is 1 if it is new and -1 if it goes."""
+        stored = self.links.toDF(*ENDS, "forward_stored", "backward_stored")
+        gains = (
+            f"{way} - {way}_goes - IF({way}_goes > 0, zeroifnull({way}_stored), 0) AS {way}"
+            for way in _COUNTS["links"]
+        )
+        linked = "int(edges + forward + backward > 0) - int(edges > 0) AS linked"
+        return (
+            self.join(touched, stored, ENDS, None, "left")
+            .selectExpr(*ENDS, *gains, "zeroifnull(forward_stored + backward_stored) AS edges")
+            .where("forward != 0 OR backward != 0")
+            .selectExpr(*ENDS, *_COUNTS["links"], linked)
+        )
 
 
 def _publish(
@@ -153,6 +195,6 @@ def _sliced(adjacency: DataFrame, vertices: DataFrame, hot: HotKeys, size: int)
 
 
 def _slice_count(size: int, neighbors: str = "neighbor_count") -> Column:
-    """A power of two, so that a growing vertex is cut anew only when it has doubled."""
+    """A power of two, so that a steadily growing vertex is cut anew only when it has doubled."""
     full = f"({neighbors} - 1) DIV {size}"
     return F.expr(f"IF({full} = 0, 1, shiftleft(1, length(bin({full}))))")

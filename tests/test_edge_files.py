@@ -198,6 +198,23 @@ def test_a_graph_is_stored_and_scored_from_the_command_line(spark, simple_file,
     assert_same_rows(spark.read.parquet(output), [("a", "d", 2, 1 / 7), ("a", "f", 0, None)])
 
 
+def test_a_stored_graph_is_updated_from_the_command_line(spark, simple_file, tmp_path):
+    old, feed, new = (str(tmp_path / name) for name in ("old", "feed", "new"))
+    changes = [(1, *SIMPLE[0], "remove"), (2, "a", "z", "add")]
+    events = spark.createDataFrame(changes, "event_id long, src string, dst string, kind string")
+    details = "'friend' AS relationship", "TIMESTAMP_NTZ '2025-03-01' AS event_time"
+    events.selectExpr("*", *details).write.parquet(feed)
+    cli.main(["store", "--edges", simple_file, "--output", old, "--buckets", "2"])
+    cli.main(["update", "--graph", old, "--events", feed, "--output", new])
+    written = set(tmp_path.rglob("*"))
+    cli.main(["update", "--graph", old, "--events", feed, "--output", new])
+    assert set(tmp_path.rglob("*")) == written
+    left = {tuple(sorted(edge)) for edge in [*SIMPLE[1:], ("a", "z")]}
+    assert_same_rows(lc.StoredGraph(spark, new).links.select("src", "dst"), left)
+    with pytest.raises(SystemExit):
+        cli.main(["update", "--graph", old, "--events", feed, "--output", old])
+
+
 def test_jobs_can_be_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "graph_audit" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """A bucketed graph and the SQL functions give the scores of plain sets, with the plans intended."""
 
 import re
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +73,9 @@ def test_a_few_edges_and_pairs_shuffle_few_rows_of_a_large_graph(spark, tmp_path
         with shuffled_rows(spark) as rows:
             graph = graph.extend(edges, f"{tmp_path}/new", "more")
             assert_same_rows(lc.score_pairs(graph, pairs, ["cn"]), [(5, 8, 1), (5, 9, 2)])
+            removed = frame(spark, [(5, -1)], schema)
+            graph = graph.update(edges.limit(0), removed, f"{tmp_path}/newer", "fewer")
+            assert_same_rows(lc.score_pairs(graph, pairs, ["cn"]), [(5, 8, 0), (5, 9, 1)])
     assert 0 < sum(rows) < 1000
 
 
@@ -86,6 +90,60 @@ def test_extending_gives_the_tables_of_saving_everything(spark, folder, tmp_path
     assert_same_rows(lc.score_pairs(whole, frame(spark, PAIRS), SCORES), SCORED)
 
 
+def assert_stores(spark, folder, edges, beside):
+    """The folder holds just the tables that saving these edges gives."""
+    lc.StoredGraph.save(lc.Neighborhoods(frame(spark, edges)), str(beside), "anew", buckets=5)
+    for name in ("links", "vertices", "adjacency"):
+        saved = spark.read.parquet(str(beside / name))
+        assert_same_rows(spark.read.parquet(str(folder / name)), rows_of(saved))
+
+
+def test_removing_and_adding_gives_the_tables_of_saving_what_is_left(spark, folder, tmp_path):
+    of_hub = [edge for edge in EDGES if "hub" in edge]
+    of_loop = [edge for edge in EDGES if "loop" in edge]
+    removed = [*of_hub[5:], *of_loop, *EDGES[::7], *EDGES[::14], ("1", "unknown"), (None, "1")]
+    added = [*EDGES[::21], *(("fresh", str(at)) for at in range(40)), ("2", "2"), ("2", "2")]
+    left = [edge for edge in EDGES if edge not in removed] + added
+    old = lc.StoredGraph(spark, str(folder))
+    new = old.update(frame(spark, added), frame(spark, removed), str(tmp_path / "new"), "changes")
+
+    assert_stores(spark, tmp_path / "new", left, tmp_path / "anew")
+    truth = SetGraph(left)
+    assert len(truth.of("hub")) < len(TRUTH.of("hub")) / 2
+    scored = [(*pair, *truth.scores(*pair).values()) for pair in PAIRS]
+    assert_same_rows(lc.score_pairs(new, frame(spark, PAIRS), SCORES), scored)
+    assert_same_rows(lc.score_pairs(old, frame(spark, PAIRS), SCORES), SCORED)
+
+
+def test_following_the_feed_goes_by_the_latest_change_and_can_be_replayed(spark, tmp_path):
+    edges = [*[("a", "b")] * 3, ("b", "a"), *[("b", "c")] * 2, ("d", "d"), *[("a", "e")] * 2]
+    changes = [
+        (1, "a", "b", "remove", 1),
+        (3, "b", "c", "add", 2),
+        (2, "b", "c", "remove", 2),
+        (4, "d", "d", "remove", 9),
+        (5, "d", "d", "add", 3),
+        *[(6, "c", "f", "add", 4)] * 2,
+        (7, "a", "e", "mute", 5),
+        (8, None, "e", "add", 6),
+    ]
+    rows = [(*change[:4], datetime(2025, 3, change[4]), None) for change in changes]
+    schema = "event_id long, src string, dst string, kind string, event_time timestamp_ntz"
+    events = spark.createDataFrame(rows, f"{schema}, relationship string")
+    graph = lc.StoredGraph.save(lc.Neighborhoods(frame(spark, edges)), f"{tmp_path}/old", "old", 5)
+    left = [("b", "a"), ("b", "c"), ("c", "f"), *[("a", "e")] * 2]
+    for version in ("once", "twice"):
+        graph = graph.follow(events, str(tmp_path / version), version)
+        assert_stores(spark, tmp_path / version, left, tmp_path / "anew")
+
+
+def test_changes_with_other_ids_are_refused_before_anything_is_written(spark, folder, tmp_path):
+    numeric = frame(spark, [(1, 2)], "src bigint, dst bigint")
+    with pytest.raises(TypeError, match="one type"):
+        lc.StoredGraph(spark, str(folder)).extend(numeric, str(tmp_path / "new"), "numeric")
+    assert not (tmp_path / "new").exists()
+
+
 def test_other_operators_take_a_stored_graph_too(spark, folder):
     graph = lc.StoredGraph(spark, str(folder))
     best = lc.recommend_links(graph, ids(spark, ["1"]), ["cn"], "cn", 3)
@@ -117,6 +175,31 @@ def test_sql_callers_score_a_table_of_pairs_in_one_plan(
     assert_same_rows(spark.sql("SELECT * FROM neighbors_of('hub')"), zip(TRUTH.of("hub")))
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_sql_callers_get_the_candidates_of_a_table_of_vertices(
+    spark, folder, no_automatic_broadcasts, stored
+):
+    graph = lc.StoredGraph(spark, str(folder)) if stored else lc.Neighborhoods(frame(spark, EDGES))
+    lc.register_table_functions(graph)
+    asking = [*SOME, "1"]
+    expected = [
+        (one, other, *TRUTH.scores(one, other).values())
+        for one in asking
+        for other in {far for nbr in TRUTH.of(one) for far in TRUTH.of(nbr)} - TRUTH.of(one) - {one}
+    ]
+
+    def lateral(function):
+        query = f"SELECT * FROM {{asking}} own, LATERAL {function}(own.id)"
+        return spark.sql(query, asking=ids(spark, asking))
+
+    assert_same_rows(found := lateral("candidate_links"), expected)
+    assert not re.search("Cartesian|NestedLoop|Python|Broadcast", plan_of(found))
+    beside = [(one, nbr) for one in asking for nbr in TRUTH.of(one)]
+    assert_same_rows(lateral("neighbors_of"), beside)
+    of_one = [row[1:] for row in expected if row[0] == "2"]
+    assert_same_rows(spark.sql("SELECT * FROM candidate_links('2')"), of_one)
+
+
 def test_table_functions_take_constants_numeric_ids_and_measures_of_ones_own(spark):
     edges = frame(spark, [(1, 2), (2, 3), (3, 4)], "src bigint, dst bigint")
     unshared = lc.Measure("not shared", "src_k + dst_k - 2 * cn")
