@@ -7,17 +7,19 @@ itself short, and then its own siblings make up for it.
 
 A leaf spends its budget on epochs, each a seeded shuffle of its documents: whole ones first, then
 the start of one more. Only ids and counts are sorted, in ranges, to find where that start ends, so
-no leaf has to fit one task.
+no leaf has to fit one task. Nor do the children of a node, which may be as many as there are hosts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcast.llm.joins import document_key, lookup, spare_name
-from linkcast.operators.ordering import running_totals
+from linkcast.operators.ordering import running_in_groups, running_totals
+from linkcast.operators.skew import HotKeys
+from linkcast.settings import slice_rows
 from linkcast.sources.scratch import materialize
 
 
@@ -116,31 +118,47 @@ def allocate(
         nodes = tiers[0].groupBy("parent").agg(F.sum("capacity")).toDF("path", "capacity")
 
     budgets = nodes.select("path", F.least("capacity", F.lit(budget)))
+    is_small = supplies.count() <= slice_rows(supplies.sparkSession)
     for tier in tiers:
-        budgets = _divide(tier.join(budgets.toDF("parent", "available"), "parent"))
+        families = tier.groupBy("parent").count()
+        crowded = HotKeys() if is_small else HotKeys.from_counts(families, "parent", "count")
+        children = crowded.lookup(tier, budgets.toDF("parent", "available"), "parent")
+        budgets = _divide(children, crowded)
     return supplies.join(budgets.toDF("path", "budget"), "path", "left").fillna(0, "budget")
 
 
-def _divide(children: DataFrame) -> DataFrame:
-    """``path, budget``. Siblings are visited in the order in which they run out."""
-    siblings = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "path")
-    so_far = siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everyone = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _divide(children: DataFrame, crowded: HotKeys) -> DataFrame:
+    """``path, budget``. Siblings are visited in the order in which they run out.
+
+    The children of ``crowded`` parents are sorted into ranges, and all others meet in a window.
+    """
     capacity, weight, available = F.col("capacity"), F.col("weight"), F.col("available")
 
-    later_weight = F.sum(weight).over(everyone) - F.sum(weight).over(so_far)
-    exhausted = F.sum(capacity).over(so_far) + later_weight * capacity / weight <= available
-    given = F.sum(F.when(F.col("exhausted"), capacity).otherwise(0)).over(everyone)
-    claimed = F.sum(F.when(~F.col("exhausted"), weight)).over(so_far)
+    def running(rows: DataFrame, up_to: int = 0, **totals: Callable[[str], Column]) -> DataFrame:
+        order = [capacity / weight, "path"]
+        return running_in_groups(rows, totals, order, "parent", crowded, up_to)
+
+    def overall(rows: DataFrame, **totals: Column) -> DataFrame:
+        if not crowded.salts:
+            siblings = Window.partitionBy("parent")
+            return rows.withColumns({name: own.over(siblings) for name, own in totals.items()})
+        rows = materialize(rows)
+        per_parent = rows.groupBy("parent").agg(*totals.values()).toDF("parent", *totals)
+        return crowded.lookup(rows, per_parent, "parent")
+
+    rows = running(children, capacity=F.sum, weight=F.sum)
+    rows = overall(rows, all_weight=F.max("running_weight"))
+    later_weight = F.col("all_weight") - F.col("running_weight")
+    has_more = F.col("running_capacity") + later_weight * capacity / weight > available
+    rows = running(rows.withColumn("claim", F.when(has_more, weight)), claim=F.sum)
+    exhausted = F.col("claim").isNull()
+    given = F.sum(F.when(exhausted, capacity).otherwise(0))
+    rows = overall(rows, given=given, all_claims=F.max("running_claim"))
     # Rounding the running total, not each share, makes the shares add up exactly.
-    mark = F.round((available - given) * (F.col("claimed") / F.max("claimed").over(everyone)))
-    step = F.col("mark") - F.coalesce(F.lag("mark").over(siblings), F.lit(0))
-    return (
-        children.withColumn("exhausted", exhausted)
-        .withColumn("claimed", claimed)
-        .withColumn("mark", mark.cast("long"))
-        .select("path", F.when(F.col("exhausted"), capacity).otherwise(F.least(capacity, step)))
-    )
+    mark = F.expr("bigint(round((available - given) * (running_claim / all_claims)))")
+    rows = running(rows.withColumn("mark", mark), up_to=-1, mark=F.max)
+    step = F.expr("least(capacity, greatest(mark - zeroifnull(running_mark), 0))")
+    return rows.select("path", F.when(exhausted, capacity).otherwise(step))
 
 
 def _epoch_plans(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:

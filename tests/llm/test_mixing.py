@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkcast.llm.mixing import Level, allocate, mix
 from tests.llm.corpora import awkward_rows, documents, with_clashes, words_of
+from tests.support.plans import record_writes
 from tests.support.tables import assert_same_rows
 
 
@@ -66,6 +67,21 @@ def test_budgets_equal_dealing_out_single_tokens(spark, seed):
     assert sum(result) == budget and result == pytest.approx(expected, abs=3)
 
 
+def test_the_children_of_a_crowded_node_are_spread_over_tasks(spark, monkeypatch, no_broadcasts):
+    rng, hosts = random.Random(0), [f"host{at}" for at in range(150)]
+    supplies = {("web", host): rng.randint(1, 40) for host in hosts}
+    supplies |= {("books", host): 300 for host in hosts[:3]}
+    weights = [{"web": 3, "books": 1}, {host: rng.uniform(0.2, 3) for host in hosts}]
+    leaves = {"/".join(leaf): supply for leaf, supply in supplies.items()}
+    writes = record_writes(monkeypatch)
+    result = budgets(spark, leaves, [Level("any", own) for own in weights], 2400)
+    assert sum(result) == 2400
+    assert result == pytest.approx(dealt_token_by_token(supplies, weights, 2400), abs=1)
+    tables = (spark.read.parquet(write.path) for write in writes)
+    summed = next(table for table in tables if "running_weight" in table.columns)
+    assert all(count < 75 for _, count in summed.groupBy("_metadata.file_name").count().collect())
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_leaves_spend_their_budgets_on_whole_epochs_and_a_prefix(spark, request, broadcasts):
     if not broadcasts:
