@@ -26,8 +26,10 @@ from linkcast.llm.texts import spans
 from linkcast.operators.ordering import top_rows
 from linkcast.sources.scratch import materialize, materialize_step
 
-_NO_CUTOFF = -(1 << 62)
 _NO_ENTRY = np.iinfo(np.int64).min
+_NO_CUTOFF = _NO_ENTRY + 1
+# The range of a long, less what a bound that is worked out in doubles may be off by.
+_LARGEST_SCORE = (1 << 63) - (1 << 36)
 _HEAD_PER_RESULT = 8
 _TILE_VECTORS, _TILE_QUERIES = 4096, 256
 _ENTRIES = "query_id long, vec_id long, list long, score long"
@@ -55,7 +57,8 @@ def exact_top_k(
     Ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
     Rows with a null id, vector or component take no part, and of rows that repeat an id only the
     greatest vector does. Short and empty vectors are padded with zeros. Other columns are ignored,
-    and an empty table on either side gives no rows. Scores beyond 62 bits are refused.
+    and an empty table on either side gives no rows. A pair whose products, without their signs,
+    add up to more than a long holds is refused.
     """
     if k < 1 or lists < 1:
         raise ValueError("k and lists must be at least 1")
@@ -100,11 +103,11 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, lists: int) -> DataF
 
     complete = sums.where("missing = 0").drop("missing")
     improved = _kth_best(complete, k).selectExpr("query_id", "cutoff AS improved")
-    bound = F.expr(f"score + missing * ((cutoff - pmod(cutoff, {lists})) DIV {lists})")
+    bound = F.expr(f"try_add(score, missing * ((cutoff - pmod(cutoff, {lists})) DIV {lists}))")
     undecided = (
         sums.where("missing > 0")
         .join(F.broadcast(cutoffs.join(improved, "query_id", "left")), "query_id")
-        .where(bound >= F.greatest("cutoff", "improved"))
+        .where(bound.isNull() | (bound >= F.greatest("cutoff", "improved")))
     )
     scores = complete.unionByName(_resolve(undecided, queries, vectors))
     return _best(scores, k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
@@ -157,8 +160,9 @@ def _entries_over_bar(
     """The entries with an even share of the cutoff; of one more, if the vector would lose a tie."""
     for first, part, ids, scores in _partial_scores(block, lists, batches):
         cutoff, last_id = bars.value[:, first : first + len(scores), None]
-        may_tie = (scores >= -(-cutoff // lists)) & (ids <= last_id)
-        wanted = may_tie | (scores > cutoff // lists)
+        shares = np.where(cutoff == _NO_CUTOFF, 1, lists)
+        may_tie = (scores >= -(-cutoff // shares)) & (ids <= last_id)
+        wanted = may_tie | (scores > cutoff // shares)
         yield _entries(block, first, part, np.broadcast_to(ids, scores.shape), scores, wanted)
 
 
@@ -183,8 +187,8 @@ def _partial_scores(
             tile = batch.slice(start, _TILE_VECTORS)
             ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["vector"], width)
             largest = longest * np.linalg.norm(vectors, axis=1).max()
-            if largest >= -_NO_CUTOFF // lists:
-                raise OverflowError("the scores are too large; quantize with a smaller scale")
+            if largest >= _LARGEST_SCORE:
+                _refuse_overflow(query_ids, queries, ids, vectors)
             # Doubles multiply much faster than integers, and are exact below 2 ** 53.
             exact = np.float64 if largest < 1 << 52 else np.int64
             for part in range(lists):
@@ -196,6 +200,18 @@ def _partial_scores(
                     yield first, part, ids, scores
 
 
+def _refuse_overflow(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray
+) -> None:
+    """Look at each pair, since long vectors may hardly overlap or be a query's own."""
+    columns = np.abs(vectors.astype(np.float64)).T
+    for first in range(0, len(queries), _TILE_QUERIES):
+        rows = slice(first, first + _TILE_QUERIES)
+        bounds = np.abs(queries[rows].astype(np.float64)) @ columns
+        if ((bounds >= _LARGEST_SCORE) & (query_ids[rows, None] != ids)).any():
+            raise OverflowError("the scores are too large; quantize with a smaller scale")
+
+
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """One row per vector, padded with zeros. No query has a component beyond ``width``."""
     lengths = np.minimum(vectors.value_lengths().to_numpy(), width)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkcast.llm import top_k
 from linkcast.llm.top_k import exact_top_k, quantize
 from tests.llm.corpora import with_clashes
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, rows_of
 
 
 def search(spark, queries, vectors, k, **options):
@@ -63,6 +63,17 @@ def test_empty_tables_give_no_rows(spark):
     assert search(spark, [(1, [1])], [], 2).collect() == []
 
 
+@pytest.mark.parametrize("k", [2, 9])
+def test_scores_may_take_the_whole_range_of_a_long(spark, k):
+    large = (1 << 23) - 1
+    others = [[large, 0], [0, large], [large - 1, 1], [-large, 0], [1, 1 - large], [3, 4]]
+    vectors = list(enumerate([[1 << 40, 1 << 40], *others]))
+    queries = [vectors[0], vectors[-1]]
+    assert rows_of(search(spark, queries, vectors, k).sort("query_id", "rank")) == [
+        *brute_force(queries, vectors, k)
+    ]
+
+
 def test_scores_that_would_overflow_are_refused(spark):
     with pytest.raises(Exception, match="OverflowError: the scores are too large"):
         search(spark, [(1, [1 << 40])], [(2, [1 << 40])], 1)
