@@ -26,7 +26,7 @@ from functools import partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linkcast.llm.sharding import document_size
@@ -44,6 +44,7 @@ from linkcast.llm.texts import (
 from linkcast.settings import shuffle_partitions
 
 _PASSAGE_WINDOWS = 256
+_SHARDS_PER_TASK = 64
 _LAST_ID = np.iinfo(np.int64).max
 _PACKED = "shard long, records binary"
 _PASSAGES = "shard long, doc_id long, source long, position long, passage binary"
@@ -74,26 +75,32 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window needs at least one word")
     total = docs.agg(F.sum(document_size())).first()[0] or 0
-    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(total / shard_bytes))
+    partitions = shuffle_partitions(docs.sparkSession)
+    shards = max(partitions, math.ceil(total / shard_bytes))
     texts = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"),
         F.col("doc_id").cast("long"),
         text_bytes().alias("text"),
     )
 
+    def by_shard(rows: DataFrame) -> GroupedData:
+        # Adaptive execution merges small tasks of a grouped step, but cannot split large ones.
+        tasks = math.ceil(shards / _SHARDS_PER_TASK)
+        return (rows.repartition(tasks, "shard") if tasks > partitions else rows).groupBy("shard")
+
     def beside_texts(messages: DataFrame, step: partial, schema: str) -> DataFrame:
         # Fresh column ids keep the sides apart. Spark still shuffles the texts only once.
-        own = texts.toDF(*texts.columns).groupBy("shard")
-        return own.cogroup(messages.groupBy("shard")).applyInArrow(
+        own = by_shard(texts.toDF(*texts.columns))
+        return own.cogroup(by_shard(messages)).applyInArrow(
             lambda rows, received: step(_Shard(rows, window), received), schema
         )
 
-    anchors = texts.groupBy("shard").applyInArrow(
+    anchors = by_shard(texts).applyInArrow(
         lambda rows: _report_anchors(shards, _Shard(rows, window)), _PACKED
     )
-    recurring = anchors.groupBy("shard").applyInArrow(_recurring_anchors, _PACKED)
+    recurring = by_shard(anchors).applyInArrow(_recurring_anchors, _PACKED)
     windows = beside_texts(recurring, partial(_report_windows, shards), _PACKED)
-    requests = windows.groupBy("shard").applyInArrow(_request_quotes, _PACKED)
+    requests = by_shard(windows).applyInArrow(_request_quotes, _PACKED)
     passages = beside_texts(requests, partial(_quote_passages, _PASSAGE_WINDOWS), _PASSAGES)
     result = beside_texts(passages, partial(_remove_passages, automaton_bytes), _RESULT)
     return result.withColumn("text", F.col("text").cast("string"))

@@ -7,6 +7,7 @@ import pytest
 
 from linkcast.llm.repeated_passages import remove_repeated_passages
 from tests.llm.corpora import awkward_rows, documents, prose, runs, with_clashes, words_of
+from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows
 
 
@@ -52,6 +53,16 @@ def test_texts_are_shuffled_once(spark, capsys):
     assert capsys.readouterr().out.count("ReusedExchange") == 3
 
 
+def test_tasks_grow_with_the_shards_beyond_the_sessions_partitions(spark):
+    rng = random.Random(2)
+    rows = [(at, "".join(rng.choices(["a ", "b "], k=46))) for at in range(64)]
+    result = remove_repeated_passages(documents(spark, rows), window=9, shard_bytes=10)
+    plan = plan_of(result)
+    assert set(re.findall(r"hashpartitioning\(shard#\w+, (\d+)\)", plan)) == {"10"}
+    assert plan.count("ReusedExchange") == 3
+    assert_same_rows(result, brute_force(rows, 9))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
 def test_tables_without_windows(spark, rows):
     assert_same_rows(remove_repeated_passages(documents(spark, rows)), brute_force(rows, 20))
