@@ -31,9 +31,11 @@ from linkcast.operators.two_hop import TwoHop
 from linkcast.sources.edge_csv import read_edge_csv
 from linkcast.sources.edge_json import read_edge_json, write_edge_json
 from linkcast.stores.stored_graph import StoredGraph
+from linkcast.streaming.live_graph import LiveGraph
 
 __all__ = [
     "MEASURES",
+    "LiveGraph",
     "Measure",
     "Neighborhoods",
     "PropertyGraph",

@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     score = commands.add_parser("score", help="score pairs against a graph that 'store' laid out")
     score.add_argument("--graph", required=True, help="the stored graph")
     score.add_argument("--pairs", required=True, help="a Parquet table with src and dst")
+    score.add_argument("--events", help="changes that count for this run without being stored")
     score.add_argument("--output", required=True, help="the folder to write to")
     score.add_argument("--by", type=str.lower, choices=MEASURES, nargs="+", default=POOLED_SCORES)
     score.set_defaults(run=_score)
@@ -124,6 +125,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if exists(spark, options.output):
         raise FileExistsError(options.output)
     graph, pairs = StoredGraph(spark, options.graph), spark.read.parquet(options.pairs)
+    if options.events:
+        graph = graph.after(spark.read.parquet(options.events))
     publish(score_pairs(graph, pairs, options.by), options.output)
     return spark.read.parquet(options.output)
 

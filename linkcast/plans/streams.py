@@ -6,7 +6,11 @@ Without a folder it works in a new one that lasts as long as the application.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkcast.plans.inputs import big_graph
+from linkcast.functions.measures import POOLED_SCORES, PUBLISHED_SCORES
+from linkcast.functions.pairs import ENDS
+from linkcast.operators.scoring import score_pairs
+from linkcast.plans.inputs import big_graph, stored_graph
+from linkcast.plans.pair_scores import SCORE_ON_UPDATED_GRAPH_SQL
 from linkcast.plans.sql_parts import (
     CHANGES,
     CURRENT_EDGES,
@@ -21,6 +25,7 @@ from linkcast.streaming.bursts import LinkBursts
 from linkcast.streaming.expiry import LinkExpiry
 from linkcast.streaming.graph_state import DegreeCounts, LinkState
 from linkcast.streaming.ingest import EventIngest
+from linkcast.streaming.live_graph import LiveGraph
 from linkcast.streaming.prediction_hits import PredictionHits
 from linkcast.streaming.reciprocation import ReciprocatedLinks
 from linkcast.streaming.request_outcomes import RequestOutcomes
@@ -83,6 +88,18 @@ WITH {CURRENT_EDGES}, {graph_of("current_edges")}, {candidates_of("watchlist")}
 SELECT id AS focus, candidate, cn FROM candidates"""
 
 
+def stream_pair_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Seven scores of every candidate pair, against a bucketed graph that follows the feed."""
+    folder = folder or scratch_path(spark, "live-graph")
+    job = LiveGraph(stored_graph(spark, data_dir, f"{folder}/start"), folder)
+    job.catch_up(stream_table(spark, data_dir, "link_events"))
+    pairs = read_table(spark, data_dir, "candidate_pairs").select("batch_id", *ENDS)
+    return score_pairs(job.graph(), pairs, (*POOLED_SCORES, *PUBLISHED_SCORES))
+
+
+STREAM_PAIR_SCORES_SQL = SCORE_ON_UPDATED_GRAPH_SQL
+
+
 def stream_prediction_hits(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

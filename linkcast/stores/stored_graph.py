@@ -4,11 +4,14 @@ Its three tables are bucketed and sorted by the keys that scoring joins on: ``ve
 ``links`` by both ends, and ``adjacency`` by id and *slice*. A slice is a bounded part of a vertex's
 neighbours, so a hub lies spread over all buckets. The pairs travel to the buckets, and only what
 they ask for leaves them.
+
+A graph that has followed the feed has a fourth table, ``change_times``, which says when each edge
+was last added or removed. It keeps a late event from undoing a newer one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +27,9 @@ from linkcast.sources.scratch import materialize
 from linkcast.stores.bucketed_table import BucketedTable
 from linkcast.stores.edges import latest_changes
 
-_KEYS = {"links": ENDS, "vertices": ("id",), "adjacency": ("id", "slice")}
+_TIMES = "change_times"
+# The tables in the order in which they are written.
+_KEYS = {_TIMES: ENDS, "links": ENDS, "vertices": ("id",), "adjacency": ("id", "slice")}
 _COUNTS = {
     "links": ("forward", "backward"),
     "vertices": ("degree", "neighbor_count"),
@@ -38,8 +43,13 @@ class StoredGraph(Neighborhoods):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._buckets, self._slice_rows, tables = _layout(spark, folder)
-        self.links, self.vertices, self._slices = (table.read(spark) for table in tables.values())
-        self.adjacency = self._slices.drop("slice")
+        names = _KEYS if exists(spark, tables[_TIMES].path) else _COUNTS
+        self._use({name: tables[name].read(spark) for name in names})
+
+    @staticmethod
+    def is_finished(spark: SparkSession, folder: str) -> bool:
+        """Whether ``folder`` holds a whole graph, and not just what a stopped run left."""
+        return all(exists(spark, f"{folder}/{name}") for name in _COUNTS)
 
     @classmethod
     def save(
@@ -57,7 +67,7 @@ class StoredGraph(Neighborhoods):
             return _sliced(graph.adjacency, graph.vertices, graph.hot, size)
 
         sizes = buckets or shuffle_partitions(graph.spark), slice_rows(graph.spark)
-        _publish(graph.spark, folder, source, sizes, table)
+        _publish(graph.spark, folder, source, sizes, _COUNTS, table)
         return cls(graph.spark, folder)
 
     def update(self, added: DataFrame, removed: DataFrame, folder: str, source: str) -> StoredGraph:
@@ -69,16 +79,11 @@ class StoredGraph(Neighborhoods):
         Each bucket is merged with its share of the changes where it lies. Of the stored rows, only
         the neighbours of vertices that need another number of slices move.
         """
-        if self.links.columns != [*ENDS, *_COUNTS["links"]]:
-            raise ValueError("a graph whose links carry further values has to be saved anew")
         require_columns(added, "added edges", *ENDS)
         require_columns(removed, "removed edges", *ENDS)
-        edges = stack(added.select(*ENDS), removed.selectExpr(*ENDS, "true AS goes"))
-        given, own = (rows.schema["src"].dataType.simpleString() for rows in (edges, self.links))
-        if given != own:
-            raise TypeError(f"ids must have one type, not {given} and {own}")
-        _publish(self.spark, folder, source, (self._buckets, self._slice_rows), self._merger(edges))
-        return StoredGraph(self.spark, folder)
+        edges = _edits(added, removed)
+        self._require_mergeable(edges)
+        return self._next_version(folder, source, self._tables, self._merger(edges))
 
     def extend(self, edges: DataFrame, folder: str, source: str) -> StoredGraph:
         """:meth:`update` with further ``edges`` and no removals."""
@@ -87,11 +92,19 @@ class StoredGraph(Neighborhoods):
     def follow(self, events: DataFrame, folder: str, source: str) -> StoredGraph:
         """:meth:`update` from the feed: an edge's latest change leaves it present once, or gone.
 
-        Repeated deliveries and replays are harmless. The graph keeps no times, so a call that
-        brings a late event must also bring the later ones of its edge.
+        Latest is by ``event_time`` and then ``event_id``, over all events that the graph and those
+        it came from have followed. So it does not matter how they are batched, delayed or replayed.
+        """
+        return self._next_version(folder, source, _KEYS, self._follower(events))
+
+    def after(self, events: DataFrame) -> StoredGraph:
+        """The graph that :meth:`follow` would store, for this application only.
+
+        Just the changes are written, and they are merged into each bucket whenever it is read. That
+        suits a few events, or a look at the graph as it stood at some moment of the feed.
         """
-        changes = latest_changes(events)
-        return self.update(changes.where("present"), changes, folder, source)
+        table = self._follower(events)
+        return _Overlay(self, {name: table(name) for name in _KEYS})
 
     def adjacency_for(self, vertices: DataFrame) -> DataFrame:
         return self._slices_of(vertices.distinct()).drop("slice")
@@ -114,18 +127,74 @@ class StoredGraph(Neighborhoods):
         wanted, key = vertices.select("id", slices.alias("slice")), list(_KEYS["adjacency"])
         return self._slices.join(self._to_buckets(wanted, key), key, "left_semi")
 
-    def _merger(self, edges: DataFrame) -> Callable[[str, int], DataFrame]:
-        stored = {"links": self.links, "vertices": self.vertices, "adjacency": self._slices}
+    def _use(self, tables: Mapping[str, DataFrame]) -> None:
+        self._tables = tables
+        self.links, self.vertices, self._slices = (tables[name] for name in _COUNTS)
+        self.adjacency = self._slices.drop("slice")
+
+    def _require_mergeable(self, edges: DataFrame) -> None:
+        if self.links.columns != [*ENDS, *_COUNTS["links"]]:
+            raise ValueError("a graph whose links carry further values has to be saved anew")
+        given, own = (rows.schema["src"].dataType.simpleString() for rows in (edges, self.links))
+        if given != own:
+            raise TypeError(f"ids must have one type, not {given} and {own}")
+
+    def _next_version(
+        self, folder: str, source: str, names: Collection[str], table: Callable[[str], DataFrame]
+    ) -> StoredGraph:
+        sizes = self._buckets, self._slice_rows
+        _publish(self.spark, folder, source, sizes, names, lambda name, _: table(name))
+        return StoredGraph(self.spark, folder)
+
+    def _merger(self, edges: DataFrame) -> Callable[[str], DataFrame]:
+        """Each table after :func:`_edits`, by name. Nothing is computed until one is asked for."""
         changes = cache(lambda: self._changes(edges))
 
-        def merged(name: str, _: int) -> DataFrame:
-            columns, counts = stored[name].columns, _COUNTS[name]
-            arriving = changes()[name].select(columns).repartition(self._buckets, *_KEYS[name])
-            rows = stored[name].union(arriving).groupBy([c for c in columns if c not in counts])
-            return rows.agg(*map(total, counts)).where(f"{' + '.join(counts)} > 0").select(columns)
+        def merged(name: str) -> DataFrame:
+            if name == _TIMES:
+                return self._tables[name]
+            rows = self._combined(name, changes()[name], _COUNTS[name], total)
+            return rows.where(f"{' + '.join(_COUNTS[name])} > 0")
 
         return merged
 
+    def _follower(self, events: DataFrame) -> Callable[[str], DataFrame]:
+        """The same for events, of which only those count that are newer than all of their edge."""
+        changed = F.struct("updated_at", "event_id").alias("changed")
+        latest = latest_changes(events).select(*ENDS, "present", changed)
+        self._require_mergeable(latest)
+        if _TIMES in self._tables:
+            known = self._tables[_TIMES].toDF(*ENDS, "known")
+            latest = self.join(latest, known, ENDS, None, "left")
+            latest = latest.where("known IS NULL OR changed > known").drop("known")
+        news = cache(lambda: materialize(latest))
+        merger = cache(lambda: self._merger(_edits(news().where("present"), news())))
+
+        def followed(name: str) -> DataFrame:
+            if name != _TIMES:
+                return merger()(name)
+            if name not in self._tables:
+                return news().drop("present").repartition(self._buckets, *ENDS)
+            return self._combined(name, news(), ["changed"], F.max)
+
+        return followed
+
+    def _combined(
+        self, name: str, rows: DataFrame, values: Sequence[str], combine: Callable[[str], Column]
+    ) -> DataFrame:
+        """A table with ``rows`` dealt into its buckets, where the ``values`` of each key meet."""
+        columns = self._tables[name].columns
+        key = [column for column in columns if column not in values]
+        # A union forgets its buckets when a join pushes its null filter onto their very columns.
+        # Under other names they are safe from that.
+        aliases = {column: f"own_{column}" for column in key}
+        stored, arriving = (
+            part.select(columns).withColumnsRenamed(aliases) for part in (self._tables[name], rows)
+        )
+        both = stored.union(arriving.repartition(self._buckets, *map(aliases.get, _KEYS[name])))
+        combined = both.groupBy(*aliases.values()).agg(*map(combine, values))
+        return combined.toDF(*key, *values).select(columns)
+
     def _changes(self, edges: DataFrame) -> dict[str, DataFrame]:
         """The signed change to the counts of each table. A row that moves is taken back first."""
         touched = Neighborhoods(
@@ -166,11 +235,24 @@ class StoredGraph(Neighborhoods):
         )
 
 
+class _Overlay(StoredGraph):
+    """Tables in the layout of ``base`` that are worked out as they are read."""
+
+    def __init__(self, base: StoredGraph, tables: Mapping[str, DataFrame]):
+        self.spark, self._buckets, self._slice_rows = base.spark, base._buckets, base._slice_rows
+        self._use(tables)
+
+
+def _edits(added: DataFrame, removed: DataFrame) -> DataFrame:
+    return stack(added.select(*ENDS), removed.selectExpr(*ENDS, "true AS goes"))
+
+
 def _publish(
     spark: SparkSession,
     folder: str,
     source: str,
     sizes: tuple[int, int],
+    names: Collection[str],
     rows_of: Callable[[str, int], DataFrame],
 ) -> None:
     """Write the layout, and then each missing table from its name and the size of a slice."""
@@ -178,7 +260,7 @@ def _publish(
     publish_missing(folder, source, layout=layout.toDF("buckets", "slice_rows"))
     _, size, tables = _layout(spark, folder)
     for name, table in tables.items():
-        if not exists(spark, table.path):
+        if name in names and not exists(spark, table.path):
             table.publish(rows_of(name, size))
 
 

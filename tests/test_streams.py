@@ -21,6 +21,7 @@ STREAMED_TABLES = {
     streams.stream_link_state: ["link_events"],
     streams.stream_degrees: ["graph_edges"],
     streams.stream_common_neighbors: ["link_events"],
+    streams.stream_pair_scores: ["link_events"],
     streams.stream_prediction_hits: ["link_events"],
     streams.stream_reciprocated_links: ["link_events"],
     streams.stream_request_outcomes: ["link_requests", "link_events"],
