@@ -1,6 +1,7 @@
 """Estimates that cost less than the exact answer, from sketches and from samples."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from linkcast.operators.frames import report_lines, require_columns, stack, tota
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.skew import HotKeys
 from linkcast.operators.two_hop import TwoHop
-from linkcast.sources.scratch import materialize
+from linkcast.sources.scratch import materialize, materialize_step
 
 # Sketch sizes as powers of two. Their standard errors are about 1.6%, 2.3% and at most 0.03.
 _NEIGHBOR_SKETCH_BITS = 12
@@ -97,10 +98,14 @@ def estimate_candidate_counts(
     """
     lines = report_lines(two_hop.spark, "min_cn", thresholds)
     tolerance = F.greatest(F.lit(_COUNT_TOLERANCE), F.col("pairs") * _COUNT_RELATIVE_TOLERANCE)
+
+    def sample(colors: int) -> DataFrame:
+        parts = stack(lines, _sampled_counts(two_hop, thresholds, colors))
+        return parts.groupBy("min_cn").agg(total("pairs"), total("sampled"))
+
     colors = two_hop.colors_for(sampled_walks)
     while True:
-        parts = stack(lines, _sampled_counts(two_hop, thresholds, colors))
-        counts = materialize(parts.groupBy("min_cn").agg(total("pairs"), total("sampled")))
+        counts = materialize_step(two_hop.spark, partial(sample, colors))
         # Ten are added for the pairs that a sample may miss altogether.
         error = F.sqrt((F.col("sampled") + 10.0) * colors * (colors - 1))
         if counts.where(6 * error > tolerance).isEmpty():
