@@ -2,6 +2,7 @@
 
 These results list every pair that is two steps apart, so following all walks costs no more than
 writing the result. A vertex's rows are a vanishing share of it, and its walks are cut into tiles.
+Joins ask for a merge, because repeated ids make these tables look small enough to broadcast.
 """
 
 from collections.abc import Sequence
@@ -33,12 +34,12 @@ def rank_possible_links(
     adjacency = both_ways(materialize(undirected_links(edges, scope)))
     sizes = materialize(count_ends(adjacency, scope))
     pairs = possible_links(vertices, edges, scope).join(
-        _shared_sums(adjacency, sizes, scope, sums), [*scope, *ENDS], "left"
+        _shared_sums(adjacency, sizes, scope, sums).hint("merge"), [*scope, *ENDS], "left"
     )
     # Each vertex of a large graph stands in many pairs.
     large = HotKeys.of(vertices, scope[0]) if scope else HotKeys()
     for end, other in (ENDS, reversed(ENDS)):
-        size = sizes.selectExpr(*scope, f"id AS {end}", f"neighbor_count AS {end}_k")
+        size = sizes.selectExpr(*scope, f"id AS {end}", f"neighbor_count AS {end}_k").hint("merge")
         pairs = salted_join(pairs, size, [*scope, end], large.split(*scope[:1], by=other), "left")
     filled = pairs.fillna(0, [*sums, "src_k", "dst_k"])
     scored = filled.select(*scope, *ENDS, *(measure.column() for measure in chosen))
@@ -59,8 +60,8 @@ def score_layers(edges: DataFrame, scope: Sequence[str], layer: str) -> DataFram
     return (
         _shared_sums(adjacency, materialize(count_ends(adjacency, layers)), layers, ["cn"])
         .where("src < dst")
-        .join(links, [*layers, *ENDS], "left_anti")
-        .join(any_links, [*scope, *ENDS], "left")
+        .join(links.hint("merge"), [*layers, *ENDS], "left_anti")
+        .join(any_links.hint("merge"), [*scope, *ENDS], "left")
         .fillna(False, ["linked_otherwise"])
         .select(*layers, *ENDS, "cn", "linked_otherwise")
     )
@@ -71,7 +72,7 @@ def _shared_sums(
 ) -> DataFrame:
     """The sums over shared neighbours, for each ordered pair that has any."""
     hubs = HotKeys.from_counts(sizes, "id", "neighbor_count").split("id", by="nbr")
-    spokes = salted_join(adjacency, sizes, [*scope, "id"], hubs)
+    spokes = salted_join(adjacency, sizes.hint("merge"), [*scope, "id"], hubs)
     middle = [*scope, "id", "neighbor_count"]
     inward = spokes.select(*middle, F.col("nbr").alias("src"), *neighbor_weights(sums))
     outward = spokes.select(*middle, F.col("nbr").alias("dst"))
