@@ -22,6 +22,7 @@ from linkcast.operators.frames import stack, total
 from linkcast.operators.graph import distinct_ids
 from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.ordering import number_rows, top_rows
+from linkcast.operators.passes import task_count
 from linkcast.operators.scoring import common_neighbors
 from linkcast.operators.skew import Split, salted_join, tiled_join
 from linkcast.sources.scratch import materialize
@@ -60,6 +61,7 @@ def score_non_neighbors(
     )
     return (
         stack(everyone.withColumn("eligible", F.lit(1)), _walks(graph, distinct_ids(focuses), sums))
+        .repartition(_tasks_for_all_pairs(graph, focuses, vertices), "candidate")
         .groupBy("focus", "candidate")
         .agg(*map(total, [*sums, "linked", "eligible", "src_k", "dst_k"]))
         .where("eligible = 1 AND linked = 0 AND candidate != focus")
@@ -75,7 +77,8 @@ def rank_potential_links(graph: Neighborhoods, focuses: DataFrame, measure: str)
     scored = score_non_neighbors(graph, focuses, [measure])
     # For one focus, the order of the candidates is also the order of the pairs.
     order = [as_measure(measure).comparable().desc_nulls_last(), "candidate"]
-    ranked = number_rows(scored, "link_rank", order, ["focus"])
+    tasks = _tasks_for_all_pairs(graph, focuses)
+    ranked = number_rows(scored, "link_rank", order, ["focus"], ranges=tasks)
     return ranked.select("focus", *smaller_first("focus", "candidate"), measure, "link_rank")
 
 
@@ -96,7 +99,8 @@ def recommend_links(
     order = [ranking.comparable().desc_nulls_last(), "candidate"]
     if limit is None:
         scored = score_non_neighbors(graph, focuses, names, vertices)
-        return number_rows(scored, "link_rank", order, ["focus"])
+        tasks = _tasks_for_all_pairs(graph, focuses, vertices)
+        return number_rows(scored, "link_rank", order, ["focus"], ranges=tasks)
 
     chosen = [as_measure(name) for name in names]
     sums, sizes = sums_for(chosen), _sizes(graph, vertices)
@@ -139,6 +143,15 @@ def _sizes(graph: Neighborhoods, vertices: DataFrame | None) -> DataFrame:
     return materialize(declared.fillna(0, ["neighbor_count"]))
 
 
+def _tasks_for_all_pairs(
+    graph: Neighborhoods, focuses: DataFrame, vertices: DataFrame | None = None
+) -> int:
+    """Tasks for a row per focus and vertex. Spark would go by their bytes, which compress well."""
+    candidates = graph.vertices if vertices is None else vertices
+    pairs = distinct_ids(focuses).count() * candidates.count()
+    return max(graph.partitions, task_count(graph.spark, pairs))
+
+
 def _fillers(sizes: DataFrame, focuses: DataFrame, ranking: Measure, limit: int) -> DataFrame:
     """``focus, src_k, candidate``: the vertices that would rank first if nothing were shared.
 
