@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS, smaller_first
+from linkcast.operators.frames import stack
 from linkcast.operators.graph import with_group
-from linkcast.operators.neighborhoods import Neighborhoods, neighbors
+from linkcast.operators.neighborhoods import Neighborhoods, neighbor_bit, neighbors
 from linkcast.operators.ordering import number_rows
 from linkcast.operators.scoring import score_pairs
 from linkcast.operators.skew import Split, tiled_join
@@ -25,6 +26,9 @@ def similar_pairs(
     This is a prefix-filter join (Xiao, Wang, Lin and Yu, 2008). With neighbours ordered from rare
     to common, two similar vertices must already share one of their first few. Hubs come last, so
     they pair up only vertices that have little else, and the survivors are then scored exactly.
+
+    Each neighbour also sets one of a vertex's 64 ``bits``. A bit that only one end has proves an
+    unshared neighbour, which rules out most pairs before they are shuffled.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
@@ -35,7 +39,8 @@ def similar_pairs(
     rarest = materialize(ordered.where(_leaves_room(F.col("k") * of_larger, min_shared)))
 
     def as_end(rows: DataFrame, end: str) -> DataFrame:
-        return rows.withColumnsRenamed({"id": end, "k": f"{end}_k", "rest": f"{end}_rest"})
+        names = {name: f"{end}_{name}" for name in ("k", "rest", "bits")}
+        return rows.withColumnsRenamed({"id": end, **names})
 
     smaller = as_end(rarest.where(_leaves_room(F.col("k") * 2 * of_both, min_shared)), "src")
     tiles = [Split.sized(graph.spark, F.col("nbr_k"), by=end) for end in ENDS]
@@ -44,6 +49,7 @@ def similar_pairs(
         tiled_join(smaller, as_end(rarest, "dst"), ["nbr", "nbr_k"], *tiles)
         .where("src_k < dst_k OR (src_k = dst_k AND src < dst)")
         .where(F.col("src_k") >= needed)
+        .where(F.expr("src_k + dst_k - zeroifnull(bit_count(src_bits ^ dst_bits))") >= 2 * needed)
         .groupBy(*ENDS, "src_k", "dst_k")
         .agg(F.expr("count(*) + least(min(src_rest), min(dst_rest)) AS reachable"))
         .where(F.col("reachable") >= needed)
@@ -71,8 +77,8 @@ def twin_vertices(edges: DataFrame) -> DataFrame:
 def _rarest_first(graph: Neighborhoods, fewest: int, size_ratio: float) -> DataFrame:
     """``id, k, nbr, nbr_k`` and ``rest``, the number of the vertex's commoner neighbours.
 
-    The largest vertex is left out if no other comes within ``size_ratio`` of it. If the remaining
-    ones are all small, a plain window can order their neighbours.
+    The largest vertex is left out if no other comes within ``size_ratio`` of it. A plain window
+    orders the neighbours of the small ones, and only those get ``bits``.
     """
     top = graph.vertices.select("neighbor_count").orderBy(F.desc("neighbor_count")).take(2)
     most = top[1][0] / size_ratio if len(top) == 2 else 0
@@ -82,11 +88,16 @@ def _rarest_first(graph: Neighborhoods, fewest: int, size_ratio: float) -> DataF
         .where(F.col("k").between(fewest, most))
     )
     order = ["nbr_k", "nbr"]
-    if most <= _SLICES_PER_WINDOW * slice_rows(graph.spark):
-        place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
-        placed = spokes.withColumn("place", place)
+    in_order = Window.partitionBy("id").orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {"place": F.row_number().over(in_order), "bits": F.bit_or(neighbor_bit()).over(whole)}
+    widest = _SLICES_PER_WINDOW * slice_rows(graph.spark)
+    if most <= widest:
+        placed = spokes.withColumns(added)
     else:
-        placed = number_rows(spokes, "place", order, ["id"])
+        spokes, is_small = materialize(spokes), F.col("k") <= widest
+        large = number_rows(spokes.where(~is_small), "place", order, ["id"])
+        placed = stack(spokes.where(is_small).withColumns(added), large)
     return placed.withColumn("rest", F.expr("k - place")).drop("place")
 
 
