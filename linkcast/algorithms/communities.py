@@ -18,11 +18,24 @@ def label_propagation(graph: Neighborhoods, iterations: int = 5) -> DataFrame:
         graph.adjacency.where("id != nbr").select("id", "nbr"),
         graph.vertices.selectExpr("id", "id AS nbr"),
     )
-    winner = F.expr("min(struct(-count AS deficit, community)).community AS community")
+    # Votes hardly combine before a shuffle, so they travel just once. A hub's are split by label.
+    split = graph.hot.split("id", by="community")
+    key, booth = (["id", "booth"], split.salt()) if split else (["id"], F.lit(0))
+    leader = F.expr("min(struct(-count AS deficit, community)) AS leader")
     with Routes(voters, graph.hot, graph.partitions) as routes:
 
         def vote(labels: DataFrame) -> DataFrame:
-            votes = routes.send(labels).groupBy(F.col("nbr").alias("id"), "community").count()
-            return votes.groupBy("id").agg(winner)
+            return (
+                routes.send(labels)
+                .selectExpr("nbr AS id", "community")
+                .withColumn("booth", booth)
+                .repartition(graph.partitions, *key)
+                .groupBy(*key, "community")
+                .count()
+                .groupBy(*key)
+                .agg(leader)
+                .groupBy("id")
+                .agg(F.expr("min(leader).community AS community"))
+            )
 
         return repeat(vote, graph.vertices.selectExpr("id", "id AS community"), iterations)
