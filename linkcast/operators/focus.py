@@ -24,7 +24,7 @@ from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.ordering import number_rows, top_rows
 from linkcast.operators.passes import task_count
 from linkcast.operators.scoring import common_neighbors
-from linkcast.operators.skew import Split, salted_join, tiled_join
+from linkcast.operators.skew import Split, fits_broadcast, salted_join, tiled_join
 from linkcast.sources.scratch import materialize
 
 
@@ -186,7 +186,9 @@ def _walks(graph: Neighborhoods, focuses: DataFrame, sums: Sequence[str]) -> Dat
     if set(sums) != {"cn"}:
         first = first.join(graph.vertices, "id")
     first = materialize(first.select(*own, "id", *neighbor_weights(sums)))
+    # The first steps of a hub compress well. By their bytes, a task might have to hold them all.
+    tasks = None if fits_broadcast(first) else graph.partitions
     return stack(
         first.selectExpr(*own, "id AS candidate", "1L AS linked"),
-        graph.step(first).selectExpr(*own, "nbr AS candidate", *sums),
+        graph.step(first, tasks).selectExpr(*own, "nbr AS candidate", *sums),
     )
