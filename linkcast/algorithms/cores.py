@@ -1,20 +1,26 @@
 """Core numbers, by lowering estimates until they agree (Montresor, De Pellegrini, Miorandi, 2013).
 
 Every vertex starts at its number of neighbours, and falls to the largest h for which h neighbours
-are still at h or more. Only a vertex that a neighbour has just fallen below looks again, so the
-long tail of steps that change little also moves little.
+are still at h or more. Chains take many steps, in which an estimate travels in about a byte.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.algorithms.routes import Routes
-from linkcast.functions.pairs import ends_differ, has_both_ends
+from linkcast.algorithms.blocks import Blocks, on_values
+from linkcast.algorithms.routes import repeat
+from linkcast.functions.pairs import ENDS, ends_differ, has_both_ends
 from linkcast.operators.frames import stack, total
 from linkcast.operators.graph import endpoint_vertices
 from linkcast.operators.neighborhoods import Neighborhoods
+from linkcast.operators.skew import HotKeys
 from linkcast.sources.scratch import materialize, release
 
+_STEPS_PER_CHECK = 3
+
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``id, core_number, core_neighbors`` for every end of an edge. Self-loops count for nothing.
@@ -23,40 +29,55 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     number is the largest k whose core holds it. ``core_neighbors`` are its neighbours in that core.
     """
     graph = Neighborhoods(edges.where(ends_differ()))
-    state = graph.vertices.selectExpr(
-        "id", "neighbor_count AS core", "0L AS support", "true AS stale"
+    # A k-core has more than k² / 2 links, so no estimate needs more neighbours than this.
+    deepest = math.isqrt(2 * graph.link_count)
+    with Blocks(graph, most_heard=deepest) as blocks:
+        cores = materialize(blocks.rows(_settled(blocks, deepest), "bigint"))
+    known = (
+        blocks.vertices.join(cores, "number")
+        .join(_core_neighbors(blocks, cores), "number")
+        .selectExpr("id", "value AS core_number", "count AS core_neighbors")
     )
-    stale = graph.vertices.count()
-    with Routes(graph.adjacency.select("id", "nbr"), graph.hot, graph.partitions) as routes:
-        while stale:
-            tally, previous = Observation(), state
-            lowered = _lower(graph, routes, state, stale)
-            state = materialize(lowered.observe(tally, F.count_if("stale").alias("stale")))
-            release(previous)
-            stale = tally.get["stale"]
     looped = endpoint_vertices(edges.where(has_both_ends() & ~ends_differ()))
-    known = state.selectExpr("id", "core AS core_number", "support AS core_neighbors")
     return stack(known, looped).groupBy("id").agg(total("core_number"), total("core_neighbors"))
 
 
-def _lower(graph: Neighborhoods, routes: Routes, state: DataFrame, stale: int) -> DataFrame:
-    """One step. A hub's neighbours are counted by level first, so its window stays short."""
-    asked = routes.send(state.where("stale").selectExpr("id", "core AS old"), stale)
-    own = Window.partitionBy("id")
-    levels = (
-        graph.hot.lookup(asked, state.selectExpr("id AS nbr", "core"), "nbr")
-        .groupBy("id", "old", F.least("core", "old").alias("level"))
-        .count()
-        .withColumn("reached", F.sum("count").over(own.orderBy(F.desc("level"))))
-        .withColumn("new", F.max(F.least("level", "reached")).over(own))
-    )
-    revised = levels.groupBy("id", "old", "new").agg(
-        F.expr("sum(IF(level >= new, count, 0)) AS new_support")
-    )
-    falls = routes.send(revised.where("new < old"), stale)
-    news = falls.selectExpr("nbr AS id", "old AS fell_from", "new AS fell_to")
-    return stack(state, revised, news).groupBy("id").agg(
-        F.expr("least(min(new), min(core)) AS core"),
-        F.expr("coalesce(min(new_support), min(support)) AS support"),
-        F.expr("least(min(new), min(core)) BETWEEN min(fell_to) + 1 AND max(fell_from) AS stale"),
-    )
+def _settled(blocks: Blocks, deepest: int) -> DataFrame:
+    """The final estimates. They only ever fall, so they are final once their sum stays."""
+
+    def highest(levels, counts):
+        is_sent, ends = np.ones(len(levels), bool), np.cumsum(counts)
+        for end, count in zip(ends[counts > deepest], counts[counts > deepest]):
+            levels[end - count : end].sort()
+            is_sent[end - count : end - deepest] = False
+        return levels[is_sent]
+
+    def lowered(receivers, levels, fan_out):
+        # Each vertex tallies what it hears in bins of its own, one per level that it could have.
+        heard = np.bincount(receivers, minlength=len(fan_out))
+        owners = np.repeat(np.arange(len(heard)), heard + 1)
+        first_bins = np.cumsum(heard + 1) - heard - 1
+        bins = first_bins[receivers] + np.minimum(levels, heard[receivers])
+        tally = np.bincount(bins, minlength=len(owners))
+        reaching = np.cumsum(heard)[owners] - np.cumsum(tally) + tally
+        is_reached = reaching >= np.arange(len(owners)) - first_bins[owners]
+        cores = np.add.reduceat(is_reached, first_bins, dtype=np.int64) - 1
+        return cores.astype(np.min_scalar_type(cores.max()))
+
+    state, sums = blocks.start(lambda fan_out: np.minimum(fan_out, deepest)), []
+    summed = F.sum(on_values(lambda cores: int(cores.sum()), "bigint")("values"))
+    while len(sums) < 2 or sums[-1] != sums[-2]:
+        previous = state
+        state = repeat(lambda own: blocks.step(own, highest, lowered), state, _STEPS_PER_CHECK)
+        release(previous)
+        sums.append(state.select(summed).first()[0])
+    return state
+
+
+def _core_neighbors(blocks: Blocks, cores: DataFrame) -> DataFrame:
+    """``number, count``: a link counts for each end that lies no deeper than the other."""
+    hot, links = HotKeys.from_counts(blocks.vertices, "number", "links"), blocks.links
+    for end in ENDS:
+        links = hot.lookup(links.drop("forward", "backward"), cores.toDF(end, f"{end}_core"), end)
+    ends = "array(IF(src_core <= dst_core, src, NULL), IF(dst_core <= src_core, dst, NULL))"
+    return links.selectExpr(f"explode({ends}) AS number").dropna().groupBy("number").count()
