@@ -1,12 +1,12 @@
 """PageRank on the directed graph."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.algorithms.routes import Routes
-from linkcast.operators.indexing import Numbering
+from linkcast.algorithms.blocks import Blocks, on_values
 from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.operators.skew import HotKeys
+from linkcast.sources.scratch import materialize, release
 
 _STEPS_PER_CHECK = 6
 
@@ -20,22 +20,36 @@ def pagerank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 7e-
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    fan_out = F.count_if(F.col("outgoing") > 0).alias("fan_out")
-    numbering = Numbering(graph.adjacency.groupBy("id").agg(fan_out, F.count("*").alias("links")))
-    vertices = numbering.vertices
-    hot = HotKeys.from_counts(vertices, "name", "links")
-    edges = graph.adjacency.where("outgoing > 0").selectExpr("id AS name", "nbr")
-    arcs = hot.lookup(numbering.to_numbers(edges, hot, "nbr"), vertices, "name").select(
-        "id", "nbr", (damping / F.col("fan_out")).alias("weight")
-    )
-    jumps = vertices.select("id", F.lit(1.0 - damping).alias("rank"))
-    ranks, moving = vertices.selectExpr("id", "1D AS rank"), True
-    with Routes(arcs, HotKeys.from_counts(vertices, "id", "fan_out"), graph.partitions) as routes:
-        while moving:
-            earlier = ranks.toDF("id", "earlier")
-            ranks = routes.diffuse(ranks, _STEPS_PER_CHECK, ["rank"], inflow=jumps)
-            change = F.expr("abs(earlier / rank - 1)")
-            moving = not ranks.join(earlier, "id").where(change > tolerance).isEmpty()
+    moved = on_values(lambda change, shares: float(np.abs(change / shares).max()), "double")
+    with Blocks(graph, directed=True) as blocks:
+        # A vertex keeps its rank per outgoing edge as ``shares``, and their change as ``values``.
+        even = blocks.start(lambda fan_out: 1 / np.maximum(fan_out, 1))
+        first = _spread(blocks, even, damping, 1 - damping).toDF("block", "shares")
+        gained = on_values(np.subtract)("shares", "values")
+        state = materialize(first.join(even.hint("merge"), "block").withColumn("values", gained))
+        while (most := state.select(F.max(moved("values", "shares"))).first()[0] or 0) > tolerance:
+            # The jumps are the same in every step, so they drop out of the change.
+            change = _spread(blocks, state, damping, 0)
+            previous, both = state, change.join(state.drop("values").hint("merge"), "block")
+            state = materialize(both.withColumn("shares", on_values(np.add)("shares", "values")))
+            release(previous)
+    shares = blocks.rows(state.select("block", F.col("shares").alias("values")), "double")
+    rank = F.expr("value * greatest(fan_out, 1) AS rank")
+    ranks = materialize(blocks.vertices.join(shares.hint("merge"), "number").select("id", rank))
     mean = ranks.select(F.avg("rank")).scalar()
-    scaled = ranks.select("id", (F.col("rank") / mean).alias("pagerank"))
-    return numbering.to_names(scaled, HotKeys(), "id")
+    return ranks.select("id", (F.col("rank") / mean).alias("pagerank"))
+
+
+def _spread(blocks: Blocks, state: DataFrame, damping: float, jump: float) -> DataFrame:
+    """The steps between two checks, in each of which every vertex also gains ``jump``."""
+
+    def summed(shares, counts):
+        return np.add.reduceat(shares, np.cumsum(counts) - counts)
+
+    def shared_out(receivers, shares, fan_out):
+        ranks = damping * np.bincount(receivers, shares, len(fan_out)) + jump
+        return ranks / np.maximum(fan_out, 1)
+
+    for _ in range(_STEPS_PER_CHECK):
+        state = blocks.step(state, summed, shared_out)
+    return state
