@@ -9,7 +9,7 @@ from linkcast.operators.graph import with_group
 from linkcast.operators.neighborhoods import Neighborhoods, neighbor_bit, neighbors
 from linkcast.operators.ordering import number_rows
 from linkcast.operators.scoring import score_pairs
-from linkcast.operators.skew import Split, tiled_join
+from linkcast.operators.skew import Split, broadcast_if_small, tiled_join
 from linkcast.settings import slice_rows
 from linkcast.sources.scratch import materialize
 
@@ -82,23 +82,28 @@ def _rarest_first(graph: Neighborhoods, fewest: int, size_ratio: float) -> DataF
     """
     top = graph.vertices.select("neighbor_count").orderBy(F.desc("neighbor_count")).take(2)
     most = top[1][0] / size_ratio if len(top) == 2 else 0
-    spokes = (
-        graph.with_sizes(graph.adjacency.selectExpr("id AS src", "nbr AS dst"), graph.hot)
-        .selectExpr("src AS id", "src_k AS k", "dst AS nbr", "dst_k AS nbr_k")
-        .where(F.col("k").between(fewest, most))
-    )
+    widest = _SLICES_PER_WINDOW * slice_rows(graph.spark)
+    sizes = graph.vertices.selectExpr("id", "neighbor_count AS k")
+    # The window counts the neighbours of a small vertex, so only the few large ones are looked up.
+    large_sizes = broadcast_if_small(materialize(sizes.where(F.col("k") > widest)))
+    spokes = graph.hot.lookup(graph.adjacency.select("id", "nbr"), large_sizes, "id", how="left")
+    is_small, is_wanted = F.col("k").isNull(), F.col("k").between(fewest, most)
+    spokes = graph.hot.lookup(spokes.where(is_small | is_wanted), sizes.toDF("nbr", "nbr_k"), "nbr")
     order = ["nbr_k", "nbr"]
     in_order = Window.partitionBy("id").orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = {"place": F.row_number().over(in_order), "bits": F.bit_or(neighbor_bit()).over(whole)}
-    widest = _SLICES_PER_WINDOW * slice_rows(graph.spark)
+    added = {
+        "k": F.count("*").over(whole),
+        "place": F.row_number().over(in_order),
+        "bits": F.bit_or(neighbor_bit()).over(whole),
+    }
     if most <= widest:
         placed = spokes.withColumns(added)
     else:
-        spokes, is_small = materialize(spokes), F.col("k") <= widest
+        spokes = materialize(spokes)
         large = number_rows(spokes.where(~is_small), "place", order, ["id"])
         placed = stack(spokes.where(is_small).withColumns(added), large)
-    return placed.withColumn("rest", F.expr("k - place")).drop("place")
+    return placed.where(is_wanted).withColumn("rest", F.expr("k - place")).drop("place")
 
 
 def _leaves_room(overlap: Column, min_shared: int) -> Column:
