@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS
 from linkcast.operators.frames import require_columns, stack, total
-from linkcast.operators.neighborhoods import Neighborhoods, both_ways
+from linkcast.operators.neighborhoods import SLICE, Neighborhoods, both_ways, slice_count, sliced
 from linkcast.operators.skew import HotKeys, Split, salted_join
 from linkcast.settings import shuffle_partitions, slice_rows
 from linkcast.sources.folders import exists, publish_missing
@@ -29,7 +29,7 @@ from linkcast.stores.edges import latest_changes
 
 _TIMES = "change_times"
 # The tables in the order in which they are written.
-_KEYS = {_TIMES: ENDS, "links": ENDS, "vertices": ("id",), "adjacency": ("id", "slice")}
+_KEYS = {_TIMES: ENDS, "links": ENDS, "vertices": ("id",), "adjacency": SLICE}
 _COUNTS = {
     "links": ("forward", "backward"),
     "vertices": ("degree", "neighbor_count"),
@@ -64,7 +64,7 @@ class StoredGraph(Neighborhoods):
         def table(name: str, size: int) -> DataFrame:
             if name != "adjacency":
                 return getattr(graph, name)
-            return _sliced(graph.adjacency, graph.vertices, graph.hot, size)
+            return sliced(graph.adjacency, graph.vertices, graph.hot, size)
 
         sizes = buckets or shuffle_partitions(graph.spark), slice_rows(graph.spark)
         _publish(graph.spark, folder, source, sizes, _COUNTS, table)
@@ -106,6 +106,16 @@ class StoredGraph(Neighborhoods):
         table = self._follower(events)
         return _Overlay(self, {name: table(name) for name in _KEYS})
 
+    @property
+    def slice_size(self) -> int:
+        return self._slice_rows
+
+    def slices(self) -> DataFrame:
+        return self._slices.select("id", "nbr", "slice")
+
+    def links_for(self, vertices: DataFrame) -> DataFrame:
+        return self.links
+
     def adjacency_for(self, vertices: DataFrame) -> DataFrame:
         return self._slices_of(vertices.distinct()).drop("slice")
 
@@ -123,7 +133,7 @@ class StoredGraph(Neighborhoods):
         return rows.repartition(self._buckets, *key).hint("merge")
 
     def _slices_of(self, vertices: DataFrame) -> DataFrame:
-        slices = F.explode(F.sequence(F.lit(0), _slice_count(self._slice_rows) - 1))
+        slices = F.explode(F.sequence(F.lit(0), slice_count(self._slice_rows) - 1))
         wanted, key = vertices.select("id", slices.alias("slice")), list(_KEYS["adjacency"])
         return self._slices.join(self._to_buckets(wanted, key), key, "left_semi")
 
@@ -211,12 +221,12 @@ class StoredGraph(Neighborhoods):
         sizes = materialize(sizes.selectExpr("*", "zeroifnull(neighbor_count) + gained AS resized"))
 
         size = self._slice_rows
-        recut = sizes.where(_slice_count(size) != _slice_count(size, "resized"))
+        recut = sizes.where(slice_count(size) != slice_count(size, "resized"))
         moving = materialize(self._slices_of(recut))
         leaving = moving.withColumns({name: -F.col(name) for name in _COUNTS["adjacency"]})
         arriving = stack(ends.drop("linked"), moving.drop("slice"))
         resized = sizes.selectExpr("id", "resized AS neighbor_count")
-        arriving = _sliced(arriving, resized, self.hot | touched.hot, size)
+        arriving = sliced(arriving, resized, self.hot | touched.hot, size)
         return {"links": links, "vertices": gains, "adjacency": stack(leaving, arriving)}
 
     def _link_changes(self, touched: DataFrame) -> DataFrame:
@@ -268,15 +278,3 @@ def _layout(spark: SparkSession, folder: str) -> tuple[int, int, dict[str, Bucke
     buckets, size = spark.read.parquet(f"{folder}/layout").first()
     tables = {name: BucketedTable(f"{folder}/{name}", key, buckets) for name, key in _KEYS.items()}
     return buckets, size, tables
-
-
-def _sliced(adjacency: DataFrame, vertices: DataFrame, hot: HotKeys, size: int) -> DataFrame:
-    large = vertices.select("id", _slice_count(size).alias("slice")).where("slice > 1")
-    rows = hot.lookup(adjacency, materialize(large), "id", how="left")
-    return rows.withColumn("slice", F.zeroifnull(F.pmod(F.hash("nbr"), F.col("slice"))))
-
-
-def _slice_count(size: int, neighbors: str = "neighbor_count") -> Column:
-    """A power of two, so that a steadily growing vertex is cut anew only when it has doubled."""
-    full = f"({neighbors} - 1) DIV {size}"
-    return F.expr(f"IF({full} = 0, 1, shiftleft(1, length(bin({full}))))")
