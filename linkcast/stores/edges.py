@@ -84,7 +84,10 @@ def latest_changes(events: DataFrame) -> DataFrame:
 
 def apply_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct ``src, dst`` that exist once the events have been applied to ``edges``."""
-    return _latest(stack(_unchanged(edges), latest_changes(events))).where("present").select(*ENDS)
+    require_columns(edges, "edges", *ENDS)
+    versions = stack(edges.where(has_both_ends()).select(*ENDS), latest_changes(events))
+    stays = F.expr("coalesce(max(present), true) AS stays")
+    return versions.groupBy(*ENDS).agg(stays).where("stays").select(*ENDS)
 
 
 def _unchanged(edges: DataFrame) -> DataFrame:

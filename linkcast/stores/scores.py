@@ -89,7 +89,7 @@ class PairScoreTable:
         """Score each distinct pair that has both ends and is not stored yet."""
         new = materialize(distinct_pairs(pairs).join(self._table.read(), list(ENDS), "left_anti"))
         if not new.isEmpty():
-            scored = score_pairs(graph, new, self._MEASURES)
+            scored = score_pairs(graph, new, self._MEASURES, distinct=True)
             self._store(scored.selectExpr("*", "cn AS first_cn", "jc AS first_jc"))
 
     def refresh(self, graph: Neighborhoods, changed: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ class PairScoreTable:
             marks = ids.selectExpr(f"id AS {end}", f"true AS {end}_changed")
             stored = hot.lookup(stored, marks, end, how="left")
         stale = materialize(stored.where("src_changed OR dst_changed"))
-        rescored = score_pairs(graph, stale, self._MEASURES, hot=hot)
+        rescored = score_pairs(graph, stale, self._MEASURES, hot=hot, distinct=True)
         moved = materialize(rescored.where("NOT (cn <=> old_cn AND jc <=> old_jc)"))
         if not moved.isEmpty():
             self._store(moved)
