@@ -212,7 +212,7 @@ class StoredGraph(Neighborhoods):
             forward_goes=F.expr("count_if(goes AND src <= dst)"),
             backward_goes=F.expr("count_if(goes AND src >= dst)"),
         )
-        links = materialize(self._link_changes(touched.links))
+        links = materialize(self._link_changes(touched.links_once()))
         ends = both_ways(links)
         gains = ends.groupBy("id").agg(F.expr("sum(outgoing + incoming)"), F.sum("linked"))
         gains = materialize(gains.toDF("id", *_COUNTS["vertices"]))
@@ -226,7 +226,8 @@ class StoredGraph(Neighborhoods):
         leaving = moving.withColumns({name: -F.col(name) for name in _COUNTS["adjacency"]})
         arriving = stack(ends.drop("linked"), moving.drop("slice"))
         resized = sizes.selectExpr("id", "resized AS neighbor_count")
-        arriving = sliced(arriving, resized, self.hot | touched.hot, size)
+        grown = HotKeys.from_counts(resized, "id", "neighbor_count")
+        arriving = sliced(arriving, resized, self.hot | grown, size)
         return {"links": links, "vertices": gains, "adjacency": stack(leaving, arriving)}
 
     def _link_changes(self, touched: DataFrame) -> DataFrame:
