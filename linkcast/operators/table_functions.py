@@ -21,6 +21,9 @@ from linkcast.functions.measures import (
     sums_for,
 )
 from linkcast.operators.neighborhoods import Neighborhoods
+from linkcast.operators.skew import salted_join
+from linkcast.settings import hub_neighbors
+from linkcast.sources.scratch import materialize
 
 
 def register_table_functions(
@@ -37,19 +40,22 @@ def register_table_functions(
     - ``candidate_links(vertex)`` returns ``candidate`` and the measures for every other vertex that
       shares a neighbour with it and is not linked to it.
 
-    A pair costs as much as its smaller end, and a vertex as much as its walks of two steps. Joins
-    on the graph's hubs are salted. The functions cannot see the caller's rows, so any other hot end
-    is left to adaptive execution.
+    The ends of a pair meet as two short lists of neighbours, and a pair with a hub costs as much as
+    its smaller end. A vertex costs as much as its walks of two steps. Joins on the graph's hubs are
+    salted. The functions cannot see the caller's rows, so any other hot end is left to adaptive
+    execution.
     """
     ways, chosen = graph.hot.ways_sql, [as_measure(measure) for measure in measures]
     salts = F.expr(f"explode(sequence(0, {ways('id')} - 1)) AS salt")
     vertices = _view(graph.vertices.select("*", salts))
     adjacency = _view(graph.adjacency.selectExpr("*", f"pmod(hash(nbr), {ways('id')}) AS salt"))
-    links = _view(graph.links)
+    links, hub_size = _view(graph.links), hub_neighbors(graph.spark)
+    short_lists, around_hubs = _apart_from_hubs(graph, hub_size)
+    lists, members = _view(short_lists.select("*", salts)), _view(around_hubs)
 
-    def vertex(alias: str, key: str, spread_by: str) -> str:
+    def vertex(alias: str, key: str, spread_by: str, table: str = vertices) -> str:
         salt = f"pmod(hash({spread_by}), {ways(key)})"
-        return f"{vertices} {alias} ON {alias}.id = {key} AND {alias}.salt = {salt}"
+        return f"{table} {alias} ON {alias}.id = {key} AND {alias}.salt = {salt}"
 
     def neighbors(alias: str, of: str) -> str:
         return f"{adjacency} {alias} ON {alias}.id = {of}.id AND {alias}.salt = {of}.salt"
@@ -58,22 +64,31 @@ def register_table_functions(
         SELECT a, b, zeroifnull(u.neighbor_count) AS src_k, zeroifnull(v.neighbor_count) AS dst_k
         FROM (SELECT one AS a, other AS b)
         LEFT JOIN {vertex("u", "a", "b")} LEFT JOIN {vertex("v", "b", "a")}"""
+    listed = f"""
+        SELECT u.nbrs AS ours, v.nbrs AS theirs FROM (SELECT one AS a, other AS b)
+        JOIN {vertex("u", "a", "b", lists)} JOIN {vertex("v", "b", "a", lists)}"""
+    with_hub = f"""
+        SELECT IF(src_k <= dst_k, a, b) AS small, IF(src_k <= dst_k, b, a) AS hub
+        FROM ({sized}) WHERE greatest(src_k, dst_k) > {hub_size}"""
+    at_hubs = f"""
+        SELECT hub, explode(nbrs) AS nbr FROM ({with_hub}) JOIN {vertex("u", "small", "hub", lists)}
+        UNION ALL SELECT hub, nbr FROM ({with_hub}) JOIN {members} ON id = small"""
+    found = f"""
+        SELECT explode(array_intersect(ours, theirs)) AS nbr FROM ({listed})
+        UNION ALL SELECT n.nbr FROM ({at_hubs}) n
+        JOIN {members} m ON m.id = hub AND m.nbr = n.nbr"""
     shared = f"""
-        SELECT src_k, dst_k, n.nbr, z.neighbor_count, z.degree FROM (
-            SELECT *, IF(src_k <= dst_k, a, b) AS small, IF(src_k <= dst_k, b, a) AS large
-            FROM ({sized}) WHERE src_k > 0 AND dst_k > 0)
-        JOIN {adjacency} n ON n.id = small
-        JOIN {links} l ON l.src = least(large, n.nbr) AND l.dst = greatest(large, n.nbr)
-        JOIN {vertex("z", "n.nbr", "a, b")}"""
+        SELECT a, nbr, z.neighbor_count, z.degree
+        FROM (SELECT one AS a, other AS b, nbr FROM ({found})) JOIN {vertex("z", "nbr", "a, b")}"""
 
     sums = sums_for(chosen)
     weights = ", ".join(f"{NEIGHBOR_WEIGHTS[name]} AS {name}" for name in sums)
     totals = ", ".join(f"sum({name}) AS {name}" for name in sums)
     summed = f"""
-        SELECT src_k, dst_k, {totals} FROM (
-            SELECT src_k, dst_k, {weights} FROM ({shared})
-            UNION ALL SELECT src_k, dst_k{", 0" * len(sums)} FROM ({sized}))
-        GROUP BY src_k, dst_k"""
+        SELECT max(src_k) AS src_k, max(dst_k) AS dst_k, {totals} FROM (
+            SELECT a, 0L AS src_k, 0L AS dst_k, {weights} FROM ({shared})
+            UNION ALL SELECT a, src_k, dst_k{", 0" * len(sums)} FROM ({sized}))
+        GROUP BY a"""
 
     first_steps = f"""
         SELECT a, u.neighbor_count AS src_k, n.nbr
@@ -104,6 +119,14 @@ def register_table_functions(
         )
 
 
+def _apart_from_hubs(graph: Neighborhoods, hub_size: int) -> tuple[DataFrame, DataFrame]:
+    """``id, nbrs`` for the vertices that are no hubs, and ``id, nbr`` for the hubs."""
+    hubs = materialize(graph.vertices.where(F.col("neighbor_count") > hub_size).select("id"))
+    rows, split = graph.adjacency.select("id", "nbr"), graph.hot.split("id", by="nbr")
+    others, members = (salted_join(rows, hubs, ["id"], split, how) for how in ("anti", "semi"))
+    return others.repartition("id").groupBy("id").agg(F.collect_list("nbr").alias("nbrs")), members
+
+
 def _view(rows: DataFrame) -> str:
     name = f"linkcast_{uuid4().hex}"
     rows.createTempView(name)
