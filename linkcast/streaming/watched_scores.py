@@ -10,7 +10,7 @@ from linkcast.operators.focus import within_two_steps
 from linkcast.operators.frames import stack, total
 from linkcast.operators.graph import distinct_ids
 from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.operators.skew import HotKeys, among, broadcast_if_small
+from linkcast.operators.skew import HotKeys, among, fits_broadcast
 from linkcast.sources.scratch import materialize
 from linkcast.stores.batch_table import BatchTable
 from linkcast.stores.edges import EdgeTable
@@ -67,14 +67,17 @@ class WatchedScores(StreamJob):
     def _flipped_links(self, changes: DataFrame, batch: int) -> DataFrame:
         """``id, nbr, sign`` from both ends of each link that was made (1) or broken (-1)."""
         touched = materialize(changes.select(each_way()).distinct())
-        at_their_ends, pairs = among(touched, "src"), broadcast_if_small(touched.toDF(*ENDS))
+        pairs = touched.toDF(*ENDS)
 
         def only_touched(versions: DataFrame) -> DataFrame:
-            return at_their_ends(versions).join(pairs, list(ENDS), "left_semi")
+            if not fits_broadcast(touched):
+                return versions.join(pairs, list(ENDS), "left_semi")
+            return among(touched, "src")(versions).join(F.broadcast(pairs), list(ENDS), "left_semi")
 
+        old, new = self._edges.around(changes, batch, only_touched)
         edges = stack(
-            self._edges.edges(batch, only_touched).selectExpr(*ENDS, "1L AS old", "0L AS new"),
-            self._edges.edges(batch + 1, only_touched).selectExpr(*ENDS, "0L AS old", "1L AS new"),
+            old.selectExpr(*ENDS, "1L AS old", "0L AS new"),
+            new.selectExpr(*ENDS, "0L AS old", "1L AS new"),
         )
         signs = edges.groupBy(*smaller_first()).agg(F.expr("max(new) - max(old) AS sign"))
         return signs.where("sign != 0").select(each_way(), "sign").distinct()
