@@ -13,9 +13,10 @@ from linkcast.operators.neighborhoods import Neighborhoods
 from linkcast.operators.ordering import top_rows
 from linkcast.operators.refined_scores import distinct_pairs
 from linkcast.operators.scoring import score_pairs
-from linkcast.operators.skew import HotKeys
-from linkcast.sources.scratch import materialize, short_lived_scratch
+from linkcast.operators.skew import HotKeys, fits_broadcast
+from linkcast.sources.scratch import materialize, scratch_path, short_lived_scratch
 from linkcast.stores.batch_table import BatchTable
+from linkcast.stores.stored_graph import StoredGraph
 
 PAIRS_PER_WAVE = 10**9
 FEWEST_WAVES = 3
@@ -55,6 +56,9 @@ class ScoredBatches:
         last_ids = pending.select("batch_id").distinct().select(cuts).first()[0]
         if not last_ids:
             return
+        if not isinstance(graph, StoredGraph) and not fits_broadcast(pending):
+            # Laid out once, the graph is not shuffled again for every wave.
+            graph = StoredGraph.save(graph, scratch_path(graph.spark, "graph"), "waves")
         graph, hot = graph.prepare(), HotKeys.of(pending, *ENDS)
         # The cuts are approximate, so the last wave takes whatever is left.
         for last_id in [*sorted(set(last_ids))[:-1], None]:
