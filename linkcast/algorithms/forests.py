@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS, each_way, ends_differ, smaller_first
-from linkcast.operators.frames import stack
+from linkcast.operators.frames import column_named, stack
 from linkcast.operators.skew import HotKeys
 from linkcast.sources.scratch import materialize, release
 
@@ -19,26 +19,34 @@ _STEPS_FOLLOWED = 4
 def spanning_forest(links: DataFrame, weight: Column) -> DataFrame:
     """The heaviest ``src, dst`` of the distinct ``links`` that keep every component connected.
 
-    Ties go to the greater pair of ids, so the forest does not depend on partitioning.
+    ``weight`` must follow from a link's columns alone, as a hash does. Ties go to the greater pair
+    of ids, so the forest does not depend on partitioning.
     """
-    link = F.struct(weight.alias("weight"), *ENDS).alias("link")
+    link = F.struct(*ENDS, *map(column_named, links.drop(*ENDS).columns)).alias("link")
     remaining = materialize(links.where(ends_differ()).select(*ENDS, link))
     picked = [remaining.limit(0).select("link")]
     while not remaining.isEmpty():
         picks = materialize(
-            remaining.select(each_way(), "link")
+            _weighed(remaining, weight)
+            .select(each_way(), "weight", "link")
             .groupBy("id")
-            .agg(F.max(F.struct("link", "nbr")).alias("pick"), F.count("*").alias("links"))
-            .select("id", "pick.*", "links")
+            .agg(F.expr("max(struct(weight, link, nbr)) AS pick"), F.count("*").alias("links"))
+            .select("id", "pick.link", "pick.nbr", "links")
         )
         picked.append(picks.select("link"))
-        contracted = _contract(remaining, picks)
+        contracted = _contract(remaining, picks, weight)
         release(remaining)
         remaining = contracted
     return stack(*picked).select(*(f"link.{end}" for end in ENDS)).distinct()
 
 
-def _contract(links: DataFrame, picks: DataFrame) -> DataFrame:
+def _weighed(links: DataFrame, weight: Column) -> DataFrame:
+    """Add each ``link``'s ``weight``. Random ones do not compress, so they are worked out anew."""
+    opened = links.select(F.struct(*links.columns).alias("_row"), "link.*")
+    return opened.select("_row.*", weight.alias("weight"))
+
+
+def _contract(links: DataFrame, picks: DataFrame, weight: Column) -> DataFrame:
     """Merge the vertices whose picks lead to the same two, and keep the heaviest of parallel links.
 
     Picks end in two vertices that pick each other, and the smaller of those stands for both.
@@ -51,7 +59,7 @@ def _contract(links: DataFrame, picks: DataFrame) -> DataFrame:
     for end in ENDS:
         merged = hot.lookup(links, leaders.toDF(end, "leader"), end)
         links = merged.withColumn(end, F.col("leader")).drop("leader")
-    between = links.where(ends_differ()).groupBy(*smaller_first())
-    contracted = materialize(between.agg(F.max("link").alias("link")))
+    between = _weighed(links.where(ends_differ()), weight).groupBy(*smaller_first())
+    contracted = materialize(between.agg(F.expr("max(struct(weight, link)).link AS link")))
     release(leaders)
     return contracted

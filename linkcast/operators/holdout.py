@@ -32,7 +32,7 @@ def split_links(edges: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     forest = spanning_forest(links, F.xxhash64(F.lit(f"forest {seed}"), *ENDS))
     spare = materialize(links.join(forest, list(ENDS), "left_anti"))
     count = min(links.count() // one_in, spare.count())
-    hidden = _first(spare.withColumn("draw", F.xxhash64(F.lit(f"hide {seed}"), *ENDS)), count)
+    hidden = _hidden(spare, count, seed)
     drawn = materialize(
         stack(
             hidden.withColumn("role", F.lit("hidden")),
@@ -46,6 +46,15 @@ def split_links(edges: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     return named.join(drawn, list(ENDS), "full").fillna("observed", ["role"])
 
 
+def _hidden(spare: DataFrame, count: int, seed: int) -> DataFrame:
+    """The ``count`` links with the lowest draws. Draws are uniform, so only low ones are sorted."""
+    drawn = spare.withColumn("draw", F.xxhash64(F.lit(f"hide {seed}"), *ENDS))
+    share = (1.1 * count + 100) / max(spare.count(), 1)
+    while (low := drawn.where(F.col("draw") <= (share - 0.5) * 2.0**64)).count() < count:
+        share *= 2
+    return _first(low, count)
+
+
 def _non_links(links: DataFrame, vertices: int, count: int, seed: int) -> DataFrame:
     """The first ``count`` different unlinked pairs in an endless series of uniform draws."""
     spark, unlinked = links.sparkSession, vertices * (vertices - 1) // 2 - links.count()
