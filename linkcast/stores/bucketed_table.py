@@ -51,6 +51,11 @@ class BucketedTable:
             )
             return spark.table(name)
 
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The rows for a reader that has no use for the layout, and so needs no task per bucket."""
+        columns = spark.read.parquet(f"{self.path}/{_COLUMNS}").schema
+        return spark.read.schema(columns).parquet(self.path)
+
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:

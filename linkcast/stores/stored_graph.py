@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from linkcast.functions.pairs import ENDS
 from linkcast.operators.frames import require_columns, stack, total
-from linkcast.operators.neighborhoods import SLICE, Neighborhoods, both_ways, slice_count, sliced
+from linkcast.operators.neighborhoods import (
+    SLICE,
+    Neighborhoods,
+    both_ways,
+    count_ends,
+    slice_count,
+    sliced,
+)
 from linkcast.operators.skew import HotKeys, Split, salted_join
 from linkcast.settings import shuffle_partitions, slice_rows
 from linkcast.sources.folders import exists, publish_missing
@@ -62,9 +69,15 @@ class StoredGraph(Neighborhoods):
         """
 
         def table(name: str, size: int) -> DataFrame:
-            if name != "adjacency":
-                return getattr(graph, name)
-            return sliced(graph.adjacency, graph.vertices, graph.hot, size)
+            if name == "links":
+                return graph.links_once()
+            *_, written = _layout(graph.spark, folder)
+            adjacency = both_ways(written["links"].scan(graph.spark))
+            if name == "vertices":
+                return count_ends(adjacency)
+            vertices = written["vertices"].scan(graph.spark)
+            hot = HotKeys.from_counts(vertices, "id", "neighbor_count")
+            return sliced(adjacency, vertices, hot, size)
 
         sizes = buckets or shuffle_partitions(graph.spark), slice_rows(graph.spark)
         _publish(graph.spark, folder, source, sizes, _COUNTS, table)
