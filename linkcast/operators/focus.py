@@ -183,12 +183,16 @@ def _walks(graph: Neighborhoods, focuses: DataFrame, sums: Sequence[str]) -> Dat
     """
     own = ["focus", *focuses.drop("id").columns]
     first = graph.step(focuses.withColumn("focus", F.col("id"))).selectExpr(*own, "nbr AS id")
-    if set(sums) != {"cn"}:
-        first = first.join(graph.vertices, "id")
-    first = materialize(first.select(*own, "id", *neighbor_weights(sums)))
+    first = materialize(first)
     # The first steps of a hub compress well. By their bytes, a task might have to hold them all.
     tasks = None if fits_broadcast(first) else graph.partitions
+    weighed = [*own, "id", *neighbor_weights(sums)]
+    if set(sums) == {"cn"}:
+        middles = first.select(weighed)
+    else:
+        sized = salted_join(first, graph.vertices, ["id"], None, tasks=tasks)
+        middles = materialize(sized.select(weighed))
     return stack(
         first.selectExpr(*own, "id AS candidate", "1L AS linked"),
-        graph.step(first, tasks).selectExpr(*own, "nbr AS candidate", *sums),
+        graph.step(middles, tasks).selectExpr(*own, "nbr AS candidate", *sums),
     )
