@@ -4,9 +4,10 @@ Focuses travel in teams. Each has its own lane, a column or a bit, in its team's
 pass over the graph moves the whole team a step.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkcast.algorithms.diffusion import blocks_and_team_size, diffuse
 from linkcast.algorithms.routes import Routes
 from linkcast.operators.frames import stack
 from linkcast.operators.graph import distinct_ids
@@ -29,7 +30,7 @@ def hop_distances(graph: Neighborhoods, focuses: DataFrame) -> DataFrame:
     ebbed, only the arcs into what they have not reached are kept. A small frontier is broadcast, so
     the many last steps read just those arcs and shuffle next to nothing.
     """
-    lanes, _ = _assign_lanes(graph, focuses)
+    lanes = _assign_lanes(_with_an_edge(graph, focuses), TEAM_SIZE)
     levels = [lanes.selectExpr("team", "focus AS id", "shiftleft(1L, lane) AS fresh", "0 AS hops")]
     vertex_count, widest, narrowed = graph.vertices.count(), 0, False
     with Routes(graph.adjacency.select("id", "nbr"), graph.hot, graph.partitions) as routes:
@@ -60,8 +61,8 @@ def katz_scores(
 
     Every walk of up to ``steps`` steps adds ``damping`` to the power of its length (Katz, 1953).
     """
-    arcs = graph.adjacency.select("id", "nbr", F.lit(damping).alias("weight"))
-    return _walk(graph, focuses, arcs, steps, inflow=1.0).withColumnRenamed("score", "katz")
+    scores = _walk(graph, focuses, F.lit(damping), steps, inflow=1.0)
+    return scores.withColumnRenamed("score", "katz")
 
 
 def rooted_pagerank(
@@ -72,32 +73,19 @@ def rooted_pagerank(
     The walker returns to the focus with probability ``restart`` at each step, and ``score`` is the
     exact probability that it stands at the candidate after ``steps`` steps.
     """
-    sized = graph.hot.lookup(graph.adjacency, graph.vertices, "id")
-    arcs = sized.select("id", "nbr", ((1 - restart) / F.col("neighbor_count")).alias("weight"))
-    return _walk(graph, focuses, arcs, steps, inflow=restart)
+    return _walk(graph, focuses, (1 - restart) / F.col("neighbor_count"), steps, inflow=restart)
 
 
 def _walk(
-    graph: Neighborhoods, focuses: DataFrame, arcs: DataFrame, steps: int, inflow: float
+    graph: Neighborhoods, focuses: DataFrame, weight: Column, steps: int, inflow: float
 ) -> DataFrame:
     """Diffuse one unit from each focus, which gains ``inflow`` anew at every step."""
-    lanes, width = _assign_lanes(graph, focuses)
-    values = [f"lane{lane}" for lane in range(width)]
-
-    def at_focuses(amount: float) -> DataFrame:
-        amounts = [f"IF(lane = {n}, double({amount}), 0D) AS {v}" for n, v in enumerate(values)]
-        return lanes.selectExpr("team", "focus AS id", *amounts)
-
-    with Routes(arcs, graph.hot, graph.partitions) as routes:
-        state = routes.diffuse(at_focuses(1.0), steps, values, ["team"], at_focuses(inflow))
-    packed = state.select("team", "id", F.array(*values).alias("scores"))
-    linked = graph.step(lanes.selectExpr("focus AS id")).toDF("focus", "candidate")
-    return (
-        _per_focus(packed, lanes)
-        .selectExpr("focus", "id AS candidate", "scores[lane] AS score")
-        .where("score > 0 AND candidate != focus")
-        .join(linked, linked.columns, "left_anti")
-    )
+    known = _with_an_edge(graph, focuses)
+    blocks, team_size = blocks_and_team_size(graph, max(known.count(), 1))
+    lanes = _assign_lanes(known, min(team_size, TEAM_SIZE))
+    scores = diffuse(graph, lanes, blocks, weight, steps, inflow)
+    named = salted_join(scores, lanes, ["team", "lane"], Split.evenly(graph.spark, by="id"))
+    return named.selectExpr("focus", "id AS candidate", "score")
 
 
 def _unreached(graph: Neighborhoods, levels: list[DataFrame]) -> DataFrame:
@@ -109,16 +97,18 @@ def _unreached(graph: Neighborhoods, levels: list[DataFrame]) -> DataFrame:
     return graph.vertices.select("id").join(counts.where(f"searches = {searches}"), "id", "anti")
 
 
-def _assign_lanes(graph: Neighborhoods, focuses: DataFrame) -> tuple[DataFrame, int]:
-    """``focus, team, lane`` for the focuses that have an edge, and the most lanes in any team."""
-    known = materialize(among(distinct_ids(focuses), "id")(graph.vertices.select("id")))
-    count = max(known.count(), 1)
-    lanes = top_rows(known, count, ["id"], name="number").selectExpr(
+def _with_an_edge(graph: Neighborhoods, focuses: DataFrame) -> DataFrame:
+    return materialize(among(distinct_ids(focuses), "id")(graph.vertices.select("id")))
+
+
+def _assign_lanes(focuses: DataFrame, team_size: int) -> DataFrame:
+    """``focus, team, lane`` for a stored table of distinct focuses."""
+    lanes = top_rows(focuses, max(focuses.count(), 1), ["id"], name="number").selectExpr(
         "id AS focus",
-        f"(number - 1) DIV {TEAM_SIZE} AS team",
-        f"int((number - 1) % {TEAM_SIZE}) AS lane",
+        f"(number - 1) DIV {team_size} AS team",
+        f"int((number - 1) % {team_size}) AS lane",
     )
-    return materialize(lanes), min(count, TEAM_SIZE)
+    return materialize(lanes)
 
 
 def _per_focus(rows: DataFrame, lanes: DataFrame) -> DataFrame:
