@@ -27,7 +27,7 @@ from linkcast.operators.neighborhoods import (
     slice_count,
     sliced,
 )
-from linkcast.operators.skew import HotKeys, Split, salted_join
+from linkcast.operators.skew import HotKeys, Split, fits_broadcast, salted_join
 from linkcast.settings import shuffle_partitions, slice_rows
 from linkcast.sources.folders import exists, publish_missing
 from linkcast.sources.scratch import materialize
@@ -36,7 +36,7 @@ from linkcast.stores.edges import latest_changes
 
 _TIMES = "change_times"
 # The tables in the order in which they are written.
-_KEYS = {_TIMES: ENDS, "links": ENDS, "vertices": ("id",), "adjacency": SLICE}
+_KEYS = {_TIMES: ENDS, "links": ENDS, "adjacency": SLICE, "vertices": ("id",)}
 _COUNTS = {
     "links": ("forward", "backward"),
     "vertices": ("degree", "neighbor_count"),
@@ -72,12 +72,13 @@ class StoredGraph(Neighborhoods):
             if name == "links":
                 return graph.links_once()
             *_, written = _layout(graph.spark, folder)
-            adjacency = both_ways(written["links"].scan(graph.spark))
             if name == "vertices":
-                return count_ends(adjacency)
-            vertices = written["vertices"].scan(graph.spark)
-            hot = HotKeys.from_counts(vertices, "id", "neighbor_count")
-            return sliced(adjacency, vertices, hot, size)
+                # In sorted buckets a vertex's rows lie together, and add up before they move.
+                return count_ends(written["adjacency"].scan(graph.spark))
+            links = written["links"].scan(graph.spark)
+            large = _large_vertices(both_ways(links), 2 * links.count(), size)
+            hot = HotKeys.from_counts(large, "id", "neighbor_count")
+            return sliced(both_ways(links), large, hot, size)
 
         sizes = buckets or shuffle_partitions(graph.spark), slice_rows(graph.spark)
         _publish(graph.spark, folder, source, sizes, _COUNTS, table)
@@ -267,6 +268,21 @@ class _Overlay(StoredGraph):
         self._use(tables)
 
 
+def _large_vertices(adjacency: DataFrame, arcs: int, size: int) -> DataFrame:
+    """``id, neighbor_count`` of the vertices with more than ``size`` neighbours.
+
+    Arcs are first counted in hashed groups of vertices, of a third of that size on average. Only
+    the few groups that exceed it can hold such a vertex, and only theirs are counted one by one.
+    """
+    ends = adjacency.selectExpr("id", f"pmod(xxhash64(id), {3 * arcs // size + 1}) AS lot")
+    full = materialize(ends.groupBy("lot").count().where(f"count > {size}").select("lot"))
+    split = Split(F.lit(shuffle_partitions(ends.sparkSession)), F.spark_partition_id())
+    if fits_broadcast(full):
+        full, split = F.broadcast(full), None
+    counts = salted_join(ends, full, ["lot"], split, "left_semi").groupBy("id").count()
+    return materialize(counts.where(f"count > {size}").toDF("id", "neighbor_count"))
+
+
 def _edits(added: DataFrame, removed: DataFrame) -> DataFrame:
     return stack(added.select(*ENDS), removed.selectExpr(*ENDS, "true AS goes"))
 
