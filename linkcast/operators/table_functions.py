@@ -9,7 +9,7 @@ arguments, so a whole table of pairs is scored in one distributed plan::
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.functions.measures import (
@@ -50,8 +50,7 @@ def register_table_functions(
     vertices = _view(graph.vertices.select("*", salts))
     adjacency = _view(graph.adjacency.selectExpr("*", f"pmod(hash(nbr), {ways('id')}) AS salt"))
     links, hub_size = _view(graph.links), hub_neighbors(graph.spark)
-    short_lists, around_hubs = _apart_from_hubs(graph, hub_size)
-    lists, members = _view(short_lists.select("*", salts)), _view(around_hubs)
+    lists, members = map(_view, _apart_from_hubs(graph, hub_size, salts))
 
     def vertex(alias: str, key: str, spread_by: str, table: str = vertices) -> str:
         salt = f"pmod(hash({spread_by}), {ways(key)})"
@@ -64,12 +63,15 @@ def register_table_functions(
         SELECT a, b, zeroifnull(u.neighbor_count) AS src_k, zeroifnull(v.neighbor_count) AS dst_k
         FROM (SELECT one AS a, other AS b)
         LEFT JOIN {vertex("u", "a", "b")} LEFT JOIN {vertex("v", "b", "a")}"""
+    oriented = f"""
+        SELECT IF(src_k <= dst_k, a, b) AS small, IF(src_k <= dst_k, b, a) AS large,
+            greatest(src_k, dst_k) AS large_k
+        FROM ({sized})"""
     listed = f"""
-        SELECT u.nbrs AS ours, v.nbrs AS theirs FROM (SELECT one AS a, other AS b)
-        JOIN {vertex("u", "a", "b", lists)} JOIN {vertex("v", "b", "a", lists)}"""
-    with_hub = f"""
-        SELECT IF(src_k <= dst_k, a, b) AS small, IF(src_k <= dst_k, b, a) AS hub
-        FROM ({sized}) WHERE greatest(src_k, dst_k) > {hub_size}"""
+        SELECT u.nbrs AS ours, v.nbrs AS theirs FROM ({oriented})
+        JOIN {vertex("u", "small", "large", lists)} JOIN {vertex("v", "large", "small", lists)}
+        WHERE large_k <= {hub_size}"""
+    with_hub = f"SELECT small, large AS hub FROM ({oriented}) WHERE large_k > {hub_size}"
     at_hubs = f"""
         SELECT hub, explode(nbrs) AS nbr FROM ({with_hub}) JOIN {vertex("u", "small", "hub", lists)}
         UNION ALL SELECT hub, nbr FROM ({with_hub}) JOIN {members} ON id = small"""
@@ -119,12 +121,18 @@ def register_table_functions(
         )
 
 
-def _apart_from_hubs(graph: Neighborhoods, hub_size: int) -> tuple[DataFrame, DataFrame]:
-    """``id, nbrs`` for the vertices that are no hubs, and ``id, nbr`` for the hubs."""
+def _apart_from_hubs(
+    graph: Neighborhoods, hub_size: int, salts: Column
+) -> tuple[DataFrame, DataFrame]:
+    """``id, salt, nbrs`` for the vertices that are no hubs, and ``id, nbr`` for the hubs.
+
+    The lists are gathered by the key that pairs look them up by, so they need not move again.
+    """
     hubs = materialize(graph.vertices.where(F.col("neighbor_count") > hub_size).select("id"))
     rows, split = graph.adjacency.select("id", "nbr"), graph.hot.split("id", by="nbr")
     others, members = (salted_join(rows, hubs, ["id"], split, how) for how in ("anti", "semi"))
-    return others.repartition("id").groupBy("id").agg(F.collect_list("nbr").alias("nbrs")), members
+    gathered = others.select("*", salts).repartition("id", "salt").groupBy("id", "salt")
+    return gathered.agg(F.collect_list("nbr").alias("nbrs")), members
 
 
 def _view(rows: DataFrame) -> str:
