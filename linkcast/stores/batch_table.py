@@ -75,6 +75,10 @@ class BatchTable:
             rows = narrow(rows)
         return self._merge(rows) if self._merge else rows
 
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one stored batch, as they were written."""
+        return self._scan(self._folder, [number])
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*self._sort_by) if self._sort_by else rows
 

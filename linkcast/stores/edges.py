@@ -10,6 +10,7 @@ from linkcast.functions.events import DAY_MICROS, from_micros, is_change, micros
 from linkcast.functions.pairs import ENDS, has_both_ends
 from linkcast.operators.frames import require_columns, stack
 from linkcast.operators.ordering import top_rows
+from linkcast.operators.skew import without_hot_repeats
 from linkcast.sources.scratch import materialize
 from linkcast.stores.batch_table import BatchTable
 
@@ -35,7 +36,13 @@ class EdgeTable:
 
     def start_from(self, edges: DataFrame) -> None:
         """Store the first edges as batch 0, unless that has been done."""
-        self._table.append(_unchanged(edges), 0)
+        require_columns(edges, "edges", *ENDS)
+        if 0 not in self._table:
+            self._table.append(_unchanged(edges), 0)
+
+    def first_edges(self) -> DataFrame:
+        """The distinct ``src, dst`` that :meth:`start_from` stored."""
+        return self._table.batch(0).select(*ENDS)
 
     def merge(self, events: DataFrame, batch: int | None = None) -> None:
         """Merge one batch of events. A ``batch`` number that is stored already is skipped."""
@@ -81,16 +88,13 @@ class EdgeTable:
         ``narrow`` is as for :meth:`edges`, and must keep every edge that the events change.
         """
         before = materialize(self._table.read(batch, narrow))
-        after = _latest(stack(before, latest_changes(events)))
+        after = _latest(stack(before, _changes(events)))
         return before.where("present").select(*ENDS), after.where("present").select(*ENDS)
 
 
 def latest_changes(events: DataFrame) -> DataFrame:
     """Whether each edge that the events change is ``present`` after them, and since when."""
-    changes = events.where(is_change()).selectExpr(
-        *ENDS, "kind = 'add' AS present", "relationship", "event_time AS updated_at", "event_id"
-    )
-    return _latest(changes)
+    return _latest(_changes(events))
 
 
 def apply_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
@@ -101,9 +105,16 @@ def apply_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
     return versions.groupBy(*ENDS).agg(stays).where("stays").select(*ENDS)
 
 
+def _changes(events: DataFrame) -> DataFrame:
+    return events.where(is_change()).selectExpr(
+        *ENDS, "kind = 'add' AS present", "relationship", "event_time AS updated_at", "event_id"
+    )
+
+
 def _unchanged(edges: DataFrame) -> DataFrame:
-    require_columns(edges, "edges", *ENDS)
-    distinct = edges.where(has_both_ends()).select(*ENDS).distinct()
+    ends = without_hot_repeats(edges.where(has_both_ends()).select(*ENDS))
+    # Repeats meet in the ranges that the table is sorted into, so one shuffle serves both.
+    distinct = ends.repartitionByRange(*ENDS).distinct()
     return distinct.selectExpr(
         *ENDS, "true AS present", "NULL AS relationship", "NULL AS updated_at", "NULL AS event_id"
     )

@@ -9,7 +9,7 @@ from linkcast.operators.candidates import incident_pairs
 from linkcast.operators.focus import within_two_steps
 from linkcast.operators.frames import stack, total
 from linkcast.operators.graph import distinct_ids
-from linkcast.operators.neighborhoods import Neighborhoods
+from linkcast.operators.neighborhoods import NearNeighborhoods
 from linkcast.operators.skew import HotKeys, among, fits_broadcast
 from linkcast.sources.scratch import materialize
 from linkcast.stores.batch_table import BatchTable
@@ -37,7 +37,8 @@ class WatchedScores(StreamJob):
         if 0 not in self._scores:
             self._edges.start_from(edges)
             self._focuses.append(distinct_ids(focuses), 0)
-            self._scores.append(within_two_steps(Neighborhoods(edges), self._focuses.read()), 0)
+            graph = NearNeighborhoods(self._edges.first_edges())
+            self._scores.append(within_two_steps(graph, self._focuses.read()), 0)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.where(is_change())
@@ -80,7 +81,9 @@ class WatchedScores(StreamJob):
             new.selectExpr(*ENDS, "0L AS old", "1L AS new"),
         )
         signs = edges.groupBy(*smaller_first()).agg(F.expr("max(new) - max(old) AS sign"))
-        return signs.where("sign != 0").select(each_way(), "sign").distinct()
+        ends = F.expr("explode(array_distinct(array(src, dst))) AS id")
+        flipped = signs.where("sign != 0").select("*", ends)
+        return flipped.selectExpr("id", "IF(id = src, dst, src) AS nbr", "sign")
 
     def _continue_walks(self, steps: DataFrame, batch: int) -> DataFrame:
         """Each row once per neighbour ``nbr`` that its ``id`` has after the batch."""
