@@ -8,45 +8,43 @@ random weights the graph shrinks geometrically, however long its chains are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.functions.pairs import ENDS, each_way, ends_differ, smaller_first
+from linkcast.functions.pairs import ENDS, ends_differ
 from linkcast.operators.frames import column_named, stack
 from linkcast.operators.skew import HotKeys
 from linkcast.sources.scratch import materialize, release
 
 _STEPS_FOLLOWED = 4
+# The merged vertices that a link's own ends have become.
+_MERGED = ("_one", "_other")
 
 
 def spanning_forest(links: DataFrame, weight: Column) -> DataFrame:
     """The heaviest ``src, dst`` of the distinct ``links`` that keep every component connected.
 
     ``weight`` must follow from a link's columns alone, as a hash does. Ties go to the greater pair
-    of ids, so the forest does not depend on partitioning.
+    of ids, so the forest does not depend on partitioning. ``links`` are read more than once.
     """
     link = F.struct(*ENDS, *map(column_named, links.drop(*ENDS).columns)).alias("link")
-    remaining = materialize(links.where(ends_differ()).select(*ENDS, link))
-    picked = [remaining.limit(0).select("link")]
+    remaining, ends = links.where(ends_differ()), ENDS
+    picked = [remaining.limit(0).select(link)]
     while not remaining.isEmpty():
+        ways = ", ".join(f"struct({one} AS id, {far} AS nbr)" for one, far in (ends, ends[::-1]))
         picks = materialize(
-            _weighed(remaining, weight)
-            .select(each_way(), "weight", "link")
+            remaining.select(F.expr(f"inline(array({ways}))"), weight.alias("weight"), link)
             .groupBy("id")
             .agg(F.expr("max(struct(weight, link, nbr)) AS pick"), F.count("*").alias("links"))
             .select("id", "pick.link", "pick.nbr", "links")
         )
         picked.append(picks.select("link"))
-        contracted = _contract(remaining, picks, weight)
+        contracted = _contract(remaining, ends, picks, F.struct(weight.alias("weight"), link))
         release(remaining)
-        remaining = contracted
+        remaining, ends = contracted, _MERGED
     return stack(*picked).select(*(f"link.{end}" for end in ENDS)).distinct()
 
 
-def _weighed(links: DataFrame, weight: Column) -> DataFrame:
-    """Add each ``link``'s ``weight``. Random ones do not compress, so they are worked out anew."""
-    opened = links.select(F.struct(*links.columns).alias("_row"), "link.*")
-    return opened.select("_row.*", weight.alias("weight"))
-
-
-def _contract(links: DataFrame, picks: DataFrame, weight: Column) -> DataFrame:
+def _contract(
+    links: DataFrame, ends: tuple[str, str], picks: DataFrame, weighed: Column
+) -> DataFrame:
     """Merge the vertices whose picks lead to the same two, and keep the heaviest of parallel links.
 
     Picks end in two vertices that pick each other, and the smaller of those stands for both.
@@ -56,10 +54,12 @@ def _contract(links: DataFrame, picks: DataFrame, weight: Column) -> DataFrame:
     for _ in range(_STEPS_FOLLOWED - 1):
         walks = hot.lookup(walks, onward, "at").selectExpr("id", "at AS before", "nbr AS at")
     leaders = materialize(walks.select("id", F.least("before", "at").alias("leader")))
-    for end in ENDS:
-        merged = hot.lookup(links, leaders.toDF(end, "leader"), end)
-        links = merged.withColumn(end, F.col("leader")).drop("leader")
-    between = _weighed(links.where(ends_differ()), weight).groupBy(*smaller_first())
-    contracted = materialize(between.agg(F.expr("max(struct(weight, link)).link AS link")))
+    for end, merged in zip(ends, _MERGED):
+        led = hot.lookup(links, leaders.toDF(end, "_leader"), end)
+        links = led.withColumn(merged, F.col("_leader")).drop("_leader")
+    pair = (pick(*_MERGED).alias(name) for pick, name in zip((F.least, F.greatest), _MERGED))
+    between = links.where(" != ".join(_MERGED)).groupBy(*pair)
+    heaviest = between.agg(F.max(weighed)["link"].alias("link"))
+    contracted = materialize(heaviest.select(*_MERGED, "link.*"))
     release(leaders)
     return contracted

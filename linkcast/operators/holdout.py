@@ -2,19 +2,21 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.algorithms.forests import spanning_forest
 from linkcast.functions.pairs import ENDS, ends_differ, smaller_first
-from linkcast.operators.frames import stack
+from linkcast.operators.frames import require_columns, stack
 from linkcast.operators.graph import endpoint_vertices
-from linkcast.operators.indexing import encode_edges, vertex_index
-from linkcast.operators.neighborhoods import canonical_pairs
+from linkcast.operators.indexing import vertex_index
 from linkcast.operators.ordering import number_rows
-from linkcast.operators.skew import HotKeys
+from linkcast.operators.passes import task_count
+from linkcast.operators.skew import HotKeys, distinct_join, without_hot_repeats
 from linkcast.sources.scratch import materialize
 
+_NAMES = ("src_name", "dst_name")
+
 
 def split_links(edges: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """``src < dst`` and ``role``: each link as ``observed`` or ``hidden``, and each ``non_link``.
@@ -26,33 +28,52 @@ def split_links(edges: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     Direction, repeats, self-loops and null ends are ignored. All draws are hashes, so the split
     depends on nothing but the links and the seed.
     """
-    named = materialize(canonical_pairs(edges).where(ends_differ()))
-    index = materialize(vertex_index(endpoint_vertices(named)))
-    links = materialize(encode_edges(named, index).select("srcvid", "dstvid").toDF(*ENDS))
-    forest = spanning_forest(links, F.xxhash64(F.lit(f"forest {seed}"), *ENDS))
-    spare = materialize(links.join(forest, list(ENDS), "left_anti"))
-    count = min(links.count() // one_in, spare.count())
-    hidden = _hidden(spare, count, seed)
-    drawn = materialize(
-        stack(
-            hidden.withColumn("role", F.lit("hidden")),
-            _non_links(links, index.count(), count, seed).withColumn("role", F.lit("non_link")),
-        )
+    require_columns(edges, "edges", *ENDS)
+    pairs = edges.where(ends_differ()).select(*smaller_first())
+    index = materialize(vertex_index(endpoint_vertices(pairs)))
+    named = materialize(_numbered_links(pairs, index))
+    links = named.select(*ENDS)
+    forest = materialize(spanning_forest(links, F.xxhash64(F.lit(f"forest {seed}"), *ENDS)))
+    spare = links.count() - forest.count()
+    count = min(links.count() // one_in, spare)
+    hidden, is_low = _hidden(links, forest, count, spare, seed)
+
+    unlinked = materialize(_non_links(links, index.count(), count, seed))
+    hot = HotKeys.of(unlinked, *ENDS)
+    for end, name in zip(ENDS, _NAMES):
+        unlinked = hot.lookup(unlinked, index.toDF(name, end), end)
+    drawn = stack(
+        named.where(is_low).join(hidden.withColumn("role", F.lit("hidden")), list(ENDS), "left"),
+        unlinked.withColumn("role", F.lit("non_link")),
     )
-    hot = HotKeys.of(drawn, *ENDS)
-    for end in ENDS:
-        drawn = hot.lookup(drawn, index.toDF("name", end), end).withColumn(end, F.col("name"))
-        drawn = drawn.drop("name")
-    return named.join(drawn, list(ENDS), "full").fillna("observed", ["role"])
-
-
-def _hidden(spare: DataFrame, count: int, seed: int) -> DataFrame:
-    """The ``count`` links with the lowest draws. Draws are uniform, so only low ones are sorted."""
-    drawn = spare.withColumn("draw", F.xxhash64(F.lit(f"hide {seed}"), *ENDS))
-    share = (1.1 * count + 100) / max(spare.count(), 1)
-    while (low := drawn.where(F.col("draw") <= (share - 0.5) * 2.0**64)).count() < count:
+    roles = stack(materialize(drawn.select(*_NAMES, "role")), named.where(~is_low).select(*_NAMES))
+    return roles.toDF(*ENDS, "role").fillna("observed", ["role"])
+
+
+def _numbered_links(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """The distinct pairs with numbers for ends, and their ids as ``src_name`` and ``dst_name``."""
+    spark, hot = pairs.sparkSession, HotKeys.of(pairs, *ENDS)
+    tasks = max(task_count(spark, pairs.count()), spark.sparkContext.defaultParallelism)
+    rows, (one, other) = without_hot_repeats(pairs).toDF(*_NAMES), _NAMES
+    rows = distinct_join(rows, index.toDF(one, "src"), [one], hot.split(one, by=other), tasks)
+    return hot.lookup(rows, index.toDF(other, "dst"), other)
+
+
+def _hidden(
+    links: DataFrame, forest: DataFrame, count: int, spare: int, seed: int
+) -> tuple[DataFrame, Column]:
+    """The ``count`` links outside the forest with the lowest draws, and a test that they all pass.
+
+    Draws are uniform, so only the few links that pass it are shuffled and sorted.
+    """
+    draw = F.xxhash64(F.lit(f"hide {seed}"), *ENDS)
+    share = (1.1 * count + 100) / max(spare, 1)
+    while True:
+        is_low = draw <= (share - 0.5) * 2.0**64
+        low = materialize(links.where(is_low).join(forest.where(is_low), list(ENDS), "left_anti"))
+        if low.count() >= count:
+            return _first(low.withColumn("draw", draw), count), is_low
         share *= 2
-    return _first(low, count)
 
 
 def _non_links(links: DataFrame, vertices: int, count: int, seed: int) -> DataFrame:
