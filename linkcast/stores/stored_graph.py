@@ -276,10 +276,9 @@ def _large_vertices(adjacency: DataFrame, arcs: int, size: int) -> DataFrame:
     """
     ends = adjacency.selectExpr("id", f"pmod(xxhash64(id), {3 * arcs // size + 1}) AS lot")
     full = materialize(ends.groupBy("lot").count().where(f"count > {size}").select("lot"))
-    split = Split(F.lit(shuffle_partitions(ends.sparkSession)), F.spark_partition_id())
     if fits_broadcast(full):
-        full, split = F.broadcast(full), None
-    counts = salted_join(ends, full, ["lot"], split, "left_semi").groupBy("id").count()
+        ends = ends.join(F.broadcast(full), "lot", "left_semi")
+    counts = ends.groupBy("id").count()
     return materialize(counts.where(f"count > {size}").toDF("id", "neighbor_count"))
 
 
