@@ -7,9 +7,10 @@ arguments, so a whole table of pairs is scored in one distributed plan::
 """
 
 from collections.abc import Sequence
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.functions.measures import (
@@ -21,10 +22,12 @@ from linkcast.functions.measures import (
     sums_for,
 )
 from linkcast.operators.neighborhoods import Neighborhoods
-from linkcast.operators.skew import salted_join
+from linkcast.operators.skew import HotKeys, Split
 from linkcast.settings import hub_neighbors
 from linkcast.sources.scratch import materialize
 
+_COUNTS = ("neighbor_count", "degree")
+
 
 def register_table_functions(
     graph: Neighborhoods,
@@ -40,57 +43,74 @@ def register_table_functions(
     - ``candidate_links(vertex)`` returns ``candidate`` and the measures for every other vertex that
       shares a neighbour with it and is not linked to it.
 
-    The ends of a pair meet as two short lists of neighbours, and a pair with a hub costs as much as
-    its smaller end. A vertex costs as much as its walks of two steps. Joins on the graph's hubs are
-    salted. The functions cannot see the caller's rows, so any other hot end is left to adaptive
-    execution.
+    The ends of a pair meet as two short lists of neighbours. These hold each neighbour's counts, so
+    the pair is scored where they meet. A pair with a hub costs as much as its smaller end, and a
+    vertex as much as its walks of two steps. Joins on the graph's hubs are salted. The functions
+    cannot see the caller's rows, so any other hot end is left to adaptive execution.
     """
     ways, chosen = graph.hot.ways_sql, [as_measure(measure) for measure in measures]
     salts = F.expr(f"explode(sequence(0, {ways('id')} - 1)) AS salt")
     vertices = _view(graph.vertices.select("*", salts))
     adjacency = _view(graph.adjacency.selectExpr("*", f"pmod(hash(nbr), {ways('id')}) AS salt"))
-    links, hub_size = _view(graph.links), hub_neighbors(graph.spark)
-    lists, members = map(_view, _apart_from_hubs(graph, hub_size, salts))
-
-    def vertex(alias: str, key: str, spread_by: str, table: str = vertices) -> str:
-        salt = f"pmod(hash({spread_by}), {ways(key)})"
+    hubs = materialize(graph.vertices.where(F.col("neighbor_count") > hub_neighbors(graph.spark)))
+    hot_hubs = HotKeys.from_counts(hubs, "id", "neighbor_count")
+    split = hot_hubs.split("id", by="nbr") or Split.single(by="nbr")
+    hubs = hubs.withColumn("salt", split.every_salt())
+    links, hub_sizes = _view(graph.links), _view(hubs)
+
+    def vertex(
+        alias: str, key: str, spread_by: str, table: str = vertices, hot: HotKeys = graph.hot
+    ) -> str:
+        salt = f"pmod(hash({spread_by}), {hot.ways_sql(key)})"
         return f"{table} {alias} ON {alias}.id = {key} AND {alias}.salt = {salt}"
 
     def neighbors(alias: str, of: str) -> str:
         return f"{adjacency} {alias} ON {alias}.id = {of}.id AND {alias}.salt = {of}.salt"
 
-    sized = f"""
+    ends, end = "(SELECT one AS a, other AS b)", partial(vertex, hot=hot_hubs)
+    with_hub = f"""
         SELECT a, b, zeroifnull(u.neighbor_count) AS src_k, zeroifnull(v.neighbor_count) AS dst_k
-        FROM (SELECT one AS a, other AS b)
-        LEFT JOIN {vertex("u", "a", "b")} LEFT JOIN {vertex("v", "b", "a")}"""
+        FROM {ends} LEFT JOIN {end("u", "a", "b", hub_sizes)}
+        LEFT JOIN {end("v", "b", "a", hub_sizes)}
+        WHERE coalesce(u.neighbor_count, v.neighbor_count) IS NOT NULL"""
     oriented = f"""
-        SELECT IF(src_k <= dst_k, a, b) AS small, IF(src_k <= dst_k, b, a) AS large,
-            greatest(src_k, dst_k) AS large_k
-        FROM ({sized})"""
-    listed = f"""
-        SELECT u.nbrs AS ours, v.nbrs AS theirs FROM ({oriented})
-        JOIN {vertex("u", "small", "large", lists)} JOIN {vertex("v", "large", "small", lists)}
-        WHERE large_k <= {hub_size}"""
-    with_hub = f"SELECT small, large AS hub FROM ({oriented}) WHERE large_k > {hub_size}"
-    at_hubs = f"""
-        SELECT hub, explode(nbrs) AS nbr FROM ({with_hub}) JOIN {vertex("u", "small", "hub", lists)}
-        UNION ALL SELECT hub, nbr FROM ({with_hub}) JOIN {members} ON id = small"""
-    found = f"""
-        SELECT explode(array_intersect(ours, theirs)) AS nbr FROM ({listed})
-        UNION ALL SELECT n.nbr FROM ({at_hubs}) n
-        JOIN {members} m ON m.id = hub AND m.nbr = n.nbr"""
-    shared = f"""
-        SELECT a, nbr, z.neighbor_count, z.degree
-        FROM (SELECT one AS a, other AS b, nbr FROM ({found})) JOIN {vertex("z", "nbr", "a, b")}"""
+        SELECT a, IF(src_k <= dst_k, a, b) AS small, IF(src_k <= dst_k, b, a) AS hub
+        FROM ({with_hub})"""
+
+    def meetings(name: str) -> str:
+        """A row per shared neighbour, whose column ``name`` is ``nbr``, and rows without one.
+
+        Each end's neighbour count is the largest ``src_k`` or ``dst_k`` among the pair's rows.
+        """
+        described = graph.described_neighbors().selectExpr("id", f"{name} AS nbr", *_COUNTS)
+        lists, members = map(_view, _apart_from_hubs(described, hubs, split))
+        one_list = f"""
+            SELECT a, b, u.nbrs.nbr AS ours FROM {ends} LEFT JOIN {end("u", "a", "b", lists)}"""
+        both_lists = f"""
+            SELECT a, zeroifnull(array_size(ours)) AS src_k, v.nbrs, v.nbrs.nbr AS theirs, ours
+            FROM ({one_list}) LEFT JOIN {end("v", "b", "a", lists)}"""
+        at_hubs = f"""
+            SELECT a, hub, inline(nbrs) FROM ({oriented}) JOIN {end("u", "small", "hub", lists)}
+            UNION ALL SELECT a, hub, nbr, neighbor_count, degree
+            FROM ({oriented}) JOIN {members} ON id = small"""
+        return f"""
+            SELECT a, src_k, zeroifnull(array_size(theirs)) AS dst_k, inline_outer(transform(
+                array_intersect(ours, theirs), own -> nbrs[array_position(theirs, own) - 1]))
+            FROM ({both_lists})
+            UNION ALL SELECT a, src_k, dst_k, NULL, NULL, NULL FROM ({with_hub})
+            UNION ALL SELECT a, 0, 0, nbr, neighbor_count, degree
+            FROM (SELECT *, hub AS id FROM ({at_hubs}))
+            JOIN {members} USING (id, nbr, neighbor_count, degree)"""
+
+    shared = f"SELECT * FROM ({meetings('nbr')}) WHERE nbr IS NOT NULL"
 
     sums = sums_for(chosen)
     weights = ", ".join(f"{NEIGHBOR_WEIGHTS[name]} AS {name}" for name in sums)
     totals = ", ".join(f"sum({name}) AS {name}" for name in sums)
+    shares = ", ".join(f"IF(nbr IS NULL, 0, {NEIGHBOR_WEIGHTS[name]}) AS {name}" for name in sums)
     summed = f"""
-        SELECT max(src_k) AS src_k, max(dst_k) AS dst_k, {totals} FROM (
-            SELECT a, 0L AS src_k, 0L AS dst_k, {weights} FROM ({shared})
-            UNION ALL SELECT a, src_k, dst_k{", 0" * len(sums)} FROM ({sized}))
-        GROUP BY a"""
+        SELECT max(src_k) AS src_k, max(dst_k) AS dst_k, {totals}
+        FROM (SELECT a, src_k, dst_k, {shares} FROM ({meetings("mark")})) GROUP BY a"""
 
     first_steps = f"""
         SELECT a, u.neighbor_count AS src_k, n.nbr
@@ -121,18 +141,19 @@ def register_table_functions(
         )
 
 
-def _apart_from_hubs(
-    graph: Neighborhoods, hub_size: int, salts: Column
-) -> tuple[DataFrame, DataFrame]:
-    """``id, salt, nbrs`` for the vertices that are no hubs, and ``id, nbr`` for the hubs.
+def _apart_from_hubs(rows: DataFrame, hubs: DataFrame, split: Split) -> tuple[DataFrame, DataFrame]:
+    """Described neighbours as ``id, salt, nbrs`` if their ``id`` is no hub, and else as they are.
 
-    The lists are gathered by the key that pairs look them up by, so they need not move again.
+    Rows meet the hubs, are gathered and are looked up by the same key, so they move only once.
     """
-    hubs = materialize(graph.vertices.where(F.col("neighbor_count") > hub_size).select("id"))
-    rows, split = graph.adjacency.select("id", "nbr"), graph.hot.split("id", by="nbr")
-    others, members = (salted_join(rows, hubs, ["id"], split, how) for how in ("anti", "semi"))
-    gathered = others.select("*", salts).repartition("id", "salt").groupBy("id", "salt")
-    return gathered.agg(F.collect_list("nbr").alias("nbrs")), members
+    # Joins share a shuffle only if they read the same columns through the same null filters.
+    filled = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.columns))
+    key = ["id", "salt"]
+    salted = filled.withColumn("salt", split.salt())
+    others, members = (salted.join(hubs.select(key), key, how) for how in ("anti", "semi"))
+    gathered = others.repartition(*key).groupBy(key)
+    lists = gathered.agg(F.collect_list(F.struct("nbr", *_COUNTS)).alias("nbrs"))
+    return lists, members.drop("salt")
 
 
 def _view(rows: DataFrame) -> str:

@@ -13,6 +13,7 @@ from linkcast.functions.measures import (
 )
 from linkcast.functions.pairs import ENDS, each_end
 from linkcast.operators import scoring
+from linkcast.operators.neighborhoods import GatheredNeighborhoods
 from linkcast.operators.refined_scores import (
     directed_scores,
     distinct_pairs,
@@ -21,7 +22,7 @@ from linkcast.operators.refined_scores import (
 )
 from linkcast.operators.scoring import common_neighbors, score_pairs
 from linkcast.operators.table_functions import register_table_functions
-from linkcast.plans.inputs import added_links, big_graph, graph_and_pairs, stored_graph
+from linkcast.plans.inputs import added_links, graph_and_pairs, stored_graph
 from linkcast.plans.sql_parts import (
     CHANGES,
     SCORED_DISTINCT_PAIRS,
@@ -298,7 +299,8 @@ SELECT batch_id, src, dst, {", ".join(_SEVEN_SCORES)} FROM scored"""
 def score_with_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven scores of every candidate pair, as a SQL caller gets them from ``link_scores``."""
     prefix = f"job_{uuid4().hex}_"
-    register_table_functions(big_graph(spark, data_dir), _SEVEN_SCORES, prefix)
+    graph = GatheredNeighborhoods(read_table(spark, data_dir, "graph_edges"))
+    register_table_functions(graph, _SEVEN_SCORES, prefix)
     return spark.sql(
         f"SELECT batch_id, src, dst, s.* FROM {{pairs}}, LATERAL {prefix}link_scores(src, dst) s",
         pairs=read_table(spark, data_dir, "candidate_pairs"),

@@ -7,9 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkcast.settings import tight_codec
 from linkcast.sources.folders import draft_for, locate, rename
 
-_CODEC = "spark.sql.parquet.compression.codec"
 _COLUMNS = "_layout/columns"
 
 
@@ -31,7 +31,7 @@ class BucketedTable:
         draft = draft_for(spark, self.path)
         writer = rows.repartition(self.buckets, *self.key).write.format("parquet")
         # Sorted ids shrink much further under this codec than under Spark's default.
-        writer = writer.option("compression", spark.conf.get(_CODEC, "zstd"))
+        writer = writer.option("compression", tight_codec(spark))
         with _passing_name(spark) as name:
             writer.bucketBy(self.buckets, *self.key).sortBy(*self.key).saveAsTable(name, path=draft)
         # An empty table has no bucket file to tell its columns.
