@@ -67,14 +67,17 @@ class BatchTable:
 
         ``narrow`` picks all stored rows of some keys, so that only those are merged.
         """
-        snapshot, later = self._parts(before)
-        rows = self._scan(self._folder, later)
-        if snapshot:
-            rows = rows.unionByName(self._scan(self._snapshots, snapshot))
+        rows = self.unmerged(before)
         if narrow:
             rows = narrow(rows)
         return self._merge(rows) if self._merge else rows
 
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows that :meth:`read` merges. A key may have several."""
+        snapshot, later = self._parts(before)
+        rows = self._scan(self._folder, later)
+        return rows.unionByName(self._scan(self._snapshots, snapshot)) if snapshot else rows
+
     def batch(self, number: int) -> DataFrame:
         """The rows of one stored batch, as they were written."""
         return self._scan(self._folder, [number])

@@ -40,10 +40,6 @@ class EdgeTable:
         if 0 not in self._table:
             self._table.append(_unchanged(edges), 0)
 
-    def first_edges(self) -> DataFrame:
-        """The distinct ``src, dst`` that :meth:`start_from` stored."""
-        return self._table.batch(0).select(*ENDS)
-
     def merge(self, events: DataFrame, batch: int | None = None) -> None:
         """Merge one batch of events. A ``batch`` number that is stored already is skipped."""
         self._table.append(latest_changes(events), batch)
@@ -80,17 +76,6 @@ class EdgeTable:
         present = self._table.read(before, narrow).where("present")
         return present.select(*ENDS, "relationship", "updated_at")
 
-    def around(
-        self, events: DataFrame, batch: int, narrow: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, DataFrame]:
-        """``src, dst`` before and after the ``events`` of a batch, from one reading of the table.
-
-        ``narrow`` is as for :meth:`edges`, and must keep every edge that the events change.
-        """
-        before = materialize(self._table.read(batch, narrow))
-        after = _latest(stack(before, _changes(events)))
-        return before.where("present").select(*ENDS), after.where("present").select(*ENDS)
-
 
 def latest_changes(events: DataFrame) -> DataFrame:
     """Whether each edge that the events change is ``present`` after them, and since when."""

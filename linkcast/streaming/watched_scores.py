@@ -1,19 +1,17 @@
 """Common-neighbour scores of watched vertices, kept current as links come and go."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkcast.functions.events import is_change
-from linkcast.functions.pairs import ENDS, each_way, smaller_first
-from linkcast.operators.candidates import incident_pairs
+from linkcast.functions.pairs import ENDS
 from linkcast.operators.focus import within_two_steps
 from linkcast.operators.frames import stack, total
 from linkcast.operators.graph import distinct_ids
 from linkcast.operators.neighborhoods import NearNeighborhoods
-from linkcast.operators.skew import HotKeys, among, fits_broadcast
+from linkcast.operators.skew import HotKeys, roughly_among
 from linkcast.sources.scratch import materialize
 from linkcast.stores.batch_table import BatchTable
-from linkcast.stores.edges import EdgeTable
+from linkcast.stores.links import LinkTable
 from linkcast.streaming.job import StreamJob
 
 
@@ -29,31 +27,32 @@ class WatchedScores(StreamJob):
 
     def __init__(self, edges: DataFrame, focuses: DataFrame, folder: str):
         super().__init__(edges.sparkSession, folder)
-        self._edges = EdgeTable(self.spark, f"{folder}/edges")
+        self._links = LinkTable(self.spark, f"{folder}/links")
         self._focuses = BatchTable(self.spark, f"{folder}/focuses", "id string")
         self._scores = BatchTable(
             self.spark, f"{folder}/scores", self._SCHEMA, merge=_net, sort_by=["candidate"]
         )
         if 0 not in self._scores:
-            self._edges.start_from(edges)
+            self._links.start_from(edges)
             self._focuses.append(distinct_ids(focuses), 0)
-            graph = NearNeighborhoods(self._edges.first_edges())
+            graph = NearNeighborhoods(self._links.first_links())
             self._scores.append(within_two_steps(graph, self._focuses.read()), 0)
+        elif not self._links.is_started():
+            raise FileExistsError(f"{folder} holds scores without their links; choose a new folder")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return events.where(is_change())
+        return events.where(is_change()).select("event_id", *ENDS, "kind", "event_time")
 
     def store(self, rows: DataFrame, number: int) -> None:
         batch = number + 1
-        self._edges.merge(rows, batch)
-        flips = materialize(self._flipped_links(rows, batch))
+        self._links.merge(rows, batch)
+        flips = self._links.flips(batch)
         hot = HotKeys.of(flips, "id")
 
         # A walk changes if its first step does, or if its second does after an old first step.
         first_flips = hot.lookup(flips, self._focuses.read(), "id").toDF("focus", "id", "sign")
         first_flips = materialize(first_flips)
-        old_first = self._scores.read(batch, among(flips, "candidate")).where("linked = 1")
-        second_flips = hot.lookup(flips, old_first.selectExpr("focus", "candidate AS id"), "id")
+        second_flips = hot.lookup(flips, self._old_first_steps(flips, batch), "id")
         walks = stack(self._continue_walks(first_flips, batch), second_flips)
         changes = stack(
             walks.selectExpr("focus", "nbr AS candidate", "sign AS cn"),
@@ -65,32 +64,18 @@ class WatchedScores(StreamJob):
         current = self._scores.read().where("linked = 0 AND candidate != focus")
         return current.select("focus", "candidate", "cn")
 
-    def _flipped_links(self, changes: DataFrame, batch: int) -> DataFrame:
-        """``id, nbr, sign`` from both ends of each link that was made (1) or broken (-1)."""
-        touched = materialize(changes.select(each_way()).distinct())
-        pairs = touched.toDF(*ENDS)
-
-        def only_touched(versions: DataFrame) -> DataFrame:
-            if not fits_broadcast(touched):
-                return versions.join(pairs, list(ENDS), "left_semi")
-            return among(touched, "src")(versions).join(F.broadcast(pairs), list(ENDS), "left_semi")
-
-        old, new = self._edges.around(changes, batch, only_touched)
-        edges = stack(
-            old.selectExpr(*ENDS, "1L AS old", "0L AS new"),
-            new.selectExpr(*ENDS, "0L AS old", "1L AS new"),
-        )
-        signs = edges.groupBy(*smaller_first()).agg(F.expr("max(new) - max(old) AS sign"))
-        ends = F.expr("explode(array_distinct(array(src, dst))) AS id")
-        flipped = signs.where("sign != 0").select("*", ends)
-        return flipped.selectExpr("id", "IF(id = src, dst, src) AS nbr", "sign")
+    def _old_first_steps(self, ends: DataFrame, batch: int) -> DataFrame:
+        """``focus, id`` for a focus's links before the batch, at least those to the ``ends``."""
+        near = roughly_among(ends, "candidate")
+        links = self._scores.read(batch, lambda rows: near(rows.where("linked != 0")))
+        return links.where("linked = 1").selectExpr("focus", "candidate AS id")
 
     def _continue_walks(self, steps: DataFrame, batch: int) -> DataFrame:
-        """Each row once per neighbour ``nbr`` that its ``id`` has after the batch."""
-        touching = incident_pairs(self._edges.edges(batch + 1, among(steps, *ENDS)), steps)
-        ends = touching.selectExpr("focus AS id", "IF(focus = src, dst, src) AS nbr")
-        adjacency = materialize(ends.distinct())
-        return HotKeys.of(adjacency, "id").lookup(adjacency, steps, "id")
+        """``focus, nbr, sign``, adding up to a step's sign for each neighbour of its ``id``."""
+        adjacency = self._links.signed_adjacency(batch + 1).withColumnRenamed("sign", "onward")
+        adjacency = roughly_among(steps, "id")(adjacency)
+        walks = HotKeys.of(adjacency, "id").lookup(adjacency, steps, "id")
+        return walks.selectExpr("focus", "nbr", "sign * onward AS sign")
 
 
 def _net(changes: DataFrame) -> DataFrame:
